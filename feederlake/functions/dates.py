@@ -36,18 +36,14 @@ def format_shape(pattern: str) -> str:
     return "^" + "".join(_FIELD_SHAPES.get(piece, re.escape(piece)) for piece in pieces) + r"\z"
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def from_epoch_micros(micros: Column) -> Column:
     """The UTC time that lies so many microseconds after the epoch."""
-    return F.timestamp_add("MICROSECOND", micros, _epoch())
+    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
-def epoch_micros(time: Column | str) -> Column:
+def epoch_micros(time: str) -> Column:
     """The inverse of :func:`from_epoch_micros`."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), time)
+    return F.unix_micros(F.concat(F.col(time).cast("string"), F.lit("Z")).cast("timestamp"))
 
 
 def parse_time(text: Column | str, pattern: str) -> Column:

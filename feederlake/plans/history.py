@@ -29,7 +29,7 @@ def circuit_history_scd2(
     """Store the audit history: a version for each period in which a circuit's figures held."""
     states = expect_or_drop(open_grid(spark, data_dir).circuit_days(), CIRCUIT_EXPECTATIONS)
     history = versions(states, CIRCUIT_KEY, "ingestion_date", CIRCUIT_MEASURES)
-    catalog = Catalog.for_data(spark, data_dir, catalog_dir)
+    catalog = Catalog.for_results(spark, data_dir, catalog_dir)
     return catalog.snapshot("silver/circuits_history", "Versions of every circuit").replace(history)
 
 
@@ -51,7 +51,7 @@ def der_change_feed(
         F.col("previous.circuit_id").alias("previous_circuit_id"),
         "changed",
     )
-    catalog = Catalog.for_data(spark, data_dir, catalog_dir)
+    catalog = Catalog.for_results(spark, data_dir, catalog_dir)
     table = catalog.keyed("silver/install_der_changes", PROJECT_DAY, "Daily project changes")
     columns = [name for name in days.columns if name != "changed"]
     if table.exists():
@@ -97,7 +97,7 @@ def circuit_mart_as_of(
     marts = gold.with_project_counts(circuits, installed, planned, keys).select(
         *keys, "max_hosting_capacity_mw", "num_segments", "ingestion_date", *PROJECT_COUNTS
     )
-    catalog = Catalog.for_data(spark, data_dir, catalog_dir)
+    catalog = Catalog.for_results(spark, data_dir, catalog_dir)
     snapshots = {str(day): catalog.snapshot(f"gold/circuit_as_of/{day}") for day in dates}
     replace_routed(marts.withColumn("snapshot", F.col("as_of_date")), "snapshot", snapshots)
     return union_all(table.read() for table in snapshots.values())

@@ -86,7 +86,7 @@ def bronze_rescued_cells(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None
 ) -> DataFrame:
     """Store the delivered values that do not fit their declared type and so load as null."""
-    catalog = Catalog.for_data(spark, data_dir, catalog_dir)
+    catalog = Catalog.for_results(spark, data_dir, catalog_dir)
     files = _declared_files(read_dataset(spark, data_dir, "landing_files"), catalog.feeds)
     declared_type = F.col("declared_type")
     misfit = F.coalesce(
@@ -113,7 +113,7 @@ def bronze_infer_extra_types(
 
     The types are stored in the catalog, and later loads give them to the columns they add.
     """
-    catalog = Catalog.for_data(spark, data_dir, catalog_dir)
+    catalog = Catalog.for_results(spark, data_dir, catalog_dir)
     files = _declared_files(read_dataset(spark, data_dir, "landing_files"), catalog.feeds)
     readings = {
         "bigint": read_cell("cell", "bigint"),

@@ -76,7 +76,7 @@ def der_orphans(spark: SparkSession, data_dir: str, catalog_dir: str | None = No
     judged = lookup(projects, delivered, ["utility_id", "trimmed_id"], ["project_id"]).select(
         *columns, reason.alias("reason"), F.nvl2(reason, F.lit("no"), F.lit("yes")).alias("linked")
     )
-    catalog = Catalog.for_data(spark, data_dir, catalog_dir)
+    catalog = Catalog.for_results(spark, data_dir, catalog_dir)
     linked = catalog.snapshot("silver/der_linked", "Projects on a current circuit")
     orphans = catalog.snapshot("silver/der_orphans", "Projects that no circuit counts")
     replace_routed(judged, "linked", {"yes": linked, "no": orphans})

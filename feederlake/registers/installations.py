@@ -61,7 +61,7 @@ def installations_validated(
 ) -> DataFrame:
     """Store the installations whose newest entry has a capacity, a location and a likely date."""
     rows = validate_installations(read_dataset(spark, data_dir, "installations"), reference_date)
-    catalog = Catalog.for_data(spark, data_dir, catalog_dir)
+    catalog = Catalog.for_results(spark, data_dir, catalog_dir)
     return catalog.snapshot("silver/installations", "Validated installed systems").replace(rows)
 
 

@@ -70,7 +70,7 @@ def circuit_loads_validated(
 ) -> DataFrame:
     """Store each circuit's newest reading with positive voltage and capacity and a load."""
     rows = _read_latest(spark, data_dir).withColumn("update_timestamp", F.current_timestamp())
-    catalog = Catalog.for_data(spark, data_dir, catalog_dir)
+    catalog = Catalog.for_results(spark, data_dir, catalog_dir)
     table = catalog.snapshot("silver/circuit_loads", "Latest valid capacity and load per circuit")
     return table.replace(rows).drop("update_timestamp")
 

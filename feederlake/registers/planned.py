@@ -40,7 +40,7 @@ def planned_projects_validated(
 ) -> DataFrame:
     """Store the plans whose newest entry is active, sized, on a circuit and still to come."""
     rows = validate_plans(read_dataset(spark, data_dir, "planned_projects"), as_of)
-    catalog = Catalog.for_data(spark, data_dir, catalog_dir)
+    catalog = Catalog.for_results(spark, data_dir, catalog_dir)
     return catalog.snapshot("silver/planned_projects", "Validated planned projects").replace(rows)
 
 

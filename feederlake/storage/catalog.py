@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from feederlake.storage.scratch import scratch_folder
 from feederlake.storage.tables import AppendTable, KeyedTable, Progress, SnapshotTable, Table
 
 LAYERS = ("bronze", "silver", "gold")
-_SETTINGS = "catalog.json"
 
 
 class BronzeTable(AppendTable):
@@ -58,8 +58,8 @@ class Catalog:
     """Opens the catalog in a folder, creating it and its layers if they are missing.
 
     ``history_dir`` names a data folder whose six feed tables are adopted, without copying, as
-    the first rows of the bronze layer. It and ``options`` are fixed when the catalog is created,
-    since the stored rows depend on them.
+    the first rows of the bronze layer. The catalog remembers it and ``options``. Neither can
+    change once feeds are loaded, since the stored rows depend on them.
     """
 
     def __init__(
@@ -71,8 +71,13 @@ class Catalog:
     ):
         self.spark = spark
         self.root = Folder(spark, path)
-        self.history_dir, self.options = self._settle(history_dir, options)
+        for layer in LAYERS:
+            (self.root / layer).create()
         self.feeds = [*BUILT_IN_FEEDS, *self._registered_feeds()]
+        history_dir = history_dir and Folder(spark, history_dir).qualified()
+        self.history_dir = self._settle("history", history_dir)
+        chosen = self._settle("options", options and asdict(options), asdict(ModelOptions()))
+        self.options = ModelOptions(**chosen)
         self._bronze: dict[str, BronzeTable] = {}
 
         self.column_types = self.snapshot("bronze/column_types", "Types of undeclared columns")
@@ -88,7 +93,7 @@ class Catalog:
 
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
-        return (Folder(spark, path) / "settings").exists()
+        return all((Folder(spark, path) / layer).exists() for layer in LAYERS)
 
     @classmethod
     def for_data(cls, spark: SparkSession, data_dir: str, path: str | None) -> "Catalog":
@@ -97,9 +102,18 @@ class Catalog:
         That is ``data_dir`` itself if it is a catalog. Otherwise it adopts ``data_dir``, and lies
         at ``path`` or, for a one-off run, in a new shared scratch folder.
         """
-        if cls.is_at(spark, data_dir):
-            return cls(spark, data_dir)
-        return cls(spark, path or scratch_folder(spark, "catalog").path, history_dir=data_dir)
+        if not cls.is_at(spark, data_dir):
+            return cls(spark, path or scratch_folder(spark, "catalog").path, history_dir=data_dir)
+        if path not in (None, data_dir):
+            raise ValueError(f"{data_dir} is a catalog and cannot be adopted by another")
+        return cls(spark, data_dir)
+
+    @classmethod
+    def for_results(cls, spark: SparkSession, data_dir: str, path: str | None) -> "Catalog":
+        """Like :meth:`for_data`, for a job that reads ``data_dir`` itself and only stores here."""
+        if path is None and cls.is_at(spark, data_dir):
+            path = data_dir
+        return cls(spark, path or scratch_folder(spark, "catalog").path)
 
     def appended(self, name: str, comment: str = "") -> AppendTable:
         return AppendTable(self.root / name, comment)
@@ -172,22 +186,17 @@ class Catalog:
             if table.exists():
                 table.read().createOrReplaceTempView(name.replace(".", "_"))
 
-    def _settle(
-        self, history_dir: str | None, options: ModelOptions | None
-    ) -> tuple[str | None, ModelOptions]:
-        """Store the settings of a new catalog, and check those given against the stored ones."""
-        history_dir = history_dir and Folder(self.spark, history_dir).qualified()
-        settings = self.root / "settings"
-        if not settings.exists():
-            for layer in LAYERS:
-                (self.root / layer).create()
-            chosen = {"history_dir": history_dir, "options": asdict(options or ModelOptions())}
-            settings.create_with(_SETTINGS, json.dumps(chosen))
-        stored = json.loads(settings.read_text(_SETTINGS))
-        stored_options = ModelOptions(**stored["options"])
-        if history_dir not in (None, stored["history_dir"]) or options not in (None, stored_options):
-            raise ValueError(f"The catalog at {self.root.path} was created with {stored}")
-        return stored["history_dir"], stored_options
+    def _settle(self, name: str, given: Any, default: Any = None) -> Any:
+        """Return a stored setting. One that is given is stored, if no feed has been loaded yet."""
+        folder = self.root / "settings" / name
+        stored = json.loads(folder.read_text("value.json")) if folder.exists() else default
+        if given is None or given == stored:
+            return stored
+        loaded = set((self.root / "bronze").subfolders()) & {f.table_name for f in self.feeds}
+        if folder.exists() or loaded:
+            raise ValueError(f"The catalog at {self.root.path} was filled with {name} {stored}")
+        folder.create_with("value.json", json.dumps(given))
+        return given
 
     def _registered_feeds(self) -> list[Feed]:
         registry = self.root / "utilities"

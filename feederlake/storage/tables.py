@@ -60,11 +60,11 @@ class Table:
             raise FileNotFoundError(f"No table at {self.folder.path}")
         return Commit(**json.loads((self._commits / name).read_text(_MARKER)))
 
-    def create(self, schema: Schema, **properties: object) -> None:
+    def create(self, schema: Schema) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            properties = {"comment": self.comment, **properties}
-            self._publish(self.new_staging_folder(), Commit(0, schema, {}, properties))
+            own = {name: kind for name, kind in schema.items() if name != VERSION}
+            self._publish(self.new_staging_folder(), Commit(0, own, {}, {"comment": self.comment}))
 
     def position(self, source: str) -> int | None:
         """How far the table has read a source, or None if it never has."""
@@ -110,7 +110,7 @@ class Table:
 
     def _write(self, rows: DataFrame, progress: Progress | None) -> None:
         if not self.has_applied(progress):
-            staged = self.new_staging_folder()
+            rows, staged = rows.drop(VERSION), self.new_staging_folder()
             rows.write.parquet(staged.path)
             self.commit_folder(staged, schema_of(rows), progress)
 

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feederlake.sources.datasets import DATASETS, feed_schema
 from feederlake.sources.feeds import BUILT_IN_FEEDS
+from feederlake.storage.tables import Table
 
 NAN = math.nan
 INF = math.inf
@@ -118,3 +120,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def deliver(landing: Path, path: str, text: str, at: str = "2026-06-01") -> None:
+    """Drop a file into a landing folder, with ``at`` (UTC) as its modification time."""
+    file = landing / path
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(text.encode())
+    seconds = moment(at).replace(tzinfo=datetime.UTC).timestamp()
+    os.utime(file, (seconds, seconds))
+
+
+def fail_next_commit(table: Table, after_publishing: bool = True) -> None:
+    """Make the table's next write crash once, just after or just before it becomes visible."""
+    commit = table.commit_folder
+
+    def crash(*args, **kwargs) -> None:
+        table.commit_folder = commit
+        if after_publishing:
+            commit(*args, **kwargs)
+        raise RuntimeError("crash")
+
+    table.commit_folder = crash

@@ -1 +1,5 @@
-"""Column expressions shared by all jobs. None of them raises on dirty input."""
+"""Column expressions shared by all jobs. None of them raises on dirty input.
+
+Functions that end in ``_sql`` return SQL text. Wide feeds need dozens of expressions in every
+micro-batch, and text reaches the JVM in one call where a tree of Columns takes hundreds.
+"""

@@ -26,29 +26,49 @@ CELL_TYPES = ("string", *SPELLINGS)
 
 
 def _checked_cast(name: str, spelling: str, data_type: str) -> str:
-    # Written as SQL text because a wide feed needs dozens of these in every micro-batch, and one
-    # parsed expression is far cheaper to build than a tree of Column calls.
     text = quoted(name)
     value = f"try_cast({text} AS {data_type})"
     fits = rf"{text} RLIKE r'^ *+(?:{spelling}) *+\z'"
     if data_type == "double":
-        fits += f" AND abs({value}) != double('Infinity')"
-    return f"CASE WHEN {fits} THEN {value} END"
+        # Only a number with an exponent or with hundreds of digits can overflow.
+        small = f"octet_length({text}) < 300 AND NOT contains(lower({text}), 'e')"
+        fits += f" AND ({small} OR abs({value}) != double('Infinity'))"
+    return f"IF({fits}, {value}, NULL)"
+
+
+def cell_sql(name: str, data_type: str) -> str:
+    """SQL for :func:`read_cell`."""
+    if data_type == "string":
+        return quoted(name)
+    return _checked_cast(name, SPELLINGS[data_type], data_type)
 
 
 def read_cell(name: str, data_type: str) -> Column:
     """Read the text column ``name`` as one of :data:`CELL_TYPES`, ignoring outer spaces."""
-    if data_type == "string":
-        return F.col(quoted(name))
-    return F.expr(_checked_cast(name, SPELLINGS[data_type], data_type))
+    return F.expr(cell_sql(name, data_type))
 
 
 def unreadable_text(name: str, data_type: str) -> Column:
     """The text of column ``name`` if it is neither blank nor readable as the type, else null."""
-    text, value = quoted(name), _checked_cast(name, SPELLINGS[data_type], data_type)
-    return F.expr(f"CASE WHEN {value} IS NULL AND trim({text}) != '' THEN {text} END")
+    text = quoted(name)
+    return F.expr(f"IF(trim({text}) != '' AND {cell_sql(name, data_type)} IS NULL, {text}, NULL)")
 
 
 def decimal_text(name: str) -> Column:
     """Read the text column ``name`` as a finite double; ``NaN`` and ``Infinity`` give null."""
     return F.expr(_checked_cast(name, _DECIMAL, "double"))
+
+
+def narrowest_type(name: str) -> Column:
+    """Aggregate: the first of bigint, double, date and boolean that fits every non-blank text.
+
+    It is ``string`` if none of them does, or if there is no text.
+    """
+    spellings = {**SPELLINGS, "double": _DECIMAL}
+    filled = f"FILTER (WHERE trim({quoted(name)}) != '')"
+    choices = " ".join(
+        f"WHEN every({_checked_cast(name, spellings[kind], kind)} IS NOT NULL) {filled} "
+        f"THEN '{kind}'"
+        for kind in ("bigint", "double", "date", "boolean")
+    )
+    return F.expr(f"CASE {choices} ELSE 'string' END")

@@ -8,6 +8,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feederlake.functions.text import literal, quoted
+
+ISO = "yyyy-MM-dd"
 # The format name for ISO dates that may lack leading zeros, the day or the month.
 LOOSE_ISO = "yyyy[-M[-d]]"
 
@@ -36,39 +39,41 @@ def format_shape(pattern: str) -> str:
     return "^" + "".join(_FIELD_SHAPES.get(piece, re.escape(piece)) for piece in pieces) + r"\z"
 
 
-def from_epoch_micros(micros: Column) -> Column:
-    """The UTC time that lies so many microseconds after the epoch."""
-    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+def time_from_micros_sql(micros: str) -> str:
+    """SQL for the UTC time that lies so many microseconds after the epoch."""
+    return f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 
 
 def epoch_micros(time: str) -> Column:
-    """The inverse of :func:`from_epoch_micros`."""
+    """The microseconds from the epoch to a UTC time."""
     return F.unix_micros(F.concat(F.col(time).cast("string"), F.lit("Z")).cast("timestamp"))
 
 
-def parse_time(text: Column | str, pattern: str) -> Column:
-    """Parse text written exactly like the pattern into a UTC time.
+def parse_sql(name: str, pattern: str) -> str:
+    """SQL that parses the text column ``name`` into a date if it is ISO, else into a UTC time."""
+    text, shape = quoted(name), literal(format_shape(pattern))
+    if pattern in (LOOSE_ISO, ISO):
+        checked = f"trim({text})" if pattern == LOOSE_ISO else text
+        return f"IF({checked} RLIKE {shape}, try_cast({checked} AS date), NULL)"
+    zoned, pattern = (text, pattern) if pattern.endswith("X") else (f"{text} || 'Z'", pattern + "X")
+    instant = f"try_to_timestamp(IF({text} RLIKE {shape}, {zoned}, NULL), {literal(pattern)})"
+    return time_from_micros_sql(f"unix_micros({instant})")
+
+
+def parse_time(name: str, pattern: str) -> Column:
+    """Parse a text column, written exactly like the pattern, into a UTC time.
 
     A pattern that ends in ``X`` reads an offset and applies it; other text is UTC already.
     """
-    if pattern == LOOSE_ISO:
-        return parse_date(text, pattern).cast("timestamp_ntz")
-    shaped = F.regexp_substr(text, F.lit(format_shape(pattern)))
-    if not pattern.endswith("X"):
-        shaped, pattern = F.concat(shaped, F.lit("Z")), pattern + "X"
-    return from_epoch_micros(F.unix_micros(F.try_to_timestamp(shaped, F.lit(pattern))))
+    return F.expr(f"CAST({parse_sql(name, pattern)} AS timestamp_ntz)")
 
 
-def parse_date(text: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
-    """Parse text written exactly like the pattern into its UTC day.
+def parse_date(name: str, pattern: str = ISO) -> Column:
+    """Parse a text column, written exactly like the pattern, into its UTC day.
 
     :data:`LOOSE_ISO` also accepts outer spaces and ignores a time after the day.
     """
-    if pattern not in (LOOSE_ISO, "yyyy-MM-dd"):
-        return parse_time(text, pattern).cast("date")
-    trimmed = F.trim(text)
-    checked = trimmed if pattern == LOOSE_ISO else text
-    return F.when(F.rlike(checked, F.lit(format_shape(pattern))), trimmed.try_cast("date"))
+    return F.expr(f"CAST({parse_sql(name, pattern)} AS date)")
 
 
 def month_of(day: Column | str) -> Column:

@@ -17,3 +17,8 @@ def has_text(text: Column | str) -> Column:
 def quoted(name: str) -> str:
     """Quote a column name, so that dots, spaces and backticks in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """Quote a value as a Spark SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

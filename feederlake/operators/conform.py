@@ -3,8 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from feederlake.functions.text import quoted
 
@@ -21,24 +20,21 @@ def schema_of(frame: DataFrame) -> Schema:
 
 
 def conform(
-    frame: DataFrame, schema: Schema, sources: Mapping[str, Column | str] | None = None
+    frame: DataFrame, schema: Schema, sources: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Project a frame onto a schema.
 
-    ``sources`` gives the column name or expression that fills each target column, by default the
-    frame's column of the same name. Targets without a source are typed nulls.
+    ``sources`` gives the SQL expression that fills each target column, by default the frame's
+    column of the same name. Targets without a source are typed nulls.
     """
     if sources is None:
-        sources = {name: name for name in frame.columns}
-
-    def fill(name: str, data_type: str) -> Column:
-        source = sources.get(name)
-        if isinstance(source, Column):
-            return source.try_cast(data_type).alias(name)
-        value = quoted(source) if source else "NULL"
-        return F.expr(f"try_cast({value} AS {data_type}) AS {quoted(name)}")
-
-    return frame.select(*(fill(name, data_type) for name, data_type in schema.items()))
+        sources = {name: quoted(name) for name in frame.columns}
+    return frame.selectExpr(
+        *(
+            f"try_cast({sources.get(name, 'NULL')} AS {data_type}) AS {quoted(name)}"
+            for name, data_type in schema.items()
+        )
+    )
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feederlake.operators.ordered import running_max, slice_in_order
 
-SALTS = 8
+# A dimension is copied whole for every salt, a group's totals only for the salts that it has.
+DIMENSION_SALTS = 8
+GROUP_SALTS = 1024
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
 
 
 def lookup(
@@ -17,17 +23,36 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Join many facts to one dimension row per key, salted by the facts' ``spread_by`` columns.
+    """Join many facts to a much smaller dimension, salted by the facts' ``spread_by`` columns.
 
     The salt splits a hot key outright. It also gives the dimension a shuffle of its own, without
     which adaptive execution cannot split the key further: its skew handling does not apply when
     one side comes straight from an aggregate or window on the join keys.
     """
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    copies = dimension.selectExpr("*", f"explode(sequence(0, {DIMENSION_SALTS - 1})) AS _salt")
+    salted = _salted(facts, spread_by, DIMENSION_SALTS)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    totals: Sequence[Column],
+    having: Column | None = None,
+) -> DataFrame:
+    """Give every row the aggregates of its group, like a window that needs no task for a group.
+
+    Groups with a null key, and those that fail the aggregate condition ``having``, are left out.
+    The rows are read twice, so they should be stored.
+    """
+    salted = _salted(rows, spread_by, GROUP_SALTS)
+    salts = F.collect_set("_salt") if having is None else F.when(having, F.collect_set("_salt"))
+    groups = salted.groupBy(*keys).agg(*totals, salts.alias("_salt"))
+    copies = groups.withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
 def join_as_of(
     events: DataFrame,
     records: DataFrame,

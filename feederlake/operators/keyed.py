@@ -4,10 +4,18 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def key_window(keys: Sequence[str]) -> WindowSpec:
+    """A window for each key. List the key's columns from the coarsest to the finest.
+
+    Spark sorts fastest when the first column tells most rows apart, so the finest is put first.
+    """
+    return Window.partitionBy(*reversed(keys))
+
+
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -16,7 +24,7 @@ def top_per_key(
     Spark plans a filtered row number as a group limit on both sides of the shuffle. Each input
     partition sends at most ``count`` rows per key, however many rows the key has.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(key_window(keys).orderBy(*order))
     return frame.withColumn(rank, position).where(F.col(rank) <= count)
 
 
@@ -57,7 +65,7 @@ def with_previous(
     and NaN equals NaN. ``states`` has one row per key and day, so the calendar bounds the window.
     """
     current = F.struct(*tracked)
-    previous = F.lag(current).over(Window.partitionBy(*keys).orderBy(day))
+    previous = F.lag(current).over(key_window(keys).orderBy(day))
     compared = states.withColumn("previous", previous)
     return compared.withColumn("changed", ~current.eqNullSafe(F.col("previous")))
 
@@ -69,7 +77,7 @@ def versions(
 
     ``valid_to`` is exclusive, and null for the current version.
     """
-    in_order = Window.partitionBy(*keys).orderBy(day)
+    in_order = key_window(keys).orderBy(day)
     valid_to = F.lead(day).over(in_order)
     starts = with_previous(states, keys, day, tracked).where("changed")
     return starts.select(

@@ -1,4 +1,4 @@
-"""Choices in how the silver and gold tables are built."""
+"""Choices in how the tables are built."""
 
 import datetime
 from collections.abc import Mapping
@@ -13,6 +13,8 @@ class ModelOptions:
     """Opt-in cleaning. By default delivered values are taken exactly as they are.
 
     Attributes:
+        infer_column_types: Give an undeclared column the narrowest type that fits its values in
+            the load that first brings it, instead of keeping it as text.
         dedupe_sections: Count a section once when a feeder is delivered twice in a day, instead
             of adding up both lengths.
         trim_project_circuits: Trim the circuit ids of projects, so that padded ones find their
@@ -23,6 +25,7 @@ class ModelOptions:
             columns. Delivered rows that fail one are dropped before the upsert.
     """
 
+    infer_column_types: bool = False
     dedupe_sections: bool = False
     trim_project_circuits: bool = False
     categorise_any_case: bool = False

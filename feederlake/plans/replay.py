@@ -18,10 +18,11 @@ from feederlake.functions.numbers import or_zero
 from feederlake.operators.conform import conform, union_all
 from feederlake.plans.grid import StoredGrid
 from feederlake.plans.update import run_update, upsert_circuits
+from feederlake.sources.archive import ARCHIVE, restore_deliveries
 from feederlake.sources.datasets import INSTALLATION_COLUMNS, read_dataset
 from feederlake.sources.extracts import read_extracts
 from feederlake.sources.feeds import CIRCUITS, INSTALL_DER, PLANNED_DER, bundled_declaration, named
-from feederlake.sources.landing import delivery_folder, restore_deliveries
+from feederlake.sources.landing import delivery_folder
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.scratch import scratch_folder
 from feederlake.streaming.ingest import ingest
@@ -44,7 +45,7 @@ class Replay:
         self, spark: SparkSession, data_dir: str, work_dir: str | None, adopt_feeds: bool = False
     ):
         work_dir = work_dir or scratch_folder(spark, "replay").path
-        self.archive = read_dataset(spark, data_dir, "landing_files")
+        self.archive = read_dataset(spark, data_dir, ARCHIVE)
         self.landing_dir = f"{work_dir}/landing"
         self.catalog = Catalog(spark, f"{work_dir}/catalog", data_dir if adopt_feeds else None)
 

@@ -1,84 +1,83 @@
-"""Checks on delivered files, made on the archive of deliveries before anything is loaded."""
+"""Checks on delivered files, made before anything is loaded.
+
+Each takes a data folder with the archive ``landing_files``, or the landing folder itself.
+"""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederlake.functions.cells import SPELLINGS, decimal_text, read_cell, unreadable_text
-from feederlake.functions.text import has_text, is_blank
-from feederlake.operators.joins import lookup
-from feederlake.operators.keyed import first_per_key
-from feederlake.sources.datasets import read_dataset
-from feederlake.sources.delimited import cell_text, split_cells, split_contents
+from feederlake.functions.cells import narrowest_type, unreadable_text
+from feederlake.functions.text import has_text
+from feederlake.operators.joins import with_group_totals
+from feederlake.sources.archive import read_deliveries
+from feederlake.sources.delimited import split_contents, split_sql, unquote_sql
 from feederlake.sources.feeds import BUILT_IN_FEEDS, Feed
 from feederlake.sources.landing import delivery_folder
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.scratch import materialize
 
 
-def _declared_files(archive: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The files of the feeds as ``header`` and ``lines``, with a map of the ``declared`` types."""
+def _declared_files(deliveries: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The feeds' files in pieces: ``header``, ``lines`` and a map of the ``declared`` types."""
     schemas = {feed.folder: feed.columns for feed in feeds}
     declared = F.from_json(F.lit(json.dumps(schemas)), "map<string, map<string, string>>")
-    files = archive.where(delivery_folder().isin(*schemas))
+    files = deliveries.where(delivery_folder().isin(*schemas))
     return split_contents(files).withColumn("declared", declared[delivery_folder()])
 
 
-def _cells(files: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
-    """One row per record and header name whose declared type, or null, is ``wanted``.
+def _cells(pieces: DataFrame, wanted: str) -> DataFrame:
+    """One row per record and header name for which ``wanted``, SQL over ``name``, is true.
 
     A file without records gives one null ``cell`` for each such name.
     """
-    header = F.transform(
-        "header",
-        lambda name, position: F.struct(
-            position.alias("position"),
-            name.alias("column_name"),
-            F.try_element_at("declared", name).alias("declared_type"),
-        ),
-    )
-
-    def is_wanted(column: Column) -> Column:
-        name = column["column_name"]
-        is_first = F.array_position("header", name) == column["position"] + 1
-        return (name != "") & is_first & wanted(column["declared_type"])
-
+    names = f"filter(array_distinct(header), name -> name != '' AND {wanted})"
+    described = """struct(
+        name AS column_name,
+        int(array_position(header, name)) - 1 AS place,
+        declared[name] AS declared_type
+    )"""
     return (
-        files.withColumn("columns", F.filter(header, is_wanted))
-        .withColumn("line", F.explode_outer(F.when(F.size("columns") > 0, F.col("lines"))))
-        .withColumn("cells", split_cells(F.col("line")))
-        .select("file_id", "utility", "feed", "cells", F.inline_outer("columns"))
-        .where(F.isnotnull("column_name"))
-        .withColumn("cell", cell_text("get(cells, position)"))
+        pieces.selectExpr("*", f"transform({names}, name -> {described}) AS columns")
+        .selectExpr("*", "explode_outer(IF(size(columns) > 0, lines, NULL)) AS line")
+        .selectExpr("*", f"{split_sql('line')} AS cells")
+        .selectExpr("file_id", "utility", "feed", "cells", "inline_outer(columns)")
+        .where("column_name IS NOT NULL")
+        .selectExpr("*", f"{unquote_sql('get(cells, place)')} AS cell")
     )
 
 
 def bronze_header_drift(
-    spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = BUILT_IN_FEEDS
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None
 ) -> DataFrame:
-    """Compare each file with its declaration: missing, added and moved columns, ragged records."""
+    """Compare each file with its declaration: missing, added and moved columns, ragged records.
+
+    Given a catalog, the files of the utilities that were registered with it are checked too.
+    """
 
     def listing(names: Column) -> Column:
         return F.array_join(F.sort_array(F.array_remove(names, "")), ",")
 
-    def records_where(condition: Callable[[Column], Column]) -> Column:
-        return F.size(F.filter("widths", condition)).cast("bigint")
-
-    files = _declared_files(read_dataset(spark, data_dir, "landing_files"), feeds)
+    feeds = Catalog(spark, catalog_dir).feeds if catalog_dir else BUILT_IN_FEEDS
     declared, header = F.map_keys("declared"), F.col("header")
-    widths = F.transform("lines", lambda line: F.size(split_cells(line)))
-    return files.withColumn("widths", widths).select(
-        "file_id",
-        listing(F.array_except(declared, header)).alias("missing_columns"),
-        listing(F.array_except(header, declared)).alias("extra_columns"),
-        (F.array_intersect(header, declared) != F.array_intersect(declared, header)).alias(
-            "reordered"
-        ),
-        F.size("widths").cast("bigint").alias("record_count"),
-        records_where(lambda width: width < F.size(header)).alias("short_records"),
-        records_where(lambda width: width > F.size(header)).alias("long_records"),
+    reordered = F.array_intersect(header, declared) != F.array_intersect(declared, header)
+    surplus = f"transform(lines, line -> size({split_sql('line')}) - size(header)) AS surplus"
+    return (
+        _declared_files(read_deliveries(spark, data_dir), feeds)
+        .selectExpr("*", surplus)
+        .groupBy(
+            "file_id",
+            listing(F.array_except(declared, header)).alias("missing_columns"),
+            listing(F.array_except(header, declared)).alias("extra_columns"),
+            reordered.alias("reordered"),
+        )
+        .agg(
+            F.expr("sum(size(surplus)) AS record_count"),
+            F.expr("sum(size(filter(surplus, cells -> cells < 0))) AS short_records"),
+            F.expr("sum(size(filter(surplus, cells -> cells > 0))) AS long_records"),
+        )
     )
 
 
@@ -87,14 +86,13 @@ def bronze_rescued_cells(
 ) -> DataFrame:
     """Store the delivered values that do not fit their declared type and so load as null."""
     catalog = Catalog.for_results(spark, data_dir, catalog_dir)
-    files = _declared_files(read_dataset(spark, data_dir, "landing_files"), catalog.feeds)
+    pieces = _declared_files(read_deliveries(spark, data_dir), catalog.feeds)
+    kinds = sorted({kind for feed in catalog.feeds for kind in feed.columns.values()} - {"string"})
     declared_type = F.col("declared_type")
-    misfit = F.coalesce(
-        *(F.when(declared_type == kind, unreadable_text("cell", kind)) for kind in SPELLINGS)
-    )
+    misfits = [F.when(declared_type == kind, unreadable_text("cell", kind)) for kind in kinds]
     rescued = (
-        _cells(files, lambda kind: kind != "string")
-        .where(misfit.isNotNull())
+        _cells(pieces, "declared[name] != 'string'")
+        .where(F.coalesce(*misfits).isNotNull())
         .groupBy(
             "file_id",
             "column_name",
@@ -114,25 +112,14 @@ def bronze_infer_extra_types(
     The types are stored in the catalog, and later loads give them to the columns they add.
     """
     catalog = Catalog.for_results(spark, data_dir, catalog_dir)
-    files = _declared_files(read_dataset(spark, data_dir, "landing_files"), catalog.feeds)
-    readings = {
-        "bigint": read_cell("cell", "bigint"),
-        "double": decimal_text("cell"),
-        "date": read_cell("cell", "date"),
-        "boolean": read_cell("cell", "boolean"),
-    }
-    value_count = F.count_if(has_text("cell"))
-    fitting = [
-        F.when((value_count > 0) & F.every(is_blank("cell") | value.isNotNull()), kind)
-        for kind, value in readings.items()
-    ]
+    pieces = _declared_files(read_deliveries(spark, data_dir), catalog.feeds)
     inferred = (
-        _cells(files, F.isnull)
+        _cells(pieces, "declared[name] IS NULL")
         .groupBy("utility", "feed", "column_name")
         .agg(
-            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+            narrowest_type("cell").alias("inferred_type"),
             F.count_distinct("file_id").alias("file_count"),
-            value_count.alias("value_count"),
+            F.count_if(has_text("cell")).alias("value_count"),
         )
     )
     return catalog.column_types.replace(inferred)
@@ -143,18 +130,19 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Whole contents are compared by their SHA-256, so they are read once and never shuffled.
     """
-    files = read_dataset(spark, data_dir, "landing_files").where("content != ''")
-    same_file = ["utility", "feed", "digest"]
+    files = read_deliveries(spark, data_dir).where("content != ''")
+    same_file = ["digest", "utility", "feed"]
     digests = files.withColumn("digest", F.sha2("content", 256))
     digests = materialize(digests.select(*same_file, "file_id", "arrived_at"), "digests")
-    originals = first_per_key(digests, same_file, ["arrived_at", "file_id"]).select(
-        *same_file,
-        F.col("file_id").alias("original_file_id"),
-        F.to_date("arrived_at").alias("original_day"),
-    )
+    original = F.min(F.struct("arrived_at", "file_id")).alias("original")
     return (
-        lookup(digests, originals, same_file, spread_by=["file_id"])
-        .where("file_id != original_file_id")
-        .withColumn("same_day", F.to_date("arrived_at") == F.col("original_day"))
-        .select("file_id", "utility", "feed", "original_file_id", "same_day")
+        with_group_totals(digests, same_file, ["file_id"], [original], having=F.count("*") > 1)
+        .where("file_id != original.file_id")
+        .selectExpr(
+            "file_id",
+            "utility",
+            "feed",
+            "original.file_id AS original_file_id",
+            "date(arrived_at) = date(original.arrived_at) AS same_day",
+        )
     )

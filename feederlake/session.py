@@ -30,6 +30,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the caller's settings and these on top. The caller's is left as it is."""
+    session = spark.newSession()
+    changed_by_caller = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**changed_by_caller, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
     """Run independent steps concurrently, wait for all of them, then raise the first failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

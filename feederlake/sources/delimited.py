@@ -10,86 +10,114 @@ Header names match trimmed and in any case, and of a name given twice the first
 """
 
 from collections.abc import Mapping
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from feederlake.functions.text import has_text
-from feederlake.sources.landing import receipt
+from feederlake.functions.text import literal, quoted
+from feederlake.sources.landing import RECEIPT_COLUMNS, receipt_sql
+
+# More header names than this in one folder mean that files without a header line have landed.
+MAX_COLUMNS = 2000
+# Files that are held as one text are spread over tasks in pieces of about this many characters.
+PIECE_LENGTH = 2**18
 
 # One cell and its comma; the group is the cell without its enclosing quotes. The possessive
 # quantifiers keep the match linear and off the stack, however long a cell is.
 _CELL = r'\G"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
-_BYTE_ORDER_MARK = "﻿"
+_BEFORE_HEADER = r"\A\x{FEFF}?(?: *+\r?\n)*+"
 _PART = ["file_path", "part_start"]
 
 
-def split_cells(line: Column) -> Column:
-    """The cells of a line as an array, their inner quotes still doubled."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+def split_sql(line: str) -> str:
+    """SQL for the array of a line's cells, however many. Inner quotes are still doubled."""
+    with_quotes = f"regexp_extract_all({line} || ',', {literal(_CELL)}, 1)"
+    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
-def cell_text(cell: str) -> Column:
-    """The text of an element of :func:`split_cells`, given as SQL; null if it is empty."""
-    return F.expr(f"""nullif(replace({cell}, '""', '"'), '')""")
+def unquote_sql(cell: str) -> str:
+    """SQL for the text of an element of :func:`split_sql`."""
+    return f"""replace({cell}, '""', '"')"""
 
 
-def header_names(line: Column) -> Column:
-    """The trimmed, lower-case names in a header line."""
-    return F.transform(
-        split_cells(line), lambda cell: F.lower(F.trim(F.replace(cell, F.lit('""'), F.lit('"'))))
-    )
+def _header_sql(line: str) -> str:
+    return f"transform({split_sql(line)}, cell -> lower(trim({unquote_sql('cell')})))"
 
 
-def split_contents(files: DataFrame) -> DataFrame:
-    """Turn each whole file in ``content`` into its ``header`` names and its record ``lines``."""
-    body = F.regexp_replace("content", f"^{_BYTE_ORDER_MARK}|\r\\z", "")
-    lines = F.filter(F.split(body, "\r?\n"), lambda line: has_text(line))
-    header = F.coalesce(header_names(F.get("lines", 0)), F.array())
+def split_contents(files: DataFrame, piece_length: int = PIECE_LENGTH) -> DataFrame:
+    """Replace each file's ``content`` by its ``header`` names and pieces of its record ``lines``.
+
+    Every file gives at least one row. The pieces are shuffled by ``file_id`` and position, so
+    that the parsing of one huge file is shared by all tasks.
+    """
+    others = [quoted(name) for name in files.columns if name != "content"]
+    piece = rf"{_BEFORE_HEADER}[^\n]*+|(?s).{{1,{piece_length}}}+[^\n]*+"
+    margins = rf"{_BEFORE_HEADER}|\r\z"
     return (
-        files.withColumn("lines", lines)
-        .withColumns({"header": header, "lines": F.slice("lines", 2, F.size("lines"))})
-        .drop("content")
+        files.selectExpr(*others, f"regexp_extract_all(content, {literal(piece)}, 0) AS pieces")
+        .selectExpr("*", f"regexp_replace(pieces[0], {literal(margins)}, '') AS first")
+        .selectExpr("*", f"{_header_sql('first')} AS header")
+        .selectExpr(*others, "header", "posexplode_outer(slice(pieces, 2, size(pieces)))")
+        .repartition("file_id", "pos")
+        .selectExpr(
+            *others,
+            "header",
+            r"filter(split(coalesce(col, ''), r'\r?\n|\r\z'), line -> trim(line) != '') AS lines",
+        )
     )
 
 
 def read_lines(
     reader: DataFrameReader | DataStreamReader, path: str, only: Column | None = None
 ) -> DataFrame:
-    """Read the lines of the files in a folder, with the file and the part of it they are in.
+    """Read the non-blank lines of the files in a folder, with the file and the part they are in.
 
     ``only`` is a condition on file metadata; files that fail it are not opened.
     """
     text = reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-    return (text if only is None else text.where(only)).select(
-        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_modification_time"),
-        F.col("_metadata.file_block_start").alias("part_start"),
+    filled = (text if only is None else text.where(only)).where(r"ltrim(value) NOT IN ('', '\r')")
+    # Cutting bytes spares counting the characters of every line.
+    without_last = "string(substr(binary(value), 1, octet_length(value) - 1))"
+    return filled.selectExpr(
+        rf"IF(endswith(value, '\r'), {without_last}, value) AS line",
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_modification_time",
+        "_metadata.file_block_start AS part_start",
     )
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add a ``line_id`` that rises through each part of a file.
+
+    A micro-batch has fixed partitions, so it repeats the numbers whenever it is recomputed. A
+    batch read may be split differently once the cluster has changed, and has to be written out.
+    """
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
 class CsvBatch:
-    """The records in a batch of whole files, from the lines that :func:`read_lines` gives.
+    """The records in a batch of whole files, from their numbered lines.
 
-    As a context manager it caches the headers, for callers that need them more than once.
+    As a context manager it caches the headers, which saves passes over the files.
     """
 
     def __init__(self, lines: DataFrame):
-        # The numbering follows the scan directly, so a recomputed partition repeats it exactly.
-        self._lines = lines.where(has_text("line")).withColumn(
-            "line_id", F.monotonically_increasing_id()
-        )
-        from_the_top = Window.partitionBy("file_path").orderBy("part_start")
+        self._lines = lines
+        from_the_top = "OVER (PARTITION BY file_path ORDER BY part_start)"
+        receipt = receipt_sql("file_name", "file_modification_time")
         self._parts = (
-            self._lines.groupBy(*_PART, "file_name", "file_modification_time")
-            .agg(F.min("line_id").alias("first_id"), F.min_by("line", "line_id").alias("first"))
-            .withColumn("header_id", F.first("first_id").over(from_the_top))
-            .withColumn("first", F.first("first").over(from_the_top))
-            .withColumn("header", header_names(F.col("first")))
+            lines.groupBy(*_PART, "file_name", "file_modification_time")
+            .agg(F.expr("min(line_id) AS first_id"), F.expr("min_by(line, line_id) AS first"))
+            .selectExpr(
+                *_PART,
+                *(f"{value} AS {name}" for name, value in receipt.items()),
+                "first_id",
+                f"first(first_id) {from_the_top} AS header_id",
+                f"{_header_sql(f'first(first) {from_the_top}')} AS header",
+            )
         )
 
     def __enter__(self) -> "CsvBatch":
@@ -99,33 +127,39 @@ class CsvBatch:
     def __exit__(self, *error: object) -> None:
         self._parts.unpersist()
 
-    def names(self) -> DataFrame:
-        """The distinct non-blank header names, in a column ``name``."""
-        return self._parts.select(F.explode("header").alias("name")).where("name != ''").distinct()
+    @cached_property
+    def _last_places(self) -> dict[str, int]:
+        """Each header name with the furthest place, from 1, that it has in any file."""
+        names = self._parts.selectExpr("header", "explode(array_remove(header, '')) AS name")
+        places = names.groupBy("name").agg(F.expr("max(array_position(header, name))"))
+        found = dict(places.orderBy("name").take(MAX_COLUMNS + 1))
+        if max([len(found), *found.values()]) > MAX_COLUMNS:
+            raise ValueError(f"The files have over {MAX_COLUMNS} columns; do they lack a header?")
+        return found
+
+    def names(self) -> list[str]:
+        """The distinct non-blank header names of all files, sorted."""
+        return list(self._last_places)
 
     def records(self, columns: Mapping[str, str]) -> DataFrame:
         """One row per record. ``columns`` maps each text column to return to its header name.
 
         Rows also carry their file's receipt and a ``record_id`` that rises through the file.
         """
-        positions = F.transform(
-            F.lit(list(columns.values())),
-            lambda name: F.array_position("header", name).cast("int") - 1,
+        width = max(self._last_places.get(name, 1) for name in columns.values())
+        layout = ", ".join(f"cell_{place} string" for place in range(width))
+        dialect = r"""map('escape', '"', 'lineSep', '\n')"""
+        wanted = f"array({', '.join(map(literal, columns.values()))})"
+        parts = self._parts.selectExpr(
+            "*", f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places"
         )
-        stamp = receipt("file_name", "file_modification_time")
-        parts = self._parts.withColumns({**stamp, "positions": positions})
+        cells = [f"get(cells, get(places, {i})) AS {quoted(name)}" for i, name in enumerate(columns)]
         # One row per input split: Spark broadcasts it if it is small, and no key can be hot.
-        lines = self._lines.select(*_PART, "line_id", "line").join(
-            parts.select(*_PART, *stamp, "positions", "first_id", "header_id"), _PART
-        )
-        cells = [cell_text(f"get(raw, positions[{i}])").alias(n) for i, n in enumerate(columns)]
         return (
-            lines.where("line_id != header_id")
-            .withColumn("raw", split_cells(F.col("line")))
-            .select(
-                *stamp,
-                # A part has fewer lines than bytes, so these positions never reach the next part.
-                F.expr("part_start + line_id - first_id AS record_id"),
-                *cells,
-            )
+            self._lines.join(parts, _PART)
+            .where("line_id != header_id")
+            .selectExpr("*", f"from_csv(line, '{layout}', {dialect}) AS parsed")
+            .selectExpr("*", "array(parsed.*) AS cells")
+            # A part has fewer lines than bytes, so these positions never reach the next part.
+            .selectExpr(*RECEIPT_COLUMNS, "part_start + line_id - first_id AS record_id", *cells)
         )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from feederlake.functions.text import quoted
 from feederlake.operators.conform import ddl
-from feederlake.sources.delimited import CsvBatch, read_lines
-from feederlake.sources.landing import receipt
+from feederlake.sources.delimited import CsvBatch, number_lines, read_lines
+from feederlake.sources.landing import receipt_sql
+from feederlake.storage.scratch import materialize
 
 SUFFIXES = (".csv", ".json")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -30,11 +31,11 @@ def read_extracts(spark: SparkSession, path: str, columns: Sequence[str]) -> Ext
     CSV columns match by header name in any case, JSON keys exactly. A JSON file counts only if
     it is one complete array of objects, so a file that was cut off gives no rows at all.
     """
-    stamp = receipt()
+    stamp = {name: F.expr(value) for name, value in receipt_sql().items()}
     is_csv, is_json = (F.lower(stamp["source_file"]).endswith(suffix) for suffix in SUFFIXES)
     file_columns = [stamp[name].alias(name) for name in _FILE]
 
-    lines = read_lines(spark.read, path, only=is_csv)
+    lines = materialize(number_lines(read_lines(spark.read, path, only=is_csv)), "extract-lines")
     csv_rows = CsvBatch(lines).records({name: name.lower() for name in columns})
 
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_json)
@@ -73,7 +74,7 @@ def _parse_documents(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     Spark's parser takes a lone object for an array and ignores what follows a value. Inside an
     outer array that has to end in a marker, both are errors.
     """
-    wrapped = F.concat(F.lit("["), F.regexp_replace("value", "^﻿", ""), F.lit(",[]]"))
+    wrapped = F.concat(F.lit("["), F.regexp_replace("value", r"^\x{FEFF}", ""), F.lit(",[]]"))
     layout = f"array<array<struct<{ddl(dict.fromkeys(columns, 'string'))}>>>"
     sound = "size(parsed) = 2 AND size(get(parsed, 1)) = 0 AND forall(items, o -> o IS NOT NULL)"
     return (

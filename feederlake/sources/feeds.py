@@ -13,9 +13,7 @@ import re
 import tomllib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 from importlib import resources
-from operator import add
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +21,8 @@ from pyspark.sql import functions as F
 
 from feederlake import schemas
 from feederlake.functions.cells import CELL_TYPES
-from feederlake.functions.dates import format_shape, parse_time
-from feederlake.functions.numbers import or_zero
-from feederlake.functions.text import quoted
+from feederlake.functions.dates import format_shape, parse_sql
+from feederlake.functions.text import literal, quoted
 from feederlake.operators.conform import Schema, conform
 
 CIRCUITS = "circuits"
@@ -81,9 +78,8 @@ class Feed:
 
     def field(self, name: str) -> Column:
         """The expression over a bronze row that gives one field of the model."""
-        rule = self.mapping.get(name)
-        value = F.lit(None) if rule is None else _expression(rule)
-        return value.try_cast(FIELDS[self.name][name]).alias(name)
+        value = _rule_sql(self.mapping[name]) if name in self.mapping else "NULL"
+        return F.expr(f"try_cast({value} AS {FIELDS[self.name][name]}) AS {name}")
 
     def sources_of(self, name: str) -> list[str]:
         """The columns that a field of the model is made from; none if it is not mapped."""
@@ -99,8 +95,8 @@ class Feed:
         tags = {"utility_id": self.utility_id, "data_source": self.label}
         schema = {**FIELDS[self.name], **dict.fromkeys(tags, "string"), **schemas.LINEAGE}
         sources = {
-            **{f: r if isinstance(r, str) else _expression(r) for f, r in self.mapping.items()},
-            **{name: F.lit(value) for name, value in tags.items()},
+            **{name: _rule_sql(rule) for name, rule in self.mapping.items()},
+            **{name: literal(value) for name, value in tags.items()},
             **{name: name for name in schemas.LINEAGE},
         }
         return conform(bronze, schema, sources)
@@ -141,16 +137,15 @@ def _sources(rule: MappingRule) -> list[str]:
     raise ValueError(f"Cannot understand the mapping {rule!r}")
 
 
-def _expression(rule: MappingRule) -> Column:
-    columns = [F.col(quoted(name)) for name in _sources(rule)]
+def _rule_sql(rule: MappingRule) -> str:
     if isinstance(rule, str):
-        return columns[0]
+        return quoted(rule)
     if "format" in rule:
-        return parse_time(columns[0], rule["format"])
+        return parse_sql(rule["column"], rule["format"])
     if "sum" in rule:
-        return reduce(add, map(or_zero, columns))
-    entries = [column.alias(key) for key, column in zip(rule["json"], columns, strict=True)]
-    return F.to_json(F.struct(*entries), {"ignoreNullFields": "true"})
+        return " + ".join(f"coalesce({quoted(name)}, 0)" for name in rule["sum"])
+    entries = ", ".join(f"{quoted(name)} AS {quoted(key)}" for key, name in rule["json"].items())
+    return f"to_json(struct({entries}), map('ignoreNullFields', 'true'))"
 
 
 def parse_declaration(text: str, cohort: str | None = None) -> list[Feed]:

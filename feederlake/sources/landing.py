@@ -9,32 +9,36 @@ Copying resets modification times, so a file can instead carry its receipt in a
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from feederlake.functions.dates import epoch_micros, from_epoch_micros
+from feederlake.functions.dates import time_from_micros_sql
+from feederlake.functions.text import literal
 from feederlake.sources.feeds import Feed
 from feederlake.storage.files import Folder
 
 log = logging.getLogger(__name__)
 
-_STAMP = r"^(-?\d{1,18})~([^~]*)~(-?\d{1,19})\z"
+RECEIPT_COLUMNS = ("source_file", "file_id", "arrived_at")
 
+_STAMP = literal(r"^(-?\d{1,18})~([^~]*)~(-?\d{1,19})\z")
 
-def receipt(
+
+def receipt_sql(
     file_name: str = "_metadata.file_name", modified: str = "_metadata.file_modification_time"
-) -> dict[str, Column]:
-    """The ``source_file``, ``file_id`` and ``arrived_at`` of a file, from its metadata columns."""
+) -> dict[str, str]:
+    """SQL for each of the :data:`RECEIPT_COLUMNS` of a file, over its metadata columns."""
     # File sources give the name as part of a URI, in which a plus sign is not a space.
-    name = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
+    name = f"url_decode(replace({file_name}, '+', '%2B'))"
     micros, delivered_name, file_id = (
-        F.when(name.rlike(_STAMP), F.regexp_extract(name, _STAMP, part)) for part in (1, 2, 3)
+        f"IF({name} RLIKE {_STAMP}, regexp_extract({name}, {_STAMP}, {part}), NULL)"
+        for part in (1, 2, 3)
     )
-    arrival = F.coalesce(micros.try_cast("bigint"), F.unix_micros(modified))
+    arrival = f"coalesce(try_cast({micros} AS bigint), unix_micros({modified}))"
     return {
-        "source_file": F.coalesce(F.try_url_decode(delivered_name), name),
-        "file_id": F.coalesce(file_id.try_cast("bigint"), F.xxhash64(name)),
-        "arrived_at": from_epoch_micros(arrival),
+        "source_file": f"coalesce(try_url_decode({delivered_name}), {name})",
+        "file_id": f"coalesce(try_cast({file_id} AS bigint), xxhash64({name}))",
+        "arrived_at": time_from_micros_sql(arrival),
     }
 
 
@@ -56,38 +60,3 @@ def delivering_feeds(spark: SparkSession, landing_dir: str, feeds: Sequence[Feed
     for folder in sorted(present - {feed.folder for feed in feeds}):
         log.warning("Skipping the files in %s: no schema is declared for this feed", folder)
     return [feed for feed in feeds if feed.folder in present]
-
-
-def restore_deliveries(archive: DataFrame, landing_dir: str) -> None:
-    """Write archived deliveries, one row each, back to a landing folder under stamped names.
-
-    The executors write the files. Each appears by a rename and always under the same name, so a
-    retried task leaves neither half a file nor a second copy.
-    """
-    landing = Folder(archive.sparkSession, landing_dir)
-    landing.create()
-    location = landing.qualified().removeprefix("file:")
-
-    def write_files(deliveries):
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
-        system, root = FileSystem.from_uri(location)
-        for folder, name, content in deliveries:
-            system.create_dir(f"{root}/{folder}")
-            hidden = f"{root}/{folder}/.{uuid.uuid4().hex}"
-            with system.open_output_stream(hidden, compression=None) as stream:
-                stream.write(content)
-            system.move(hidden, f"{root}/{folder}/{name}")
-
-    def path_segment(column: str) -> Column:
-        # With slashes and dots encoded, no value can lead out of the landing folder.
-        return F.replace(F.url_encode(column), F.lit("."), F.lit("%2E"))
-
-    encoded_name = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
-    archive.select(
-        F.concat_ws("/", path_segment("utility"), path_segment("feed")),
-        F.concat_ws("~", epoch_micros("arrived_at"), encoded_name, "file_id"),
-        F.col("content").cast("binary"),
-    ).foreachPartition(write_files)

@@ -1,6 +1,7 @@
 """Small file operations through Hadoop's client, so they work wherever Spark can write."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -20,18 +21,27 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 class Folder:
     """A folder on any file system that the session can reach."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
+
+    @cached_property
+    def _client(self):
+        """Hadoop's file system and its path class, shared with all folders below this one."""
+        if self._parent:
+            return self._parent._client
+        path_class = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return path_class(f"{self.path}/").getFileSystem(settings), path_class
 
     def _locate(self, name: str = ""):
         """Return Hadoop's file system and path objects for the folder or an entry of it."""
-        path_class = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-        location = path_class(f"{self.path}/{name}")
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+        system, path_class = self._client
+        return system, path_class(f"{self.path}/{name}")
 
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every executor."""

@@ -37,6 +37,10 @@ class Commit:
     properties: Mapping[str, object] = field(default_factory=dict)
 
 
+def _read_commit(folder: Folder) -> Commit:
+    return Commit(**json.loads(folder.read_text(_MARKER)))
+
+
 class Table:
     """The commits of a table. Subclasses say how they add up to its current rows."""
 
@@ -45,20 +49,23 @@ class Table:
         self.folder = folder
         self.comment = comment
         self._commits = folder / "commits"
+        self._last_seen: Commit | None = None
 
     def read(self) -> DataFrame:
         """The rows as of the latest commit. Later commits do not affect the returned frame."""
         raise NotImplementedError
 
     def exists(self) -> bool:
-        return self._commits.last_name(f"{VERSION}=*") is not None
+        return self._last_seen is not None or self._commit_at(0).exists()
 
     def head(self) -> Commit:
-        """The latest commit."""
-        name = self._commits.last_name(f"{VERSION}=*")
-        if name is None:
-            raise FileNotFoundError(f"No table at {self.folder.path}")
-        return Commit(**json.loads((self._commits / name).read_text(_MARKER)))
+        """The latest commit. The commits are only listed if there is one that is not known yet."""
+        if self._last_seen is None or self._commit_at(self._last_seen.version + 1).exists():
+            name = self._commits.last_name(f"{VERSION}=*")
+            if name is None:
+                raise FileNotFoundError(f"No table at {self.folder.path}")
+            self._last_seen = _read_commit(self._commits / name)
+        return self._last_seen
 
     def create(self, schema: Schema) -> None:
         """Create the table, empty, unless it exists."""
@@ -127,6 +134,7 @@ class Table:
     def _publish(self, staged: Folder, commit: Commit) -> None:
         staged.write_text(_MARKER, json.dumps(asdict(commit)))
         staged.rename_to(self._commit_at(commit.version))
+        self._last_seen = commit
 
     def _scan(self, head: Commit, versions: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**head.schema, VERSION: "bigint"}))
@@ -212,8 +220,7 @@ class KeyedTable(Table):
         """The current rows, or those as of an earlier version."""
         head = self.head()
         if version is not None:
-            marker = json.loads(self._commit_at(version).read_text(_MARKER))
-            head = replace(Commit(**marker), schema=head.schema)
+            head = replace(_read_commit(self._commit_at(version)), schema=head.schema)
         base = self._base(head)
         if not self._recent_versions(head):
             return base

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederlake.functions.cells import read_cell, unreadable_text
+from feederlake.functions.cells import cell_sql, narrowest_type
+from feederlake.functions.text import quoted
 from feederlake.operators.conform import Schema
 from feederlake.schemas import BRONZE_METADATA
-from feederlake.session import run_together
-from feederlake.sources.delimited import CsvBatch, read_lines
+from feederlake.session import derived_session, run_together
+from feederlake.sources.delimited import CsvBatch, number_lines, read_lines
 from feederlake.sources.feeds import FIELDS, Feed, named
 from feederlake.sources.landing import delivering_feeds, delivery_folder
 from feederlake.storage.catalog import Catalog
@@ -18,35 +19,45 @@ from feederlake.storage.files import file_stream
 from feederlake.storage.tables import VERSION, Progress
 from feederlake.streaming.flow import drain
 
-# More header names than this in one feed mean that files without a header line have landed.
-MAX_COLUMNS = 2000
-
 _ESCAPE = "delivered_"
 
 
 def ingest(catalog: Catalog, landing_dir: str, feed_names: Sequence[str] = tuple(FIELDS)) -> None:
-    """Load the new files of every declared feed, side by side. Other folders get a warning."""
-    feeds = named(delivering_feeds(catalog.spark, landing_dir, catalog.feeds), *feed_names)
-    run_together(catalog.spark, [partial(ingest_feed, catalog, landing_dir, f) for f in feeds])
-
-
-def ingest_feed(catalog: Catalog, landing_dir: str, feed: Feed) -> None:
-    """Append one row to the feed's bronze table for each record of the files not loaded yet.
+    """Append a bronze row for each record of the files not loaded yet, all feeds side by side.
 
     A cell that does not fit its type becomes null, and its text is kept in ``rescued_cells``.
-    A header name that the table lacks becomes a new column.
+    A header name that a table lacks becomes a new column. Undeclared folders get a warning.
     """
-    table = catalog.bronze(feed)
+    session = _loading_session(catalog.spark)
+
+    def load_feed(feed: Feed) -> None:
+        lines = read_lines(file_stream(session), f"{landing_dir}/{feed.folder}")
+        drain(lines, catalog.bronze(feed).checkpoint("landing"), partial(_load, catalog, feed))
+
+    feeds = named(delivering_feeds(catalog.spark, landing_dir, catalog.feeds), *feed_names)
+    run_together(catalog.spark, [partial(load_feed, feed) for feed in feeds])
 
-    def load(lines: DataFrame, progress: Progress) -> None:
-        if table.has_applied(progress):
-            return
-        with CsvBatch(lines) as batch:
-            types = {**feed.columns, **_undeclared_types(catalog, feed, batch)}
-            table.append(table.tag(typed_records(batch, types)), progress)
 
-    lines = read_lines(file_stream(catalog.spark), f"{landing_dir}/{feed.folder}")
-    drain(lines, table.checkpoint("landing"), load)
+def _loading_session(spark: SparkSession) -> SparkSession:
+    settings = {
+        # By default Spark starts a task for every single file of a batch, just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+        # The JVM never compiles a longer method than this, and typing a wide feed would make one.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    return derived_session(spark, settings)
+
+
+def _load(catalog: Catalog, feed: Feed, lines: DataFrame, progress: Progress) -> None:
+    table = catalog.bronze(feed)
+    if table.has_applied(progress):
+        return
+    with CsvBatch(number_lines(lines)) as batch:
+        types = {**feed.columns, **_undeclared_types(catalog, feed, batch)}
+        table.append(table.tag(_typed_records(batch, types)), progress)
 
 
 def stored_name(header_name: str) -> str:
@@ -55,44 +66,49 @@ def stored_name(header_name: str) -> str:
     return _ESCAPE + header_name if clashes or header_name.startswith(_ESCAPE) else header_name
 
 
-def typed_records(batch: CsvBatch, types: Schema) -> DataFrame:
+def _typed_records(batch: CsvBatch, types: Schema) -> DataFrame:
     """The batch's records with a typed column per header name, their lineage and rescued cells."""
-    texts = {f"text_{position}": name for position, name in enumerate(types)}
-    return batch.records(texts).select(
-        *(read_cell(text, types[name]).alias(stored_name(name)) for text, name in texts.items()),
-        "source_file",
-        F.to_date("arrived_at").alias("ingestion_date"),
-        F.col("arrived_at").alias("ingestion_timestamp"),
-        "file_id",
-        "record_id",
-        _rescued_cells(texts, types).alias("rescued_cells"),
-    )
-
-
-def _rescued_cells(texts: dict[str, str], types: Schema) -> Column:
-    """A JSON object of a record's unreadable cells by header name, or null without any."""
+    numbered = dict(enumerate(types))
+    typed = {n: name for n, name in numbered.items() if types[name] != "string"}
+    values = [f"{cell_sql(f'text_{n}', types[name])} AS value_{n}" for n, name in numbered.items()]
     misfits = [
-        unreadable_text(text, types[name]).alias(name)
-        for text, name in texts.items()
-        if types[name] != "string"
+        f"IF(value_{n} IS NULL AND trim(text_{n}) != '', text_{n}, NULL) AS misfit_{n}"
+        for n in typed
     ]
-    return F.nullif(F.to_json(F.struct(*misfits), {"ignoreNullFields": "true"}), F.lit("{}"))
+    any_misfit = " OR ".join(f"misfit_{n} IS NOT NULL" for n in typed) or "false"
+    by_name = ", ".join(f"misfit_{n} AS {quoted(name)}" for n, name in typed.items())
+    rescued = f"to_json(struct({by_name}), map('ignoreNullFields', 'true'))"
+    return (
+        batch.records({f"text_{n}": name for n, name in numbered.items()})
+        .selectExpr("*", *values)
+        .selectExpr("*", *misfits)
+        .selectExpr(
+            *(f"value_{n} AS {quoted(stored_name(name))}" for n, name in numbered.items()),
+            "source_file",
+            "date(arrived_at) AS ingestion_date",
+            "arrived_at AS ingestion_timestamp",
+            "file_id",
+            "record_id",
+            f"IF({any_misfit}, {rescued}, NULL) AS rescued_cells",
+        )
+    )
 
 
 def _undeclared_types(catalog: Catalog, feed: Feed, batch: CsvBatch) -> Schema:
     """The types of the batch's undeclared columns.
 
-    A column keeps the type it has in the table. A new one takes the type that inference has
-    stored for it, or else stays text, which loses nothing.
+    A column keeps the type it has in the table. A new one takes the type stored for it in the
+    catalog, or the one that its values suggest if that option is on. Otherwise it stays text.
     """
-    names = sorted(row.name for row in batch.names().take(MAX_COLUMNS + 1))
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The files in {feed.folder} have over {MAX_COLUMNS} header names")
-    names = [name for name in names if name not in feed.columns]
-    inferred = {}
-    if names and catalog.column_types.exists():
-        of_feed = delivery_folder() == feed.folder
-        known = catalog.column_types.read().where(of_feed & F.col("column_name").isin(names))
-        inferred = dict(known.select("column_name", "inferred_type").collect())
+    names = [name for name in batch.names() if name not in feed.columns]
     stored = catalog.bronze(feed).head().schema
-    return {name: stored.get(stored_name(name), inferred.get(name, "string")) for name in names}
+    types = {name: stored[stored_name(name)] for name in names if stored_name(name) in stored}
+    if len(types) < len(names) and catalog.column_types.exists():
+        ours = (delivery_folder() == feed.folder) & F.col("column_name").isin(names)
+        listed = catalog.column_types.read().where(ours).select("column_name", "inferred_type")
+        types = {**dict(listed.collect()), **types}
+    unknown = {f"text_{n}": name for n, name in enumerate(names) if name not in types}
+    if unknown and catalog.options.infer_column_types:
+        inferred = batch.records(unknown).agg(*map(narrowest_type, unknown)).first()
+        types.update(zip(unknown.values(), inferred, strict=True))
+    return {name: types.get(name, "string") for name in names}

@@ -5,10 +5,10 @@ import gzip
 import pytest
 
 from feederlake.quality.deliveries import bronze_infer_extra_types
+from feederlake.sources.archive import restore_deliveries
 from feederlake.sources.datasets import read_dataset
 from feederlake.sources.extracts import read_extract, read_extracts
 from feederlake.sources.feeds import bundled_declaration, parse_declaration
-from feederlake.sources.landing import restore_deliveries
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.files import BATCH_BYTES_SETTING
 from feederlake.streaming.ingest import ingest

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,6 +18,22 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# What streams run with, unless the caller has chosen otherwise.
+STREAM_SETTINGS = {
+    # Every stream clones its session, and an isolated clone compiles all generated code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a longer method than this, and typing a wide feed would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+# On a local disk the default manager starts several shell commands for each checkpoint file.
+LOCAL_STREAM_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -30,11 +47,28 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session with the caller's settings and these on top. The caller's is left as it is."""
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """The session in which streams run. It has the caller's settings, which stay as they are."""
+    return _session_with(spark, frozenset(spark.conf.getAll.items()))
+
+
+@lru_cache(maxsize=4)
+def _session_with(spark: SparkSession, chosen: frozenset[tuple[str, str]]) -> SparkSession:
+    defaults = {
+        **STREAM_SETTINGS,
+        **(LOCAL_STREAM_SETTINGS if is_local(spark) else {}),
+        # By default Spark starts a task for every single file of a batch, just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+    }
     session = spark.newSession()
-    changed_by_caller = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for name, value in {**changed_by_caller, **settings}.items():
+    for name, value in {**defaults, **dict(chosen)}.items() - session.conf.getAll.items():
         session.conf.set(name, value)
     return session
 

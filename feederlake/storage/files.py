@@ -6,13 +6,15 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from feederlake.session import stream_session
+
 BATCH_BYTES_SETTING = "spark.feederlake.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 2**40
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes a backlog in bounded batches and never skips a file for its age."""
-    return spark.readStream.options(
+    return stream_session(spark).readStream.options(
         maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
         maxFileAge="36500d",
     )

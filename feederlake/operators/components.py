@@ -8,7 +8,7 @@ chain's length. Their small-star step is widened to join up everything that meet
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.operators.joins import lookup
+from feederlake.operators.joins import lookup_in_large
 from feederlake.storage.scratch import materialize
 
 MAX_LINKS_IN_MEMORY = 1_000_000
@@ -73,7 +73,7 @@ def _join_up_partitions(links: DataFrame, links_in_memory: int) -> DataFrame:
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    return lookup(links, above, ["parent"], spread_by=["node"]).select(
+    return lookup_in_large(links, above, ["parent"], spread_by=["node"]).select(
         "node", F.coalesce("grandparent", "parent").alias("parent")
     )
 

@@ -11,6 +11,9 @@ from feederlake.operators.ordered import running_max, slice_in_order
 DIMENSION_SALTS = 8
 GROUP_SALTS = 1024
 
+# Keys are broadcast as 64-bit hashes, so this many take 8 MB however long they are.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
@@ -34,6 +37,32 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_in_large(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left join facts to a table with one row per key that is too large to copy for every salt.
+
+    A row of it is copied only for the salts that its facts have. The facts are read twice.
+    """
+    salted = _salted(facts, spread_by, GROUP_SALTS)
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def prune_to_keys(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Drop, without a shuffle, most rows of a table whose key does not occur in a small batch.
+
+    Rows whose key does occur always stay, null keys included. If the batch has more than
+    ``limit`` rows, nothing is broadcast and nothing dropped.
+    """
+    if not batch.select().offset(limit).isEmpty():
+        return table
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
+    return table.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from feederlake.functions.numbers import is_finite, or_zero, sum_where
 from feederlake.operators.components import connected_components
-from feederlake.operators.joins import lookup
-from feederlake.operators.keyed import newest_per_key, top_per_key, with_previous
+from feederlake.operators.joins import with_group_totals
+from feederlake.operators.keyed import key_window, newest_per_key, top_per_key, with_previous
 from feederlake.plans import silver
 from feederlake.plans.grid import open_grid
 from feederlake.schemas import LOAD_ORDER
@@ -57,7 +57,7 @@ def segment_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     tracked = ["section_capacity_mw", "section_voltage_kv", "shape_length"]
     tallies = (
         with_previous(states, _SECTION, day, tracked)
-        .withColumn("last_seen", F.lag(day).over(Window.partitionBy(*_SECTION).orderBy(day)))
+        .withColumn("last_seen", F.lag(day).over(key_window(_SECTION).orderBy(day)))
         .groupBy("circuit_id", day, "last_seen", "changed")
         .count()
     )
@@ -93,24 +93,24 @@ def feeder_switching_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = silver.circuit_rows(SECTION_FEED, open_grid(spark, data_dir).bronze(SECTION_FEED))
     section_id = F.expr("nullif(trim(section_id), '') AS section_id")
     placements = materialize(rows.select("circuit_id", section_id).distinct(), "placements")
-    placed = placements.where(F.isnotnull("section_id"))
-    owners = placed.groupBy("section_id").agg(
-        F.min("circuit_id").alias("owner"), F.count("*").alias("feeders")
+    owner = F.min("circuit_id").alias("owner")
+    shared = with_group_totals(
+        placements, ["section_id"], ["circuit_id"], [owner], having=F.count("*") > 1
     )
-    links = lookup(placed, owners.where("feeders > 1"), ["section_id"], ["circuit_id"], "inner")
+    links = shared.where("circuit_id != owner").groupBy("circuit_id", "owner").count()
+    links = materialize(links, "feeder-links")
     groups = connected_components(links, "circuit_id", "owner").toDF("circuit_id", "group_id")
-    owned = owners.groupBy(F.col("owner").alias("circuit_id")).count()
+    borrowed = links.groupBy("circuit_id").agg(F.sum("count").alias("borrowed"))
     circuits = materialize(
-        placements.select("circuit_id")
-        .distinct()
+        placements.groupBy("circuit_id")
+        .agg(F.count("section_id").alias("sections"))
         .join(groups, "circuit_id", "left")
-        .join(owned, "circuit_id", "left")
+        .join(borrowed, "circuit_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "circuit_id")),
         "feeders",
     )
-    sizes = circuits.groupBy("group_id").agg(
-        F.count("*").alias("group_circuits"), or_zero(F.sum("count")).alias("group_sections")
-    )
-    return lookup(circuits, sizes, ["group_id"], spread_by=["circuit_id"]).select(
+    owned = F.col("sections") - or_zero("borrowed")
+    sizes = [F.count("*").alias("group_circuits"), F.sum(owned).alias("group_sections")]
+    return with_group_totals(circuits, ["group_id"], ["circuit_id"], sizes).select(
         "circuit_id", "group_id", "group_circuits", "group_sections"
     )

@@ -12,7 +12,7 @@ from feederlake.functions.dates import month_of
 from feederlake.functions.numbers import is_finite, sum_where
 from feederlake.functions.projects import is_waiting, status_code
 from feederlake.functions.text import has_text
-from feederlake.operators.keyed import newest_per_key, with_previous
+from feederlake.operators.keyed import key_window, newest_per_key, with_previous
 from feederlake.options import DEFAULT_AS_OF
 from feederlake.plans import silver
 from feederlake.plans.grid import open_grid
@@ -31,7 +31,7 @@ def project_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves of plans from one status to the next, and the mean days before each."""
     versions = open_grid(spark, data_dir).project_versions(PLANNED_DER)
     statuses = versions.where(has_text("project_status")).withColumn("to_status", status_code())
-    since = F.lag("ingestion_date").over(Window.partitionBy(*PROJECT_KEY).orderBy("ingestion_date"))
+    since = F.lag("ingestion_date").over(key_window(PROJECT_KEY).orderBy("ingestion_date"))
     moves = (
         _day_by_day(statuses, "to_status")
         .where("changed")

@@ -24,6 +24,8 @@ STREAM_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never compiles a longer method than this, and typing a wide feed would make one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Deliveries are often tiny. More of them to a task also leaves fewer, larger table files.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 # On a local disk the default manager starts several shell commands for each checkpoint file.

@@ -10,7 +10,6 @@ Header names match trimmed and in any case, and of a name given twice the first
 """
 
 from collections.abc import Mapping
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -83,8 +82,7 @@ def read_lines(
     return filled.selectExpr(
         rf"IF(endswith(value, '\r'), {without_last}, value) AS line",
         "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_modification_time",
+        "_metadata.file_modification_time AS modified",
         "_metadata.file_block_start AS part_start",
     )
 
@@ -107,10 +105,15 @@ class CsvBatch:
     def __init__(self, lines: DataFrame):
         self._lines = lines
         from_the_top = "OVER (PARTITION BY file_path ORDER BY part_start)"
-        receipt = receipt_sql("file_name", "file_modification_time")
+        receipt = receipt_sql("substring_index(file_path, '/', -1)", "array_max(modified)")
         self._parts = (
-            lines.groupBy(*_PART, "file_name", "file_modification_time")
-            .agg(F.expr("min(line_id) AS first_id"), F.expr("min_by(line, line_id) AS first"))
+            lines.groupBy(*_PART)
+            .agg(
+                F.expr("min(line_id) AS first_id"),
+                F.expr("min_by(line, line_id) AS first"),
+                # The set has one element. It makes Spark hash the lines instead of sorting them.
+                F.expr("collect_set(modified) AS modified"),
+            )
             .selectExpr(
                 *_PART,
                 *(f"{value} AS {name}" for name, value in receipt.items()),
@@ -127,39 +130,33 @@ class CsvBatch:
     def __exit__(self, *error: object) -> None:
         self._parts.unpersist()
 
-    @cached_property
-    def _last_places(self) -> dict[str, int]:
-        """Each header name with the furthest place, from 1, that it has in any file."""
-        names = self._parts.selectExpr("header", "explode(array_remove(header, '')) AS name")
-        places = names.groupBy("name").agg(F.expr("max(array_position(header, name))"))
-        found = dict(places.orderBy("name").take(MAX_COLUMNS + 1))
-        if max([len(found), *found.values()]) > MAX_COLUMNS:
-            raise ValueError(f"The files have over {MAX_COLUMNS} columns; do they lack a header?")
-        return found
-
     def names(self) -> list[str]:
         """The distinct non-blank header names of all files, sorted."""
-        return list(self._last_places)
+        names = self._parts.selectExpr("explode(array_remove(header, '')) AS name").distinct()
+        found = [row.name for row in names.orderBy("name").take(MAX_COLUMNS + 1)]
+        if len(found) > MAX_COLUMNS:
+            raise ValueError(f"The files have over {MAX_COLUMNS} columns; do they lack a header?")
+        return found
 
     def records(self, columns: Mapping[str, str]) -> DataFrame:
         """One row per record. ``columns`` maps each text column to return to its header name.
 
         Rows also carry their file's receipt and a ``record_id`` that rises through the file.
         """
-        width = max(self._last_places.get(name, 1) for name in columns.values())
-        layout = ", ".join(f"cell_{place} string" for place in range(width))
-        dialect = r"""map('escape', '"', 'lineSep', '\n')"""
         wanted = f"array({', '.join(map(literal, columns.values()))})"
         parts = self._parts.selectExpr(
             "*", f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places"
         )
-        cells = [f"get(cells, get(places, {i})) AS {quoted(name)}" for i, name in enumerate(columns)]
+
+        def text_at(position: int) -> str:
+            return unquote_sql(f"nullif(get(cells, get(places, {position})), '')")
+
+        texts = [f"{text_at(position)} AS {quoted(name)}" for position, name in enumerate(columns)]
         # One row per input split: Spark broadcasts it if it is small, and no key can be hot.
         return (
             self._lines.join(parts, _PART)
             .where("line_id != header_id")
-            .selectExpr("*", f"from_csv(line, '{layout}', {dialect}) AS parsed")
-            .selectExpr("*", "array(parsed.*) AS cells")
+            .selectExpr("*", f"{split_sql('line')} AS cells")
             # A part has fewer lines than bytes, so these positions never reach the next part.
-            .selectExpr(*RECEIPT_COLUMNS, "part_start + line_id - first_id AS record_id", *cells)
+            .selectExpr(*RECEIPT_COLUMNS, "part_start + line_id - first_id AS record_id", *texts)
         )

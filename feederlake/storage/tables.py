@@ -13,10 +13,11 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feederlake.operators.conform import Schema, ddl, schema_of
+from feederlake.operators.joins import prune_to_keys
 from feederlake.operators.keyed import first_per_key, newest_per_key, on_days_of, same_values
 from feederlake.storage.files import Folder, file_stream
 
@@ -180,6 +181,8 @@ class KeyedTable(Table):
 
     MIN_COMMITS_TO_COMPACT = 4
     MAX_COMMITS_TO_COMPACT = 32
+    # Below this size, shuffling all stored keys is cheaper than looking at a batch twice more.
+    MIN_BYTES_TO_PRUNE = 2**27
 
     def __init__(self, folder: Folder, keys: Sequence[str], comment: str = ""):
         super().__init__(folder, comment)
@@ -211,7 +214,7 @@ class KeyedTable(Table):
             self.put(first_per_key(rows, self.keys, order), progress)
             return
         stored = self._base(head).unionByName(self._recent(head).drop(VERSION))
-        rivals = stored.where(self.near(rows)).select(*self.keys, *sequence)
+        rivals = self.narrow(stored, rows, self.keys).select(*self.keys, *sequence)
         contest = rows.unionByName(rivals.withColumn("_stored", F.lit(True)), True)
         winners = first_per_key(contest, self.keys, [*order, F.desc("_stored")])
         self.put(winners.where(F.isnull("_stored")).drop("_stored"), progress)
@@ -227,13 +230,18 @@ class KeyedTable(Table):
         recent = newest_per_key(self._recent(head), self.keys, [VERSION]).drop(VERSION)
         return base.join(recent, same_values(base, recent, self.keys), "anti").unionByName(recent)
 
-    def near(self, rows: DataFrame) -> Column:
-        """A cheap condition that every stored row with the key of one of these rows meets.
+    def narrow(self, stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Leave out rows of this table that plainly do not share ``keys`` with a row of the batch.
 
-        If a date is part of the key, it spares reading the history of all other days.
+        If a date is among the keys, the history of all other days is not even read. And a small
+        batch does not make a large table go through a shuffle.
         """
-        days = [key for key in self.keys if schema_of(rows)[key] == "date"]
-        return on_days_of(rows, days[0]) if days else F.lit(True)
+        for key in keys:
+            if schema_of(batch)[key] == "date":
+                stored = stored.where(on_days_of(batch, key))
+        if self._base_folder(self.head()).size() < self.MIN_BYTES_TO_PRUNE:
+            return stored
+        return prune_to_keys(stored, batch, keys)
 
     def compact(self) -> None:
         """Write a new full copy. It lies in a hidden folder, so the change feed skips it."""

@@ -11,6 +11,7 @@ from feederlake.plans.grid import delivered_fields, open_grid
 from feederlake.schemas import CIRCUIT_KEY
 from feederlake.sources.feeds import INSTALL_DER, PLANNED_DER, Feed, named
 from feederlake.storage.catalog import Catalog
+from feederlake.storage.scratch import materialize
 from feederlake.streaming.flow import drain, feed_streams
 
 
@@ -79,7 +80,10 @@ def stream_request_screening(
     """Screen every arriving planned row against its circuit, and log each verdict exactly once."""
     catalog = Catalog.for_data(spark, data_dir, catalog_dir)
     table = catalog.appended("gold/request_screening", "One verdict per delivered planned row")
-    circuits = open_grid(spark, data_dir).circuits()
+    capacities = ["max_hosting_capacity_mw", "min_hosting_capacity_mw"]
+    # Stored once, so that no batch derives the circuits again and all see the same ones.
+    circuits = open_grid(spark, data_dir).circuits().select(*CIRCUIT_KEY, *capacities)
+    circuits = materialize(circuits, "screening-circuits")
     feeds = named(catalog.feeds, PLANNED_DER)
     for cohort, requests in feed_streams(catalog, feeds, _arrivals).items():
         verdicts = screen_requests(requests, circuits)

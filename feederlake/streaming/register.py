@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feederlake.functions.numbers import or_zero
 from feederlake.functions.text import has_text
-from feederlake.operators.joins import lookup
+from feederlake.operators.joins import lookup_in_large
 from feederlake.operators.ordered import running_max, slice_in_order
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.tables import KeyedTable, Progress
@@ -49,11 +49,11 @@ def upsert_register(entries: DataFrame, table: KeyedTable) -> DataFrame:
 def _apply_batch(table: KeyedTable, batch: DataFrame, progress: Progress) -> None:
     if table.has_applied(progress):
         return
-    entries = batch.where(has_text("installation_id")).select(*KEY, *_ENTRY).distinct()
-    stored = table.read().select(
+    entries = batch.where(has_text("installation_id")).select(*KEY, *_ENTRY)
+    stored = table.narrow(table.read(), entries, KEY).select(
         *KEY, F.struct(*_ENTRY).alias("stored"), "version_count", "late_count", "last_record_id"
     )
-    unseen = lookup(entries, stored, KEY, spread_by=["record_id"]).where(
+    unseen = lookup_in_large(entries.distinct(), stored, KEY, spread_by=["record_id"]).where(
         "last_record_id IS NULL OR record_id > last_record_id"
     )
     time = F.col("ingestion_timestamp")

@@ -18,6 +18,7 @@ from feederlake.plans.grid import delivered_fields
 from feederlake.schemas import CIRCUIT_KEY, LOAD_ORDER, PROJECT_KEY
 from feederlake.sources.feeds import INSTALL_DER, PLANNED_DER, SECTION_FEED, Feed, named
 from feederlake.storage.catalog import Catalog
+from feederlake.storage.scratch import materialize
 from feederlake.storage.tables import KeyedTable, Progress
 from feederlake.streaming.flow import drain, feed_streams
 
@@ -38,12 +39,13 @@ def refresh_summary(detail: KeyedTable, summary: KeyedTable, summarise: Summaris
         summary.put(summarise(detail.read()), progress)
         return
     changed = detail.changes(after=seen)
-    totals = summarise(detail.read().where(detail.near(changed)))
     touched = changed.select(*summary.keys)
     details_can_move = not set(summary.keys) <= set(detail.keys)
     if details_can_move:
-        replaced = detail.read(version=seen).join(changed, detail.keys, "semi")
-        touched = touched.unionByName(replaced.select(*summary.keys))
+        before = detail.narrow(detail.read(version=seen), changed, detail.keys)
+        left_behind = before.join(changed, detail.keys, "semi").select(*summary.keys)
+        touched = materialize(touched.unionByName(left_behind).distinct(), "touched-groups")
+    totals = summarise(detail.narrow(detail.read(), touched, summary.keys))
     how = "left" if details_can_move else "inner"
     summary.put(touched.distinct().join(totals, summary.keys, how), progress)
 

@@ -3,7 +3,7 @@
 from feederlake.models.cancellation import project_cancellation_risk
 from feederlake.models.clusters import circuit_clusters
 from feederlake.models.costs import interconnection_cost_model
-from feederlake.models.saturation import circuit_saturation_forecast
+from feederlake.models.saturation import circuit_saturation_forecast, saturation_trend_backtest
 from feederlake.plans.history import circuit_history_scd2, circuit_mart_as_of, der_change_feed
 from feederlake.plans.layers import (
     gold_circuit,
@@ -33,14 +33,18 @@ from feederlake.quality.duplicates import duplicate_installation_clusters
 from feederlake.quality.feeds import (
     date_parse_failures,
     feed_column_profile,
+    feed_value_drift,
     feeder_consistency_audit,
+    redelivered_sections,
     technology_breakdown_mismatch,
     upsert_tie_conflicts,
 )
 from feederlake.quality.integrity import (
     circuit_expectation_metrics,
+    circuit_id_repairs,
     der_orphans,
     layer_reconciliation,
+    project_state_conflicts,
 )
 from feederlake.quality.sampling import qa_sample_by_circuit
 from feederlake.registers.checks import duplicate_keys, expectations_report
@@ -63,6 +67,7 @@ from feederlake.reports.capacity import (
     der_penetration,
     hosting_headroom,
     planned_vs_installed,
+    siting_candidates,
     stale_hosting_analyses,
 )
 from feederlake.reports.estimates import (
@@ -71,7 +76,11 @@ from feederlake.reports.estimates import (
     approx_section_coverage,
 )
 from feederlake.reports.installed import der_by_region, interconnection_cost_summary
-from feederlake.reports.queue import hosting_capacity_at_request, queue_capacity_allocation
+from feederlake.reports.queue import (
+    hosting_capacity_at_request,
+    queue_capacity_allocation,
+    queue_exit_curve,
+)
 from feederlake.reports.sections import (
     feeder_bottleneck_sections,
     feeder_switching_groups,
@@ -109,6 +118,7 @@ __all__ = [
     "circuit_der_roster",
     "circuit_expectation_metrics",
     "circuit_history_scd2",
+    "circuit_id_repairs",
     "circuit_loads_validated",
     "circuit_mart_as_of",
     "circuit_saturation_forecast",
@@ -122,6 +132,7 @@ __all__ = [
     "duplicate_keys",
     "expectations_report",
     "feed_column_profile",
+    "feed_value_drift",
     "feeder_bottleneck_sections",
     "feeder_consistency_audit",
     "feeder_switching_groups",
@@ -149,10 +160,14 @@ __all__ = [
     "planned_projects_validated",
     "planned_vs_installed",
     "project_cancellation_risk",
+    "project_state_conflicts",
     "project_status_transitions",
     "qa_sample_by_circuit",
     "queue_capacity_allocation",
+    "queue_exit_curve",
+    "redelivered_sections",
     "resent_files",
+    "saturation_trend_backtest",
     "schedule_slippage",
     "segment_delivery_diff",
     "segment_load_rollup",
@@ -160,6 +175,7 @@ __all__ = [
     "silver_circuits_scd",
     "silver_install_der",
     "silver_planned_der",
+    "siting_candidates",
     "stale_hosting_analyses",
     "stream_der_counts",
     "stream_feed_quality_daily",

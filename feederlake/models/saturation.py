@@ -6,6 +6,8 @@ promised month, discounted by the share of the utility's plans that end up being
 is the visible part of future growth, not an addition to it, so the earlier of the two counts.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from feederlake.functions.numbers import MW_DECIMALS, is_finite, is_positive, or
 from feederlake.functions.projects import is_waiting
 from feederlake.models.cancellation import outcome
 from feederlake.plans.grid import Grid, open_grid
+from feederlake.reports.capacity import with_totals
 from feederlake.schemas import CAPACITY, CIRCUIT_KEY, LOAD_ORDER, PROJECT_KEY, RATING
 from feederlake.sources.feeds import INSTALL_DER
 from feederlake.storage.scratch import materialize
@@ -21,6 +24,14 @@ from feederlake.storage.scratch import materialize
 HORIZON_MONTHS = 600
 # A plan without a readable date is expected this many months ahead.
 UNDATED_LEAD_MONTHS = 12
+# One large plant says little about the next. A circuit's own mean project size counts as much as
+# its utility's only once it has gained this many projects.
+PRIOR_PROJECTS = 50
+
+HOLD_OUT_FROM = datetime.date(2026, 1, 1)
+
+# A utility's first month is no growth: it brings everything that was built before it.
+_IS_GROWTH = "first_seen > first_month"
 
 
 def _utility_calendars(grid: Grid) -> DataFrame:
@@ -40,27 +51,47 @@ def _build_rates(grid: Grid) -> DataFrame:
     return grid.planned().groupBy("utility_id").agg(rate.alias("build_rate"))
 
 
-def _installed_growth(grid: Grid, utilities: DataFrame) -> DataFrame:
-    """Each circuit's installed capacity and monthly growth.
-
-    A utility's first month is left out of the growth: it brings everything built before it.
-    """
-    projects = (
+def _additions(grid: Grid) -> DataFrame:
+    """The rated ``projects`` and their ``mw`` on each circuit, by the month ``first_seen``."""
+    return (
         grid.project_versions(INSTALL_DER)
-        .groupBy(*PROJECT_KEY)
+        .groupBy(*reversed(PROJECT_KEY))
         .agg(
             month_number(F.min("ingestion_date")).alias("first_seen"),
             F.max(F.struct(*LOAD_ORDER, "circuit_id", RATING)).alias("newest"),
         )
         .select("utility_id", "first_seen", "newest.*")
         .where(is_positive(RATING))
+        .groupBy(*CIRCUIT_KEY, "first_seen")
+        .agg(F.count("*").alias("projects"), F.sum(RATING).alias("mw"))
     )
-    added = sum_where(F.expr("first_seen > first_month"), RATING)
-    months = F.max(F.expr("this_month - first_month"))
+
+
+def _utilities(grid: Grid, additions: DataFrame) -> DataFrame:
+    """Each utility's calendar, its ``build_rate`` and the ``typical_mw`` of a new project."""
+    calendars = _utility_calendars(grid)
+    by_month = additions.groupBy("utility_id", "first_seen").agg(
+        F.sum("projects").alias("projects"), F.sum("mw").alias("mw")
+    )
+    is_growth = F.expr(_IS_GROWTH)
+    typical_mw = F.try_divide(sum_where(is_growth, "mw"), sum_where(is_growth, "projects"))
+    return (
+        calendars.join(by_month, "utility_id", "left")
+        .groupBy(*calendars.columns)
+        .agg(typical_mw.alias("typical_mw"))
+        .join(_build_rates(grid), "utility_id", "left")
+    )
+
+
+def _installed_growth(additions: DataFrame, utilities: DataFrame) -> DataFrame:
+    """Each circuit's installed capacity, and its growth: new projects a month times their size."""
+    projects, mw = (sum_where(F.expr(_IS_GROWTH), name) for name in ("projects", "mw"))
+    size = (mw + PRIOR_PROJECTS * F.max("typical_mw")) / (projects + PRIOR_PROJECTS)
+    pace = F.try_divide(projects, F.max(F.expr("this_month - first_month")))
     return (
-        projects.join(utilities, "utility_id")
+        additions.join(utilities, "utility_id")
         .groupBy(*CIRCUIT_KEY)
-        .agg(F.sum(RATING).alias("installed_mw"), F.try_divide(added, months).alias("growth"))
+        .agg(F.sum("mw").alias("installed_mw"), (pace * size).alias("growth"))
     )
 
 
@@ -86,14 +117,14 @@ def forecast_saturation(grid: Grid) -> DataFrame:
     ``basis`` says what decides its ``saturation_month``: it is SATURATED already, the QUEUE or
     the TREND fills it, or NONE of them does within fifty years.
     """
-    utilities = _utility_calendars(grid).join(_build_rates(grid), "utility_id", "left")
+    additions = materialize(_additions(grid), "additions")
     # One row per declared utility.
-    utilities = F.broadcast(materialize(utilities, "utilities"))
+    utilities = F.broadcast(materialize(_utilities(grid, additions), "utilities"))
     circuits = (
         grid.circuits()
         .where(is_finite(CAPACITY))
         .join(utilities, "utility_id")
-        .join(_installed_growth(grid, utilities), CIRCUIT_KEY, "left")
+        .join(_installed_growth(additions, utilities), CIRCUIT_KEY, "left")
         .select(
             *CIRCUIT_KEY,
             CAPACITY,
@@ -135,3 +166,37 @@ def forecast_saturation(grid: Grid) -> DataFrame:
 def circuit_saturation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast when each circuit runs out of hosting capacity, from its history and its queue."""
     return forecast_saturation(open_grid(spark, data_dir))
+
+
+def saturation_trend_backtest(
+    spark: SparkSession, data_dir: str, hold_out_from: datetime.date = HOLD_OUT_FROM
+) -> DataFrame:
+    """Score the forecast's trend on held-out months, to tell planners how far to trust it.
+
+    The forecast is made without the month of ``hold_out_from`` and all later ones. ``rmse_mw`` is
+    its error in the capacity that a circuit then gained; ``no_growth_rmse_mw`` is the error of
+    expecting none, which it should beat.
+    """
+    grid, start = open_grid(spark, data_dir), hold_out_from.replace(day=1)
+    start_month = month_number(F.lit(start))
+    periods = _utility_calendars(grid).select(
+        "utility_id", (F.col("this_month") - start_month + 1).alias("held_out_months")
+    )
+    circuits = with_totals(
+        forecast_saturation(grid.before(start)),
+        _additions(grid).where(F.col("first_seen") >= start_month),
+        actual=F.sum("mw"),
+    )
+    # One row per declared utility.
+    return (
+        circuits.join(F.broadcast(periods.where("held_out_months > 0")), "utility_id")
+        .withColumn("predicted", F.expr("monthly_growth_mw * held_out_months"))
+        .groupBy("utility_id", "held_out_months")
+        .agg(
+            F.count("*").alias("circuit_count"),
+            F.sum("predicted").alias("predicted_mw"),
+            F.sum("actual").alias("actual_mw"),
+            F.expr("sqrt(avg(pow(predicted - actual, 2))) AS rmse_mw"),
+            F.expr("sqrt(avg(pow(actual, 2))) AS no_growth_rmse_mw"),
+        )
+    )

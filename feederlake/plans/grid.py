@@ -5,6 +5,7 @@ feed tables. For the latter, silver and gold are plans over bronze, so that Spar
 columns and the utilities that a report uses.
 """
 
+import datetime
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,11 @@ class Grid:
         self.feeds = list(feeds)
         self.options = options or ModelOptions()
 
+    def before(self, day: datetime.date) -> "Grid":
+        """The grid as it would be had nothing been loaded on or after a day."""
+        earlier = F.col("ingestion_date") < day
+        return Grid(lambda feed: self.bronze(feed).where(earlier), self.feeds, self.options)
+
     def gather(
         self, feeds: Sequence[Feed], shape: Callable[[Feed, DataFrame], DataFrame]
     ) -> DataFrame:

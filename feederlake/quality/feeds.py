@@ -3,11 +3,18 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feederlake.functions.dates import month_of
-from feederlake.functions.numbers import MW_DECIMALS, finite, is_finite, or_zero, sum_where
+from feederlake.functions.numbers import (
+    MW_DECIMALS,
+    finite,
+    is_finite,
+    or_zero,
+    share_within,
+    sum_where,
+)
 from feederlake.functions.projects import INSTALLED, PLANNED
 from feederlake.functions.text import has_text, quoted
 from feederlake.operators.conform import union_all
@@ -80,6 +87,69 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.gather(grid.feeds, profile)
 
 
+def feed_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each numeric column's values have moved since its previous load month.
+
+    Finite values are counted by sign and order of magnitude. ``distance`` is the share of them
+    that would have to change class to restore the earlier mix: near 0 for a steady column, near 1
+    if a utility has switched from MW to kW.
+    """
+
+    def numbers(feed: Feed, bronze: DataFrame) -> DataFrame:
+        names = [quoted(name) for name, kind in feed.columns.items() if kind == "double"]
+        month = month_of("ingestion_date").alias("load_month")
+        source = [F.lit(feed.table_name).alias("table_name"), month]
+        return bronze.unpivot(source, names, "column_name", "number")
+
+    grid = open_grid(spark, data_dir)
+    feeds = [feed for feed in grid.feeds if "double" in feed.columns.values()]
+    column = ["table_name", "column_name"]
+    # Doubles span about 630 orders of magnitude, which with the calendar bounds the windows.
+    classes = (
+        grid.gather(feeds, numbers)
+        .where(is_finite("number"))
+        .selectExpr("*", "int(sign(number)) AS sign", "floor(log10(abs(number)) + 0.5) AS magnitude")
+        .groupBy(*column, "load_month", "sign", "magnitude")
+        .count()
+    )
+    by_month = Window.partitionBy(*column).orderBy(F.unix_date("load_month"))
+    previous_month = F.max("load_month").over(by_month.rangeBetween(Window.unboundedPreceding, -1))
+    same_class = Window.partitionBy(*column, "sign", "magnitude").orderBy("load_month")
+    was_there = F.lag("load_month").over(same_class) == F.col("previous_month")
+    return (
+        classes.withColumn("previous_month", previous_month)
+        .withColumn("share", share_within("count", *column, "load_month"))
+        .withColumn("kept", F.when(was_there, F.least("share", F.lag("share").over(same_class))))
+        .groupBy(*column, "load_month", "previous_month")
+        .agg(
+            F.sum("count").alias("value_count"),
+            F.greatest(1 - or_zero(F.sum("kept")), F.lit(0.0)).alias("distance"),
+        )
+        .where(F.isnotnull("previous_month"))
+    )
+
+
+def redelivered_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the deliveries whose length silver overstates, since sections came twice that day.
+
+    ``summed_length`` adds up all rows, and ``single_length`` only each section's newest one.
+    """
+    rows = silver.section_rows(SECTION_FEED, open_grid(spark, data_dir).bronze(SECTION_FEED))
+    length = finite("shape_length").alias("length")
+    sections = rows.groupBy("section_id", "circuit_id", "ingestion_date").agg(
+        F.count("*").alias("copies"),
+        F.sum(length).alias("summed"),
+        F.max(F.struct(*LOAD_ORDER, length)).alias("newest"),
+    )
+    deliveries = sections.groupBy("circuit_id", "ingestion_date").agg(
+        F.count("*").alias("section_count"),
+        F.expr("count_if(copies > 1) AS repeated_sections"),
+        F.sum("summed").alias("summed_length"),
+        F.sum("newest.length").alias("single_length"),
+    )
+    return deliveries.where("repeated_sections > 0")
+
+
 def feeder_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find deliveries whose sections disagree about their feeder's own values.
 

@@ -5,15 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederlake.functions.numbers import or_zero
-from feederlake.functions.projects import is_installed
-from feederlake.functions.text import is_blank
+from feederlake.functions.numbers import or_zero, positive
+from feederlake.functions.projects import ABANDONED, COMPLETED, is_installed, status_in
+from feederlake.functions.text import has_text, is_blank
 from feederlake.operators.conform import union_all
 from feederlake.operators.joins import lookup
 from feederlake.plans import gold
 from feederlake.plans.grid import open_grid
 from feederlake.plans.silver import CIRCUIT_EXPECTATIONS
 from feederlake.plans.update import refresh_circuits
+from feederlake.schemas import CIRCUIT_KEY, PROJECT_KEY, RATING
 from feederlake.sources.feeds import CIRCUITS, INSTALL_DER, PLANNED_DER, Feed, named
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.scratch import materialize
@@ -83,6 +84,67 @@ def der_orphans(spark: SparkSession, data_dir: str, catalog_dir: str | None = No
     return orphans.read()
 
 
+def circuit_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the circuit that is meant by each unknown circuit id in the project list.
+
+    A suggestion differs only in case, leading zeros, spaces, tabs or no-break spaces. Among
+    several such circuits it is the least by code point, and ``candidate_count`` is above 1.
+    """
+    grid = open_grid(spark, data_dir)
+    unspaced = F.translate("circuit_id", " \t\N{NO-BREAK SPACE}", "")
+    loose_id = F.upper(F.regexp_replace(unspaced, "^0+", "")).alias("loose_id")
+    circuits = materialize(grid.circuits().select(*CIRCUIT_KEY), "circuit-ids")
+    unknown = (
+        grid.projects()
+        .groupBy(*CIRCUIT_KEY)
+        .agg(
+            F.count("*").alias("project_count"),
+            or_zero(F.sum(positive(RATING))).alias("capacity_mw"),
+        )
+        .join(circuits, CIRCUIT_KEY, "anti")
+    )
+    suggestions = circuits.groupBy("utility_id", loose_id).agg(
+        F.min("circuit_id").alias("suggested_id"), F.count("*").alias("candidate_count")
+    )
+    return lookup(
+        unknown.select("*", loose_id).where("loose_id != ''"),
+        suggestions,
+        ["utility_id", "loose_id"],
+        spread_by=["circuit_id"],
+        how="inner",
+    ).select(*CIRCUIT_KEY, "suggested_id", "candidate_count", "project_count", "capacity_mw")
+
+
+def project_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the projects about which a utility's planned and installed feeds disagree.
+
+    The conflict is COMPLETED_NOT_INSTALLED, ABANDONED_BUT_INSTALLED, or LISTED_AS_PLANNED when a
+    plan was sent again after the installation and so has replaced it in the project list.
+    """
+    grid = open_grid(spark, data_dir)
+    installed = grid.installed().select(*PROJECT_KEY, F.col("ingestion_date").alias("installed_on"))
+    planned_on, installed_on = F.col("ingestion_date"), F.col("installed_on")
+    conflict = (
+        F.when(installed_on.isNull() & status_in(COMPLETED), "COMPLETED_NOT_INSTALLED")
+        .when(installed_on.isNotNull() & status_in(ABANDONED), "ABANDONED_BUT_INSTALLED")
+        .when(planned_on > installed_on, "LISTED_AS_PLANNED")
+    )
+    return (
+        grid.planned()
+        .where(has_text("project_id"))
+        .join(installed, PROJECT_KEY, "left")
+        .where(conflict.isNotNull())
+        .select(
+            *PROJECT_KEY,
+            conflict.alias("conflict"),
+            "project_status",
+            RATING,
+            planned_on.alias("planned_on"),
+            installed_on,
+        )
+    )
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feed's rows in bronze, silver and gold. Warns if sections were not rolled up."""
     grid = open_grid(spark, data_dir)

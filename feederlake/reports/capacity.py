@@ -85,6 +85,29 @@ def hosting_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     return circuits.withColumns({"headroom_mw": headroom, "assessment": assessment})
 
 
+def siting_candidates(spark: SparkSession, data_dir: str, required_mw: float = 1.0) -> DataFrame:
+    """List the circuits that still have room for a new project of a given size.
+
+    The room is what installed and planned projects leave of the greatest hosting capacity.
+    ``fits_anywhere`` tells whether they also leave enough at the circuit's weakest point.
+    """
+    grid = open_grid(spark, data_dir)
+    circuits = with_totals(
+        grid.circuits(), grid.rated_projects().where(~status_in(ABANDONED)), taken=F.sum(RATING)
+    )
+    greatest, least = (
+        F.round(finite(capacity) - F.col("taken"), MW_DECIMALS)
+        for capacity in (CAPACITY, "min_hosting_capacity_mw")
+    )
+    return circuits.where(greatest >= required_mw).select(
+        *CIRCUIT_KEY,
+        "voltage_kv",
+        "hca_refresh_date",
+        greatest.alias("headroom_mw"),
+        (least >= required_mw).alias("fits_anywhere"),
+    )
+
+
 def circuit_der_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every circuit's projects beside its figures, ranked from the largest down."""
     grid = open_grid(spark, data_dir)

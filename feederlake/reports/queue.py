@@ -1,18 +1,19 @@
-"""The queue of connection requests: what was on record when they were filed, and who fits."""
+"""The queue of connection requests: what was on record for them, who fits, and how they end."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feederlake.functions.numbers import MW_DECIMALS, finite, is_finite
-from feederlake.functions.projects import ABANDONED, is_installed, status_in
+from feederlake.functions.dates import month_number
+from feederlake.functions.numbers import MW_DECIMALS, finite, is_finite, sum_where
+from feederlake.functions.projects import ABANDONED, COMPLETED, is_installed, status_in
 from feederlake.functions.text import has_text
 from feederlake.operators.allocation import AMOUNT_TYPE, allocate_in_order, exact_amount
 from feederlake.operators.joins import join_as_of
 from feederlake.plans import silver
 from feederlake.plans.grid import open_grid
 from feederlake.reports.capacity import with_totals
-from feederlake.schemas import CAPACITY, CIRCUIT_KEY, LOAD_ORDER, RATING
-from feederlake.sources.feeds import CIRCUITS, named
+from feederlake.schemas import CAPACITY, CIRCUIT_KEY, LOAD_ORDER, PROJECT_KEY, RATING
+from feederlake.sources.feeds import CIRCUITS, PLANNED_DER, named
 from feederlake.storage.scratch import materialize
 
 
@@ -87,3 +88,61 @@ def queue_capacity_allocation(
         "granted",
         F.col("remaining").cast("double").alias("remaining_mw"),
     )
+
+
+def queue_exit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the shares of plans that are completed and given up within so many months.
+
+    Averaging over ended plans alone would ignore the slow ones. Here an open plan counts as
+    waiting up to its utility's latest delivery (the Aalen-Johansen estimator). A plan ends on the
+    first day that it is reported so; one that was never reported open before that is left out.
+    """
+    day = F.col("ingestion_date")
+    plans = (
+        open_grid(spark, data_dir)
+        .project_versions(PLANNED_DER)
+        .where(has_text("project_id"))
+        .groupBy(*PROJECT_KEY)
+        .agg(
+            F.min(day).alias("entered"),
+            F.min(F.when(status_in(COMPLETED + ABANDONED), day)).alias("ended"),
+            F.min(F.when(status_in(COMPLETED), day)).alias("completed"),
+            F.max(day).alias("last_seen"),
+        )
+    )
+    # From here on there are a few rows for each pair of months, however many plans there are.
+    cohorts = plans.groupBy(
+        "utility_id",
+        month_number("entered").alias("first_month"),
+        month_number("ended").alias("last_month"),
+        F.expr("IF(ended IS NULL, NULL, ended <=> completed) AS built"),
+        F.expr("ended <=> entered AS never_open"),
+    ).agg(F.count("*").alias("plans"), F.max("last_seen").alias("last_seen"))
+    utility = Window.partitionBy("utility_id")
+    until = F.coalesce("last_month", month_number(F.max("last_seen").over(utility)))
+    months = (
+        cohorts.withColumn("months_waited", until - F.col("first_month"))
+        .where("NOT never_open")
+        .groupBy("utility_id", "months_waited")
+        .agg(
+            F.sum("plans").alias("plans"),
+            sum_where(F.col("built"), "plans").alias("completed"),
+            sum_where(~F.col("built"), "plans").alias("abandoned"),
+        )
+    )
+    so_far = utility.orderBy("months_waited")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    staying = F.expr("1 - (completed + abandoned) / waiting")
+    return (
+        months.withColumn("waiting", F.sum("plans").over(utility.orderBy(F.desc("months_waited"))))
+        .withColumn("open_share", F.coalesce(F.product(staying).over(earlier), F.lit(1.0)))
+        .select(
+            "utility_id",
+            "months_waited",
+            "waiting",
+            "completed",
+            "abandoned",
+            F.sum(F.expr("open_share * completed / waiting")).over(so_far).alias("completed_share"),
+            F.sum(F.expr("open_share * abandoned / waiting")).over(so_far).alias("abandoned_share"),
+        )
+    )

@@ -12,7 +12,6 @@ ESTIMATES = {
     "approx_hosting_quantiles",
     "approx_section_coverage",
     "circuit_clusters",
-    "circuit_saturation_forecast",
     "interconnection_cost_model",
     "project_cancellation_risk",
     "qa_sample_by_circuit",

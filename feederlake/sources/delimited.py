@@ -9,7 +9,9 @@ optionally in double quotes, with two quotes for one; no cell spans lines; an em
 Header names match trimmed and in any case, and of a name given twice the first counts.
 """
 
+import math
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from feederlake.sources.landing import RECEIPT_COLUMNS, receipt_sql
 MAX_COLUMNS = 2000
 # Files that are held as one text are spread over tasks in pieces of about this many characters.
 PIECE_LENGTH = 2**18
+# Tiny files are parsed together until a task has this much text, and so end up in few table files.
+MIN_TASK_BYTES = 2**20
 
 # One cell and its comma; the group is the cell without its enclosing quotes. The possessive
 # quantifiers keep the match linear and off the stack, however long a cell is.
@@ -84,6 +88,7 @@ def read_lines(
         "_metadata.file_path",
         "_metadata.file_modification_time AS modified",
         "_metadata.file_block_start AS part_start",
+        "_metadata.file_block_length AS part_length",
     )
 
 
@@ -107,7 +112,7 @@ class CsvBatch:
         from_the_top = "OVER (PARTITION BY file_path ORDER BY part_start)"
         receipt = receipt_sql("substring_index(file_path, '/', -1)", "array_max(modified)")
         self._parts = (
-            lines.groupBy(*_PART)
+            lines.groupBy(*_PART, "part_length")
             .agg(
                 F.expr("min(line_id) AS first_id"),
                 F.expr("min_by(line, line_id) AS first"),
@@ -117,6 +122,7 @@ class CsvBatch:
             .selectExpr(
                 *_PART,
                 *(f"{value} AS {name}" for name, value in receipt.items()),
+                f"IF(part_start > 0, 1, part_length / {MIN_TASK_BYTES}) AS tasks",
                 "first_id",
                 f"first(first_id) {from_the_top} AS header_id",
                 f"{_header_sql(f'first(first) {from_the_top}')} AS header",
@@ -130,14 +136,19 @@ class CsvBatch:
     def __exit__(self, *error: object) -> None:
         self._parts.unpersist()
 
-    def names(self) -> list[str]:
-        """The distinct non-blank header names of all files, sorted."""
-        names = self._parts.selectExpr("explode(array_remove(header, '')) AS name").distinct()
-        found = [row.name for row in names.orderBy("name").take(MAX_COLUMNS + 1)]
-        if len(found) > MAX_COLUMNS:
+    @cached_property
+    def _tasks_by_name(self) -> dict[str, float]:
+        """How many tasks the files with each header name are worth. All have the blank name."""
+        names = self._parts.selectExpr("explode(array_union(header, array(''))) AS name", "tasks")
+        found = dict(names.groupBy("name").sum().orderBy("name").take(MAX_COLUMNS + 2))
+        if len(found) > MAX_COLUMNS + 1:
             raise ValueError(f"The files have over {MAX_COLUMNS} columns; do they lack a header?")
         return found
 
+    def names(self) -> list[str]:
+        """The distinct non-blank header names of all files, sorted."""
+        return [name for name in self._tasks_by_name if name]
+
     def records(self, columns: Mapping[str, str]) -> DataFrame:
         """One row per record. ``columns`` maps each text column to return to its header name.
 
@@ -149,12 +160,14 @@ class CsvBatch:
         )
 
         def text_at(position: int) -> str:
-            return unquote_sql(f"nullif(get(cells, get(places, {position})), '')")
+            cell = f"get(cells, get(places, {position}))"
+            return f"IF({cell} = '', NULL, {unquote_sql(cell)})"
 
         texts = [f"{text_at(position)} AS {quoted(name)}" for position, name in enumerate(columns)]
         # One row per input split: Spark broadcasts it if it is small, and no key can be hot.
         return (
-            self._lines.join(parts, _PART)
+            self._lines.coalesce(math.ceil(self._tasks_by_name.get("", 1)))
+            .join(parts, _PART)
             .where("line_id != header_id")
             .selectExpr("*", f"{split_sql('line')} AS cells")
             # A part has fewer lines than bytes, so these positions never reach the next part.

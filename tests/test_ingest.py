@@ -96,6 +96,17 @@ def test_a_file_split_over_many_tasks_keeps_its_header_and_line_order(spark, cat
     assert [row.der_id for row in loaded.orderBy("record_id").collect()] == ids
 
 
+def test_many_tiny_files_become_one_table_file_and_keep_their_line_numbers(catalog, landing):
+    for n in range(40):
+        deliver(landing, f"{FOLDER}/{n}.csv", f"der_id\n{n}a\n{n}b\n")
+    loaded = load(catalog, landing)
+    assert len(loaded.inputFiles()) == 1
+    assert_rows(
+        loaded.select("source_file", "record_id", "der_id"),
+        [(f"{n}.csv", line, f"{n}{end}") for n in range(40) for line, end in enumerate("ab", 1)],
+    )
+
+
 def test_compressed_files_load_too(catalog, landing):
     (landing / FOLDER).mkdir(parents=True)
     (landing / FOLDER / "a.csv.gz").write_bytes(gzip.compress(b"der_id\nzipped\n"))

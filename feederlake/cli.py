@@ -1,15 +1,17 @@
-"""The command line: run the update, register a utility, or run any job by name."""
+"""The command line: update a catalog, register a utility, run a job by name, or run SQL."""
 
 import argparse
 import datetime
 import inspect
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from feederlake import jobs
+from feederlake.options import ModelOptions
 from feederlake.plans.update import run_update
 from feederlake.session import build_session
 from feederlake.storage.catalog import Catalog
@@ -17,15 +19,32 @@ from feederlake.storage.catalog import Catalog
 CATALOG_SETTING = "spark.feederlake.catalog"
 
 
-def _open_catalog(spark: SparkSession, path: str | None, history_dir: str | None = None) -> Catalog:
+def _open_catalog(
+    path: str | None, history_dir: str | None = None, options: ModelOptions | None = None
+) -> Catalog:
+    spark = build_session()
     path = path or spark.conf.get(CATALOG_SETTING, None)
     if not path:
         raise SystemExit(f"Give --catalog or set {CATALOG_SETTING}")
-    return Catalog(spark, path, history_dir)
+    return Catalog(spark, path, history_dir, options)
+
+
+def _options_file(path: str) -> ModelOptions:
+    try:
+        return ModelOptions(**tomllib.loads(Path(path).read_text("utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
 
 
 def _update(arguments: argparse.Namespace) -> None:
-    catalog = _open_catalog(build_session(), arguments.catalog, arguments.history)
+    catalog = _open_catalog(arguments.catalog, arguments.history, arguments.options)
     run_update(
         catalog,
         arguments.landing,
@@ -37,7 +56,7 @@ def _update(arguments: argparse.Namespace) -> None:
 
 def _register(arguments: argparse.Namespace) -> None:
     declaration = arguments.declaration.read_text("utf-8")
-    for feed in _open_catalog(build_session(), arguments.catalog).register_utility(declaration):
+    for feed in _open_catalog(arguments.catalog).register_utility(declaration):
         print(f"Registered {feed.folder}")
 
 
@@ -68,23 +87,27 @@ def _job_parameters(job: Callable, assignments: Sequence[str]) -> dict[str, obje
 def _run(arguments: argparse.Namespace) -> None:
     job = getattr(jobs, arguments.job)
     parameters = _job_parameters(job, arguments.set)
-    result = job(build_session(), arguments.data, **parameters)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    _deliver(job(build_session(), arguments.data, **parameters), arguments.output)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    catalog = _open_catalog(arguments.catalog)
+    catalog.register_views()
+    _deliver(catalog.spark.sql(arguments.query), arguments.output)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feederlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     catalog_help = f"the catalog's folder (default: the setting {CATALOG_SETTING})"
+    output_help = "a new folder for the result (default: show its first rows)"
 
     update = commands.add_parser("update", help="load new files and update silver and gold")
     update.add_argument("--catalog", help=catalog_help)
     update.add_argument("--landing", help="the folder in which utility/feed/file deliveries land")
     update.add_argument("--history", help="a data folder whose feed tables a new catalog adopts")
-    update.add_argument("--retries", type=int, default=2)
+    update.add_argument("--options", type=_options_file, help="a TOML file of cleaning options")
+    update.add_argument("--retries", type=int, default=2, help="how often to resume after a failure")
     update.add_argument("--retry-wait", type=float, default=300, metavar="SECONDS")
     update.set_defaults(action=_update)
 
@@ -98,9 +121,15 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=jobs.__all__, metavar="job")
     run.add_argument("--data", required=True, help="a data folder or a catalog")
-    run.add_argument("--output", help="a new folder for the result (default: show its first rows)")
+    run.add_argument("--output", help=output_help)
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     run.set_defaults(action=_run)
+
+    sql = commands.add_parser("sql", help="query a catalog's tables, named like gold_circuit")
+    sql.add_argument("query")
+    sql.add_argument("--catalog", help=catalog_help)
+    sql.add_argument("--output", help=output_help)
+    sql.set_defaults(action=_sql)
     return parser
 
 

@@ -189,6 +189,27 @@ def test_the_command_line_updates_a_catalog_and_reports_on_it(spark, tmp_path, l
     assert StoredGrid(catalog).circuit_candidates().count() == 4
 
 
+def test_the_command_line_takes_options_and_runs_sql(spark, tmp_path, capsys):
+    path, landing, options = str(tmp_path / "catalog"), tmp_path / "landing", tmp_path / "o.toml"
+    projects = "der_id,der_interconnection_location,der_nameplate_rating\na, C1 ,1\nb,C1,0\n"
+    deliver(landing, "utility2/install_der/a.csv", projects)
+    deliver(landing, "utility2/circuits/a.csv", "master_cdf,feeder_max_hc\nC1,5\n")
+    update = ["update", "--landing", str(landing), "--catalog", path, "--options", str(options)]
+
+    options.write_text("trim_circuits = true")
+    with pytest.raises(SystemExit):
+        main(update)
+    assert "trim_circuits" in capsys.readouterr().err
+
+    options.write_text(
+        'trim_project_circuits = true\nproject_rules.install_der.rated = "nameplate_rating_mw > 0"'
+    )
+    main([*update, "--retries", "0"])
+    roster = "SELECT project_id FROM gold_circuit JOIN gold_circuit_der USING (circuit_id)"
+    main(["sql", roster, "--catalog", path, "--output", str(tmp_path / "roster")])
+    assert_rows(spark.read.parquet(str(tmp_path / "roster")), [("a",)])
+
+
 def test_the_command_line_lists_every_job(capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(jobs.__all__)

@@ -14,7 +14,13 @@ from feederlake.operators.allocation import AMOUNT_TYPE, allocate_in_order
 from feederlake.operators.components import connected_components
 from feederlake.operators.conform import conform, union_all
 from feederlake.operators.expectations import expect_or_drop, failed_rules, measure_rules
-from feederlake.operators.joins import join_as_of, lookup
+from feederlake.operators.joins import (
+    join_as_of,
+    lookup,
+    lookup_in_large,
+    prune_to_keys,
+    with_group_totals,
+)
 from feederlake.operators.keyed import newest_per_key, on_days_of, versions
 from feederlake.operators.ordered import (
     SLICE,
@@ -140,6 +146,42 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
     assert_rows(lookup(facts, dimension, ["key"], ["n"], how), expected)
 
 
+def largest_partition_share(frame):
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def skewed_rows():
+    rng = random.Random(5)
+    return [(rng.choice(["hot"] * 12 + [None, *"abc"]), n) for n in range(2000)]
+
+
+def test_a_lookup_in_a_large_table_spreads_a_hot_key(spark, skewed_rows):
+    values = {"hot": 1, "a": 2, "unused": 3}
+    facts = spark.createDataFrame(skewed_rows, "key string, id int")
+    table = spark.createDataFrame([*values.items(), (None, 4)], "key string, value int")
+    joined = lookup_in_large(facts, table, ["key"], ["id"])
+    assert_rows(joined, [(key, n, values.get(key)) for key, n in skewed_rows])
+    assert largest_partition_share(joined) < 0.25
+
+
+def test_group_totals_reach_every_row_and_spread_a_hot_group(spark, skewed_rows):
+    rows = spark.createDataFrame([*skewed_rows, ("single", -1)], "key string, id int")
+    totals = with_group_totals(rows, ["key"], ["id"], [F.max("id")], having=F.count("*") > 1)
+    greatest = dict(skewed_rows)
+    assert_rows(totals, [(key, n, greatest[key]) for key, n in skewed_rows if key])
+    assert largest_partition_share(totals) < 0.25
+
+
+def test_a_table_is_pruned_only_by_a_batch_within_the_limit(spark):
+    keys = [("a", 1), ("a", 2), (None, 1), ("b", None)]
+    table = spark.createDataFrame(keys, "name string, n int")
+    batch = spark.createDataFrame([("a", 1), (None, 1), ("c", 1)], table.schema)
+    assert_rows(prune_to_keys(table, batch, table.columns, limit=3), [("a", 1), (None, 1)])
+    assert_rows(prune_to_keys(table, batch, table.columns, limit=2), keys)
+
+
 def test_as_of_join_takes_the_best_record_known_at_the_time(spark):
     rng = random.Random(5)
     events = [(skewed_key(rng), rng.choice([None, *range(30)]), n % 250) for n in range(300)]

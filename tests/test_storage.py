@@ -67,8 +67,10 @@ def test_routing_replaces_every_target_also_with_no_rows(root, frame):
     assert targets["y"].read().isEmpty()
 
 
-def test_an_upsert_publishes_only_inserts_and_updates(root, frame):
+@pytest.mark.parametrize("prune_from", [KeyedTable.MIN_BYTES_TO_PRUNE, 0])
+def test_an_upsert_publishes_only_inserts_and_updates(root, frame, prune_from):
     table = KeyedTable(root, ["key"])
+    table.MIN_BYTES_TO_PRUNE = prune_from
     table.upsert(frame(("a", 2, "kept"), ("b", 1, "old"), (None, 1, "old")), ["sequence"])
     news = [("b", 2, None), (None, 2, "new"), ("c", 1, "new")]
     table.upsert(frame(("a", 1, "late"), ("a", 2, "kept"), *news, *news), ["sequence"])

@@ -13,7 +13,7 @@ from feederlake.plans.grid import open_grid
 from feederlake.schemas import PROJECT_KEY
 from feederlake.sources.datasets import read_dataset
 from feederlake.storage.catalog import Catalog
-from feederlake.storage.tables import Table
+from feederlake.storage.tables import KeyedTable, Table
 from feederlake.streaming.flow import drain
 from feederlake.streaming.register import register_table, upsert_register
 from tests.odd_data import odd_tables
@@ -73,6 +73,16 @@ def test_runs_with_late_rows_and_a_crash_equal_one_batch(
         assert_matches_sql(job(spark, data_dir, catalog_dir), data_dir, sql_definition(name))
 
 
+@pytest.mark.parametrize("name", ["stream_der_counts", "stream_segment_rollup"])
+def test_totals_stay_right_when_large_tables_are_pruned_to_the_batch(
+    spark, tmp_path, growing_data, monkeypatch, name
+):
+    monkeypatch.setattr(KeyedTable, "MIN_BYTES_TO_PRUNE", 0)
+    for data_dir in growing_data:
+        totals = getattr(jobs, name)(spark, data_dir, str(tmp_path / "catalog"))
+    assert_matches_sql(totals, data_dir, sql_definition(name))
+
+
 def test_a_circuit_whose_projects_all_moved_away_disappears(spark, tmp_path):
     catalog = Catalog(spark, str(tmp_path / "catalog"))
     feed = catalog.feed("utility2/install_der")

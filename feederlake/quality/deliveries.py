@@ -1,6 +1,7 @@
 """Checks on delivered files, made before anything is loaded.
 
-Each takes a data folder with the archive ``landing_files``, or the landing folder itself.
+Each takes a data folder with the archive ``landing_files``, or the landing folder itself. Results
+name a file by its ``file_id``; ``with_names`` adds its folder and file name.
 """
 
 import json
@@ -12,20 +13,22 @@ from pyspark.sql import functions as F
 from feederlake.functions.cells import narrowest_type, unreadable_text
 from feederlake.functions.text import has_text
 from feederlake.operators.joins import with_group_totals
-from feederlake.sources.archive import read_deliveries
-from feederlake.sources.delimited import split_contents, split_sql, unquote_sql
+from feederlake.sources.archive import read_csv_pieces, read_deliveries
+from feederlake.sources.delimited import split_sql, unquote_sql
 from feederlake.sources.feeds import BUILT_IN_FEEDS, Feed
 from feederlake.sources.landing import delivery_folder
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.scratch import materialize
 
+_NAMES = ["utility", "feed", "file_name"]
 
-def _declared_files(deliveries: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+
+def _declared_files(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
     """The feeds' files in pieces: ``header``, ``lines`` and a map of the ``declared`` types."""
     schemas = {feed.folder: feed.columns for feed in feeds}
     declared = F.from_json(F.lit(json.dumps(schemas)), "map<string, map<string, string>>")
-    files = deliveries.where(delivery_folder().isin(*schemas))
-    return split_contents(files).withColumn("declared", declared[delivery_folder()])
+    pieces = read_csv_pieces(spark, data_dir, schemas)
+    return pieces.withColumn("declared", declared[delivery_folder()])
 
 
 def _cells(pieces: DataFrame, wanted: str) -> DataFrame:
@@ -43,14 +46,14 @@ def _cells(pieces: DataFrame, wanted: str) -> DataFrame:
         pieces.selectExpr("*", f"transform({names}, name -> {described}) AS columns")
         .selectExpr("*", "explode_outer(IF(size(columns) > 0, lines, NULL)) AS line")
         .selectExpr("*", f"{split_sql('line')} AS cells")
-        .selectExpr("file_id", "utility", "feed", "cells", "inline_outer(columns)")
+        .selectExpr("file_id", *_NAMES, "cells", "inline_outer(columns)")
         .where("column_name IS NOT NULL")
         .selectExpr("*", f"{unquote_sql('get(cells, place)')} AS cell")
     )
 
 
 def bronze_header_drift(
-    spark: SparkSession, data_dir: str, catalog_dir: str | None = None
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, with_names: bool = False
 ) -> DataFrame:
     """Compare each file with its declaration: missing, added and moved columns, ragged records.
 
@@ -65,10 +68,11 @@ def bronze_header_drift(
     reordered = F.array_intersect(header, declared) != F.array_intersect(declared, header)
     surplus = f"transform(lines, line -> size({split_sql('line')}) - size(header)) AS surplus"
     return (
-        _declared_files(read_deliveries(spark, data_dir), feeds)
+        _declared_files(spark, data_dir, feeds)
         .selectExpr("*", surplus)
         .groupBy(
             "file_id",
+            *_NAMES,
             listing(F.array_except(declared, header)).alias("missing_columns"),
             listing(F.array_except(header, declared)).alias("extra_columns"),
             reordered.alias("reordered"),
@@ -78,15 +82,16 @@ def bronze_header_drift(
             F.expr("sum(size(filter(surplus, cells -> cells < 0))) AS short_records"),
             F.expr("sum(size(filter(surplus, cells -> cells > 0))) AS long_records"),
         )
+        .drop(*([] if with_names else _NAMES))
     )
 
 
 def bronze_rescued_cells(
-    spark: SparkSession, data_dir: str, catalog_dir: str | None = None
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, with_names: bool = False
 ) -> DataFrame:
     """Store the delivered values that do not fit their declared type and so load as null."""
     catalog = Catalog.for_results(spark, data_dir, catalog_dir)
-    pieces = _declared_files(read_deliveries(spark, data_dir), catalog.feeds)
+    pieces = _declared_files(spark, data_dir, catalog.feeds)
     kinds = sorted({kind for feed in catalog.feeds for kind in feed.columns.values()} - {"string"})
     declared_type = F.col("declared_type")
     misfits = [F.when(declared_type == kind, unreadable_text("cell", kind)) for kind in kinds]
@@ -95,13 +100,15 @@ def bronze_rescued_cells(
         .where(F.coalesce(*misfits).isNotNull())
         .groupBy(
             "file_id",
+            *_NAMES,
             "column_name",
             F.col("cell").alias("raw_text"),
             F.replace(declared_type, F.lit("_ntz")).alias("declared_type"),
         )
         .agg(F.count("*").alias("cell_count"))
     )
-    return catalog.snapshot("bronze/rescued_cells", "Unreadable values by file").replace(rescued)
+    stored = catalog.snapshot("bronze/rescued_cells", "Unreadable values by file").replace(rescued)
+    return stored if with_names else stored.drop(*_NAMES)
 
 
 def bronze_infer_extra_types(
@@ -112,7 +119,7 @@ def bronze_infer_extra_types(
     The types are stored in the catalog, and later loads give them to the columns they add.
     """
     catalog = Catalog.for_results(spark, data_dir, catalog_dir)
-    pieces = _declared_files(read_deliveries(spark, data_dir), catalog.feeds)
+    pieces = _declared_files(spark, data_dir, catalog.feeds)
     inferred = (
         _cells(pieces, "declared[name] IS NULL")
         .groupBy("utility", "feed", "column_name")
@@ -125,24 +132,27 @@ def bronze_infer_extra_types(
     return catalog.column_types.replace(inferred)
 
 
-def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_files(spark: SparkSession, data_dir: str, with_names: bool = False) -> DataFrame:
     """Find files that repeat an earlier one of their folder, and would double its sections.
 
     Whole contents are compared by their SHA-256, so they are read once and never shuffled.
     """
     files = read_deliveries(spark, data_dir).where("content != ''")
     same_file = ["digest", "utility", "feed"]
+    receipt = ["arrived_at", "file_id", "file_name"]
     digests = files.withColumn("digest", F.sha2("content", 256))
-    digests = materialize(digests.select(*same_file, "file_id", "arrived_at"), "digests")
-    original = F.min(F.struct("arrived_at", "file_id")).alias("original")
+    digests = materialize(digests.select(*same_file, *receipt), "digests")
+    original = F.min(F.struct(*receipt)).alias("original")
+    names = ["file_name", "original.file_name AS original_file_name"] if with_names else []
     return (
         with_group_totals(digests, same_file, ["file_id"], [original], having=F.count("*") > 1)
-        .where("file_id != original.file_id")
+        .where(F.struct(*receipt) != F.col("original"))
         .selectExpr(
             "file_id",
             "utility",
             "feed",
             "original.file_id AS original_file_id",
             "date(arrived_at) = date(original.arrived_at) AS same_day",
+            *names,
         )
     )

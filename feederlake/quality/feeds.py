@@ -108,7 +108,8 @@ def feed_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = (
         grid.gather(feeds, numbers)
         .where(is_finite("number"))
-        .selectExpr("*", "int(sign(number)) AS sign", "floor(log10(abs(number)) + 0.5) AS magnitude")
+        .withColumn("sign", F.sign("number").cast("int"))
+        .withColumn("magnitude", F.floor(F.log10(F.abs("number")) + 0.5))
         .groupBy(*column, "load_month", "sign", "magnitude")
         .count()
     )

@@ -10,6 +10,7 @@ from feederlake.schemas import CIRCUIT_KEY
 from feederlake.session import run_together
 from feederlake.sources.datasets import dataset_path
 from feederlake.sources.feeds import BUILT_IN_FEEDS, CIRCUITS, INSTALL_DER, PLANNED_DER, Feed
+from feederlake.storage.catalog import Catalog
 from feederlake.storage.scratch import scratch_folder
 
 _LOTS = 1_000_000
@@ -36,9 +37,13 @@ def qa_sample_by_circuit(
     """
     sample_dir = sample_dir or scratch_folder(spark, "sample").path
 
+    def all_columns(feed: Feed) -> DataFrame:
+        if Catalog.is_at(spark, data_dir):
+            return open_grid(spark, data_dir).bronze(feed)
+        return spark.read.parquet(dataset_path(data_dir, feed.table_name))
+
     def copy_sample(feed: Feed) -> None:
-        rows = spark.read.parquet(dataset_path(data_dir, feed.table_name))
-        drawn = rows.where(_is_drawn(feed, fraction, seed))
+        drawn = all_columns(feed).where(_is_drawn(feed, fraction, seed))
         drawn.write.parquet(dataset_path(sample_dir, feed.table_name))
 
     def circuit_of_row(feed: Feed, rows: DataFrame) -> DataFrame:

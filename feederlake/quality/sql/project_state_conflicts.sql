@@ -6,6 +6,7 @@ SELECT utility_id, project_id,
 FROM (SELECT *, upper(trim(project_status, ' ')) AS status FROM ({{silver_planned_der}}))
 JOIN (SELECT utility_id, project_id, der_status FROM ({{gold_circuit_der}}))
     USING (utility_id, project_id)
-LEFT JOIN (SELECT utility_id, project_id, ingestion_date AS installed_on FROM ({{silver_install_der}}))
+LEFT JOIN (SELECT utility_id, project_id, ingestion_date AS installed_on
+           FROM ({{silver_install_der}}))
     USING (utility_id, project_id)
 WHERE trim(project_id, ' ') <> '' AND conflict IS NOT NULL

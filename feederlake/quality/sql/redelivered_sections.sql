@@ -1,5 +1,6 @@
 WITH copies AS (
-    SELECT trim(nyhcpv_csv_nfeeder, ' ') AS circuit_id, trim(nyhcpv_csv_nsection, ' ') AS section_id,
+    SELECT trim(nyhcpv_csv_nfeeder, ' ') AS circuit_id,
+           trim(nyhcpv_csv_nsection, ' ') AS section_id,
            ingestion_date, if(isfinite(shape_length), shape_length, NULL) AS metres,
            row_number() OVER (PARTITION BY circuit_id, section_id, ingestion_date
                               ORDER BY ingestion_timestamp DESC, record_id DESC) AS age

@@ -1,4 +1,9 @@
-"""The archive of deliveries, ``landing_files``, which holds each delivered file as one row."""
+"""The archive of deliveries, ``landing_files``, which holds each delivered file as one row.
+
+The readers also take a landing folder in its place. Spark does not see the empty files of one.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,28 +11,52 @@ from pyspark.sql import functions as F
 from feederlake.functions.dates import epoch_micros
 from feederlake.operators.conform import conform
 from feederlake.sources.datasets import DATASETS, dataset_path, read_dataset
-from feederlake.sources.landing import receipt_sql
+from feederlake.sources.delimited import read_csv_folder, split_contents
+from feederlake.sources.landing import delivery_folder, receipt_sql
 from feederlake.storage.files import Folder
 
 ARCHIVE = "landing_files"
 
 
+def _has_archive(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, dataset_path(path, ARCHIVE)).exists()
+
+
+def _folders_sql(landing: Folder, file_path: str) -> dict[str, str]:
+    """SQL for the ``utility`` and the ``feed`` folder that a file lies in, or else null."""
+    depth = len([part for part in landing.qualified().split("/") if part])
+    folders = f"split(regexp_replace({file_path}, '/[^/]*$', ''), '/+')"
+    return {"utility": f"get({folders}, {depth})", "feed": f"get({folders}, {depth + 1})"}
+
+
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Read the archive of a data folder, or the non-empty files of a landing folder as one."""
-    if Folder(spark, dataset_path(path, ARCHIVE)).exists():
+    """One row per delivered file, with its whole ``content``."""
+    if _has_archive(spark, path):
         return read_dataset(spark, path, ARCHIVE)
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    depth = len([part for part in Folder(spark, path).qualified().split("/") if part])
-    parts = "split(_metadata.file_path, '/+')"
     receipt = receipt_sql()
     sources = {
         **receipt,
-        "utility": f"get({parts}, {depth})",
-        "feed": f"get({parts}, {depth + 1})",
+        **_folders_sql(Folder(spark, path), "_metadata.file_path"),
         "file_name": receipt["source_file"],
         "content": "value",
     }
-    return conform(files.where(f"size({parts}) > {depth + 2}"), DATASETS[ARCHIVE], sources)
+    return conform(files, DATASETS[ARCHIVE], sources).where(F.isnotnull("feed"))
+
+
+def read_csv_pieces(spark: SparkSession, path: str, folders: Collection[str]) -> DataFrame:
+    """The CSV files of some ``utility/feed`` folders, in pieces with ``header`` and ``lines``."""
+    if _has_archive(spark, path):
+        files = read_dataset(spark, path, ARCHIVE)
+        return split_contents(files.where(delivery_folder().isin(*folders)))
+
+    def place(file_path: str) -> dict[str, Column]:
+        folders_sql = _folders_sql(Folder(spark, path), file_path)
+        return {name: F.expr(sql) for name, sql in folders_sql.items()}
+
+    wanted = F.concat_ws("/", *place("_metadata.file_path").values()).isin(*folders)
+    pieces = read_csv_folder(spark, path, only=wanted).pieces()
+    return pieces.withColumns({**place("file_path"), "file_name": F.col("source_file")})
 
 
 def restore_deliveries(archive: DataFrame, landing_dir: str) -> None:

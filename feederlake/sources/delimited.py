@@ -13,17 +13,20 @@ import math
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from feederlake.functions.text import literal, quoted
 from feederlake.sources.landing import RECEIPT_COLUMNS, receipt_sql
+from feederlake.storage.scratch import materialize
 
 # More header names than this in one folder mean that files without a header line have landed.
 MAX_COLUMNS = 2000
 # Files that are held as one text are spread over tasks in pieces of about this many characters.
 PIECE_LENGTH = 2**18
+# Files that are read line by line are gathered into pieces of at most this many lines.
+PIECE_LINES = 1000
 # Tiny files are parsed together until a task has this much text, and so end up in few table files.
 MIN_TASK_BYTES = 2**20
 
@@ -110,7 +113,7 @@ class CsvBatch:
     def __init__(self, lines: DataFrame):
         self._lines = lines
         from_the_top = "OVER (PARTITION BY file_path ORDER BY part_start)"
-        receipt = receipt_sql("substring_index(file_path, '/', -1)", "array_max(modified)")
+        receipt = receipt_sql("file_path", "array_max(modified)")
         self._parts = (
             lines.groupBy(*_PART, "part_length")
             .agg(
@@ -173,3 +176,17 @@ class CsvBatch:
             # A part has fewer lines than bytes, so these positions never reach the next part.
             .selectExpr(*RECEIPT_COLUMNS, "part_start + line_id - first_id AS record_id", *texts)
         )
+
+    def pieces(self) -> DataFrame:
+        """The files as :func:`split_contents` gives them, with their receipt and ``file_path``."""
+        return (
+            self._lines.join(self._parts, _PART)
+            .groupBy("file_path", *RECEIPT_COLUMNS, "header", F.expr(f"line_id DIV {PIECE_LINES}"))
+            .agg(F.expr("collect_list(line) FILTER (WHERE line_id != header_id) AS lines"))
+            .select("file_path", *RECEIPT_COLUMNS, "header", "lines")
+        )
+
+
+def read_csv_folder(spark: SparkSession, path: str, only: Column | None = None) -> CsvBatch:
+    """The files below a folder as one batch, outside a stream. See :func:`read_lines`."""
+    return CsvBatch(materialize(number_lines(read_lines(spark.read, path, only)), "lines"))

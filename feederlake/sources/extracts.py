@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from feederlake.functions.text import quoted
 from feederlake.operators.conform import ddl
-from feederlake.sources.delimited import CsvBatch, number_lines, read_lines
+from feederlake.sources.delimited import read_csv_folder
 from feederlake.sources.landing import receipt_sql
-from feederlake.storage.scratch import materialize
 
 SUFFIXES = (".csv", ".json")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -35,8 +34,8 @@ def read_extracts(spark: SparkSession, path: str, columns: Sequence[str]) -> Ext
     is_csv, is_json = (F.lower(stamp["source_file"]).endswith(suffix) for suffix in SUFFIXES)
     file_columns = [stamp[name].alias(name) for name in _FILE]
 
-    lines = materialize(number_lines(read_lines(spark.read, path, only=is_csv)), "extract-lines")
-    csv_rows = CsvBatch(lines).records({name: name.lower() for name in columns})
+    by_header_name = {name: name.lower() for name in columns}
+    csv_rows = read_csv_folder(spark, path, only=is_csv).records(by_header_name)
 
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_json)
     documents = _parse_documents(texts.select(*file_columns, "value"), columns)

@@ -1,7 +1,7 @@
 """The landing folder: ``utility/feed/file``, and the receipt of each delivered file.
 
 A file's receipt is its name, its arrival time and an id that orders files of equal time. For a
-file that is simply dropped, they are its name, its modification time and a hash of its name.
+file that is simply dropped, they are its name, its modification time and a hash of its path.
 Copying resets modification times, so a file can instead carry its receipt in a stamped name,
 ``<arrival in epoch microseconds>~<URL-encoded name>~<id>``.
 """
@@ -25,11 +25,11 @@ _STAMP = literal(r"^(-?\d{1,18})~([^~]*)~(-?\d{1,19})\z")
 
 
 def receipt_sql(
-    file_name: str = "_metadata.file_name", modified: str = "_metadata.file_modification_time"
+    file_path: str = "_metadata.file_path", modified: str = "_metadata.file_modification_time"
 ) -> dict[str, str]:
     """SQL for each of the :data:`RECEIPT_COLUMNS` of a file, over its metadata columns."""
-    # File sources give the name as part of a URI, in which a plus sign is not a space.
-    name = f"url_decode(replace({file_name}, '+', '%2B'))"
+    # File sources give the path as a URI, in which a plus sign is not a space.
+    name = f"url_decode(replace(substring_index({file_path}, '/', -1), '+', '%2B'))"
     micros, delivered_name, file_id = (
         f"IF({name} RLIKE {_STAMP}, regexp_extract({name}, {_STAMP}, {part}), NULL)"
         for part in (1, 2, 3)
@@ -37,7 +37,7 @@ def receipt_sql(
     arrival = f"coalesce(try_cast({micros} AS bigint), unix_micros({modified}))"
     return {
         "source_file": f"coalesce(try_url_decode({delivered_name}), {name})",
-        "file_id": f"coalesce(try_cast({file_id} AS bigint), xxhash64({name}))",
+        "file_id": f"coalesce(try_cast({file_id} AS bigint), xxhash64({file_path}))",
         "arrived_at": time_from_micros_sql(arrival),
     }
 

@@ -5,7 +5,8 @@ SELECT file_id, utility, feed, file_name, arrived_at, line_no, column_name,
        try_cast(regexp_extract(bare, '^[+-]?\d+$') AS BIGINT) AS as_bigint,
        try_cast(as_bigint AS INTEGER) AS as_int,
        nullif(nullif(
-           try_cast(regexp_extract(bare, '^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$') AS DOUBLE),
+           try_cast(regexp_extract(bare, '^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$')
+                    AS DOUBLE),
            'inf'::DOUBLE), '-inf'::DOUBLE) AS as_double,
        try_cast(regexp_extract(bare, '^\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$')
                 AS TIMESTAMP) AS as_timestamp

@@ -60,6 +60,11 @@ def _register(arguments: argparse.Namespace) -> None:
         print(f"Registered {feed.folder}")
 
 
+def _obsolete(arguments: argparse.Namespace) -> None:
+    for folder in _open_catalog(arguments.catalog).obsolete_folders():
+        print(folder.path)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name in jobs.__all__:
         print(f"{name}: {inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
@@ -68,6 +73,8 @@ def _list(_: argparse.Namespace) -> None:
 def _parse_like(default: object, text: str) -> object:
     if isinstance(default, tuple):
         return tuple(_parse_like(default[0], part) for part in text.split(","))
+    if isinstance(default, bool):
+        return {"true": True, "false": False}[text.lower()]
     if isinstance(default, datetime.date):
         return datetime.date.fromisoformat(text)
     return text if default is None else type(default)(text)
@@ -107,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--landing", help="the folder in which utility/feed/file deliveries land")
     update.add_argument("--history", help="a data folder whose feed tables a new catalog adopts")
     update.add_argument("--options", type=_options_file, help="a TOML file of cleaning options")
-    update.add_argument("--retries", type=int, default=2, help="how often to resume after a failure")
+    update.add_argument("--retries", type=int, default=2, help="attempts after a failure")
     update.add_argument("--retry-wait", type=float, default=300, metavar="SECONDS")
     update.set_defaults(action=_update)
 
@@ -116,6 +123,10 @@ def _parser() -> argparse.ArgumentParser:
     register.add_argument("--catalog", help=catalog_help)
     register.set_defaults(action=_register)
 
+    obsolete = commands.add_parser("obsolete", help="list the folders that can be deleted")
+    obsolete.add_argument("--catalog", help=catalog_help)
+    obsolete.set_defaults(action=_obsolete)
+
     commands.add_parser("list", help="list the jobs").set_defaults(action=_list)
 
     run = commands.add_parser("run", help="run one job")

@@ -13,14 +13,16 @@ installed AS (
     SELECT utility_id,
            (count(*) FILTER (status = 'COMPLETED') + 1)
                / (count(*) FILTER (status IN ('COMPLETED', 'CANCELLED', 'WITHDRAWN')) + 2) AS rate
-    FROM (SELECT utility_id, upper(trim(project_status, ' ')) AS status FROM ({{silver_planned_der}}))
+    FROM (SELECT utility_id, upper(trim(project_status, ' ')) AS status
+          FROM ({{silver_planned_der}}))
     GROUP BY utility_id
 ), queue AS (
     SELECT utility_id, circuit_id, months_ahead,
            sum(nameplate_rating_mw * rate)
                OVER (PARTITION BY utility_id, circuit_id ORDER BY months_ahead) AS expected
     FROM (
-        SELECT *, greatest(coalesce(date_diff('month', this_month, planned_installation_date), 12), 1)
+        SELECT *,
+               greatest(coalesce(date_diff('month', this_month, planned_installation_date), 12), 1)
                   AS months_ahead
         FROM ({{waiting_projects}}) JOIN calendars USING (utility_id)
     ) JOIN build_rates USING (utility_id)

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from feederlake.operators.conform import union_all
 from feederlake.operators.expectations import expect_or_drop
-from feederlake.operators.keyed import newest_per_key, same_values, versions, with_previous
+from feederlake.operators.keyed import newest_per_key, versions, with_previous
 from feederlake.plans import gold
 from feederlake.plans.grid import open_grid
 from feederlake.plans.silver import CIRCUIT_EXPECTATIONS
-from feederlake.schemas import CIRCUIT_KEY, CIRCUIT_MEASURES, LOAD_ORDER, PROJECT_COUNTS, PROJECT_KEY
+from feederlake.schemas import (
+    CIRCUIT_KEY,
+    CIRCUIT_MEASURES,
+    LOAD_ORDER,
+    PROJECT_COUNTS,
+    PROJECT_KEY,
+)
 from feederlake.sources.feeds import INSTALL_DER, PLANNED_DER
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.tables import replace_routed

@@ -114,7 +114,9 @@ def upsert_circuits(catalog: Catalog) -> None:
     refresh_circuits(catalog)
     refreshed = catalog.circuits.stream().drop("failed_rules")
     rows = refreshed.withColumnRenamed(VERSION, "refresh_no")
-    upsert_stream(rows, catalog.circuits_scd, _CIRCUIT_SEQUENCE, "circuits")
+    upsert_stream(
+        rows, catalog.circuits_scd, _CIRCUIT_SEQUENCE, "circuits", tracked=schemas.SILVER_CIRCUITS
+    )
 
 
 def upsert_installed(catalog: Catalog) -> None:
@@ -150,7 +152,8 @@ def publish_circuits(catalog: Catalog) -> None:
     """Stream changed circuits, joined to the static project tables, into ``gold.circuit``.
 
     Projects also come and go on circuits that got no delivery. So when a project table has
-    changed, the stored circuits are counted again along with those from the stream.
+    changed, the stored circuits are counted again along with those from the stream. Only rows
+    that come out different are written.
     """
     table = catalog.circuit
     projects_at = {
@@ -171,7 +174,8 @@ def publish_circuits(catalog: Catalog) -> None:
         if table.exists() and not table.has_applied(projects_at):
             changed = catalog.circuits_scd.read()
         sequence = [*_CIRCUIT_SEQUENCE, "count_no"]
-        table.upsert(counted(changed), sequence, {**progress, **projects_at})
+        reached = {**progress, **projects_at}
+        table.upsert(counted(changed), sequence, reached, tracked=schemas.GOLD_CIRCUIT)
 
     drain(catalog.circuits_scd.stream(), table.checkpoint("circuits"), publish)
     if not table.has_applied(projects_at):

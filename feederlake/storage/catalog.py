@@ -180,6 +180,11 @@ class Catalog:
         counts = (count(*name.split("."), table) for name, table in self.tables().items())
         return union_all(row.toDF("layer", "table_name", "row_count") for row in counts)
 
+    def obsolete_folders(self) -> list[Folder]:
+        """What the updates have left behind. It can be deleted after one that has succeeded."""
+        tables = [*self.tables().values(), self.circuits_quarantine]
+        return [folder for table in tables if table.exists() for folder in table.obsolete_folders()]
+
     def register_views(self) -> None:
         """Offer the tables as they are now to Spark SQL, as views such as ``gold_circuit``."""
         for name, table in self.tables().items():

@@ -99,6 +99,11 @@ class Table:
         schema = ddl({**self.head().schema, VERSION: "bigint"})
         return file_stream(self.spark).schema(schema).parquet(self._commits.path)
 
+    def obsolete_folders(self) -> list[Folder]:
+        """What can be deleted to free space, provided that no job is using the table."""
+        staging = self.folder / "staging"
+        return [staging / name for name in staging.subfolders()]
+
     def new_staging_folder(self) -> Folder:
         return self.folder / "staging" / uuid.uuid4().hex
 
@@ -167,6 +172,11 @@ class SnapshotTable(Table):
         head = self.head()
         return self._scan(head, [head.version]).drop(VERSION)
 
+    def obsolete_folders(self) -> list[Folder]:
+        """Also the replaced snapshots, which streams from the table must have finished reading."""
+        replaced = map(self._commit_at, range(1, self.head().version))
+        return [*super().obsolete_folders(), *filter(Folder.exists, replaced)]
+
     def _next_schema(self, stored: Schema, written: Schema) -> Schema:
         return written
 
@@ -200,12 +210,16 @@ class KeyedTable(Table):
         sequence: Sequence[str],
         progress: Progress | None = None,
         keep_oldest: bool = False,
+        tracked: Sequence[str] = (),
     ) -> None:
         """Keep the row with the highest sequence for each key (slowly changing dimension type 1).
 
         A row whose sequence does not beat the stored one is ignored, so late rows, repeats and
         batch boundaries do not affect the outcome. Of the stored rows only keys and sequence are
         read, and they meet the new rows in a single shuffle.
+
+        For a source that sends all its rows again, in sequence, name the ``tracked`` columns: a
+        row that changes none of them is ignored too, and so stays out of the change feed.
         """
         self.create(schema_of(rows))
         head = self.head()
@@ -217,7 +231,11 @@ class KeyedTable(Table):
         rivals = self.narrow(stored, rows, self.keys).select(*self.keys, *sequence)
         contest = rows.unionByName(rivals.withColumn("_stored", F.lit(True)), True)
         winners = first_per_key(contest, self.keys, [*order, F.desc("_stored")])
-        self.put(winners.where(F.isnull("_stored")).drop("_stored"), progress)
+        news = winners.where(F.isnull("_stored")).drop("_stored")
+        if tracked:
+            current = self.read()
+            news = news.join(current, same_values(news, current, [*self.keys, *tracked]), "anti")
+        self.put(news, progress)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those as of an earlier version."""
@@ -249,6 +267,12 @@ class KeyedTable(Table):
         self.read().write.parquet(self._copy_in(staged).path)
         self.commit_folder(staged, head.schema, compacted=head.version + 1)
 
+    def obsolete_folders(self) -> list[Folder]:
+        """Also the full copies before the last two, without which old versions cannot be read."""
+        commits = map(self._commit_at, range(1, self.head().version + 1))
+        copies = list(filter(Folder.exists, map(self._copy_in, commits)))
+        return [*super().obsolete_folders(), *copies[:-2]]
+
     @staticmethod
     def _copy_in(commit: Folder) -> Folder:
         return commit / "_compacted" / "rows"

@@ -39,10 +39,20 @@ def drain(
             query.stop()
 
 
-def upsert_stream(stream: DataFrame, table: KeyedTable, sequence: Sequence[str], flow: str) -> None:
+def upsert_stream(
+    stream: DataFrame,
+    table: KeyedTable,
+    sequence: Sequence[str],
+    flow: str,
+    tracked: Sequence[str] = (),
+) -> None:
     """Drain a stream into a keyed table, created if missing. ``flow`` names the checkpoint."""
+
+    def upsert(batch: DataFrame, progress: Progress) -> None:
+        table.upsert(batch, sequence, progress, tracked=tracked)
+
     table.create(schema_of(stream))
-    drain(stream, table.checkpoint(flow), lambda rows, at: table.upsert(rows, sequence, at))
+    drain(stream, table.checkpoint(flow), upsert)
 
 
 def feed_streams(

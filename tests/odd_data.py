@@ -9,8 +9,10 @@ from tests.support import INF, NAN, TABLES, day
 
 BLANKS = [None, "", "  "]
 CIRCUITS = ["C1"] * 8 + ["C2", "C3", "C4", "C5", "c1", " C1", "C2 ", "C1\t", "\U0001f50c", "Ｃ"]
-NUMBERS = [0.004, 0.05, 0.25, 1.0, 1.5, 6.0] * 3 + [0.0, -0.0, -2.0, 1e-4, 2e7, NAN, INF, -INF, None]
-NUMBER_TEXTS = ["4", "12.5", " 7 ", "+3", "1e2", ".5"] * 3 + ["0", "-1", "NaN", "1e999", "1,2", "n/a"]
+NUMBERS = [0.004, 0.05, 0.25, 1.0, 1.5, 6.0] * 3
+NUMBERS += [0.0, -0.0, -2.0, 1e-4, 2e7, NAN, INF, -INF, None]
+NUMBER_TEXTS = ["4", "12.5", " 7 ", "+3", "1e2", ".5"] * 3
+NUMBER_TEXTS += ["0", "-1", "NaN", "1e999", "1,2", "n/a"]
 DAYS = ["2026-09-01", "2026-05-25", "2025-10-31", "2027-02-11"] * 3 + [
     *("2026-2-3", "2026-07", "2026", " 2026-09-01", "2026-09-01T10:00:00", "2026-02-30", "TBD")
 ]

@@ -48,7 +48,7 @@ def test_columns_match_by_name_whatever_the_header_and_quoting(catalog, landing)
     files = {
         "plain.csv": "der_id,der_type,der_nameplate_rating\n01,PV,1.5\n",
         "moved.txt": '﻿"DER_NAMEPLATE_RATING", Der_Id ,der_type\r\n 2 , b ,"x, ""y"""\r\n',
-        "ragged": "\n  \nder_id,der_type,der_id\nshort\n\nlong,Wind,second,surplus\n,\"\"\nlast,a\rb",
+        "ragged": '\n  \nder_id,der_type,der_id\nshort\n\nlong,Wind,second,surplus\n,""\nlast,a\rb',
         "header only.csv": "der_id\n",
         "empty.csv": "",
     }

@@ -76,7 +76,8 @@ def test_the_project_list_takes_one_shuffle_and_drops_old_versions_before_it(
 def test_a_report_reads_only_the_columns_that_it_uses(spark, sample_dir, plan_of):
     read = columns_read(plan_of(jobs.hosting_headroom(spark, sample_dir)))
     assert {"nyhcpv_csv_fmaxhc", "nameplaterating"} <= read
-    assert not read & {"nyhcpv_csv_fnotes", "nyhcpv_csv_nsection", "solarpv", "der_status_rationale"}
+    assert not read & {"nyhcpv_csv_fnotes", "nyhcpv_csv_nsection"}
+    assert not read & {"solarpv", "der_status_rationale"}
 
 
 def test_a_report_on_one_utility_does_not_read_the_other(spark, sample_dir, plan_of):

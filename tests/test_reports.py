@@ -25,7 +25,8 @@ def installed(name, on="C1", mw=1.0, at="2026-01-01", **more):
 
 def plan(name, status="Planned", at="2026-01-01", on="C1", mw=1.0, **more):
     placed = {"der_interconnection_location": on, "der_nameplate_rating": mw}
-    return {"interconnection_queue_request_id": name, "der_status": status, "at": at} | placed | more
+    request = {"interconnection_queue_request_id": name, "der_status": status, "at": at}
+    return {**request, **placed, **more}
 
 
 def section(name, feeder="F1", at="2026-01-01", **more):

@@ -1,4 +1,5 @@
 import random
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -24,7 +25,8 @@ def frame(spark):
 
 
 def test_a_new_table_is_empty_and_a_missing_one_says_so(root):
-    for table in (AppendTable(root / "a"), SnapshotTable(root / "s"), KeyedTable(root / "k", ["x"])):
+    tables = AppendTable(root / "a"), SnapshotTable(root / "s"), KeyedTable(root / "k", ["x"])
+    for table in tables:
         with pytest.raises(FileNotFoundError):
             table.read()
         table.create({"x": "int"})
@@ -112,6 +114,28 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(root, frame):
     assert_rows(target.read(), [("a", 1, "x"), ("b", 1, "y")])
 
 
+def test_tables_work_on_without_their_obsolete_folders(root, frame):
+    snapshot, keyed = SnapshotTable(root / "snapshot"), KeyedTable(root / "keyed", ["key"])
+
+    def refresh(number):
+        snapshot.replace(frame((f"k{number}", number, "x")))
+        upsert_stream(snapshot.stream(), keyed, ["sequence"], "copy")
+
+    for number in range(3):
+        refresh(number)
+        keyed.compact()
+    fail_next_commit(snapshot, after_publishing=False)
+    with pytest.raises(RuntimeError):
+        refresh(9)
+    for table, count in ((snapshot, 3), (keyed, 1)):
+        assert len(table.obsolete_folders()) == count
+        for folder in table.obsolete_folders():
+            shutil.rmtree(folder.path)
+        assert not table.obsolete_folders()
+    refresh(3)
+    assert_rows(keyed.read(), [(f"k{number}", number, "x") for number in range(4)])
+
+
 def test_a_folder_is_never_moved_onto_another(root):
     (root / "a").create_with("f", "one")
     with pytest.raises(FileExistsError):

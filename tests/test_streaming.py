@@ -1,6 +1,5 @@
 """Jobs that keep state, fed in several runs with a crash, against their one-batch definitions."""
 
-import random
 import shutil
 from pathlib import Path
 

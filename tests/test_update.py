@@ -158,6 +158,17 @@ def test_a_catalog_refuses_changes_that_its_rows_depend_on(spark, catalog, tmp_p
         Catalog(spark, catalog.root.path, history_dir=str(tmp_path))
 
 
+def test_an_update_rewrites_only_the_circuits_that_changed(catalog, tmp_path):
+    landing, header = tmp_path / "deliveries", "master_cdf,feeder_max_hc\n"
+    deliver(landing, "utility2/circuits/a.csv", header + "same,NaN\nresized,1\ngains,1\n")
+    run_update(catalog, str(landing))
+    deliver(landing, "utility2/circuits/b.csv", header + "resized,2\n", at="2026-06-01 12:00")
+    deliver(landing, "utility2/install_der/a.csv", "der_id,der_interconnection_location\np,gains\n")
+    run_update(catalog, str(landing))
+    assert_rows(catalog.circuits_scd.changes(after=1).select("circuit_id"), [("resized",)])
+    assert_rows(catalog.circuit.changes(after=1).select("circuit_id"), [("resized",), ("gains",)])
+
+
 def test_a_refresh_counts_what_its_expectations_drop(spark, tmp_path):
     rows = [{"master_cdf": "C1", "feeder_max_hc": 0.0}, {"master_cdf": "C2"}, {"master_cdf": " "}]
     data_dir = write_tables(tmp_path / "data", utility2_circuits=rows)
@@ -173,6 +184,8 @@ def test_the_command_line_updates_a_catalog_and_reports_on_it(spark, tmp_path, l
     main(["register", str(tmp_path / "third.toml"), "--catalog", path])
     main(["update", "--landing", str(landing), "--catalog", path, "--retries", "0"])
     assert "utility3_circuits" in capsys.readouterr().out
+    main(["obsolete", "--catalog", path])
+    assert "/commits/" not in capsys.readouterr().out
 
     main(["run", "der_penetration", "--data", path, "--output", output])
     penetration = spark.read.parquet(output).select("circuit_id", "penetration")
@@ -181,6 +194,9 @@ def test_the_command_line_updates_a_catalog_and_reports_on_it(spark, tmp_path, l
     with pytest.raises(SystemExit, match="takes as_of"):
         main(["run", "stale_hosting_analyses", "--data", path, "--set", "asof=2027-01-01"])
 
+    everything = jobs.qa_sample_by_circuit(spark, path, fraction=1.0)
+    assert {"F1", "C1", "C2"} <= {row.circuit_id for row in everything.collect()}
+
     catalog = Catalog(spark, path)
     catalog.register_views()
     assert spark.sql("SELECT count(last_refreshed) FROM gold_circuit").first()[0] == 3

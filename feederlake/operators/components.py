@@ -26,7 +26,9 @@ def connected_components(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
     while True:
-        links = materialize(_join_up_partitions(links, links_in_memory), "links")
+        # Joining up before the shuffle leaves even a hub with one link from each task.
+        by_node = _join_up_partitions(links, links_in_memory).repartition("node")
+        links = materialize(_join_up_partitions(by_node, links_in_memory), "links")
         if _only_stars(links):
             break
         links = _skip_to_grandparents(links)
@@ -66,9 +68,8 @@ def _join_up_partitions(links: DataFrame, links_in_memory: int) -> DataFrame:
         if size:
             yield to_stars(held)
 
-    # Unlike repartition, the rebalance hint splits the partition of a node with very many links.
-    by_node = links.hint("rebalance", "node").sortWithinPartitions("node")
-    return by_node.mapInArrow(join_up, links.schema)
+    # The full order keeps a node's links together, and makes a retried task repeat its output.
+    return links.sortWithinPartitions("node", "parent").mapInArrow(join_up, links.schema)
 
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:

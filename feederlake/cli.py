@@ -51,6 +51,8 @@ def _update(arguments: argparse.Namespace) -> None:
         retries=arguments.retries,
         retry_wait_seconds=arguments.retry_wait,
     )
+    if arguments.compact:
+        catalog.compact()
     catalog.row_counts().show(len(catalog.tables()), truncate=False)
 
 
@@ -114,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--landing", help="the folder in which utility/feed/file deliveries land")
     update.add_argument("--history", help="a data folder whose feed tables a new catalog adopts")
     update.add_argument("--options", type=_options_file, help="a TOML file of cleaning options")
+    update.add_argument("--compact", action="store_true", help="rewrite tables for faster reading")
     update.add_argument("--retries", type=int, default=2, help="attempts after a failure")
     update.add_argument("--retry-wait", type=float, default=300, metavar="SECONDS")
     update.set_defaults(action=_update)

@@ -17,7 +17,7 @@ from feederlake.operators.expectations import count_failures, failed_rules
 from feederlake.operators.keyed import on_days_of
 from feederlake.plans import gold, silver
 from feederlake.plans.grid import StoredGrid
-from feederlake.session import run_together
+from feederlake.session import run_together, tuned_for_streams
 from feederlake.sources.feeds import CIRCUITS, INSTALL_DER, PLANNED_DER, Feed, named
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.tables import VERSION, KeyedTable, Progress, replace_routed
@@ -67,8 +67,9 @@ def _run_steps(catalog: Catalog, landing_dir: str | None, marts: tuple[str, ...]
         gold_steps.append(publish_circuits)
     if landing_dir is not None:
         ingest(catalog, landing_dir, feed_names)
-    for layer in (silver_steps, gold_steps):
-        run_together(catalog.spark, [partial(step, catalog) for step in layer])
+    with tuned_for_streams(catalog.spark):
+        for layer in (silver_steps, gold_steps):
+            run_together(catalog.spark, [partial(step, catalog) for step in layer])
 
 
 def refresh_circuits(catalog: Catalog) -> dict[str, int]:

@@ -9,6 +9,7 @@ from feederlake.operators.ordered import exact_median
 from feederlake.plans.grid import open_grid
 from feederlake.schemas import RATING
 from feederlake.sources.datasets import read_dataset
+from feederlake.storage.scratch import materialize
 
 # The five-digit code at the end of an address, with or without its four-digit extension.
 _POSTAL_CODE = r" (\d{5})(?:-\d{4})?\z"
@@ -46,15 +47,17 @@ def der_by_region(spark: SparkSession, data_dir: str, utility_id: str = "2") ->
 def interconnection_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize billed connection costs by utility and project size, against their estimates."""
     cost, group = "interconnection_cost", ["utility_id", "size_band"]
-    billed = (
+    estimate = or_zero(finite("cesir_estimate")) + or_zero(finite("system_upgrade_estimate"))
+    billed = materialize(
         open_grid(spark, data_dir)
         .installed()
         .where(is_positive(RATING) & is_positive(cost))
-        .withColumn("size_band", size_band())
+        .withColumns({"size_band": size_band(), "estimate": estimate})
+        .select(*group, RATING, cost, "estimate"),
+        "billed-projects",
     )
-    estimate = or_zero(finite("cesir_estimate")) + or_zero(finite("system_upgrade_estimate"))
-    estimated = estimate > 0
-    overrun = F.try_divide(sum_where(estimated, cost), sum_where(estimated, estimate))
+    estimated = F.col("estimate") > 0
+    overrun = F.try_divide(sum_where(estimated, cost), sum_where(estimated, "estimate"))
     totals = billed.groupBy(*group).agg(
         F.count("*").alias("project_count"),
         F.sum(cost).alias("total_cost"),

@@ -1,8 +1,8 @@
-"""Creating a Spark session and running independent jobs side by side in it."""
+"""Creating and tuning a Spark session, and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import lru_cache
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -54,13 +54,27 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def stream_session(spark: SparkSession) -> SparkSession:
-    """The session in which streams run. It has the caller's settings, which stay as they are."""
-    return _session_with(spark, frozenset(spark.conf.getAll.items()))
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
-@lru_cache(maxsize=4)
-def _session_with(spark: SparkSession, chosen: frozenset[tuple[str, str]]) -> SparkSession:
+def tuned_for_streams(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, the stream settings apply where the caller has not chosen otherwise.
+
+    An inner block changes nothing, so streams that run side by side belong in a common outer one.
+    """
     defaults = {
         **STREAM_SETTINGS,
         **(LOCAL_STREAM_SETTINGS if is_local(spark) else {}),
@@ -69,10 +83,8 @@ def _session_with(spark: SparkSession, chosen: frozenset[tuple[str, str]]) -> Sp
             spark.sparkContext.defaultParallelism
         ),
     }
-    session = spark.newSession()
-    for name, value in {**defaults, **dict(chosen)}.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    return session
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return temporary_settings(spark, unset)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:

@@ -63,7 +63,7 @@ def restore_deliveries(archive: DataFrame, landing_dir: str) -> None:
     """Write archived deliveries, one row each, back to a landing folder under stamped names.
 
     The executors write the files. Each appears by a rename and always under the same name, so a
-    retried task leaves neither half a file nor a second copy.
+    retried task leaves neither half a file nor a second copy. A file that is there stays as it is.
     """
     landing = Folder(archive.sparkSession, landing_dir)
     landing.create()
@@ -76,6 +76,8 @@ def restore_deliveries(archive: DataFrame, landing_dir: str) -> None:
 
         system, root = FileSystem.from_uri(location)
         for folder, name, content in deliveries:
+            if system.get_file_info(f"{root}/{folder}/{name}").is_file:
+                continue
             system.create_dir(f"{root}/{folder}")
             hidden = f"{root}/{folder}/.{uuid.uuid4().hex}"
             with system.open_output_stream(hidden, compression=None) as stream:

@@ -180,6 +180,12 @@ class Catalog:
         counts = (count(*name.split("."), table) for name, table in self.tables().items())
         return union_all(row.toDF("layer", "table_name", "row_count") for row in counts)
 
+    def compact(self) -> None:
+        """Merge the keyed tables' recent changes once, so that their readers need not."""
+        for table in self.tables().values():
+            if isinstance(table, KeyedTable) and table.exists() and not table.is_compact():
+                table.compact()
+
     def obsolete_folders(self) -> list[Folder]:
         """What the updates have left behind. It can be deleted after one that has succeeded."""
         tables = [*self.tables().values(), self.circuits_quarantine]

@@ -242,11 +242,13 @@ class KeyedTable(Table):
         head = self.head()
         if version is not None:
             head = replace(_read_commit(self._commit_at(version)), schema=head.schema)
-        base = self._base(head)
-        if not self._recent_versions(head):
+        base, recent_commits = self._base(head), len(self._recent_versions(head))
+        if not recent_commits:
             return base
-        recent = newest_per_key(self._recent(head), self.keys, [VERSION]).drop(VERSION)
-        return base.join(recent, same_values(base, recent, self.keys), "anti").unionByName(recent)
+        recent = self._recent(head)
+        untouched = base.join(recent, same_values(base, recent, self.keys), "anti")
+        newest = recent if recent_commits == 1 else newest_per_key(recent, self.keys, [VERSION])
+        return untouched.unionByName(newest.drop(VERSION))
 
     def narrow(self, stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Leave out rows of this table that plainly do not share ``keys`` with a row of the batch.
@@ -261,6 +263,10 @@ class KeyedTable(Table):
             return stored
         return prune_to_keys(stored, batch, keys)
 
+    def is_compact(self) -> bool:
+        """Whether reading is a plain scan, with no recent commits to merge in."""
+        return not self._recent_versions(self.head())
+
     def compact(self) -> None:
         """Write a new full copy. It lies in a hidden folder, so the change feed skips it."""
         head, staged = self.head(), self.new_staging_folder()

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from feederlake.operators.conform import schema_of, union_all
+from feederlake.session import tuned_for_streams
 from feederlake.sources.feeds import Feed
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.tables import KeyedTable, Progress
@@ -25,18 +26,19 @@ def drain(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, {f"stream:{query_id}": batch_id})
 
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    try:
-        query.awaitTermination()
-    finally:
-        if query.isActive:
-            query.stop()
+    with tuned_for_streams(stream.sparkSession):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            if query.isActive:
+                query.stop()
 
 
 def upsert_stream(

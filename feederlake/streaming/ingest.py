@@ -10,7 +10,7 @@ from feederlake.functions.cells import cell_sql, narrowest_type
 from feederlake.functions.text import quoted
 from feederlake.operators.conform import Schema
 from feederlake.schemas import BRONZE_METADATA
-from feederlake.session import run_together
+from feederlake.session import run_together, tuned_for_streams
 from feederlake.sources.delimited import CsvBatch, number_lines, read_lines
 from feederlake.sources.feeds import FIELDS, Feed, named
 from feederlake.sources.landing import delivering_feeds, delivery_folder
@@ -34,7 +34,8 @@ def ingest(catalog: Catalog, landing_dir: str, feed_names: Sequence[str] = tuple
         drain(lines, catalog.bronze(feed).checkpoint("landing"), partial(_load, catalog, feed))
 
     feeds = named(delivering_feeds(catalog.spark, landing_dir, catalog.feeds), *feed_names)
-    run_together(catalog.spark, [partial(load_feed, feed) for feed in feeds])
+    with tuned_for_streams(catalog.spark):
+        run_together(catalog.spark, [partial(load_feed, feed) for feed in feeds])
 
 
 def _load(catalog: Catalog, feed: Feed, lines: DataFrame, progress: Progress) -> None:

@@ -9,11 +9,15 @@ from feederlake.operators.conform import schema_of
 from feederlake.operators.joins import lookup
 from feederlake.plans.grid import delivered_fields, open_grid
 from feederlake.schemas import CIRCUIT_KEY
+from feederlake.session import temporary_settings
 from feederlake.sources.feeds import INSTALL_DER, PLANNED_DER, Feed, named
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.scratch import materialize
 from feederlake.streaming.flow import drain, feed_streams
 
+# A stream keeps a state store for each shuffle partition, and daily totals need very few.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def _arrivals(feed: Feed, bronze: DataFrame) -> DataFrame:
     return delivered_fields(feed, bronze, "project_id", "circuit_id", "nameplate_rating_mw")
@@ -46,7 +50,8 @@ def stream_feed_quality_daily(
         metrics = daily_quality(arrivals)
         table.create(schema_of(metrics))
         # A replayed batch has to run to rebuild its state. Its rows are totals, safe to put twice.
-        drain(metrics, table.checkpoint(cohort), lambda days, _: table.put(days), "update")
+        with temporary_settings(spark, _SMALL_STATE):
+            drain(metrics, table.checkpoint(cohort), lambda days, _: table.put(days), "update")
     return table.read()
 
 

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from feederlake.session import build_session
+from feederlake.session import build_session, temporary_settings
 from tests.odd_data import odd_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,5 +53,5 @@ def spread_out(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with settings(spark, values):
+    with temporary_settings(spark, values):
         yield

@@ -3,14 +3,13 @@
 import datetime
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from feederlake.sources.datasets import DATASETS, feed_schema
 from feederlake.sources.feeds import BUILT_IN_FEEDS
@@ -106,22 +105,6 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(frame, rows)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def deliver(landing: Path, path: str, text: str, at: str = "2026-06-01") -> None:
     """Drop a file into a landing folder, with ``at`` (UTC) as its modification time."""
     file = landing / path

@@ -4,10 +4,11 @@ import pytest
 
 from feederlake import jobs
 from feederlake.definitions import sql_definition
+from feederlake.session import temporary_settings
 from feederlake.sources.archive import ARCHIVE, restore_deliveries
 from feederlake.sources.datasets import read_dataset
 from feederlake.sources.delimited import split_contents
-from tests.support import assert_matches_sql, assert_rows, deliver, settings
+from tests.support import assert_matches_sql, assert_rows, deliver
 
 FOLDER = "utility2/circuits"
 
@@ -34,7 +35,7 @@ def test_dropped_files_are_reported_by_name_however_they_are_split(spark, tmp_pa
     deliver(tmp_path, f"{FOLDER}/june.csv", text)
     deliver(tmp_path, f"{FOLDER}/again/june.csv", text, at="2026-06-02")
     deliver(tmp_path, "stray.csv", text)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
         drift = jobs.bronze_header_drift(spark, str(tmp_path), with_names=True)
         rescued = jobs.bronze_rescued_cells(spark, str(tmp_path), with_names=True)
     assert_rows(

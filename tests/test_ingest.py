@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from feederlake.quality.deliveries import bronze_infer_extra_types
+from feederlake.session import temporary_settings
 from feederlake.sources.archive import restore_deliveries
 from feederlake.sources.datasets import read_dataset
 from feederlake.sources.extracts import read_extract, read_extracts
@@ -18,7 +19,6 @@ from tests.support import (
     deliver,
     fail_next_commit,
     moment,
-    settings,
     write_tables,
 )
 
@@ -90,7 +90,7 @@ def test_rows_carry_their_source_and_their_unreadable_cells(catalog, landing):
 def test_a_file_split_over_many_tasks_keeps_its_header_and_line_order(spark, catalog, landing):
     ids = [f"id{n}" for n in range(2000)]
     deliver(landing, f"{FOLDER}/big.csv", "der_type,der_id\n" + "".join(f"PV,{i}\n" for i in ids))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         loaded = load(catalog, landing)
     assert len(loaded.inputFiles()) > 1
     assert [row.der_id for row in loaded.orderBy("record_id").collect()] == ids
@@ -143,7 +143,7 @@ def test_files_load_exactly_once_across_a_crash(spark, catalog, landing, after_p
     deliver(landing, f"{FOLDER}/copy.csv", "der_id\na\na\n")
     deliver(landing, f"{FOLDER}/ancient.csv", "der_id\nb\n", at="2001-01-01")
     fail_next_commit(catalog.bronze(catalog.feed(FOLDER)), after_publishing)
-    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+    with temporary_settings(spark, {BATCH_BYTES_SETTING: "1"}):
         with pytest.raises(Exception, match="crash"):
             load(catalog, landing)
         load(catalog, landing)

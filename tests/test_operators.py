@@ -31,7 +31,8 @@ from feederlake.operators.ordered import (
     slice_in_order,
 )
 from feederlake.operators.similarity import similar_pairs
-from tests.support import NAN, assert_rows, day, settings
+from feederlake.session import temporary_settings
+from tests.support import NAN, assert_rows, day
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -213,7 +214,8 @@ def components_by_search(edges):
     return [(node, min(group)) for node, group in groups.items()]
 
 
-def test_components_of_chains_stars_and_tangles(spark):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_components_of_chains_stars_and_tangles(spark, adaptive):
     rng = random.Random(6)
     shuffled = rng.sample([f"s{n}" for n in range(400)], 400)
     edges = [
@@ -224,7 +226,8 @@ def test_components_of_chains_stars_and_tangles(spark):
         *[("\U0001f600", "￮"), ("alone", "alone"), ("half", None)] * 2,
     ]
     frame = spark.createDataFrame(edges, "one string, other string")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
+    with temporary_settings(spark, {**small_batches, "spark.sql.adaptive.enabled": adaptive}):
         found = connected_components(frame, "one", "other", links_in_memory=50)
     assert_rows(found, components_by_search(edges))
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from feederlake.session import temporary_settings
 from feederlake.storage.files import Folder
 from feederlake.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from feederlake.storage.tables import AppendTable, KeyedTable, SnapshotTable, replace_routed
@@ -106,6 +107,21 @@ def test_a_change_feed_skips_compactions_and_survives_a_crash(root, frame):
     assert_rows(log.read(), [("a", 1, "x"), ("a", 2, "y")])
 
 
+def test_a_stream_runs_in_the_callers_session_and_leaves_its_settings_alone(spark, root, frame):
+    source, seen = AppendTable(root), []
+    source.append(frame(("a", 1, "x")))
+    chosen = "spark.sql.files.openCostInBytes"
+
+    def note(batch, _):
+        seen.append((len(spark.streams.active), batch.sparkSession.conf.get(chosen)))
+
+    with temporary_settings(spark, {chosen: "7m"}):
+        before = spark.conf.getAll
+        drain(source.stream(), source.checkpoint("look"), note)
+        assert spark.conf.getAll == before
+    assert seen == [(1, "7m")]
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(root, frame):
     source, target = AppendTable(root / "source"), KeyedTable(root / "target", ["key"])
     for flow, row in (("first", ("a", 1, "x")), ("second", ("b", 1, "y"))):

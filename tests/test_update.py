@@ -168,6 +168,12 @@ def test_an_update_rewrites_only_the_circuits_that_changed(catalog, tmp_path):
     assert_rows(catalog.circuits_scd.changes(after=1).select("circuit_id"), [("resized",)])
     assert_rows(catalog.circuit.changes(after=1).select("circuit_id"), [("resized",), ("gains",)])
 
+    before = catalog.circuit.read()
+    assert not catalog.circuit.is_compact()
+    main(["update", "--catalog", catalog.root.path, "--compact", "--retries", "0"])
+    assert catalog.circuit.is_compact()
+    assert_rows(catalog.circuit.read(), before.collect())
+
 
 def test_a_refresh_counts_what_its_expectations_drop(spark, tmp_path):
     rows = [{"master_cdf": "C1", "feeder_max_hc": 0.0}, {"master_cdf": "C2"}, {"master_cdf": " "}]

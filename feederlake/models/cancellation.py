@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederlake.functions.numbers import is_positive
-from feederlake.functions.projects import ABANDONED, COMPLETED, size_band, status_in
+from feederlake.functions.projects import ABANDONED, COMPLETED, status_in
 from feederlake.functions.text import has_text
-from feederlake.models.features import linear_score, with_features
+from feederlake.models.features import fold_alike, linear_score, with_features
 from feederlake.plans.grid import open_grid
 from feederlake.schemas import PROJECT_KEY, RATING
 from feederlake.storage.scratch import materialize
@@ -26,14 +26,6 @@ def outcome() -> Column:
     return F.when(status_in(ABANDONED), 1).when(status_in(COMPLETED), 0)
 
 
-def _alike_plans(training: DataFrame) -> DataFrame:
-    """Count plans of nearly one size together, so that the fit iterates over a small table."""
-    size = [size_band().alias("size_band"), F.round(F.log(RATING), 1).alias("size_step")]
-    return training.groupBy("utility_id", "project_type", "outcome", *size).agg(
-        F.count("*").alias("count"), F.min(RATING).alias(RATING)
-    )
-
-
 def score_plans(planned: DataFrame, train_before: datetime.date) -> DataFrame:
     """Fit a logistic regression on the plans that ended early enough, and score all others."""
     is_training = outcome().isNotNull() & (F.col("ingestion_date") < train_before)
@@ -51,12 +43,11 @@ def score_plans(planned: DataFrame, train_before: datetime.date) -> DataFrame:
     examples, rate = training.agg(F.count("*"), F.avg("outcome")).first()
     if examples and 0 < rate < 1:
         model = LogisticRegression(
-            labelCol="outcome",
             weightCol="count",
             standardization=False,
             regParam=PRIOR_PRECISION / examples,
             maxIter=MAX_ITERATIONS,
-        ).fit(with_features(_alike_plans(training)))
+        ).fit(with_features(fold_alike(training, F.col("outcome"), "outcome")))
         risk = 1 / (1 + F.exp(-linear_score(model.intercept, model.coefficients)))
     else:
         risk = F.lit(rate).cast("double")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederlake.functions.numbers import is_positive, positive
-from feederlake.models.features import linear_score, with_features
+from feederlake.models.features import fold_alike, linear_score, with_features
 from feederlake.plans.grid import open_grid
 from feederlake.schemas import PROJECT_KEY, RATING
 from feederlake.storage.scratch import materialize
@@ -36,10 +36,12 @@ def predict_costs(installed: DataFrame, train_before: datetime.date) -> DataFram
     training, others = projects.where("is_training"), projects.where("NOT is_training")
     examples = training.count()
     if examples:
-        regression = LinearRegression(
-            solver="normal", standardization=False, regParam=PRIOR_PROJECTS / examples
-        )
-        model = regression.fit(with_features(training).withColumn("label", F.log("actual_cost")))
+        model = LinearRegression(
+            solver="normal",
+            weightCol="count",
+            standardization=False,
+            regParam=PRIOR_PROJECTS / examples,
+        ).fit(with_features(fold_alike(training, F.log("actual_cost"))))
         log_cost = linear_score(model.intercept, model.coefficients)
         cost = F.exp(F.greatest(F.least(log_cost, F.lit(_MAX_LOG_COST)), F.lit(-_MAX_LOG_COST)))
     else:

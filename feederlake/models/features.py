@@ -5,7 +5,7 @@ from pyspark.ml.linalg import Vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.projects import MEDIUM_MW, SMALL_MW, standard_technology
+from feederlake.functions.projects import MEDIUM_MW, SMALL_MW, size_band, standard_technology
 from feederlake.schemas import RATING
 
 # Hashing needs no vocabulary, so any number of spellings, seen or not, fits a fixed width.
@@ -22,6 +22,21 @@ def _slots() -> dict[str, Column]:
     }
 
 
+def fold_alike(projects: DataFrame, label: Column, *also_by: str) -> DataFrame:
+    """Fold projects of one kind and nearly one size into a ``count`` and a mean ``label``.
+
+    A fit then passes over a small weighted table, however many projects there are.
+    """
+    size = [size_band().alias("size_band"), F.round(F.log(RATING), 1).alias("size_step")]
+    mean = F.exp(F.avg(F.log(RATING)))
+    return projects.groupBy("utility_id", "project_type", *also_by, *size).agg(
+        F.count("*").alias("count"),
+        F.avg(label).alias("label"),
+        # A rounding error must not move the mean into another size band.
+        F.greatest(F.least(mean, F.max(RATING)), F.min(RATING)).alias(RATING),
+    )
+
+
 def with_features(projects: DataFrame) -> DataFrame:
     """Add the vector ``features``: the logarithm of the positive rating, then the traits."""
     slots = [

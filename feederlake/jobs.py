@@ -22,6 +22,7 @@ from feederlake.plans.replay import (
     load_files_by_suffix,
     monthly_update,
     onboard_third_utility,
+    onboard_third_utility_projects,
 )
 from feederlake.quality.deliveries import (
     bronze_header_drift,
@@ -155,6 +156,7 @@ __all__ = [
     "load_files_by_suffix",
     "monthly_update",
     "onboard_third_utility",
+    "onboard_third_utility_projects",
     "planned_capacity_by_circuit",
     "planned_capacity_calendar",
     "planned_projects_validated",

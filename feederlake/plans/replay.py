@@ -186,6 +186,20 @@ def onboard_third_utility(
     )
 
 
+def onboard_third_utility_projects(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Register utility 3's installed projects, rated in kW, and list them in MW in gold."""
+    replay = Replay(spark, data_dir, work_dir)
+    (feed,) = replay.catalog.register_utility(bundled_declaration("utility3_projects"))
+    replay.restore(feed.folder)
+    run_update(replay.catalog, replay.landing_dir, marts=("circuit_der",))
+    projects = StoredGrid(replay.catalog).projects()
+    return projects.where(F.col("utility_id") == feed.utility_id).select(
+        "utility_id", *feed.mapping, "der_category", "data_quality_flag", "ingestion_date"
+    )
+
+
 def load_files_by_suffix(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 """Feed declarations: what a utility delivers and how it maps to the common model.
 
 A utility is declared in a TOML file; see ``utilities/``. Each mapping entry fills one field of
-the model in one of four ways::
+the model in one of five ways::
 
     circuit_id = "feeder_code"                                # copy a column
     queue_position = { column = "filed", format = "MM/dd/yyyy HH:mm" }
+    nameplate_rating_mw = { column = "size_kw", divide_by = 1000 }
     interconnection_cost = { sum = ["study", "works"] }       # nulls count as 0
     technology_breakdown_json = { json = { wind_mw = "wind" } }
 """
@@ -130,6 +131,8 @@ def _sources(rule: MappingRule) -> list[str]:
             return [column]
         case {"column": column, "format": pattern} if format_shape(pattern):
             return [column]
+        case {"column": column, "divide_by": int(divisor) | float(divisor)} if divisor > 0:
+            return [column]
         case {"sum": [*columns]}:
             return columns
         case {"json": {**entries}}:
@@ -142,6 +145,8 @@ def _rule_sql(rule: MappingRule) -> str:
         return quoted(rule)
     if "format" in rule:
         return parse_sql(rule["column"], rule["format"])
+    if "divide_by" in rule:
+        return f"try_cast({quoted(rule['column'])} AS double) / {rule['divide_by']}"
     if "sum" in rule:
         return " + ".join(f"coalesce({quoted(name)}, 0)" for name in rule["sum"])
     entries = ", ".join(f"{quoted(name)} AS {quoted(key)}" for key, name in rule["json"].items())

@@ -75,5 +75,6 @@ SELECT folder, file_id, file_name AS source_file, t AS cells,
        interconnection_queue_position: t['interconnection_queue_position'],
        meter_count: i['meter_count'],
        nominal_kv: d['nominal_kv'],
-       hosting_mw: d['hosting_mw']
+       hosting_mw: d['hosting_mw'],
+       size_kw: d['size_kw']
 FROM records

@@ -117,7 +117,7 @@ def _files(rng):
     extract = dict.fromkeys(INSTALLATION_COLUMNS, "string")
     objects = json.dumps([{n: _value(rng, n, "string") for n in extract} for _ in range(5)] + [{}])
     contents = {
-        "utility3/install_der/a.csv": "site\n1\n",
+        "utility3/install_der/a.csv": "Size_kW,site_code\n5,a\n7.5,a\n0,b\nn/a,c\nNaN,d\n9, \n",
         "shared/installations/a.JSON": objects,
         "shared/installations/cut.json": objects[:-9],
         "shared/installations/a.json.bak": objects,

@@ -221,6 +221,7 @@ def test_a_single_extract_is_read_as_text_or_refused(spark, landing):
         ('voltage_kv = "nominal_kv"', 'voltage_kv = "kv"', "undeclared column kv"),
         ('voltage_kv = "nominal_kv"', 'volts = "nominal_kv"', "no field volts"),
         ('voltage_kv = "nominal_kv"', "voltage_kv = { mean = [] }", "Cannot understand"),
+        ('= "nominal_kv"', '= { column = "nominal_kv", divide_by = 0 }', "Cannot understand"),
         ('circuit_id = "feeder_code"', "", "circuit_id is not mapped"),
         ("feeds.circuits", "feeds.meters", "must be one of"),
         ('label = "Utility 3"', "", "label"),

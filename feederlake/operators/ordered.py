@@ -45,9 +45,12 @@ def _accumulate(
         .select(piece.alias("_piece"), aggregate("_total").over(earlier_slices).alias("_carried"))
         .where(F.isnotnull("_carried"))
     )
+    # Hashing would let several slices of a large group meet in one task again.
+    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    apart = sliced.repartitionById(partitions, SLICE)
     # Only the first group of a slice can have begun earlier: at most one row per partition.
     return (
-        sliced.withColumn(name, aggregate(value).over(so_far))
+        apart.withColumn(name, aggregate(value).over(so_far))
         .join(F.broadcast(carried), piece == F.col("_piece"), "left")
         .withColumn(name, combine(F.col(name), F.col("_carried")))
         .drop("_piece", "_carried")

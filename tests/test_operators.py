@@ -175,6 +175,12 @@ def test_group_totals_reach_every_row_and_spread_a_hot_group(spark, skewed_rows)
     assert largest_partition_share(totals) < 0.25
 
 
+def test_numbering_gives_each_slice_of_a_hot_group_a_task_of_its_own(spark, skewed_rows):
+    rows = spark.createDataFrame(skewed_rows, "key string, id int")
+    numbered = number_rows(rows, ["key"], ["id"], "rank").where("rank > 0")
+    assert largest_partition_share(numbered) < 0.2
+
+
 def test_a_table_is_pruned_only_by_a_batch_within_the_limit(spark):
     keys = [("a", 1), ("a", 2), (None, 1), ("b", None)]
     table = spark.createDataFrame(keys, "name string, n int")

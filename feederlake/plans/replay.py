@@ -51,17 +51,18 @@ class Replay:
 
     def restore(self, *folders: str) -> None:
         """Restore the files of some ``utility/feed`` folders, or all files."""
-        restore_deliveries(self._files_in(folders), self.landing_dir)
+        restore_deliveries(self.files_in(*folders), self.landing_dir)
 
     def restore_by_run(self, run_starts: Sequence[datetime.date], *folders: str) -> Iterator[int]:
         """Restore the files that arrived before each run in turn, yielding the run's number."""
-        files, day = self._files_in(folders), F.to_date("arrived_at")
+        files, day = self.files_in(*folders), F.to_date("arrived_at")
         for run, (start, end) in enumerate(pairwise([None, *sorted(run_starts), None])):
             since = files.where(day >= start) if start else files
             restore_deliveries(since.where(day < end) if end else since, self.landing_dir)
             yield run
 
-    def _files_in(self, folders: Sequence[str]) -> DataFrame:
+    def files_in(self, *folders: str) -> DataFrame:
+        """The archived files of some ``utility/feed`` folders, or all files."""
         return self.archive.where(delivery_folder().isin(*folders)) if folders else self.archive
 
 
@@ -209,9 +210,15 @@ def load_files_by_suffix(
     first of them are also logged as errors.
     """
     replay = Replay(spark, data_dir, work_dir)
-    replay.restore("shared/installations")
+    files = replay.files_in("shared/installations")
+    restore_deliveries(files, replay.landing_dir)
     extracts = read_extracts(spark, replay.landing_dir, INSTALLATION_COLUMNS)
-    refused = replay.catalog.snapshot("bronze/refused_files").replace(extracts.refused)
+    # Spark's file sources do not see empty files, so those are taken from the archive.
+    empty = files.where("content = '' AND NOT endswith(lower(file_name), '.csv')").selectExpr(
+        "file_id", "file_name AS source_file", "file_name || ' is empty' AS error"
+    )
+    table = replay.catalog.snapshot("bronze/refused_files", "Extracts that cannot be loaded")
+    refused = table.replace(extracts.refused.unionByName(empty))
     for refusal in refused.take(MAX_LOGGED_REFUSALS):
         log.error("Refused: %s", refusal.error)
     return extracts.rows.drop("source_file")

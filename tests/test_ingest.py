@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 
+from feederlake.plans.replay import load_files_by_suffix
 from feederlake.quality.deliveries import bronze_infer_extra_types
 from feederlake.session import temporary_settings
 from feederlake.sources.archive import restore_deliveries
@@ -205,6 +206,15 @@ def test_extracts_load_by_suffix_and_bad_files_are_named(spark, landing):
     assert all(name in error for name, error in errors.items())
 
 
+def test_every_unusable_archived_extract_is_named_even_if_empty(spark, tmp_path, caplog):
+    contents = {"good.csv": "location\nx", "none.csv": "", "a.txt": "x", "b.txt": "", "c.json": ""}
+    folder = {"utility": "shared", "feed": "installations"}
+    files = [archived(name, content) | folder for name, content in contents.items()]
+    loaded = load_files_by_suffix(spark, write_tables(tmp_path, landing_files=files))
+    assert_rows(loaded.select("location"), [("x",)])
+    assert [name for name in contents if name in caplog.text] == ["a.txt", "b.txt", "c.json"]
+
+
 def test_a_single_extract_is_read_as_text_or_refused(spark, landing):
     deliver(landing, "a.json", '[{"id": "a",\n"size": 1}]')
     deliver(landing, "a.csv", "id,size\na,1\n")

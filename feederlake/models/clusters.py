@@ -14,8 +14,9 @@ from feederlake.storage.scratch import materialize
 FEATURES = ["voltage_kv", CAPACITY, "shape_length", "installed_der_count"]
 
 MAX_ITERATIONS = 50
-# Iteration ends once no centre moves by more than this many standard deviations.
-TOLERANCE = 0.01
+# Iteration ends once no centre moves by more than this many standard deviations. It is small
+# because a single absurd figure inflates the deviation and squeezes all other circuits together.
+TOLERANCE = 0.001
 
 
 def cluster_circuits(circuits: DataFrame, clusters: int, seed: int) -> DataFrame:

@@ -274,7 +274,7 @@ class KeyedTable(Table):
         self.commit_folder(staged, head.schema, compacted=head.version + 1)
 
     def obsolete_folders(self) -> list[Folder]:
-        """Also the full copies before the last two, without which old versions cannot be read."""
+        """Also the full copies before the last two. Only reading old versions needs them."""
         commits = map(self._commit_at, range(1, self.head().version + 1))
         copies = list(filter(Folder.exists, map(self._copy_in, commits)))
         return [*super().obsolete_folders(), *copies[:-2]]

@@ -1,3 +1,10 @@
 """Bronze, silver and gold tables of distribution circuits and their energy projects, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks receive the package's functions by value, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,6 +5,9 @@ Beyond" (2014). Neither adds links, and the number of passes grows with the loga
 chain's length. Their small-star step is widened to join up everything that meets in a partition.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,37 +39,38 @@ def connected_components(
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 
 
+def merge_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Join up the linked indexes in a forest where each index points at the least of its tree."""
+    while (root[one] != root[other]).any():
+        one, other = root[one], root[other]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _to_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    table = pa.Table.from_batches(batches)
+    names = pc.unique(pa.chunked_array(table["node"].chunks + table["parent"].chunks)).sort()
+    one, other = (pc.index_in(column, names).to_numpy() for column in table.columns)
+    root = merge_roots(np.arange(len(names)), one, other)
+    moved = np.flatnonzero(root != np.arange(len(names)))
+    return pa.record_batch([names.take(moved), names.take(root[moved])], schema=table.schema)
+
+
 def _join_up_partitions(links: DataFrame, links_in_memory: int) -> DataFrame:
     """Point each node at the least node that it reaches within its partition."""
 
-    # Nested, so that the tasks receive these functions by value.
-    def to_stars(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        table = pa.Table.from_batches(batches)
-        names = pc.unique(pa.chunked_array(table["node"].chunks + table["parent"].chunks)).sort()
-        one, other = (pc.index_in(column, names).to_numpy() for column in table.columns)
-        root = np.arange(len(names))
-        while (root[one] != root[other]).any():
-            one, other = root[one], root[other]
-            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-            while (root[root] != root).any():
-                root = root[root]
-        moved = np.flatnonzero(root != np.arange(len(names)))
-        return pa.record_batch([names.take(moved), names.take(root[moved])], schema=table.schema)
-
     def join_up(batches):
         held, size = [], 0
         for batch in batches:
             held.append(batch)
             size += batch.num_rows
             if size >= links_in_memory:
-                yield to_stars(held)
+                yield _to_stars(held)
                 held, size = [], 0
         if size:
-            yield to_stars(held)
+            yield _to_stars(held)
 
     # The full order keeps a node's links together, and makes a retried task repeat its output.
     return links.sortWithinPartitions("node", "parent").mapInArrow(join_up, links.schema)

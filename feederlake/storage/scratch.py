@@ -5,10 +5,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feederlake.session import is_local
+from feederlake.session import is_local, temporary_settings
 from feederlake.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -37,3 +38,13 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     folder.create_temporary()
     frame.write.mode("append").parquet(folder.path)
     return spark.read.schema(frame.schema).parquet(folder.path)
+
+
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, and give the disk space of the frame's shuffles back at once.
+
+    Spark otherwise keeps shuffle files until a garbage collection happens to find them, so a job
+    of many large steps would need room for all of them together.
+    """
+    with temporary_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+        return materialize(frame, label)

@@ -18,7 +18,8 @@ _SMOOTHING = 20
 # A cue is so many times as common in faulty texts, and passes a G-test at the 0.1 % level.
 _MIN_LIFT = 4
 _MIN_G = 10.83
-_SKETCH_WORDS = 4
+# Texts count as one if so many of their least word hashes are equal.
+_SKETCH = 4
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ def train(
     texts = docs.select("doc_id", "text")
     chosen = verdicts.join(texts, "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
     featured = _with_features(texts.dropna().join(F.broadcast(chosen), "doc_id"))
-    sketch = F.expr(f"slice(sort_array(transform(vocabulary, w -> xxhash64(w))), 1, {_SKETCH_WORDS})")
+    sketch = F.slice(F.sort_array(F.transform("vocabulary", lambda w: F.xxhash64(w))), 1, _SKETCH)
     alike = Window.partitionBy(sketch, "faulty").orderBy("doc_id", "shape")
     sample = featured.withColumn("turn", F.row_number().over(alike)).where("turn = 1")
     sample = store(sample, "training-sample")
@@ -125,7 +126,8 @@ def _fit(name: str, sample: DataFrame, max_rows: int, max_cues: int, penalty: fl
     if not n_faulty:
         return FaultModel(name)
     cues = _choose_cues(sample, n_faulty, n_sound, max_cues)
-    slim = sample.select("doc_id", "shape", "faulty", _among(F.col("vocabulary"), cues).alias("cues"))
+    present = _among(F.col("vocabulary"), cues).alias("cues")
+    slim = sample.select("doc_id", "shape", "faulty", present)
     rows = slim.orderBy(*slim.columns).limit(max_rows).collect()
 
     shapes = np.array([row.shape for row in rows])

@@ -6,9 +6,7 @@ are joined. Length and positional bounds (Xiao et al., 2008) thin out the candid
 are verified exactly in every stretch of the pattern's size.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feederlake.llm.documents import (
@@ -75,7 +73,7 @@ def decontaminate(
     )
     listed = owners.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     spans = merge_spans(found.select("doc", "start", "end").distinct(), "hit_spans")
-    word_count = F.size(split_words(ascii_lower("text"), _SEPARATORS)).cast("long")
+    word_count = F.size(_words()).cast("long")
     return (
         annotate(docs.withColumn("n_words", word_count), spans.join(listed, "doc"))
         .withColumns({name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")})
@@ -83,12 +81,15 @@ def decontaminate(
     )
 
 
+def _words() -> Column:
+    return split_words(ascii_lower("text"), _SEPARATORS).alias("words")
+
+
 def _patterns(
     benchmark: DataFrame, window_words: int | None, shingle_words: int, containment: float
 ) -> DataFrame:
     """Each item's patterns: their ``shingles`` of ``width`` words, and how many are ``needed``."""
-    items = benchmark.select("item_id", split_words(ascii_lower("text"), _SEPARATORS).alias("words"))
-    items = items.where("size(words) > 0")
+    items = benchmark.select("item_id", _words()).where("size(words) > 0")
     if window_words:
         starts = f"sequence(1, greatest(size(words) - {window_words} + 1, 1))"
         windows = f"transform({starts}, start -> slice(words, start, {window_words}))"
@@ -105,9 +106,7 @@ def _patterns(
 
 def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     """Every ``shingle`` of each ``width``, the word ``at`` which it starts, and ``n_shingles``."""
-    words = keyed_texts(docs).select(
-        "doc", split_words(ascii_lower("text"), _SEPARATORS).alias("words")
-    )
+    words = keyed_texts(docs).select("doc", _words())
     widest, narrowest = max(widths), min(widths)
     # Padding lets narrower shingles start at the last words too, all in one pass over the text.
     padding = F.array_repeat(F.lit(""), widest - narrowest)
@@ -117,12 +116,8 @@ def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     tuples = padded.select(
         "doc", "n_words", F.posexplode(word_tuples(F.col("words"), widest)).alias("at", "tuple")
     )
-    shingle = reduce(
-        lambda rest, width: F.when(
-            F.col("width") == width, shingle_text(F.col("tuple"), width)
-        ).otherwise(rest),
-        sorted(widths)[:-1],
-        shingle_text(F.col("tuple"), widest),
+    shingle = F.coalesce(
+        *(F.when(F.col("width") == width, shingle_text(F.col("tuple"), width)) for width in widths)
     )
     return (
         tuples.withColumn("width", F.explode(F.lit(widths)))

@@ -38,7 +38,7 @@ CUES = tuple(
 _CLAUSES = {
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "copyright notice and this permission notice (?:\\w+ ){0,4}shall be included",
-    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any",
     "ISC_NOTICE": "copyright notice and this permission notice appear in all copies",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification",
     "BSD_SOURCE": "redistributions of source code must retain the (?:above )?copyright notice",

@@ -55,7 +55,8 @@ def _identify(
         return F.exists(F.lit(list(cues)), lambda cue: lowered.contains(cue))
 
     def normalise(sentence: Column) -> Column:
-        spaced = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+        padded = F.concat(F.lit(" "), sentence, F.lit(" "))
+        spaced = F.regexp_replace(padded, r"[^\p{L}\p{N}]+", " ")
         return F.replace(spaced, F.lit("licenc"), F.lit("licens"))
 
     def look_up(normalised: Column) -> Column:

@@ -11,12 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feederlake.llm.arrays import mix, ranges
 from feederlake.llm.documents import document_key, let, spaced_words, split_words
-from feederlake.llm.groups import per_group
 from feederlake.operators.ordered import SLICE, running_sum, slice_in_order
 from feederlake.storage.scratch import store
 
@@ -33,7 +32,8 @@ def measure(docs: DataFrame) -> DataFrame:
     Other columns are ignored, and no rows give none.
     """
     size = F.size(split_words("text")).cast("long").alias("size")
-    return store(docs.select(document_key("source").alias("doc"), "source", size).distinct(), "sizes")
+    sizes = docs.select(document_key("source").alias("doc"), "source", size)
+    return store(sizes.distinct(), "sizes")
 
 
 def source_targets(
@@ -89,9 +89,9 @@ def plan_mixture(
     documents = sizes.where("size > 0").select(source_key, "doc", "size")
     in_line = slice_in_order(documents, ["source_key"], order)
     laid_out = running_sum(in_line, ["source_key"], order, F.col("size"), "through").drop(SLICE)
-    blocks = f"explode(sequence((through - size) DIV {block_words}, (through - 1) DIV {block_words}))"
+    blocks = f"sequence((through - size) DIV {block_words}, (through - 1) DIV {block_words})"
     return (
-        laid_out.withColumn("block", F.expr(blocks))
+        laid_out.withColumn("block", F.explode(F.expr(blocks)))
         .join(draws, ["source_key", "block"])
         .withColumn("lead", F.expr(f"through - size - block * {block_words}"))
         .selectExpr(
@@ -127,7 +127,9 @@ def assemble(docs: DataFrame, pieces: DataFrame) -> DataFrame:
         texts.join(wanted, "doc")
         .dropDuplicates(["doc"])
         .withColumn("texts", F.when(F.col("whole"), uncut).otherwise(cut))
-        .selectExpr("doc.id AS doc_id", "source", "inline(arrays_zip(pieces, texts)) AS (piece, text)")
+        .selectExpr(
+            "doc.id AS doc_id", "source", "inline(arrays_zip(pieces, texts)) AS (piece, text)"
+        )
         .selectExpr(
             "piece.shard",
             "piece.position",
@@ -138,7 +140,8 @@ def assemble(docs: DataFrame, pieces: DataFrame) -> DataFrame:
             "text",
         )
     )
-    return rows.repartitionById(_partitions(rows), "shard").sortWithinPartitions("shard", "position")
+    in_shards = rows.repartitionById(_partitions(rows), "shard")
+    return in_shards.sortWithinPartitions("shard", "position")
 
 
 def multivariate_hypergeometric(
@@ -176,11 +179,11 @@ def _partitions(frame: DataFrame) -> int:
 def _draw_blocks(quotas: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
     """Every drawn ``block``, the ``words`` taken of it, and its ``turn`` in its ``shard``."""
 
-    def blocks_for(words: str) -> str:
-        return f"(({words}) + {block_words - 1}) DIV {block_words}"
+    def blocks_for(words: str) -> Column:
+        return F.expr(f"({words} + {block_words - 1}) DIV {block_words}")
 
-    count = f"quota DIV source_size * ({blocks_for('source_size')}) + {blocks_for('quota % source_size')}"
-    quotas = quotas.withColumn("count", F.expr(count))
+    in_full_epochs = F.expr("quota DIV source_size") * blocks_for("source_size")
+    quotas = quotas.withColumn("count", in_full_epochs + blocks_for("quota % source_size"))
     total = quotas.agg(F.sum("count")).first()[0] or 0
     n_shards = max(math.ceil(total / shard_blocks), 1)
 
@@ -205,12 +208,14 @@ def _draw_blocks(quotas: DataFrame, block_words: int, shard_blocks: int, seed: i
     def draw(leaf: pd.DataFrame) -> pd.DataFrame:
         return _draw_shard(leaf.sort_values("source_key"), block_words, seed)
 
+    def by_shard(nodes: DataFrame) -> GroupedData:
+        # Nodes are tiny but stand for much work, so their partitions must not be merged by size.
+        return nodes.repartition(min(n_shards, _partitions(nodes)), "shard").groupBy("shard")
+
     nodes = quotas.selectExpr("*", "0L AS skip", "0L AS shard", f"{n_shards - 1}L AS last_shard")
-    # Nodes are tiny but stand for much work, so their partitions must not be merged by size.
-    partitions = min(n_shards, _partitions(quotas))
     for _ in range(0, (n_shards - 1).bit_length(), _LEVELS_PER_SHUFFLE):
-        nodes = nodes.repartition(partitions, "shard").groupBy("shard").applyInPandas(split, nodes.schema)
-    return nodes.repartition(partitions, "shard").groupBy("shard").applyInPandas(draw, _DRAWS)
+        nodes = by_shard(nodes).applyInPandas(split, nodes.schema)
+    return by_shard(nodes).applyInPandas(draw, _DRAWS)
 
 
 def _draw_shard(leaf: pd.DataFrame, block_words: int, seed: int) -> pd.DataFrame:
@@ -223,12 +228,13 @@ def _draw_shard(leaf: pd.DataFrame, block_words: int, seed: int) -> pd.DataFrame
     # The short last block of a source ends every epoch, which makes its words easy to count.
     n_full = size // block_words
     keys = mix(mix(source.astype(np.uint64) + seed) + epoch.astype(np.uint64))
+    left_in_epoch = np.minimum(size, quota - epoch * size) - step * block_words
     return pd.DataFrame(
         {
             "shard": shard,
             "turn": np.random.default_rng([seed, shard, shard]).permutation(len(step)),
             "source_key": source,
             "block": np.where(step < n_full, permute(step, np.maximum(n_full, 1), keys), step),
-            "words": (np.minimum(size, quota - epoch * size) - step * block_words).clip(0, block_words),
+            "words": np.minimum(left_in_epoch, block_words),
         }
     )

@@ -49,8 +49,10 @@ class HashTables:
         random = np.random.default_rng([self.seed, vectors.shape[1]])
         shape = (self.tables, self.projections)
         directions = random.normal(size=(vectors.shape[1], *shape)) / _SLOT_WIDTH
-        places = np.tensordot(vectors / _norms(vectors)[:, None], directions, 1) + random.random(shape)
-        steps, origins = random.integers(2**62, size=shape), random.integers(2**62, size=self.tables)
+        units = vectors / _norms(vectors)[:, None]
+        places = np.tensordot(units, directions, 1) + random.random(shape)
+        steps = random.integers(2**62, size=shape)
+        origins = random.integers(2**62, size=self.tables)
         keys = ((np.floor(places).astype(np.int64) * steps).sum(2) + origins)[..., None]
         costs = np.zeros(keys.shape)
         for at in range(self.projections if probes > 1 else 0):
@@ -198,13 +200,16 @@ def _visits(rows: DataFrame, index: HashTables, probes: int, n_cells: int) -> Da
             keys = index.probe(_matrix(batch["vector"]), probes).reshape(len(batch), -1)
             owners = np.repeat(np.arange(len(batch)), keys.shape[1])
             keys = np.take_along_axis(keys, np.argsort(keys % n_cells, kind="stable"), 1).ravel()
-            first, after = run_bounds(owners, keys % n_cells)
-            copies = batch.take(owners[first]).append_column("cell", pa.array(keys[first] % n_cells))
+            cells = keys % n_cells
+            first, after = run_bounds(owners, cells)
+            copies = batch.take(owners[first]).append_column("cell", pa.array(cells[first]))
             yield copies.append_column("keys", lists(keys, after - first))
 
     rows = rows.withColumn("length", F.size("vector"))
     vector = rows.schema["vector"].dataType.simpleString()
-    return rows.mapInArrow(visit, f"id long, vector {vector}, length int, cell long, keys array<long>")
+    return rows.mapInArrow(
+        visit, f"id long, vector {vector}, length int, cell long, keys array<long>"
+    )
 
 
 def _by_length(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:

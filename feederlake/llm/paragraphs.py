@@ -109,7 +109,9 @@ def _sketches(
             )
 
     doc = texts.schema["doc"].dataType.simpleString()
-    return texts.mapInArrow(sketch, f"doc {doc}, start int, end int, class long, buckets array<long>")
+    return texts.mapInArrow(
+        sketch, f"doc {doc}, start int, end int, class long, buckets array<long>"
+    )
 
 
 def _collisions(paragraphs: DataFrame, bands: int) -> DataFrame:
@@ -129,12 +131,13 @@ def _shingle_sets(
     texts: DataFrame, paragraphs: DataFrame, members: DataFrame, shingle_words: int
 ) -> DataFrame:
     """The distinct ``shingles`` and the number of ``copies`` of each colliding class."""
+    entry = F.struct("class", "copies", "place.start", "place.end")
     wanted = (
         paragraphs.groupBy("class")
         .agg(F.min(F.struct("doc", "start", "end")).alias("place"), F.count("*").alias("copies"))
         .join(members, "class", "semi")
         .groupBy("place.doc")
-        .agg(F.collect_list(F.struct("class", "copies", "place.start", "place.end")).alias("wanted"))
+        .agg(F.collect_list(entry).alias("wanted"))
     )
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +157,8 @@ def _shingle_sets(
 
 
 def _reaches(shared: Column, united: Column, similarity: Fraction) -> Column:
-    return shared.cast("long") * similarity.denominator >= united.cast("long") * similarity.numerator
+    part, whole = similarity.as_integer_ratio()
+    return shared.cast("long") * whole >= united.cast("long") * part
 
 
 def _split_crowded(
@@ -169,12 +173,15 @@ def _split_crowded(
     crowded = members.where(F.col("members") > limit)
     if crowded.isEmpty():
         return members.select("bucket", "class")
-    shingles = sets.join(crowded, "class", "semi").selectExpr("class", "explode(shingles) AS bucket")
+    affected = sets.join(crowded, "class", "semi")
+    shingles = affected.selectExpr("class", "explode(shingles) AS bucket")
     by_rarity = (
         per_group(shingles, ["bucket"], ["class"], [F.count("*").alias("frequency")])
         .groupBy("class")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "bucket"))).alias("ordered"))
-        .selectExpr("class", "size(ordered) AS size", "posexplode(ordered.bucket) AS (rarer, bucket)")
+        .selectExpr(
+            "class", "size(ordered) AS size", "posexplode(ordered.bucket) AS (rarer, bucket)"
+        )
     )
     most_shared = F.expr("size - rarer")
     prefixes = per_group(
@@ -185,8 +192,8 @@ def _split_crowded(
         then=lambda buckets: buckets.where("members > 1"),
     )
     hopeful = prefixes.where(_reaches(most_shared, F.expr("rarer + least_size"), similarity))
-    roomy = members.where(F.col("members") <= limit)
-    return store(roomy.select("bucket", "class").union(hopeful.select("bucket", "class")), "buckets")
+    roomy = members.where(F.col("members") <= limit).select("bucket", "class")
+    return store(roomy.union(hopeful.select("bucket", "class")), "buckets")
 
 
 def _compare_with_leaders(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -229,11 +236,8 @@ def _compare_the_rest(
     tiles = members.join(sets, "class").selectExpr(roles, "class", "shingles")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (
-            entry
-            for batch in batches
-            for entry in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns), strict=True)
-        )
+        arrays = ([column.to_numpy(False) for column in batch.columns] for batch in batches)
+        entries = (entry for columns in arrays for entry in zip(*columns, strict=True))
         for _, tile in groupby(entries, itemgetter(0)):
             if links := list(_link_tile(list(tile), similarity)):
                 yield pa.record_batch(list(np.array(links).T), names=["one", "other"])

@@ -4,6 +4,7 @@ Every format is closed: whatever digits come back, they spell a valid value of t
 Separators are no digits, so a value links with itself however it is spaced.
 """
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -18,6 +19,12 @@ MONTHS = (
 )
 # The 73,049 days of the years 1900 to 2099, as a number of two places.
 _FIRST_DAY, _DAY_RADIXES = "1900-01-01", (17, 4297)
+_DATE_FIELDS = {
+    "year": r"(?:19|20)\d\d",
+    "month": r"\d\d?",
+    "name": "|".join(MONTHS),
+    "day": r"\d\d?",
+}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_LABEL = (
     r"(?i:\w{0,32}(?:password|passwd|pwd|token|secret|api_?key|access_?key))"
@@ -92,6 +99,13 @@ def _with_iban_digits(account: Column) -> Column:
     return F.overlay(account, F.lpad(check.cast("string"), 2, "0"), 3)
 
 
+def _north_american_digit(character: Column, at: Column) -> Column:
+    """An area code or exchange in use begins with 2 to 9. One that is not in use stays unused."""
+    value = character.cast("int")
+    leading = F.when(value >= 2, digit(value, 2, 8)).otherwise(digit(value, 0, 2))
+    return F.when(at.isin(0, 3), leading).otherwise(digit(value, 0, 10))
+
+
 def _social_security_number() -> Format:
     """Areas run from 001 to 899 without 666, and neither group nor serial is ever zero."""
 
@@ -109,21 +123,23 @@ def _social_security_number() -> Format:
 
 def _date(pattern: str, layout: str) -> Format:
     """``pattern`` has the fields ``{year}``, ``{month}`` or ``{name}``, and ``{day}``."""
-    fields = {"year": r"(?:19|20)\d\d", "month": r"\d\d?", "day": r"\d\d?", "name": "|".join(MONTHS)}
-    order = sorted((f for f in fields if f"{{{f}}}" in pattern), key=lambda f: pattern.index(f"{{{f}}}"))
-    grouped = pattern.format_map({field: f"({text})" for field, text in fields.items()})
+    order = re.findall(r"{(\w+)}", pattern)
+    grouped = pattern.format_map({field: f"({text})" for field, text in _DATE_FIELDS.items()})
     first_day = F.lit(_FIRST_DAY).cast("date")
     high, low = _DAY_RADIXES
 
     def parse(token: Column) -> Column:
         found = {field: F.regexp_extract(token, grouped, at) for at, field in enumerate(order, 1)}
-        month = F.array_position(F.lit(MONTHS), found["name"]) if "name" in found else found["month"]
-        numbers = (part.cast("int") for part in (found["year"], month, found["day"]))
+        if "name" in found:
+            found["month"] = F.array_position(F.lit(MONTHS), found["name"])
+        numbers = (found[field].cast("int") for field in ("year", "month", "day"))
         return F.try_make_timestamp_ntz(*numbers, F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
+    def places(days: Column) -> Column:
+        return F.array(digit(F.floor(days / low), 0, high), digit(days % low, 0, low))
+
     def encode(token: Column) -> Column:
-        days = F.datediff(parse(token), first_day)
-        return let(days, lambda n: F.array(digit(F.floor(n / low), 0, high), digit(n % low, 0, low)))
+        return let(F.datediff(parse(token), first_day), places)
 
     def decode(_: Column, values: Column) -> Column:
         return F.date_format(F.date_add(first_day, values[0] * low + values[1]), layout)
@@ -181,22 +197,23 @@ def built_in_formats(day_first: bool = False) -> list[Format]:
         ),
         _numbers(
             "card",
-            r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+            r"\d{16}|[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
             r"(?!^)\d(?!$)",
             finish=_with_luhn_digit,
             is_valid=lambda number: _luhn_remainder(number) == 0,
         ),
         _social_security_number(),
-        # In North America neither the area code nor the exchange begins with 0 or 1.
         _numbers(
             "phone",
-            r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
-            r"|\+1 ?(?:[2-9]\d\d){2}\d{4}",
+            r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d|[2-9]\d\d[ .-][2-9])\d\d[ .-]\d{4}|\+1 ?\d{10}",
             r"\d(?=(?:\D*\d){0,9}$)",
-            lambda value, at: F.when(at.isin(0, 3), digit(value, 2, 8)).otherwise(digit(value, 0, 10)),
+            _north_american_digit,
+        ),
+        # The first three digits stay, and with them the country code.
+        _numbers(
+            "phone", r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", r"(?<=\d\D{0,2}\d\D{0,2}\d\D{0,2})\d"
         ),
-        _numbers("phone", r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", r"(?<=(?:\d\D{0,2}\d\D{0,2}\d)\D{0,2})\d"),
-        _numbers("ip_address", rf"(?:{_OCTET}\.){{3}}{_OCTET}", r"\d+", lambda n, _: digit(n, 0, 256)),
+        _numbers("ip_address", r"\.".join([_OCTET] * 4), r"\d+", lambda n, _: digit(n, 0, 256)),
         _date("{year}-{month}-{day}", "yyyy-MM-dd"),
         _date("{year}/{month}/{day}", "yyyy/MM/dd"),
         _date(slashed[0] + "/{year}", slashed[1] + "/yyyy"),

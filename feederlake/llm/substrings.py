@@ -36,13 +36,14 @@ def remove_repeated_substrings(
     merged = merge_spans(spans, "removed_spans", F.min("first_seen_in").alias("first_seen_in"))
 
     removed = F.col("removed_spans")
-    rest = F.transform(
+    stretches = F.transform(
         stretches_outside(spaced_words("text"), removed),
         lambda words: F.btrim(F.array_join(words, ""), F.lit(PADDING)),
     )
+    rest = F.array_join(stretches, "\n")
     return (
         annotate(docs, store(merged, "substrings"))
-        .withColumn("text", F.when(removed.isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
+        .withColumn("text", F.when(removed.isNull(), F.col("text")).otherwise(rest))
         .withColumn("removed_spans", F.coalesce(removed, F.array()))
         .withColumn("removed_words", covered(removed))
     )

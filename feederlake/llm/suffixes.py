@@ -122,7 +122,7 @@ def _common_prefixes(neighbours: DataFrame, levels: Sequence[_Level]) -> DataFra
     for width, prefixes in reversed(levels):
         for start, name in (("position", "ours"), ("other", "theirs")):
             ahead = prefixes.selectExpr("position AS at", f"prefix AS {name}")
-            partial = partial.withColumn("at", F.col(start) + F.col("lcp")).join(ahead, "at", "left")
+            partial = partial.withColumn("at", F.expr(f"{start} + lcp")).join(ahead, "at", "left")
         longer = f"least(most, lcp + {width}L * CASE {equal_parts} ELSE {len(_PARTS)} END)"
         partial = partial.withColumn("lcp", F.expr(longer)).select(*pairs.columns)
     return pairs.dropna(subset="lcp").union(partial).select(SLICE, "order", "position", "lcp")

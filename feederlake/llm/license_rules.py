@@ -56,9 +56,10 @@ _CLAUSES = {
 
 # The words that put a work under the licence which is named next.
 _GRANT = (
-    "(?:(?<!not )(?<!never )(?:licensed|released|distributed|published|available|provided|"
-    "covered|governed|modify it) (?:\\w+ ){0,3}?(?:under|by)|subject to the terms of|"
-    "spdx license identifier|^ license) (?:\\w+ ){0,12}?"
+    "(?<!not )(?<!never )(?:"
+    "(?:licensed|released|distributed|published|available|provided|modify it) (?:\\w+ ){0,3}?under|"
+    "(?:covered|governed) by|subject to the terms of|spdx license identifier"
+    ") (?:\\w+ ){0,12}?"
 )
 
 

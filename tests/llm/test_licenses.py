@@ -66,6 +66,7 @@ CASES = {
         ["LicenseRef-All-Rights-Reserved"], "reserved"
     ),
     "The MIT License is short, unlike the GPL.": ([], None),
+    "The book was published by MIT.": ([], None),
     "This is not licensed under the MIT License.": ([], None),
     "It was released under the summit license.": ([], None),
 }

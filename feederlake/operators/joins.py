@@ -1,5 +1,6 @@
 """Joins that keep a key with a large share of the rows from landing in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from feederlake.operators.ordered import running_max, slice_in_order
 
 # A dimension is copied whole for every salt, a group's totals only for the salts that it has.
-DIMENSION_SALTS = 8
+MIN_DIMENSION_SALTS = 8
 GROUP_SALTS = 1024
 
 # Keys are broadcast as 64-bit hashes, so this many take 8 MB however long they are.
@@ -31,9 +32,14 @@ def lookup(
     The salt splits a hot key outright. It also gives the dimension a shuffle of its own, without
     which adaptive execution cannot split the key further: its skew handling does not apply when
     one side comes straight from an aggregate or window on the join keys.
+
+    The salts grow as the root of the shuffle partitions, which weighs the share of a hot key that
+    one task gets against the copies of the dimension.
     """
-    copies = dimension.selectExpr("*", f"explode(sequence(0, {DIMENSION_SALTS - 1})) AS _salt")
-    salted = _salted(facts, spread_by, DIMENSION_SALTS)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(math.isqrt(partitions), MIN_DIMENSION_SALTS)
+    copies = dimension.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    salted = _salted(facts, spread_by, salts)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

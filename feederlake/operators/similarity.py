@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feederlake.operators.conform import union_all
-from feederlake.operators.joins import lookup
+from feederlake.operators.joins import lookup_in_large
 from feederlake.storage.scratch import materialize
 
 # Comparing a text with this many others costs about as much as cutting it up once more.
 BUCKET_LIMIT = 32
+# The larger side of a lopsided bucket is dealt out in shares of about this many texts.
+_SHARE = 10_000
 
 
 def similar_pairs(
@@ -28,11 +30,13 @@ def similar_pairs(
     text: str,
     max_edits: int,
     bucket_limit: int = BUCKET_LIMIT,
+    distinct: bool = True,
 ) -> DataFrame:
     """Return ``left_id`` and ``right_id`` of all rows of one block within ``max_edits`` edits.
 
-    Each pair appears once. Collapse equal texts of a block beforehand: they all match one
-    another, and nothing can split them.
+    Each pair appears once. Without ``distinct`` it may repeat, but no pair is shuffled, so that
+    the caller can reduce them first. Collapse equal texts of a block beforehand: they all match
+    one another, and nothing can split them.
     """
     entries = frame.select(
         F.xxhash64(*block).alias("bucket"),
@@ -47,11 +51,12 @@ def similar_pairs(
     found = []
     while True:
         buckets = _describe_buckets(entries, max_edits, bucket_limit)
-        entries = materialize(lookup(entries, buckets, ["bucket"], ["id"], "inner"), "buckets")
+        described = lookup_in_large(entries, buckets, ["bucket"], ["id"])
+        entries = materialize(described.where("crowded IS NOT NULL"), "buckets")
         found.append(_compare(entries.where("NOT crowded"), max_edits))
         crowded = entries.where("crowded")
         if crowded.isEmpty():
-            return union_all(found).distinct()
+            return union_all(found).distinct() if distinct else union_all(found)
         entries = materialize(_cut_up(crowded, max_edits), "segments")
 
 
@@ -85,14 +90,26 @@ def _describe_buckets(entries: DataFrame, max_edits: int, bucket_limit: int) ->
         crowded.alias("crowded"),
         F.when(crowded, prefix).alias("prefix"),
         F.when(crowded, suffix).alias("suffix"),
+        F.ceil(F.col("filed_count") / _SHARE).alias("filed_share"),
+        F.ceil(F.col("probing_count") / _SHARE).alias("probing_share"),
     )
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
     """Verify each probing text, whole, against the shorter or equal texts filed in its bucket."""
-    filed, probing = entries.where("filed").alias("a"), entries.where("probing").alias("b")
+
+    def side(own: str, other: str) -> DataFrame:
+        """Each text goes to one share of its own side, and meets every share of the other."""
+        return (
+            entries.where(own)
+            .withColumn(f"{own}_share", F.expr(f"pmod(xxhash64(id), {own}_share)"))
+            .withColumn(f"{other}_share", F.expr(f"explode(sequence(0, {other}_share - 1))"))
+        )
+
+    filed, probing = side("filed", "probing").alias("a"), side("probing", "filed").alias("b")
     matches = F.expr(
         f"""a.bucket = b.bucket AND a.block = b.block
+        AND a.filed_share = b.filed_share AND a.probing_share = b.probing_share
         AND (length(a.text), a.id) < (length(b.text), b.id)
         AND levenshtein(a.text, b.text, {max_edits}) >= 0"""
     )

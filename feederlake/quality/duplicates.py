@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feederlake.functions.numbers import is_positive
 from feederlake.functions.text import has_text
 from feederlake.operators.components import connected_components
-from feederlake.operators.joins import lookup
+from feederlake.operators.joins import lookup_in_large, with_group_totals
 from feederlake.operators.similarity import similar_pairs
 from feederlake.plans.grid import open_grid
 from feederlake.storage.scratch import materialize
@@ -37,15 +37,17 @@ def cluster_sites(installed: DataFrame, max_edits: int = MAX_ADDRESS_EDITS) -> D
     spellings = sites.groupBy(*_SAME_SPELLING).agg(
         F.min("project_id").alias("node"), F.count("*").alias("copies")
     )
-    pairs = similar_pairs(spellings, _SAME_SYSTEM, "node", "address_key", max_edits)
+    spellings = materialize(spellings, "spellings")
+    # The pairs are contracted to a spanning forest in the task that finds them.
+    pairs = similar_pairs(spellings, _SAME_SYSTEM, "node", "address_key", max_edits, distinct=False)
     clustered = (
         spellings.join(connected_components(pairs, "left_id", "right_id"), "node", "left")
         .where("component IS NOT NULL OR copies > 1")
         .withColumn("cluster_id", F.coalesce("component", "node"))
     )
-    sizes = clustered.groupBy("cluster_id").agg(F.sum("copies").alias("cluster_size"))
-    sized = lookup(clustered, sizes, ["cluster_id"], spread_by=["node"])
-    members = lookup(sites, sized, _SAME_SPELLING, spread_by=["project_id"], how="inner")
+    size = F.sum("copies").alias("cluster_size")
+    sized = with_group_totals(materialize(clustered, "clusters"), ["cluster_id"], ["node"], [size])
+    members = lookup_in_large(sites, sized, _SAME_SPELLING, ["project_id"]).dropna(subset="node")
     return members.select("project_id", "cluster_id", "cluster_size")
 
 

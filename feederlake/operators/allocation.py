@@ -17,12 +17,33 @@ from feederlake.storage.scratch import materialize
 SHORT_QUEUE = 1000
 
 AMOUNT_TYPE = "decimal(28, 6)"
-_LARGEST_AMOUNT = 1e21
+_BUDGET_DIGITS = 20
 
 
-def exact_amount(value: Column | str) -> Column:
-    """A non-negative double at six decimals, limited to what :data:`AMOUNT_TYPE` can add up."""
-    return F.greatest(F.least(value, F.lit(_LARGEST_AMOUNT)), F.lit(0.0)).cast(AMOUNT_TYPE)
+def unit_for(budget: Column | str) -> Column:
+    """The power of ten in which a finite budget is counted: 0, unless it has too many digits."""
+    return F.greatest(F.floor(F.log10(budget)) - _BUDGET_DIGITS + 1, F.lit(0)).cast("int")
+
+
+def exact_amount(value: Column | str, unit: Column) -> Column:
+    """A double as six decimals of a unit, at least zero.
+
+    What :data:`AMOUNT_TYPE` cannot hold exceeds every budget of that unit, as does its stand-in.
+    """
+    in_units = _shift_point(F.greatest(value, F.lit(0.0)), -unit)
+    return F.least(in_units, F.lit(10.0 ** (_BUDGET_DIGITS + 1))).cast(AMOUNT_TYPE)
+
+
+def amount_as_double(amount: Column | str, unit: Column) -> Column:
+    """The inverse of :func:`exact_amount`."""
+    return _shift_point(F.positive(amount).cast("double"), unit)
+
+
+def _shift_point(value: Column, places: Column) -> Column:
+    """Move the decimal point. Unlike a multiplication, this changes none of the digits."""
+    digits, exponent = (F.get(F.split(value.cast("string"), "E"), at) for at in range(2))
+    moved = F.concat_ws("E", digits, F.coalesce(exponent.cast("int"), F.lit(0)) + places)
+    return F.when(places == 0, value).otherwise(moved.cast("double"))
 
 
 def allocate_in_order(

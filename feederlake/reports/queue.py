@@ -7,11 +7,16 @@ from feederlake.functions.dates import month_number
 from feederlake.functions.numbers import MW_DECIMALS, finite, is_finite, sum_where
 from feederlake.functions.projects import ABANDONED, COMPLETED, is_installed, status_in
 from feederlake.functions.text import has_text
-from feederlake.operators.allocation import AMOUNT_TYPE, allocate_in_order, exact_amount
-from feederlake.operators.joins import join_as_of
+from feederlake.operators.allocation import (
+    AMOUNT_TYPE,
+    allocate_in_order,
+    amount_as_double,
+    exact_amount,
+    unit_for,
+)
+from feederlake.operators.joins import join_as_of, lookup
 from feederlake.plans import silver
 from feederlake.plans.grid import open_grid
-from feederlake.reports.capacity import with_totals
 from feederlake.schemas import CAPACITY, CIRCUIT_KEY, LOAD_ORDER, PROJECT_KEY, RATING
 from feederlake.sources.feeds import CIRCUITS, PLANNED_DER, named
 from feederlake.storage.scratch import materialize
@@ -56,27 +61,27 @@ def queue_capacity_allocation(
     grid = open_grid(spark, data_dir)
     ours = F.col("utility_id") == utility_id
     live = grid.rated_projects().where(ours & has_text("project_id") & ~status_in(ABANDONED))
+    circuits = grid.circuits().where(ours & is_finite(CAPACITY))
+    capacities = circuits.select(*CIRCUIT_KEY, CAPACITY, unit_for(CAPACITY).alias("unit"))
+    unit = F.col("unit")
     projects = materialize(
-        live.select(
+        lookup(live, capacities, CIRCUIT_KEY, ["project_id"], "inner").select(
             *CIRCUIT_KEY,
             "der_status",
             F.isnull("queue_position").alias("undated"),
             "queue_position",
             "project_id",
             F.round(RATING, MW_DECIMALS).alias("requested_mw"),
-            exact_amount(RATING).alias("amount"),
+            unit,
+            exact_amount(RATING, unit).alias("amount"),
+            exact_amount(CAPACITY, unit).alias("capacity"),
         ),
         "queue-projects",
     )
-    circuits = with_totals(
-        grid.circuits().where(ours & is_finite(CAPACITY)),
-        projects.where(is_installed()),
-        taken=F.sum("amount"),
-    )
-    left_over = F.greatest(exact_amount(CAPACITY) - F.col("taken"), F.lit(0))
+    left_over = F.greatest(F.max("capacity") - sum_where(is_installed(), "amount"), F.lit(0))
     allocated = allocate_in_order(
-        projects.where(~is_installed()).drop("der_status"),
-        circuits.select(*CIRCUIT_KEY, left_over.cast(AMOUNT_TYPE).alias("budget")),
+        projects.where(~is_installed()).drop("der_status", "capacity"),
+        projects.groupBy(*CIRCUIT_KEY).agg(left_over.cast(AMOUNT_TYPE).alias("budget")),
         CIRCUIT_KEY,
         order=["undated", "queue_position", "project_id"],
     )
@@ -86,7 +91,7 @@ def queue_capacity_allocation(
         "queue_rank",
         "requested_mw",
         "granted",
-        F.col("remaining").cast("double").alias("remaining_mw"),
+        amount_as_double("remaining", unit).alias("remaining_mw"),
     )
 
 

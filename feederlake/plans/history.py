@@ -27,6 +27,7 @@ QUARTER_ENDS = (datetime.date(2025, 9, 30), datetime.date(2025, 12, 31), datetim
 
 PROJECT_DAY = [*PROJECT_KEY, "ingestion_date"]
 _PUBLISHED_VALUES = ["project_type", "nameplate_rating_mw", "circuit_id", "interconnection_cost"]
+_STANDS = "change_type != 'retract'"
 
 
 def circuit_history_scd2(
@@ -45,7 +46,8 @@ def der_change_feed(
     """Publish each day's inserts and real updates of installed projects for downstream readers.
 
     The table's commits only ever append, and can be read as a stream. A later run adds the new
-    changes, and publishes a day again if a late row has corrected it.
+    changes, and publishes a day again if a late row has corrected it. A day that turns out to be
+    no change after all is published with the type ``retract``, and is no longer returned.
     """
     installed = open_grid(spark, data_dir).project_versions(INSTALL_DER)
     states = newest_per_key(installed, PROJECT_DAY, LOAD_ORDER)
@@ -59,15 +61,18 @@ def der_change_feed(
     )
     catalog = Catalog.for_results(spark, data_dir, catalog_dir)
     table = catalog.keyed("silver/install_der_changes", PROJECT_DAY, "Daily project changes")
-    columns = [name for name in days.columns if name != "changed"]
+    news = days.where("changed").drop("changed")
     if table.exists():
-        published = table.read().select(*PROJECT_DAY, F.struct(*columns).alias("published"))
-        corrected = F.col("published") != F.struct(*columns)
-        news = days.join(published, PROJECT_DAY, "left").where(F.coalesce(corrected, "changed"))
-    else:
-        news = days.where("changed")
-    table.put(news.select(*columns))
-    return table.read()
+        row = F.struct(*news.columns)
+        published = table.read().where(_STANDS).select(*PROJECT_DAY, row.alias("published"))
+        news = (
+            days.join(published, PROJECT_DAY, "full")
+            .withColumn("change_type", F.expr("IF(changed, change_type, 'retract')"))
+            .where(F.coalesce(F.col("published") != row, "changed"))
+            .select(*news.columns)
+        )
+    table.put(news)
+    return table.read().where(_STANDS)
 
 
 def circuit_mart_as_of(

@@ -1,5 +1,7 @@
 """Loading hand-made extracts, as CSV or JSON by the suffix of each file."""
 
+import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -71,11 +73,14 @@ def _parse_documents(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``objects``, the array in each file's ``value``, or null if it is anything else.
 
     Spark's parser takes a lone object for an array and ignores what follows a value. Inside an
-    outer array that has to end in a marker, both are errors.
+    outer array that has to end in a marker which no file can know, both are errors.
     """
-    wrapped = F.concat(F.lit("["), F.regexp_replace("value", r"^\x{FEFF}", ""), F.lit(",[]]"))
+    marker = uuid.uuid4().hex
+    ending = F.lit(f",{json.dumps([{columns[0]: marker}])}]")
+    wrapped = F.concat(F.lit("["), F.regexp_replace("value", r"^\x{FEFF}", ""), ending)
     layout = f"array<array<struct<{ddl(dict.fromkeys(columns, 'string'))}>>>"
-    sound = "size(parsed) = 2 AND size(get(parsed, 1)) = 0 AND forall(items, o -> o IS NOT NULL)"
+    marked = f"get(get(parsed, 1), 0).{quoted(columns[0])} = '{marker}'"
+    sound = f"size(parsed) = 2 AND {marked} AND forall(items, item -> item IS NOT NULL)"
     return (
         texts.withColumn("parsed", F.from_json(wrapped, layout, _STRICT_JSON))
         .withColumn("items", F.get("parsed", 0))

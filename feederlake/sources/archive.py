@@ -3,16 +3,20 @@
 The readers also take a landing folder in its place. Spark does not see the empty files of one.
 """
 
-from collections.abc import Collection
+import re
+import uuid
+from collections.abc import Collection, Iterable, Iterator
+from functools import cache
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederlake.functions.dates import epoch_micros
 from feederlake.operators.conform import conform
 from feederlake.sources.datasets import DATASETS, dataset_path, read_dataset
 from feederlake.sources.delimited import read_csv_folder, split_contents
-from feederlake.sources.landing import delivery_folder, receipt_sql
+from feederlake.sources.landing import delivery_folder, receipt_sql, stamped_name
 from feederlake.storage.files import Folder
 
 ARCHIVE = "landing_files"
@@ -67,30 +71,31 @@ def restore_deliveries(archive: DataFrame, landing_dir: str) -> None:
     """
     landing = Folder(archive.sparkSession, landing_dir)
     landing.create()
-    location = landing.qualified().removeprefix("file:")
-
-    def write_files(deliveries):
-        import uuid
-
-        from pyarrow.fs import FileSystem
+    # PyArrow knows local paths without a scheme, and S3 under a single one.
+    location = re.sub("^s3[an]:", "s3:", landing.qualified().removeprefix("file:"))
 
+    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(location)
-        for folder, name, content in deliveries:
-            if system.get_file_info(f"{root}/{folder}/{name}").is_file:
-                continue
-            system.create_dir(f"{root}/{folder}")
-            hidden = f"{root}/{folder}/.{uuid.uuid4().hex}"
-            with system.open_output_stream(hidden, compression=None) as stream:
-                stream.write(content)
-            system.move(hidden, f"{root}/{folder}/{name}")
+        create_once = cache(system.create_dir)
+        for batch in batches:
+            paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
+            for file, content in zip(system.get_file_info(paths), batch["content"], strict=True):
+                if not file.is_file:
+                    folder = file.path.rpartition("/")[0]
+                    create_once(folder)
+                    hidden = f"{folder}/.{uuid.uuid4().hex}"
+                    with system.open_output_stream(hidden, compression=None) as stream:
+                        stream.write(content.as_buffer())
+                    system.move(hidden, file.path)
+            yield batch.select(["path"])
 
     def path_segment(column: str) -> Column:
         # With slashes and dots encoded, no value can lead out of the landing folder.
-        return F.replace(F.url_encode(column), F.lit("."), F.lit("%2E"))
-
-    encoded_name = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
-    archive.select(
-        F.concat_ws("/", path_segment("utility"), path_segment("feed")),
-        F.concat_ws("~", epoch_micros("arrived_at"), encoded_name, "file_id"),
-        F.col("content").cast("binary"),
-    ).foreachPartition(write_files)
+        encoded = F.replace(F.url_encode(column), F.lit("."), F.lit("%2E"))
+        return F.when(F.length(encoded).between(1, 255), encoded).otherwise(F.sha2(column, 256))
+
+    # Text compresses well, so the archive's own splits would leave the writing to few tasks.
+    tasks = archive.sparkSession.sparkContext.defaultParallelism
+    path = F.concat_ws("/", path_segment("utility"), path_segment("feed"), stamped_name())
+    files = archive.repartition(tasks, "file_id").select(path.alias("path"), "content")
+    files.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()

@@ -3,7 +3,8 @@
 A file's receipt is its name, its arrival time and an id that orders files of equal time. For a
 file that is simply dropped, they are its name, its modification time and a hash of its path.
 Copying resets modification times, so a file can instead carry its receipt in a stamped name,
-``<arrival in epoch microseconds>~<URL-encoded name>~<id>``.
+``<arrival in epoch microseconds>~<URL-encoded name>~<id>``. Where that is too long for a file
+system, it continues in subfolders.
 """
 
 import logging
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from feederlake.functions.dates import time_from_micros_sql
+from feederlake.functions.dates import epoch_micros, time_from_micros_sql
 from feederlake.functions.text import literal
 from feederlake.sources.feeds import Feed
 from feederlake.storage.files import Folder
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 
 RECEIPT_COLUMNS = ("source_file", "file_id", "arrived_at")
 
+# Encoded names hold no "@". A piece leaves room for time and id within the usual 255 bytes.
+_CONTINUED, _PIECE_LENGTH = "@/@", 200
 _STAMP = literal(r"^(-?\d{1,18})~([^~]*)~(-?\d{1,19})\z")
 
 
@@ -28,8 +31,9 @@ def receipt_sql(
     file_path: str = "_metadata.file_path", modified: str = "_metadata.file_modification_time"
 ) -> dict[str, str]:
     """SQL for each of the :data:`RECEIPT_COLUMNS` of a file, over its metadata columns."""
+    in_one_piece = f"replace({file_path}, '{_CONTINUED}')"
     # File sources give the path as a URI, in which a plus sign is not a space.
-    name = f"url_decode(replace(substring_index({file_path}, '/', -1), '+', '%2B'))"
+    name = f"url_decode(replace(substring_index({in_one_piece}, '/', -1), '+', '%2B'))"
     micros, delivered_name, file_id = (
         f"IF({name} RLIKE {_STAMP}, regexp_extract({name}, {_STAMP}, {part}), NULL)"
         for part in (1, 2, 3)
@@ -42,6 +46,13 @@ def receipt_sql(
     }
 
 
+def stamped_name() -> Column:
+    """The path, within its folder, that carries a ``file_name``, ``arrived_at`` and ``file_id``."""
+    encoded = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
+    in_pieces = F.regexp_replace(encoded, f".{{{_PIECE_LENGTH}}}(?=.)", f"$0{_CONTINUED}")
+    return F.concat_ws("~", epoch_micros("arrived_at"), in_pieces, "file_id")
+
+
 def delivery_folder() -> Column:
     """``utility/feed``, from the columns of those names."""
     return F.concat_ws("/", "utility", "feed")

@@ -7,21 +7,22 @@ is the visible part of future growth, not an addition to it, so the earlier of t
 """
 
 import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feederlake.functions.dates import month_number, numbered_month
 from feederlake.functions.numbers import MW_DECIMALS, is_finite, is_positive, or_zero, sum_where
-from feederlake.functions.projects import is_waiting
+from feederlake.functions.projects import is_installed, is_waiting
 from feederlake.models.cancellation import outcome
+from feederlake.plans import gold, silver
 from feederlake.plans.grid import Grid, open_grid
 from feederlake.reports.capacity import with_totals
-from feederlake.schemas import CAPACITY, CIRCUIT_KEY, LOAD_ORDER, PROJECT_KEY, RATING
-from feederlake.sources.feeds import INSTALL_DER
+from feederlake.schemas import CAPACITY, CIRCUIT_KEY, PROJECT_KEY, RATING
+from feederlake.sources.feeds import CIRCUITS, INSTALL_DER, PLANNED_DER, named
 from feederlake.storage.scratch import materialize
 
-HORIZON_MONTHS = 600
 # A plan without a readable date is expected this many months ahead.
 UNDATED_LEAD_MONTHS = 12
 # One large plant says little about the next. A circuit's own mean project size counts as much as
@@ -34,42 +35,61 @@ HOLD_OUT_FROM = datetime.date(2026, 1, 1)
 _IS_GROWTH = "first_seen > first_month"
 
 
-def _utility_calendars(grid: Grid) -> DataFrame:
+def _project_lives(grid: Grid) -> DataFrame:
+    """A stored row for each project id with all that the forecast needs, from one pass."""
+
+    def judged(feed_name: str) -> DataFrame:
+        shape = partial(silver.judged_project_rows, options=grid.options)
+        return grid.gather(named(grid.feeds, feed_name), shape)
+
+    def newest(among: Column, *fields: str) -> Column:
+        return F.max(F.when(among, F.struct(*gold.PROJECT_LIST_SEQUENCE, *fields)))
+
+    rows = gold.project_list_rows(judged(INSTALL_DER), judged(PLANNED_DER), grid.options)
+    admitted, day = F.col("admitted"), F.col("ingestion_date")
+    plan_fields = ["der_status", "project_status", "planned_installation_date"]
+    lives = rows.groupBy(*reversed(PROJECT_KEY)).agg(
+        F.min(F.when(is_installed(), day)).alias("first_day"),
+        F.max(day).alias("last_day"),
+        month_number(F.min(F.when(admitted & is_installed(), day))).alias("first_seen"),
+        newest(admitted & is_installed(), "circuit_id", RATING).alias("installed"),
+        newest(admitted & ~is_installed(), "project_status").alias("planned"),
+        newest(admitted, "circuit_id", RATING, *plan_fields).alias("listed"),
+    )
+    return materialize(lives, "project-lives")
+
+
+def _utility_calendars(grid: Grid, lives: DataFrame) -> DataFrame:
     """One row per utility: the month of its first installed rows and that of its latest rows."""
-    rows = grid.delivered(grid.feeds)
-    installed_on = F.when(F.col("table_name").endswith(INSTALL_DER), F.col("ingestion_date"))
-    return rows.groupBy("utility_id").agg(
-        month_number(F.min(installed_on)).alias("first_month"),
-        month_number(F.max("ingestion_date")).alias("this_month"),
+    circuit_days = grid.delivered(named(grid.feeds, CIRCUITS))
+    days = lives.unionByName(circuit_days.withColumnRenamed("ingestion_date", "last_day"), True)
+    return days.groupBy("utility_id").agg(
+        month_number(F.min("first_day")).alias("first_month"),
+        month_number(F.max("last_day")).alias("this_month"),
     )
 
 
-def _build_rates(grid: Grid) -> DataFrame:
+def _build_rates(lives: DataFrame) -> DataFrame:
     """Each utility's share of ended plans that were built, with one of either kind added."""
     built = F.count_if(outcome() == 0)
     rate = (built + 1) / (F.count(outcome()) + 2)
-    return grid.planned().groupBy("utility_id").agg(rate.alias("build_rate"))
+    plans = lives.select("utility_id", "planned.project_status")
+    return plans.groupBy("utility_id").agg(rate.alias("build_rate"))
 
 
-def _additions(grid: Grid) -> DataFrame:
+def _additions(lives: DataFrame) -> DataFrame:
     """The rated ``projects`` and their ``mw`` on each circuit, by the month ``first_seen``."""
     return (
-        grid.project_versions(INSTALL_DER)
-        .groupBy(*reversed(PROJECT_KEY))
-        .agg(
-            month_number(F.min("ingestion_date")).alias("first_seen"),
-            F.max(F.struct(*LOAD_ORDER, "circuit_id", RATING)).alias("newest"),
-        )
-        .select("utility_id", "first_seen", "newest.*")
+        lives.select("utility_id", "first_seen", "installed.*")
         .where(is_positive(RATING))
         .groupBy(*CIRCUIT_KEY, "first_seen")
         .agg(F.count("*").alias("projects"), F.sum(RATING).alias("mw"))
     )
 
 
-def _utilities(grid: Grid, additions: DataFrame) -> DataFrame:
+def _utilities(grid: Grid, lives: DataFrame, additions: DataFrame) -> DataFrame:
     """Each utility's calendar, its ``build_rate`` and the ``typical_mw`` of a new project."""
-    calendars = _utility_calendars(grid)
+    calendars = _utility_calendars(grid, lives)
     by_month = additions.groupBy("utility_id", "first_seen").agg(
         F.sum("projects").alias("projects"), F.sum("mw").alias("mw")
     )
@@ -79,7 +99,7 @@ def _utilities(grid: Grid, additions: DataFrame) -> DataFrame:
         calendars.join(by_month, "utility_id", "left")
         .groupBy(*calendars.columns)
         .agg(typical_mw.alias("typical_mw"))
-        .join(_build_rates(grid), "utility_id", "left")
+        .join(_build_rates(lives), "utility_id", "left")
     )
 
 
@@ -95,16 +115,15 @@ def _installed_growth(additions: DataFrame, utilities: DataFrame) -> DataFrame:
     )
 
 
-def _queue_steps(grid: Grid, utilities: DataFrame) -> DataFrame:
+def _queue_steps(lives: DataFrame, utilities: DataFrame) -> DataFrame:
     """Each circuit's waiting plans as the capacity ``expected`` after so many ``months``."""
     promised = month_number("planned_installation_date") - F.col("this_month")
     months = F.greatest(F.coalesce(promised, F.lit(UNDATED_LEAD_MONTHS)), F.lit(1))
     so_far = Window.partitionBy(*CIRCUIT_KEY).orderBy("months")
     return (
-        grid.rated_projects()
-        .where(is_waiting())
+        lives.select("utility_id", "listed.*")
+        .where(is_positive(RATING) & is_waiting())
         .join(utilities, "utility_id")
-        .where(months <= HORIZON_MONTHS)
         .groupBy(*CIRCUIT_KEY, months.alias("months"))
         .agg(F.sum(F.col(RATING) * F.col("build_rate")).alias("due"))
         .select(*CIRCUIT_KEY, "months", F.sum("due").over(so_far).alias("expected"))
@@ -115,11 +134,12 @@ def forecast_saturation(grid: Grid) -> DataFrame:
     """One row per circuit with a finite capacity.
 
     ``basis`` says what decides its ``saturation_month``: it is SATURATED already, the QUEUE or
-    the TREND fills it, or NONE of them does within fifty years.
+    the TREND fills it, or NONE of them does by the year 9999, where dates end.
     """
-    additions = materialize(_additions(grid), "additions")
+    lives = _project_lives(grid)
+    additions = _additions(lives)
     # One row per declared utility.
-    utilities = F.broadcast(materialize(_utilities(grid, additions), "utilities"))
+    utilities = F.broadcast(materialize(_utilities(grid, lives, additions), "utilities"))
     circuits = (
         grid.circuits()
         .where(is_finite(CAPACITY))
@@ -134,7 +154,7 @@ def forecast_saturation(grid: Grid) -> DataFrame:
         )
     )
     projected = (
-        circuits.join(_queue_steps(grid, utilities), CIRCUIT_KEY, "left")
+        circuits.join(_queue_steps(lives, utilities), CIRCUIT_KEY, "left")
         .groupBy(*circuits.columns)
         .agg(
             or_zero(F.max("expected")).alias("expected_queue_mw"),
@@ -142,7 +162,8 @@ def forecast_saturation(grid: Grid) -> DataFrame:
         )
     )
     at_this_pace = F.round(F.try_divide("headroom_mw", "monthly_growth_mw"), MW_DECIMALS)
-    by_trend = F.when(at_this_pace <= HORIZON_MONTHS, F.ceil(at_this_pace))
+    has_a_date = F.col("this_month") + at_this_pace <= month_number(F.lit(datetime.date.max))
+    by_trend = F.when(has_a_date, F.ceil(at_this_pace))
     saturated = F.col("headroom_mw") <= 0
     months_left = F.when(saturated, 0).otherwise(F.least(by_trend, "by_queue")).cast("int")
     basis = (
@@ -174,17 +195,18 @@ def saturation_trend_backtest(
     """Score the forecast's trend on held-out months, to tell planners how far to trust it.
 
     The forecast is made without the month of ``hold_out_from`` and all later ones. ``rmse_mw`` is
-    its error in the capacity that a circuit then gained; ``no_growth_rmse_mw`` is the error of
-    expecting none, which it should beat.
+    its error in the capacity that a circuit then gained. It should beat ``no_growth_rmse_mw``, the
+    error of expecting none, and ``average_rmse_mw``, that of giving all circuits of a utility the
+    same, average trend.
     """
     grid, start = open_grid(spark, data_dir), hold_out_from.replace(day=1)
-    start_month = month_number(F.lit(start))
-    periods = _utility_calendars(grid).select(
+    start_month, lives = month_number(F.lit(start)), _project_lives(grid)
+    periods = _utility_calendars(grid, lives).select(
         "utility_id", (F.col("this_month") - start_month + 1).alias("held_out_months")
     )
     circuits = with_totals(
         forecast_saturation(grid.before(start)),
-        _additions(grid).where(F.col("first_seen") >= start_month),
+        _additions(lives).where(F.col("first_seen") >= start_month),
         actual=F.sum("mw"),
     )
     # One row per declared utility.
@@ -198,5 +220,6 @@ def saturation_trend_backtest(
             F.sum("actual").alias("actual_mw"),
             F.expr("sqrt(avg(pow(predicted - actual, 2))) AS rmse_mw"),
             F.expr("sqrt(avg(pow(actual, 2))) AS no_growth_rmse_mw"),
+            F.expr("sqrt(var_pop(actual) + pow(avg(predicted - actual), 2)) AS average_rmse_mw"),
         )
     )

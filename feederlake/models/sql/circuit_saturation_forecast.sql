@@ -26,7 +26,6 @@ installed AS (
                   AS months_ahead
         FROM ({{waiting_projects}}) JOIN calendars USING (utility_id)
     ) JOIN build_rates USING (utility_id)
-    WHERE months_ahead <= 600
 ), circuits AS (
     SELECT utility_id, circuit_id, max_hosting_capacity_mw, this_month,
            round(max_hosting_capacity_mw - coalesce(installed_mw, 0), 6) AS headroom_mw,
@@ -43,8 +42,9 @@ installed AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (this_month, by_queue, by_trend),
-       if(headroom_mw <= 0, 0, least(if(by_trend <= 600, by_trend, NULL), by_queue))::INTEGER
-           AS months_left,
+       if(headroom_mw <= 0, 0, least(
+           if(by_trend <= date_diff('month', this_month, DATE '9999-12-31'), by_trend, NULL),
+           by_queue))::INTEGER AS months_left,
        (this_month + to_months(months_left))::DATE AS saturation_month,
        CASE WHEN headroom_mw <= 0 THEN 'SATURATED'
             WHEN months_left = by_queue THEN 'QUEUE'

@@ -23,7 +23,7 @@ def _counts(rules: Rules) -> list[Column]:
 def failed_rules(rules: Rules) -> Column:
     """The names of the rules that a row breaks, as an array."""
     names = [F.when(_breaks(predicate), name) for name, predicate in rules.items()]
-    return F.array_compact(F.array(*names))
+    return F.array_compact(F.array(*names).cast("array<string>"))
 
 
 def count_failures(frame: DataFrame, rules: Rules, observation: Observation | str) -> DataFrame:

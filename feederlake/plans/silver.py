@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feederlake.functions.text import has_text
-from feederlake.operators.expectations import expect_or_drop
+from feederlake.operators.expectations import Rules, failed_rules
 from feederlake.operators.keyed import newest_per_key
 from feederlake.options import ModelOptions
 from feederlake.schemas import CIRCUIT_KEY, LOAD_ORDER, SILVER_CIRCUITS
@@ -83,14 +83,33 @@ def daily_circuit_states(feed: Feed, bronze: DataFrame, options: ModelOptions) -
     return _reduce_to_circuits(feed, bronze, options, DELIVERY_KEY)
 
 
-def project_rows(feed: Feed, bronze: DataFrame, options: ModelOptions) -> DataFrame:
-    """Every delivered version of a feed's projects as a flagged silver row; batch or streaming.
+def project_rules(feed: Feed, options: ModelOptions) -> Rules:
+    """The rules that are set for a feed's kind and for its own table."""
+    chosen = options.project_rules
+    return {**chosen.get(feed.name, {}), **chosen.get(feed.table_name, {})}
+
 
-    An installed project needs an id. Plans without one are kept, since they still claim capacity.
+def judged_project_rows(feed: Feed, bronze: DataFrame, options: ModelOptions) -> DataFrame:
+    """Every delivered row as a flagged silver row, with its ``failed_rules``; batch or streaming.
+
+    ``admitted`` says whether it goes on to the silver table. For that an installed project needs
+    an id. Plans without one are admitted, since they still claim capacity.
     """
-    rows = feed.to_model(bronze)
-    if feed.name == INSTALL_DER:
-        rows = rows.where(has_text("project_id"))
+    rows, rules = feed.to_model(bronze), project_rules(feed, options)
     if options.trim_project_circuits:
         rows = rows.withColumn("circuit_id", F.trim("circuit_id"))
-    return expect_or_drop(_flagged(rows, VALID_PROJECT), options.project_rules.get(feed.name, {}))
+    admitted = has_text("project_id") if feed.name == INSTALL_DER else F.lit(True)
+    for predicate in rules.values():
+        admitted &= F.expr(f"({predicate}) IS TRUE")
+    verdict = {"failed_rules": F.sort_array(failed_rules(rules)), "admitted": admitted}
+    return _flagged(rows, VALID_PROJECT).withColumns(verdict)
+
+
+def admitted_rows(judged: DataFrame) -> DataFrame:
+    """Those of :func:`judged_project_rows` that go on, without their verdict."""
+    return judged.where("admitted").drop("failed_rules", "admitted")
+
+
+def project_rows(feed: Feed, bronze: DataFrame, options: ModelOptions) -> DataFrame:
+    """Every admitted version of a feed's projects as a silver row; batch or streaming."""
+    return admitted_rows(judged_project_rows(feed, bronze, options))

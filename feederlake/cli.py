@@ -1,4 +1,4 @@
-"""The command line: update a catalog, register a utility, run a job by name, or run SQL."""
+"""The command line: update a catalog, register a utility, withdraw files, run a job or SQL."""
 
 import argparse
 import datetime
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from feederlake import jobs
 from feederlake.options import ModelOptions
 from feederlake.plans.update import run_update
+from feederlake.plans.withdrawals import withdraw_files
 from feederlake.session import build_session
 from feederlake.storage.catalog import Catalog
 
@@ -62,6 +63,12 @@ def _register(arguments: argparse.Namespace) -> None:
         print(f"Registered {feed.folder}")
 
 
+def _withdraw(arguments: argparse.Namespace) -> None:
+    catalog = _open_catalog(arguments.catalog)
+    withdraw_files(catalog, catalog.spark.createDataFrame(zip(arguments.file_id), "file_id bigint"))
+    run_update(catalog)
+
+
 def _obsolete(arguments: argparse.Namespace) -> None:
     for folder in _open_catalog(arguments.catalog).obsolete_folders():
         print(folder.path)
@@ -78,7 +85,7 @@ def _parse_like(default: object, text: str) -> object:
     if isinstance(default, bool):
         return {"true": True, "false": False}[text.lower()]
     if isinstance(default, datetime.date):
-        return datetime.date.fromisoformat(text)
+        return type(default).fromisoformat(text)
     return text if default is None else type(default)(text)
 
 
@@ -126,6 +133,11 @@ def _parser() -> argparse.ArgumentParser:
     register.add_argument("--catalog", help=catalog_help)
     register.set_defaults(action=_register)
 
+    withdraw = commands.add_parser("withdraw", help="take files back and repair all tables")
+    withdraw.add_argument("file_id", type=int, nargs="+", help="as in bronze and in file checks")
+    withdraw.add_argument("--catalog", help=catalog_help)
+    withdraw.set_defaults(action=_withdraw)
+
     obsolete = commands.add_parser("obsolete", help="list the folders that can be deleted")
     obsolete.add_argument("--catalog", help=catalog_help)
     obsolete.set_defaults(action=_obsolete)

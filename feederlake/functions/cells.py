@@ -24,6 +24,10 @@ SPELLINGS = {
 }
 CELL_TYPES = ("string", *SPELLINGS)
 
+# The types that an undeclared column can be given, narrowest first. There NaN is only a word.
+INFERRED_TYPES = ("bigint", "double", "date", "boolean")
+_INFERRED_SPELLINGS = {**SPELLINGS, "double": _DECIMAL}
+
 
 def _checked_cast(name: str, spelling: str, data_type: str) -> str:
     text = quoted(name)
@@ -36,11 +40,12 @@ def _checked_cast(name: str, spelling: str, data_type: str) -> str:
     return f"IF({fits}, {value}, NULL)"
 
 
-def cell_sql(name: str, data_type: str) -> str:
-    """SQL for :func:`read_cell`."""
+def cell_sql(name: str, data_type: str, declared: bool = True) -> str:
+    """SQL for :func:`read_cell`, for a declared or an inferred type."""
     if data_type == "string":
         return quoted(name)
-    return _checked_cast(name, SPELLINGS[data_type], data_type)
+    spellings = SPELLINGS if declared else _INFERRED_SPELLINGS
+    return _checked_cast(name, spellings[data_type], data_type)
 
 
 def read_cell(name: str, data_type: str) -> Column:
@@ -64,11 +69,9 @@ def narrowest_type(name: str) -> Column:
 
     It is ``string`` if none of them does, or if there is no text.
     """
-    spellings = {**SPELLINGS, "double": _DECIMAL}
     filled = f"FILTER (WHERE trim({quoted(name)}) != '')"
     choices = " ".join(
-        f"WHEN every({_checked_cast(name, spellings[kind], kind)} IS NOT NULL) {filled} "
-        f"THEN '{kind}'"
-        for kind in ("bigint", "double", "date", "boolean")
+        f"WHEN every({cell_sql(name, kind, declared=False)} IS NOT NULL) {filled} THEN '{kind}'"
+        for kind in INFERRED_TYPES
     )
     return F.expr(f"CASE {choices} ELSE 'string' END")

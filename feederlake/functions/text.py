@@ -15,10 +15,13 @@ def has_text(text: Column | str) -> Column:
 
 
 def quoted(name: str) -> str:
-    """Quote a column name, so that dots, spaces and backticks in it are taken literally."""
+    """Quote a column name, so that dots, spaces and backticks in it are taken literally.
+
+    In SQL text Spark would still expand ``${...}``. Give delivered names to the column API only.
+    """
     return "`" + name.replace("`", "``") + "`"
 
 
 def literal(text: str) -> str:
-    """Quote a value as a Spark SQL string."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote a value as a Spark SQL string, in which no ``${...}`` is expanded."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{") + "'"

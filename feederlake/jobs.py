@@ -15,14 +15,17 @@ from feederlake.plans.layers import (
 )
 from feederlake.plans.replay import (
     bronze_ingest_all_feeds,
+    bronze_ingest_inferred,
     bronze_ingest_segments,
     bronze_schema_evolution,
     files_to_circuit_mart,
     files_to_der_mart,
+    gold_circuit_metrics,
     load_files_by_suffix,
     monthly_update,
     onboard_third_utility,
     onboard_third_utility_projects,
+    withdraw_deliveries,
 )
 from feederlake.quality.deliveries import (
     bronze_header_drift,
@@ -44,9 +47,10 @@ from feederlake.quality.integrity import (
     circuit_expectation_metrics,
     circuit_id_repairs,
     der_orphans,
-    layer_reconciliation,
     project_state_conflicts,
 )
+from feederlake.quality.quarantine import project_rules_quarantine
+from feederlake.quality.reconciliation import layer_reconciliation
 from feederlake.quality.sampling import qa_sample_by_circuit
 from feederlake.registers.checks import duplicate_keys, expectations_report
 from feederlake.registers.installations import (
@@ -112,6 +116,7 @@ __all__ = [
     "bronze_header_drift",
     "bronze_infer_extra_types",
     "bronze_ingest_all_feeds",
+    "bronze_ingest_inferred",
     "bronze_ingest_segments",
     "bronze_rescued_cells",
     "bronze_schema_evolution",
@@ -141,6 +146,7 @@ __all__ = [
     "files_to_der_mart",
     "gold_circuit",
     "gold_circuit_der",
+    "gold_circuit_metrics",
     "hosting_capacity_at_request",
     "hosting_capacity_trend",
     "hosting_headroom",
@@ -162,6 +168,7 @@ __all__ = [
     "planned_projects_validated",
     "planned_vs_installed",
     "project_cancellation_risk",
+    "project_rules_quarantine",
     "project_state_conflicts",
     "project_status_transitions",
     "qa_sample_by_circuit",
@@ -189,4 +196,5 @@ __all__ = [
     "technology_mix",
     "technology_values",
     "upsert_tie_conflicts",
+    "withdraw_deliveries",
 ]

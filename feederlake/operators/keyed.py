@@ -45,6 +45,14 @@ def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Co
     return reduce(and_, (left[name].eqNullSafe(right[name]) for name in columns))
 
 
+def having_keys(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str = "semi"
+) -> DataFrame:
+    """The rows whose key is listed, null being a key like any other; with ``anti``, the others."""
+    names = listed.select(*(F.col(key).alias(f"_listed_{key}") for key in keys))
+    return rows.join(names, [F.col(key).eqNullSafe(F.col(f"_listed_{key}")) for key in keys], how)
+
+
 def on_days_of(rows: DataFrame, day: str) -> Column:
     """A condition for the dates that occur in a column, of which the calendar allows only few.
 

@@ -10,22 +10,23 @@ DEFAULT_AS_OF = datetime.date(2026, 5, 25)
 
 @dataclass(frozen=True)
 class ModelOptions:
-    """Opt-in cleaning. By default delivered values are taken exactly as they are.
+    """Cleaning choices. By default the declared columns are taken exactly as delivered.
 
     Attributes:
         infer_column_types: Give an undeclared column the narrowest type that fits its values in
-            the load that first brings it, instead of keeping it as text.
+            the run that first brings it, instead of keeping it as text.
         dedupe_sections: Count a section once when a feeder is delivered twice in a day, instead
             of adding up both lengths.
         trim_project_circuits: Trim the circuit ids of projects, so that padded ones find their
             circuit.
         categorise_any_case: Put ``Approved`` and ``In Progress`` in the PIPELINE category like
             ``APPROVED`` and ``IN_PROGRESS``.
-        project_rules: For ``install_der`` or ``planned_der``, named SQL predicates over the silver
-            columns. Delivered rows that fail one are dropped before the upsert.
+        project_rules: Named SQL predicates over the silver columns, for ``install_der``, for
+            ``planned_der`` or for one feed's table, such as ``utility2_install_der``. Delivered
+            rows that fail one are counted and quarantined instead of being upserted.
     """
 
-    infer_column_types: bool = False
+    infer_column_types: bool = True
     dedupe_sections: bool = False
     trim_project_circuits: bool = False
     categorise_any_case: bool = False

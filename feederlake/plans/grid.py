@@ -69,6 +69,11 @@ class Grid:
         valid = expect_or_drop(self.circuit_candidates(), silver.CIRCUIT_EXPECTATIONS)
         return newest_per_key(valid, CIRCUIT_KEY, ["ingestion_date"])
 
+    def delivered_circuits(self) -> DataFrame:
+        """The key of every circuit that was ever delivered, and whether it ``is_current``."""
+        is_current = F.expr("bool_or(data_quality_flag = 'VALID') AS is_current")
+        return self.circuit_candidates().groupBy(*CIRCUIT_KEY).agg(is_current)
+
     def installed(self) -> DataFrame:
         """The current installed projects: ``silver.install_der``."""
         newest = newest_per_key(self.project_versions(INSTALL_DER), PROJECT_KEY, LOAD_ORDER)
@@ -119,6 +124,12 @@ class StoredGrid(Grid):
     def circuits(self) -> DataFrame:
         return self._catalog.circuits_scd.read().select(*schemas.SILVER_CIRCUITS)
 
+    def delivered_circuits(self) -> DataFrame:
+        # A stored circuit outlives a later delivery that fails the expectations.
+        known = self.circuit_candidates().select(*CIRCUIT_KEY, F.lit(False).alias("is_current"))
+        known = known.union(self.circuits().select(*CIRCUIT_KEY, F.lit(True)))
+        return known.groupBy(*CIRCUIT_KEY).agg(F.bool_or("is_current").alias("is_current"))
+
     def installed(self) -> DataFrame:
         return self._catalog.install_der.read().select(*schemas.SILVER_INSTALL_DER)
 

@@ -6,7 +6,7 @@ Given the ``catalog_dir`` of an earlier run, a job resumes from there and reads
 from pyspark.sql import DataFrame, SparkSession
 
 from feederlake import schemas
-from feederlake.plans import update
+from feederlake.plans import steps, update
 from feederlake.plans.grid import StoredGrid
 from feederlake.storage.catalog import Catalog
 
@@ -19,7 +19,7 @@ def silver_circuits(
     Circuits without a hosting capacity are counted and set aside in the quarantine table.
     """
     catalog = Catalog.for_data(spark, data_dir, catalog_dir)
-    update.refresh_circuits(catalog)
+    steps.refresh_circuits(catalog)
     return catalog.circuits.read().select(*schemas.SILVER_CIRCUITS)
 
 
@@ -28,7 +28,7 @@ def silver_circuits_scd(
 ) -> DataFrame:
     """Keep one current row per circuit: that of its latest valid delivery."""
     catalog = Catalog.for_data(spark, data_dir, catalog_dir)
-    update.upsert_circuits(catalog)
+    steps.upsert_circuits(catalog)
     return StoredGrid(catalog).circuits()
 
 
@@ -37,7 +37,7 @@ def silver_install_der(
 ) -> DataFrame:
     """Keep the newest row of every installed project in one schema, with bad ratings flagged."""
     catalog = Catalog.for_data(spark, data_dir, catalog_dir)
-    update.upsert_installed(catalog)
+    steps.upsert_installed(catalog)
     return StoredGrid(catalog).installed()
 
 
@@ -46,7 +46,7 @@ def silver_planned_der(
 ) -> DataFrame:
     """Keep the newest row of every planned project in one schema, with its dates parsed."""
     catalog = Catalog.for_data(spark, data_dir, catalog_dir)
-    update.upsert_planned(catalog)
+    steps.upsert_planned(catalog)
     return StoredGrid(catalog).planned()
 
 

@@ -1,8 +1,8 @@
 """Jobs that rebuild tables from the archive of deliveries, the table ``landing_files``.
 
 The archived files are restored to a landing folder and then take the same way as fresh ones.
-``work_dir`` receives the ``landing`` folder and the ``catalog``; by default it is a new shared
-scratch folder.
+``work_dir`` receives the ``landing`` folder and the ``catalog``; by default it is a shared folder
+that goes when the application ends.
 """
 
 import datetime
@@ -10,44 +10,56 @@ import logging
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederlake.functions.cells import read_cell
+from feederlake.functions.cells import INFERRED_TYPES, read_cell
 from feederlake.functions.numbers import or_zero
+from feederlake.functions.text import has_text, quoted
 from feederlake.operators.conform import conform, union_all
+from feederlake.options import ModelOptions
 from feederlake.plans.grid import StoredGrid
-from feederlake.plans.update import run_update, upsert_circuits
+from feederlake.plans.steps import upsert_circuits
+from feederlake.plans.update import run_update
+from feederlake.plans.withdrawals import withdraw_files
+from feederlake.quality.deliveries import bronze_header_drift, resent_files
+from feederlake.schemas import GOLD_CIRCUIT_METRICS
 from feederlake.sources.archive import ARCHIVE, restore_deliveries
 from feederlake.sources.datasets import INSTALLATION_COLUMNS, read_dataset
 from feederlake.sources.extracts import read_extracts
 from feederlake.sources.feeds import CIRCUITS, INSTALL_DER, PLANNED_DER, bundled_declaration, named
 from feederlake.sources.landing import delivery_folder
 from feederlake.storage.catalog import Catalog
-from feederlake.storage.scratch import scratch_folder
-from feederlake.streaming.ingest import ingest
+from feederlake.storage.scratch import temporary_folder
+from feederlake.streaming.ingest import gained_columns, ingest, stored_name
 
 log = logging.getLogger(__name__)
 
-# The days on which a new run starts when the archive is replayed in several runs.
+# The days or times, in UTC, at which a new run starts when the archive is replayed in several runs.
 RUN_STARTS = (datetime.date(2026, 7, 1),)
+NIGHT_RUN_STARTS = (datetime.datetime(2026, 7, 1, 2),)
 
 # Columns that utility 2 has added to its installed projects, and how to read them.
 ADDED_INSTALL_COLUMNS = {"meter_count": "bigint", "installer_name": "string"}
 
-MAX_LOGGED_REFUSALS = 100
-
 
 class Replay:
     """An archive, the landing folder that it is restored to, and the catalog that it fills."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, work_dir: str | None, adopt_feeds: bool = False
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None,
+        adopt_feeds: bool = False,
+        options: ModelOptions | None = None,
     ):
-        work_dir = work_dir or scratch_folder(spark, "replay").path
+        work_dir = work_dir or temporary_folder(spark, "replay").path
         self.archive = read_dataset(spark, data_dir, ARCHIVE)
         self.landing_dir = f"{work_dir}/landing"
-        self.catalog = Catalog(spark, f"{work_dir}/catalog", data_dir if adopt_feeds else None)
+        history_dir = data_dir if adopt_feeds else None
+        self.catalog = Catalog(spark, f"{work_dir}/catalog", history_dir, options)
+        self.declared_folders = [feed.folder for feed in self.catalog.feeds]
 
     def restore(self, *folders: str) -> None:
         """Restore the files of some ``utility/feed`` folders, or all files."""
@@ -55,10 +67,11 @@ class Replay:
 
     def restore_by_run(self, run_starts: Sequence[datetime.date], *folders: str) -> Iterator[int]:
         """Restore the files that arrived before each run in turn, yielding the run's number."""
-        files, day = self.files_in(*folders), F.to_date("arrived_at")
-        for run, (start, end) in enumerate(pairwise([None, *sorted(run_starts), None])):
-            since = files.where(day >= start) if start else files
-            restore_deliveries(since.where(day < end) if end else since, self.landing_dir)
+        files, time = self.files_in(*folders), F.col("arrived_at")
+        starts = [F.lit(start.isoformat()).cast("timestamp_ntz") for start in sorted(run_starts)]
+        for run, (start, end) in enumerate(pairwise([None, *starts, None])):
+            since = files if start is None else files.where(time >= start)
+            restore_deliveries(since if end is None else since.where(time < end), self.landing_dir)
             yield run
 
     def files_in(self, *folders: str) -> DataFrame:
@@ -115,10 +128,10 @@ def bronze_schema_evolution(
 ) -> DataFrame:
     """Load utility 2's installed projects run by run, gaining the columns that later files add.
 
-    The table takes whatever the headers bring. Of the gained columns, the meter count and the
-    installer are returned; they are null for rows from before they appeared.
+    The table takes whatever the headers bring, as text. Of the gained columns, the meter count and
+    the installer are returned; they are null for rows from before they appeared.
     """
-    replay = Replay(spark, data_dir, work_dir)
+    replay = Replay(spark, data_dir, work_dir, options=ModelOptions(infer_column_types=False))
     feed = replay.catalog.feed("utility2/install_der")
     for _ in replay.restore_by_run(run_starts, feed.folder):
         ingest(replay.catalog, replay.landing_dir)
@@ -129,12 +142,51 @@ def bronze_schema_evolution(
     )
 
 
+def bronze_ingest_inferred(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    run_starts: Sequence[datetime.datetime] = NIGHT_RUN_STARTS,
+) -> DataFrame:
+    """Load all feeds run by run, and list the cells of the columns that no declaration names.
+
+    Such a column keeps the type that fitted the run which first brought it. A later value that
+    does not fit is listed as ``rescued_text``.
+    """
+    replay = Replay(spark, data_dir, work_dir)
+    for _ in replay.restore_by_run(run_starts, *replay.declared_folders):
+        ingest(replay.catalog, replay.landing_dir)
+    values = {f"{kind}_value": kind for kind in (*INFERRED_TYPES, "string")}
+    place = {"file_id": "bigint", "column_name": "string", "stored_type": "string"}
+    cells = [conform(spark.range(0), {**place, **values, "rescued_text": "string"})]
+
+    def cell(name: str, data_type: str) -> Column:
+        stored = F.col(quoted(stored_name(name)))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("stored_type"),
+            *(
+                F.lit(stored if k == data_type else None).cast(k).alias(v)
+                for v, k in values.items()
+            ),
+            F.col("rescued_cells")[F.lit(name)].alias("rescued_text"),
+        )
+
+    for table in map(replay.catalog.bronze, replay.catalog.feeds):
+        if gained := [cell(*column) for column in gained_columns(table).items()]:
+            rescued = F.from_json("rescued_cells", "map<string, string>")
+            rows = table.read().withColumn("rescued_cells", rescued)
+            cells.append(rows.select("file_id", F.inline(F.array(*gained))))
+    content = F.coalesce(*(F.col(name).cast("string") for name in values), "rescued_text")
+    return union_all(cells).where(has_text(content))
+
+
 def files_to_circuit_mart(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Build the gold circuit table from the delivered files alone, starting from empty layers."""
     replay = Replay(spark, data_dir, work_dir)
-    replay.restore()
+    replay.restore(*replay.declared_folders)
     run_update(replay.catalog, replay.landing_dir, marts=("circuit",))
     return StoredGrid(replay.catalog).circuit_mart()
 
@@ -158,11 +210,38 @@ def monthly_update(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
     Upserts never delete, so a circuit whose new delivery is invalid keeps its last good figures.
     """
+    return StoredGrid(_update_filled_layers(spark, data_dir, work_dir).catalog).circuit_mart()
+
+
+def gold_circuit_metrics(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run the monthly update; return the stored penetration, headroom and load of each circuit."""
+    catalog = _update_filled_layers(spark, data_dir, work_dir).catalog
+    return catalog.circuit_metrics.read().select(*GOLD_CIRCUIT_METRICS)
+
+
+def withdraw_deliveries(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """After the monthly update, take back the files that were sent twice or lack a column.
+
+    Returns the gold circuits, which are then as if those files had never been delivered.
+    """
+    replay = _update_filled_layers(spark, data_dir, work_dir)
+    resent = resent_files(spark, data_dir).where(delivery_folder().isin(replay.declared_folders))
+    incomplete = bronze_header_drift(spark, data_dir).where("missing_columns != ''")
+    withdraw_files(replay.catalog, resent.select("file_id").union(incomplete.select("file_id")))
+    run_update(replay.catalog, replay.landing_dir)
+    return StoredGrid(replay.catalog).circuit_mart()
+
+
+def _update_filled_layers(spark: SparkSession, data_dir: str, work_dir: str | None) -> Replay:
     replay = Replay(spark, data_dir, work_dir, adopt_feeds=True)
     run_update(replay.catalog)
-    replay.restore()
+    replay.restore(*replay.declared_folders)
     run_update(replay.catalog, replay.landing_dir)
-    return StoredGrid(replay.catalog).circuit_mart()
+    return replay
 
 
 def onboard_third_utility(
@@ -206,8 +285,8 @@ def load_files_by_suffix(
 ) -> DataFrame:
     """Load the hand-made installation extracts, as CSV or JSON by the suffix of each file.
 
-    Files of other types and broken JSON files are listed in ``bronze.refused_files``, and the
-    first of them are also logged as errors.
+    Files of other types and broken JSON files are listed in ``bronze.refused_files`` and logged
+    as errors.
     """
     replay = Replay(spark, data_dir, work_dir)
     files = replay.files_in("shared/installations")
@@ -219,6 +298,8 @@ def load_files_by_suffix(
     )
     table = replay.catalog.snapshot("bronze/refused_files", "Extracts that cannot be loaded")
     refused = table.replace(extracts.refused.unionByName(empty))
-    for refusal in refused.take(MAX_LOGGED_REFUSALS):
+    for refusal in refused.toLocalIterator():
         log.error("Refused: %s", refusal.error)
+    if count := refused.count():
+        log.error("Refused %d files in all; they are listed in %s", count, table.folder.path)
     return extracts.rows.drop("source_file")

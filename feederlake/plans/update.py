@@ -8,29 +8,17 @@ import logging
 import time
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-
-from feederlake import schemas
-from feederlake.operators.conform import union_all
-from feederlake.operators.expectations import count_failures, failed_rules
-from feederlake.operators.keyed import on_days_of
-from feederlake.plans import gold, silver
-from feederlake.plans.grid import StoredGrid
-from feederlake.session import run_together, tuned_for_streams
-from feederlake.sources.feeds import CIRCUITS, INSTALL_DER, PLANNED_DER, Feed, named
+from feederlake.plans import steps
+from feederlake.plans.metrics import publish_metrics
+from feederlake.plans.withdrawals import repair_after_withdrawals
+from feederlake.session import run_together
+from feederlake.sources.feeds import CIRCUITS, INSTALL_DER, PLANNED_DER
 from feederlake.storage.catalog import Catalog
-from feederlake.storage.tables import VERSION, KeyedTable, Progress, replace_routed
-from feederlake.streaming.flow import drain, feed_streams, upsert_stream
 from feederlake.streaming.ingest import ingest
 
 log = logging.getLogger(__name__)
 
-MARTS = ("circuit", "circuit_der")
-SILVER_TIME = "silver_transformation_timestamp"
-
-# A later refresh of the same day wins, since a late file may have added sections to that day.
-_CIRCUIT_SEQUENCE = ["ingestion_date", "refresh_no"]
+MARTS = ("circuit", "circuit_der", "circuit_metrics")
 
 
 def run_update(
@@ -58,126 +46,18 @@ def run_update(
 
 
 def _run_steps(catalog: Catalog, landing_dir: str | None, marts: tuple[str, ...]) -> None:
+    with_metrics = "circuit_metrics" in marts
     feed_names = [INSTALL_DER, PLANNED_DER]
-    silver_steps = [upsert_installed, upsert_planned]
-    gold_steps = [publish_projects] if "circuit_der" in marts else []
-    if "circuit" in marts:
+    silver_steps = [steps.upsert_installed, steps.upsert_planned]
+    gold_steps = [steps.publish_projects] if "circuit_der" in marts or with_metrics else []
+    if "circuit" in marts or with_metrics:
         feed_names.append(CIRCUITS)
-        silver_steps.insert(0, upsert_circuits)
-        gold_steps.append(publish_circuits)
+        silver_steps.insert(0, steps.upsert_circuits)
+        gold_steps.append(steps.publish_circuits)
     if landing_dir is not None:
         ingest(catalog, landing_dir, feed_names)
-    with tuned_for_streams(catalog.spark):
-        for layer in (silver_steps, gold_steps):
-            run_together(catalog.spark, [partial(step, catalog) for step in layer])
-
-
-def refresh_circuits(catalog: Catalog) -> dict[str, int]:
-    """Replace ``silver.circuits`` and its quarantine if a circuit feed has grown.
-
-    Returns ``checked_rows`` and the failures of each expectation, or nothing if up to date.
-    """
-    extents = [(feed, catalog.bronze(feed).extent()) for feed in named(catalog.feeds, CIRCUITS)]
-    progress = {source: position for _, extent in extents for source, position in extent.items()}
-    if catalog.circuits.has_applied(progress):
-        return {}
-    rules, counts = silver.CIRCUIT_EXPECTATIONS, Observation()
-    candidates = union_all(_current_candidates(catalog, feed, extent) for feed, extent in extents)
-    judged = (
-        count_failures(candidates, rules, counts)
-        .withColumns({SILVER_TIME: F.current_timestamp(), "failed_rules": failed_rules(rules)})
-        .withColumn("verdict", F.expr("IF(size(failed_rules) = 0, 'passed', 'failed')"))
-    )
-    targets = {"failed": catalog.circuits_quarantine, "passed": catalog.circuits}
-    replace_routed(judged, "verdict", targets, progress)
-    log.info("Refreshed silver.circuits: %s", counts.get)
-    return counts.get
-
-
-def _current_candidates(catalog: Catalog, feed: Feed, extent: Progress) -> DataFrame:
-    """A feed's candidates. Sections are rolled up again only for the days that gained rows."""
-    bronze = catalog.bronze(feed)
-    seen = catalog.circuits.position(feed.table_name)
-    only_files_are_new = seen is not None and catalog.circuits.has_applied(
-        {**extent, feed.table_name: seen}
-    )
-    if not (feed.by_section and only_files_are_new):
-        return silver.circuit_candidates(feed, bronze.read(), catalog.options)
-    touched = on_days_of(bronze.changes(after=seen), "ingestion_date")
-    before = StoredGrid(catalog).circuit_candidates()
-    kept = before.where((F.col("utility_id") == feed.utility_id) & ~touched)
-    redone = silver.circuit_candidates(feed, bronze.read().where(touched), catalog.options)
-    return redone.unionByName(kept)
-
-
-def upsert_circuits(catalog: Catalog) -> None:
-    """Refresh ``silver.circuits`` and stream its new snapshots into ``silver.circuits_scd``."""
-    refresh_circuits(catalog)
-    refreshed = catalog.circuits.stream().drop("failed_rules")
-    rows = refreshed.withColumnRenamed(VERSION, "refresh_no")
-    upsert_stream(
-        rows, catalog.circuits_scd, _CIRCUIT_SEQUENCE, "circuits", tracked=schemas.SILVER_CIRCUITS
-    )
-
-
-def upsert_installed(catalog: Catalog) -> None:
-    """Stream new bronze rows into ``silver.install_der``."""
-    _upsert_projects(catalog, INSTALL_DER, catalog.install_der)
-
-
-def upsert_planned(catalog: Catalog) -> None:
-    """Stream new bronze rows into ``silver.planned_der``."""
-    _upsert_projects(catalog, PLANNED_DER, catalog.planned_der)
-
-
-def _upsert_projects(catalog: Catalog, feed_name: str, table: KeyedTable) -> None:
-    to_silver = partial(silver.project_rows, options=catalog.options)
-    for cohort, rows in feed_streams(catalog, named(catalog.feeds, feed_name), to_silver).items():
-        stamped = rows.withColumn(SILVER_TIME, F.current_timestamp())
-        upsert_stream(stamped, table, schemas.LOAD_ORDER, cohort)
-
-
-def publish_projects(catalog: Catalog) -> None:
-    """Stream the inserts and updates of both silver project tables into ``gold.circuit_der``."""
-    changes = gold.project_list_rows(
-        catalog.install_der.stream(), catalog.planned_der.stream(), catalog.options
-    )
-    rows = changes.select(
-        *dict.fromkeys([*schemas.GOLD_CIRCUIT_DER, *gold.PROJECT_LIST_SEQUENCE]),
-        F.current_timestamp().alias("gold_transformation_timestamp"),
-    )
-    upsert_stream(rows, catalog.circuit_der, gold.PROJECT_LIST_SEQUENCE, "projects")
-
-
-def publish_circuits(catalog: Catalog) -> None:
-    """Stream changed circuits, joined to the static project tables, into ``gold.circuit``.
-
-    Projects also come and go on circuits that got no delivery. So when a project table has
-    changed, the stored circuits are counted again along with those from the stream. Only rows
-    that come out different are written.
-    """
-    table = catalog.circuit
-    projects_at = {
-        "silver.install_der": catalog.install_der.head().version,
-        "silver.planned_der": catalog.planned_der.head().version,
-    }
-    installed, planned = catalog.install_der.read(), catalog.planned_der.read()
-
-    def counted(circuits: DataFrame) -> DataFrame:
-        return gold.with_project_counts(circuits, installed, planned).select(
-            *schemas.GOLD_CIRCUIT,
-            "refresh_no",
-            F.lit(sum(projects_at.values())).cast("bigint").alias("count_no"),
-            F.current_timestamp().alias("last_refreshed"),
-        )
-
-    def publish(changed: DataFrame, progress: Progress) -> None:
-        if table.exists() and not table.has_applied(projects_at):
-            changed = catalog.circuits_scd.read()
-        sequence = [*_CIRCUIT_SEQUENCE, "count_no"]
-        reached = {**progress, **projects_at}
-        table.upsert(counted(changed), sequence, reached, tracked=schemas.GOLD_CIRCUIT)
-
-    drain(catalog.circuits_scd.stream(), table.checkpoint("circuits"), publish)
-    if not table.has_applied(projects_at):
-        publish(catalog.circuits_scd.read(), {})
+    for layer in (silver_steps, gold_steps):
+        run_together(catalog.spark, [partial(step, catalog) for step in layer])
+    repair_after_withdrawals(catalog)
+    if with_metrics:
+        publish_metrics(catalog)

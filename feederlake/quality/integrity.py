@@ -1,30 +1,22 @@
 """Checks across the layers: what is dropped on the way, and what no longer links up."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederlake.functions.numbers import or_zero, positive
-from feederlake.functions.projects import ABANDONED, COMPLETED, is_installed, status_in
+from feederlake.functions.projects import ABANDONED, COMPLETED, status_in
 from feederlake.functions.text import has_text, is_blank
-from feederlake.operators.conform import union_all
 from feederlake.operators.joins import lookup
 from feederlake.plans import gold
 from feederlake.plans.grid import open_grid
 from feederlake.plans.silver import CIRCUIT_EXPECTATIONS
-from feederlake.plans.update import refresh_circuits
+from feederlake.plans.steps import refresh_circuits
 from feederlake.schemas import CIRCUIT_KEY, PROJECT_KEY, RATING
-from feederlake.sources.feeds import CIRCUITS, INSTALL_DER, PLANNED_DER, Feed, named
+from feederlake.sources.feeds import CIRCUITS, named
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.scratch import materialize
 from feederlake.storage.tables import replace_routed
 
-log = logging.getLogger(__name__)
-
-# A rollup of sections is expected to leave at most this many circuits per bronze row.
-MAX_ROLLUP_SHARE = 0.1
-
 
 def circuit_expectation_metrics(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None
@@ -58,11 +50,7 @@ def der_orphans(spark: SparkSession, data_dir: str, catalog_dir: str | None = No
     delivered but failed an expectation) or UNKNOWN.
     """
     grid = open_grid(spark, data_dir)
-    delivered = (
-        grid.circuit_candidates()
-        .groupBy("utility_id", F.col("circuit_id").alias("trimmed_id"))
-        .agg(F.bool_or(F.col("data_quality_flag") == "VALID").alias("is_current"))
-    )
+    delivered = grid.delivered_circuits().withColumnRenamed("circuit_id", "trimmed_id")
     columns = ["utility_id", "der_status", "project_id", "circuit_id"]
     projects = gold.with_status(grid.installed(), grid.planned()).select(
         *columns, F.trim("circuit_id").alias("trimmed_id")
@@ -143,51 +131,3 @@ def project_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             installed_on,
         )
     )
-
-
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each feed's rows in bronze, silver and gold. Warns if sections were not rolled up."""
-    grid = open_grid(spark, data_dir)
-    feed_key = ["utility_id", "feed"]
-
-    def count_bronze(feed: Feed, bronze: DataFrame) -> DataFrame:
-        return bronze.agg(
-            F.lit(feed.utility_id).alias("utility_id"),
-            F.lit(feed.name).alias("feed"),
-            F.count("*").alias("bronze_rows"),
-            F.count_if(is_blank(feed.field(feed.key_field))).alias("blank_key_rows"),
-            F.lit(feed.by_section).alias("by_section"),
-        )
-
-    def rows_of(table: DataFrame, feed: object, layer: str) -> DataFrame:
-        return table.select("utility_id", F.lit(feed).alias("feed"), F.lit(layer).alias("layer"))
-
-    project_feed = F.when(is_installed(), INSTALL_DER).otherwise(PLANNED_DER)
-    refined = union_all(
-        [
-            rows_of(grid.circuits(), CIRCUITS, "silver"),
-            rows_of(grid.installed(), INSTALL_DER, "silver"),
-            rows_of(grid.planned(), PLANNED_DER, "silver"),
-            rows_of(grid.circuit_mart(), CIRCUITS, "gold"),
-            rows_of(grid.projects(), project_feed, "gold"),
-        ]
-    )
-    counts = refined.groupBy(*feed_key).agg(
-        F.expr("count_if(layer = 'silver') AS silver_rows"),
-        F.expr("count_if(layer = 'gold') AS gold_rows"),
-    )
-    report = materialize(
-        grid.gather(grid.feeds, count_bronze)
-        .join(counts, feed_key, "left")
-        .withColumns({name: or_zero(name) for name in ("silver_rows", "gold_rows")})
-        .withColumn("silver_share", F.try_divide("silver_rows", "bronze_rows")),
-        "reconciliation",
-    )
-    for row in report.where(f"by_section AND silver_share > {MAX_ROLLUP_SHARE}").collect():
-        log.warning(
-            "Utility %s has %d silver circuits for only %d bronze section rows",
-            row.utility_id,
-            row.silver_rows,
-            row.bronze_rows,
-        )
-    return report.drop("by_section")

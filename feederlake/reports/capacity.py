@@ -34,6 +34,32 @@ def with_totals(circuits: DataFrame, projects: DataFrame, **totals: Column) -> D
     return joined.withColumns({name: or_zero(name) for name in totals})
 
 
+def penetration(installed_mw: str) -> Column:
+    """Installed capacity as a ratio of a hosting capacity that is finite and above zero."""
+    return F.when(is_positive(CAPACITY), F.col(installed_mw) / F.col(CAPACITY))
+
+
+def claimed_capacity() -> dict[str, Column]:
+    """Aggregates over rated projects that are not given up: the installed and the planned MW."""
+    return {
+        "installed_mw": sum_where(is_installed(), RATING),
+        "planned_mw": sum_where(~is_installed(), RATING),
+    }
+
+
+def headroom_columns() -> dict[str, Column]:
+    """What :func:`claimed_capacity` leaves of a finite hosting capacity, and the verdict on it."""
+    unbuilt = finite(CAPACITY) - F.col("installed_mw")
+    headroom = F.round(unbuilt - F.col("planned_mw"), MW_DECIMALS)
+    assessment = (
+        F.when(F.round(unbuilt, MW_DECIMALS) < 0, "EXCEEDED")
+        .when(headroom < 0, "OVERSUBSCRIBED")
+        .when(headroom == 0, "FULL")
+        .when(headroom > 0, "AVAILABLE")
+    )
+    return {"headroom_mw": headroom, "assessment": assessment}
+
+
 def der_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each circuit's installed capacity as a ratio of its hosting capacity."""
     grid = open_grid(spark, data_dir)
@@ -42,7 +68,7 @@ def der_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
         grid.installed().where(is_positive(RATING)),
         project_count=F.count("*"),
         installed_mw=F.sum(RATING),
-    ).withColumn("penetration", F.when(is_positive(CAPACITY), F.expr(f"installed_mw / {CAPACITY}")))
+    ).withColumn("penetration", penetration("installed_mw"))
 
 
 def planned_vs_installed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,18 +97,9 @@ def hosting_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     circuits = with_totals(
         grid.circuits().where(is_finite(CAPACITY)).select(*CIRCUIT_KEY, CAPACITY),
         grid.rated_projects().where(~status_in(ABANDONED)),
-        installed_mw=sum_where(is_installed(), RATING),
-        planned_mw=sum_where(~is_installed(), RATING),
-    )
-    unbuilt = F.col(CAPACITY) - F.col("installed_mw")
-    headroom = F.round(unbuilt - F.col("planned_mw"), MW_DECIMALS)
-    assessment = (
-        F.when(F.round(unbuilt, MW_DECIMALS) < 0, "EXCEEDED")
-        .when(headroom < 0, "OVERSUBSCRIBED")
-        .when(headroom == 0, "FULL")
-        .otherwise("AVAILABLE")
+        **claimed_capacity(),
     )
-    return circuits.withColumns({"headroom_mw": headroom, "assessment": assessment})
+    return circuits.withColumns(headroom_columns())
 
 
 def siting_candidates(spark: SparkSession, data_dir: str, required_mw: float = 1.0) -> DataFrame:

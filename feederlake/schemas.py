@@ -98,6 +98,17 @@ GOLD_CIRCUIT = [
     "ingestion_date",
     *PROJECT_COUNTS,
 ]
+GOLD_CIRCUIT_METRICS = [
+    *CIRCUIT_KEY,
+    CAPACITY,
+    "penetration",
+    "installed_mw",
+    "planned_mw",
+    "planned_ratio",
+    "headroom_mw",
+    "assessment",
+    "utilization_pct",
+]
 GOLD_CIRCUIT_DER = [
     *PROJECT_FIELDS,
     "utility_id",

@@ -1,11 +1,13 @@
 """Creating and tuning a Spark session, and running independent jobs side by side in it."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -38,6 +40,8 @@ LOCAL_STREAM_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_STARTING_A_STREAM = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,7 +50,10 @@ def build_session(
     builder = SparkSession.builder.appName("feederlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _missing_stream_settings(spark).items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -70,11 +77,19 @@ def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def tuned_for_streams(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, the stream settings apply where the caller has not chosen otherwise.
+def start_stream(
+    spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]
+) -> StreamingQuery:
+    """Start a stream with settings of its own, and the stream settings that the caller left open.
 
-    An inner block changes nothing, so streams that run side by side belong in a common outer one.
+    A stream copies its session as it starts, so the caller's is changed only for that moment.
     """
+    with _STARTING_A_STREAM:
+        with temporary_settings(spark, {**_missing_stream_settings(spark), **settings}):
+            return writer.start()
+
+
+def _missing_stream_settings(spark: SparkSession) -> dict[str, str]:
     defaults = {
         **STREAM_SETTINGS,
         **(LOCAL_STREAM_SETTINGS if is_local(spark) else {}),
@@ -83,8 +98,7 @@ def tuned_for_streams(spark: SparkSession) -> AbstractContextManager[None]:
             spark.sparkContext.defaultParallelism
         ),
     }
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    return temporary_settings(spark, unset)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:

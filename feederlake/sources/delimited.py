@@ -10,8 +10,9 @@ Header names match trimmed and in any case, and of a name given twice the first
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from feederlake.functions.text import literal, quoted
 from feederlake.sources.landing import RECEIPT_COLUMNS, receipt_sql
+from feederlake.sources.packed import is_packed, list_packed, unpack_lines
 from feederlake.storage.scratch import materialize
 
-# More header names than this in one folder mean that files without a header line have landed.
-MAX_COLUMNS = 2000
+# Spark cannot plan for any number of columns. Cells beyond so many are kept by name in a map.
+MAX_COLUMNS = 500
 # Files that are held as one text are spread over tasks in pieces of about this many characters.
 PIECE_LENGTH = 2**18
 # Files that are read line by line are gathered into pieces of at most this many lines.
@@ -35,6 +37,7 @@ MIN_TASK_BYTES = 2**20
 _CELL = r'\G"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
 _BEFORE_HEADER = r"\A\x{FEFF}?(?: *+\r?\n)*+"
 _PART = ["file_path", "part_start"]
+_FILLED = "ltrim(line) != ''"
 
 
 def split_sql(line: str) -> str:
@@ -78,17 +81,17 @@ def split_contents(files: DataFrame, piece_length: int = PIECE_LENGTH) -> DataFr
 def read_lines(
     reader: DataFrameReader | DataStreamReader, path: str, only: Column | None = None
 ) -> DataFrame:
-    """Read the non-blank lines of the files in a folder, with the file and the part they are in.
+    """Read the lines of the files in a folder, with the file and the part they are in.
 
     ``only`` is a condition on file metadata; files that fail it are not opened.
     """
     text = reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-    filled = (text if only is None else text.where(only)).where(r"ltrim(value) NOT IN ('', '\r')")
     # Cutting bytes spares counting the characters of every line.
     without_last = "string(substr(binary(value), 1, octet_length(value) - 1))"
-    return filled.selectExpr(
+    return (text if only is None else text.where(only)).selectExpr(
         rf"IF(endswith(value, '\r'), {without_last}, value) AS line",
         "_metadata.file_path",
+        "_metadata.file_size",
         "_metadata.file_modification_time AS modified",
         "_metadata.file_block_start AS part_start",
         "_metadata.file_block_length AS part_length",
@@ -104,89 +107,142 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
+def _find_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: its receipt, its ``header`` and the ``header_id`` of that line, if any."""
+    receipt = receipt_sql("file_path", "array_max(modified)")
+    return (
+        lines.groupBy("file_path", "file_size")
+        .agg(
+            F.expr(f"min(line_id) FILTER (WHERE {_FILLED}) AS header_id"),
+            F.expr(f"min_by(line, line_id) FILTER (WHERE {_FILLED}) AS first"),
+            F.expr("max(part_length) AS split_length"),
+            # The set has one element. It makes Spark hash the lines instead of sorting them.
+            F.expr("collect_set(modified) AS modified"),
+        )
+        .selectExpr(
+            "file_path",
+            *(f"{value} AS {name}" for name, value in receipt.items()),
+            "sequence(0, file_size - 1, split_length) AS starts",
+            f"size(starts) - 1 + split_length / {MIN_TASK_BYTES} AS tasks",
+            "header_id",
+            f"{_header_sql('first')} AS header",
+        )
+    )
+
+
+class _Outline(NamedTuple):
+    """What the headers say about a batch as a whole."""
+
+    names: list[str]
+    has_more_names: bool
+    tasks: int
+
+
 class CsvBatch:
     """The records in a batch of whole files, from their numbered lines.
 
-    As a context manager it caches the headers, which saves passes over the files.
+    As a context manager it caches the headers, which saves passes over the files. The ``known``
+    header names already have a column.
     """
 
-    def __init__(self, lines: DataFrame):
-        self._lines = lines
-        from_the_top = "OVER (PARTITION BY file_path ORDER BY part_start)"
-        receipt = receipt_sql("file_path", "array_max(modified)")
-        self._parts = (
-            lines.groupBy(*_PART, "part_length")
-            .agg(
-                F.expr("min(line_id) AS first_id"),
-                F.expr("min_by(line, line_id) AS first"),
-                # The set has one element. It makes Spark hash the lines instead of sorting them.
-                F.expr("collect_set(modified) AS modified"),
-            )
-            .selectExpr(
-                *_PART,
-                *(f"{value} AS {name}" for name, value in receipt.items()),
-                f"IF(part_start > 0, 1, part_length / {MIN_TASK_BYTES}) AS tasks",
-                "first_id",
-                f"first(first_id) {from_the_top} AS header_id",
-                f"{_header_sql(f'first(first) {from_the_top}')} AS header",
-            )
-        )
+    def __init__(self, lines: DataFrame, known: Collection[str] = ()):
+        self._lines, self._known = lines, set(known)
+        self._files = self._cached = _find_headers(lines.where("part_start = 0"))
 
     def __enter__(self) -> "CsvBatch":
-        self._parts.persist()
+        self._cached.persist()
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._parts.unpersist()
+        self._cached.unpersist()
 
     @cached_property
-    def _tasks_by_name(self) -> dict[str, float]:
-        """How many tasks the files with each header name are worth. All have the blank name."""
-        names = self._parts.selectExpr("explode(array_union(header, array(''))) AS name", "tasks")
-        found = dict(names.groupBy("name").sum().orderBy("name").take(MAX_COLUMNS + 2))
-        if len(found) > MAX_COLUMNS + 1:
-            raise ValueError(f"The files have over {MAX_COLUMNS} columns; do they lack a header?")
-        return found
+    def _outline(self) -> _Outline:
+        total, *named = self._tally_names()
+        # Only a file whose first split is all blank has its header in a later one.
+        if total and total.headless:
+            self._files = _find_headers(self._lines)
+            total, *named = self._tally_names()
+        room = max(MAX_COLUMNS - len(self._known), 0)
+        new = [row.name for row in named if not row.known and row.files][:room]
+        names = sorted([*(row.name for row in named if row.known), *new])
+        return _Outline(names, len(named) > len(names), math.ceil(total.tasks) if total else 1)
+
+    def _tally_names(self) -> list:
+        """A row for all files, then for the known header names, then for the most common others."""
+        name = F.explode(F.array_union(F.coalesce("header", F.array()), F.lit([""])))
+        tally = (
+            self._files.withColumn("name", name)
+            .groupBy("name", F.col("name").isin(*self._known).alias("known"))
+            .agg(
+                F.expr("sum(tasks) AS tasks"),
+                F.expr(f"count_if(size(header) <= {MAX_COLUMNS}) AS files"),
+                F.expr("bool_or(header IS NULL AND size(starts) > 1) AS headless"),
+            )
+            .orderBy(F.col("name") != "", F.desc("known"), F.desc("files"), "name")
+        )
+        return tally.take(max(MAX_COLUMNS, len(self._known)) + 2) or [None]
 
     def names(self) -> list[str]:
-        """The distinct non-blank header names of all files, sorted."""
-        return [name for name in self._tasks_by_name if name]
+        """The header names that are worth a column, sorted.
+
+        These are the known ones, and new ones up to :data:`MAX_COLUMNS` in all. A file that alone
+        has more brings none.
+        """
+        return self._outline.names
+
+    def has_more_names(self) -> bool:
+        """Whether a header has a name that is not among :meth:`names`."""
+        return self._outline.has_more_names
 
-    def records(self, columns: Mapping[str, str]) -> DataFrame:
+    def records(self, columns: Mapping[str, str], others: str | None = None) -> DataFrame:
         """One row per record. ``columns`` maps each text column to return to its header name.
 
-        Rows also carry their file's receipt and a ``record_id`` that rises through the file.
+        Rows also carry their file's receipt and a ``record_id`` that rises through the file. A
+        column named ``others`` receives the remaining cells, as a map by header name.
         """
         wanted = f"array({', '.join(map(literal, columns.values()))})"
-        parts = self._parts.selectExpr(
-            "*", f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places"
-        )
+        places = f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places"
 
-        def text_at(position: int) -> str:
-            cell = f"get(cells, get(places, {position}))"
+        def text_at(place: str) -> str:
+            cell = f"get(cells, {place})"
             return f"IF({cell} = '', NULL, {unquote_sql(cell)})"
 
-        texts = [f"{text_at(position)} AS {quoted(name)}" for position, name in enumerate(columns)]
-        # One row per input split: Spark broadcasts it if it is small, and no key can be hot.
+        texts = [f"{text_at(f'get(places, {n})')} AS {quoted(c)}" for n, c in enumerate(columns)]
+        layout = [places]
+        if others:
+            layout.append(f"array_except(array_remove(header, ''), {wanted}) AS more")
+            layout.append("transform(more, name -> int(array_position(header, name)) - 1) AS at")
+            texts.append(f"map_from_arrays(more, transform(at, n -> {text_at('n')})) AS {others}")
+        # The lines of a later part count from its byte offset, with room for any task's lines.
+        record_id = f"IF(part_start = 0, line_id - header_id, part_start * {2**20} + row_in_task)"
         return (
-            self._lines.coalesce(math.ceil(self._tasks_by_name.get("", 1)))
-            .join(parts, _PART)
+            self._with_files(self._lines.coalesce(self._outline.tasks), *layout)
             .where("line_id != header_id")
-            .selectExpr("*", f"{split_sql('line')} AS cells")
-            # A part has fewer lines than bytes, so these positions never reach the next part.
-            .selectExpr(*RECEIPT_COLUMNS, "part_start + line_id - first_id AS record_id", *texts)
+            .selectExpr("*", f"{split_sql('line')} AS cells", f"line_id % {2**33} AS row_in_task")
+            .selectExpr(*RECEIPT_COLUMNS, f"{record_id} AS record_id", *texts)
         )
 
     def pieces(self) -> DataFrame:
         """The files as :func:`split_contents` gives them, with their receipt and ``file_path``."""
         return (
-            self._lines.join(self._parts, _PART)
+            self._with_files(self._lines.coalesce(self._outline.tasks))
             .groupBy("file_path", *RECEIPT_COLUMNS, "header", F.expr(f"line_id DIV {PIECE_LINES}"))
             .agg(F.expr("collect_list(line) FILTER (WHERE line_id != header_id) AS lines"))
             .select("file_path", *RECEIPT_COLUMNS, "header", "lines")
         )
 
+    def _with_files(self, lines: DataFrame, *derived: str) -> DataFrame:
+        # One row per input split: Spark broadcasts it if it is small, and no key can be hot.
+        parts = self._files.selectExpr("*", *derived).withColumn("part_start", F.explode("starts"))
+        return lines.where(_FILLED).join(parts, _PART)
+
 
 def read_csv_folder(spark: SparkSession, path: str, only: Column | None = None) -> CsvBatch:
     """The files below a folder as one batch, outside a stream. See :func:`read_lines`."""
-    return CsvBatch(materialize(number_lines(read_lines(spark.read, path, only)), "lines"))
+    wanted = F.lit(True) if only is None else only
+    lines = read_lines(spark.read, path, wanted & ~is_packed())
+    packed = list_packed(spark.read, path, wanted)
+    if packed.inputFiles():
+        lines = lines.unionByName(unpack_lines(packed).drop("error"))
+    return CsvBatch(materialize(number_lines(lines), "lines"))

@@ -9,37 +9,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederlake.operators.conform import union_all
+from feederlake.operators.keyed import having_keys
 from feederlake.options import ModelOptions
 from feederlake.schemas import BRONZE_METADATA, CIRCUIT_KEY, PROJECT_KEY
 from feederlake.sources.datasets import dataset_path, read_feed, stream_feed
-from feederlake.sources.feeds import BUILT_IN_FEEDS, Feed, parse_declaration
-from feederlake.storage.files import Folder
-from feederlake.storage.scratch import scratch_folder
-from feederlake.storage.tables import AppendTable, KeyedTable, Progress, SnapshotTable, Table
+from feederlake.sources.feeds import (
+    BUILT_IN_FEEDS,
+    INSTALL_DER,
+    PLANNED_DER,
+    Feed,
+    parse_declaration,
+)
+from feederlake.storage.files import Folder, renames_atomically
+from feederlake.storage.scratch import temporary_folder
+from feederlake.storage.tables import (
+    VERSION,
+    AppendTable,
+    KeyedTable,
+    Progress,
+    SnapshotTable,
+    Table,
+)
 
 LAYERS = ("bronze", "silver", "gold")
+WITHDRAWN = "bronze.withdrawn_files"
 
 
 class BronzeTable(AppendTable):
-    """All rows of a feed: those adopted from a data folder, if any, then those loaded here."""
+    """All rows of a feed: those adopted from a data folder, if any, then those loaded here.
 
-    def __init__(self, folder: Folder, feed: Feed, history_dir: str | None):
+    The rows of the files listed in ``withdrawn`` are no longer part of it.
+    """
+
+    def __init__(self, folder: Folder, feed: Feed, history_dir: str | None, withdrawn: Table):
         super().__init__(folder, f"Every record that {feed.label} delivered as {feed.name}")
         self.feed = feed
         self._history_dir = history_dir
+        self._withdrawn = withdrawn
         self.create({**feed.columns, **BRONZE_METADATA})
 
     def read(self) -> DataFrame:
-        return self._with_history(super().read(), read_feed)
+        return self.with_versions().drop(VERSION)
+
+    def with_versions(self) -> DataFrame:
+        """All rows, with the ``commit_version`` that loaded each; null for adopted ones."""
+        return self._with_history(self.changes(), read_feed)
+
+    def changes(self, after: int = 0) -> DataFrame:
+        return self._in_force(super().changes(after))
 
     def stream(self) -> DataFrame:
-        return self._with_history(super().stream(), stream_feed)
+        return self._with_history(self._in_force(super().stream()), stream_feed)
+
+    def withdrawn_rows(self, after: int) -> DataFrame:
+        """The rows that the withdrawals after a version of their list took out."""
+        return super().changes().join(self._withdrawn.changes(after), "file_id", "semi")
 
     def extent(self) -> Progress:
-        """Positions that grow whenever the table does: its version and its adopted bytes."""
+        """Positions of which one moves whenever the table's rows change."""
         name = self.feed.table_name
-        adopted = self._history_dir and Folder(self.spark, dataset_path(self._history_dir, name))
-        return {name: self.head().version, f"{name}:adopted": adopted.size() if adopted else 0}
+        extent = {name: self.head().version}
+        if self._history_dir:
+            adopted = Folder(self.spark, dataset_path(self._history_dir, name))
+            extent[f"{name}:adopted"] = adopted.fingerprint()
+        if self._withdrawn.exists():
+            extent[WITHDRAWN] = self._withdrawn.head().version
+        return extent
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Mark rows with the utility and the feed that they belong to."""
@@ -47,6 +82,11 @@ class BronzeTable(AppendTable):
             {"utility_id": F.lit(self.feed.utility_id), "data_type": F.lit(self.feed.name)}
         )
 
+    def _in_force(self, loaded: DataFrame) -> DataFrame:
+        if not self._withdrawn.exists():
+            return loaded
+        return having_keys(loaded, self._withdrawn.read(), ["file_id"], "anti")
+
     def _with_history(self, loaded: DataFrame, open_history) -> DataFrame:
         if self._history_dir is None:
             return loaded
@@ -69,6 +109,8 @@ class Catalog:
         history_dir: str | None = None,
         options: ModelOptions | None = None,
     ):
+        if not renames_atomically(spark, path):
+            raise ValueError(f"{path} is in a store without the atomic renames that tables need")
         self.spark = spark
         self.root = Folder(spark, path)
         for layer in LAYERS:
@@ -81,6 +123,7 @@ class Catalog:
         self._bronze: dict[str, BronzeTable] = {}
 
         self.column_types = self.snapshot("bronze/column_types", "Types of undeclared columns")
+        self.withdrawn = self.appended("bronze/withdrawn_files", "Files that were taken back")
         self.circuits = self.snapshot("silver/circuits", "Validated circuits of all utilities")
         self.circuits_quarantine = self.snapshot(
             "silver/circuits_quarantine", "Dropped circuits and the rules that they failed"
@@ -90,30 +133,37 @@ class Catalog:
         self.planned_der = self.keyed("silver/planned_der", PROJECT_KEY, "Planned projects")
         self.circuit = self.keyed("gold/circuit", CIRCUIT_KEY, "Circuits with project counts")
         self.circuit_der = self.keyed("gold/circuit_der", PROJECT_KEY, "All projects, categorised")
+        self.circuit_metrics = self.keyed("gold/circuit_metrics", CIRCUIT_KEY, "Use of circuits")
 
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
         return all((Folder(spark, path) / layer).exists() for layer in LAYERS)
 
     @classmethod
-    def for_data(cls, spark: SparkSession, data_dir: str, path: str | None) -> "Catalog":
+    def for_data(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        path: str | None,
+        options: ModelOptions | None = None,
+    ) -> "Catalog":
         """The catalog in which a job over ``data_dir`` keeps its tables.
 
         That is ``data_dir`` itself if it is a catalog. Otherwise it adopts ``data_dir``, and lies
-        at ``path`` or, for a one-off run, in a new shared scratch folder.
+        at ``path`` or, for a one-off run, in a shared folder that goes when the application ends.
         """
         if not cls.is_at(spark, data_dir):
-            return cls(spark, path or scratch_folder(spark, "catalog").path, history_dir=data_dir)
+            return cls(spark, path or temporary_folder(spark, "catalog").path, data_dir, options)
         if path not in (None, data_dir):
             raise ValueError(f"{data_dir} is a catalog and cannot be adopted by another")
-        return cls(spark, data_dir)
+        return cls(spark, data_dir, options=options)
 
     @classmethod
     def for_results(cls, spark: SparkSession, data_dir: str, path: str | None) -> "Catalog":
         """Like :meth:`for_data`, for a job that reads ``data_dir`` itself and only stores here."""
         if path is None and cls.is_at(spark, data_dir):
             path = data_dir
-        return cls(spark, path or scratch_folder(spark, "catalog").path)
+        return cls(spark, path or temporary_folder(spark, "catalog").path)
 
     def appended(self, name: str, comment: str = "") -> AppendTable:
         return AppendTable(self.root / name, comment)
@@ -129,9 +179,21 @@ class Catalog:
         if feed.table_name not in self._bronze:
             history_dir = self.history_dir if feed in BUILT_IN_FEEDS else None
             folder = self.root / "bronze" / feed.table_name
-            self._bronze[feed.table_name] = BronzeTable(folder, feed, history_dir)
+            self._bronze[feed.table_name] = BronzeTable(folder, feed, history_dir, self.withdrawn)
         return self._bronze[feed.table_name]
 
+    def quarantine(self, feed_name: str) -> AppendTable:
+        """The installed or planned rows that broke a project rule."""
+        return self.appended(f"silver/{feed_name}_quarantine", "Dropped rows and their failures")
+
+    def rule_counts(self, feed_name: str) -> AppendTable:
+        """How many installed or planned rows passed and failed each project rule, by batch."""
+        return self.appended(f"silver/{feed_name}_rule_counts", "Rows judged by each rule")
+
+    def unreadable_files(self, feed: Feed) -> AppendTable:
+        """The files of a feed that could not be unpacked, and why."""
+        return self.appended(f"bronze/{feed.table_name}_unreadable", "Files that were not loaded")
+
     def feed(self, folder: str) -> Feed:
         """The declaration of the feed that lands in ``utility/feed``."""
         for feed in self.feeds:
@@ -160,7 +222,7 @@ class Catalog:
         return declared
 
     def tables(self) -> dict[str, Table]:
-        """The tables that an update maintains, by ``layer.name``."""
+        """The tables that carry delivered rows from bronze to gold, by ``layer.name``."""
         return {
             **{f"bronze.{feed.table_name}": self.bronze(feed) for feed in self.feeds},
             "silver.circuits": self.circuits,
@@ -171,6 +233,21 @@ class Catalog:
             "gold.circuit_der": self.circuit_der,
         }
 
+    def all_tables(self) -> dict[str, Table]:
+        """Like :meth:`tables`, with those that updates keep beside them, if they exist."""
+        tables = {
+            **self.tables(),
+            WITHDRAWN: self.withdrawn,
+            "silver.circuits_quarantine": self.circuits_quarantine,
+            "gold.circuit_metrics": self.circuit_metrics,
+        }
+        for feed in self.feeds:
+            tables[f"bronze.{feed.table_name}_unreadable"] = self.unreadable_files(feed)
+        for name in (INSTALL_DER, PLANNED_DER):
+            tables[f"silver.{name}_quarantine"] = self.quarantine(name)
+            tables[f"silver.{name}_rule_counts"] = self.rule_counts(name)
+        return {name: table for name, table in tables.items() if table.exists()}
+
     def row_counts(self) -> DataFrame:
         """The ``layer``, ``table_name`` and ``row_count`` of each of :meth:`tables`."""
 
@@ -182,20 +259,18 @@ class Catalog:
 
     def compact(self) -> None:
         """Merge the keyed tables' recent changes once, so that their readers need not."""
-        for table in self.tables().values():
-            if isinstance(table, KeyedTable) and table.exists() and not table.is_compact():
+        for table in self.all_tables().values():
+            if isinstance(table, KeyedTable) and not table.is_compact():
                 table.compact()
 
     def obsolete_folders(self) -> list[Folder]:
         """What the updates have left behind. It can be deleted after one that has succeeded."""
-        tables = [*self.tables().values(), self.circuits_quarantine]
-        return [folder for table in tables if table.exists() for folder in table.obsolete_folders()]
+        return [old for table in self.all_tables().values() for old in table.obsolete_folders()]
 
     def register_views(self) -> None:
         """Offer the tables as they are now to Spark SQL, as views such as ``gold_circuit``."""
-        for name, table in self.tables().items():
-            if table.exists():
-                table.read().createOrReplaceTempView(name.replace(".", "_"))
+        for name, table in self.all_tables().items():
+            table.read().createOrReplaceTempView(name.replace(".", "_"))
 
     def _settle(self, name: str, given: Any, default: Any = None) -> Any:
         """Return a stored setting. One that is given is stored, if no feed has been loaded yet."""

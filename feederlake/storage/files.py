@@ -1,7 +1,9 @@
 """Small file operations through Hadoop's client, so they work wherever Spark can write."""
 
+import hashlib
 import uuid
 from functools import cached_property
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -9,13 +11,25 @@ from pyspark.sql.streaming import DataStreamReader
 BATCH_BYTES_SETTING = "spark.feederlake.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 2**40
 
+# Hadoop's schemes for object stores that rename a folder by copying its files one by one.
+_COPYING_SCHEMES = {"cos", "cosn", "gs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs"}
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one micro-batch takes."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes a backlog in bounded batches and never skips a file for its age."""
-    return spark.readStream.options(
-        maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
-        maxFileAge="36500d",
-    )
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge="36500d")
+
+
+def renames_atomically(spark: SparkSession, path: str) -> bool:
+    """Whether a folder at this path can be renamed in one step, going by its scheme."""
+    default = spark._jsc.hadoopConfiguration().get("fs.defaultFS")
+    scheme = urlsplit(str(path)).scheme or urlsplit(spark.conf.get("fs.defaultFS", default)).scheme
+    return scheme not in _COPYING_SCHEMES
 
 
 class Folder:
@@ -61,6 +75,19 @@ class Folder:
         system, location = self._locate()
         return system.getContentSummary(location).getLength()
 
+    def fingerprint(self) -> str:
+        """A digest of the path, length and modification time of every file at or below here."""
+        system, location = self._locate()
+        files, pending = [], [location]
+        while pending:
+            for entry in system.listStatus(pending.pop()):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    pending.append(path)
+                else:
+                    files.append((path.toString(), entry.getLen(), entry.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
     def _matches(self, pattern: str):
         system, location = self._locate(pattern)
         return system.globStatus(location) or []

@@ -27,6 +27,13 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, _shared_root(spark)) / f"feederlake-{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> Folder:
+    """Make a new folder in the shared folder that lasts until the application ends."""
+    folder = scratch_folder(spark, label)
+    folder.create_temporary()
+    return folder
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write the rows to the shared folder and read them back, cutting their lineage.
 
@@ -34,8 +41,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     size, which stays accurate through the passes of a loop. It lasts until the application ends.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, label)
-    folder.create_temporary()
+    folder = temporary_folder(spark, label)
     frame.write.mode("append").parquet(folder.path)
     return spark.read.schema(frame.schema).parquet(folder.path)
 

@@ -18,11 +18,18 @@ from pyspark.sql import functions as F
 
 from feederlake.operators.conform import Schema, ddl, schema_of
 from feederlake.operators.joins import prune_to_keys
-from feederlake.operators.keyed import first_per_key, newest_per_key, on_days_of, same_values
+from feederlake.operators.keyed import (
+    first_per_key,
+    having_keys,
+    newest_per_key,
+    on_days_of,
+    same_values,
+)
 from feederlake.storage.files import Folder, file_stream
 
-# How far each source has been read: a batch number for a stream, a version for a table.
-Progress = Mapping[str, int]
+# How far each source has been read: a batch number for a stream, a version for a table, and a
+# fingerprint for files that others write.
+Progress = Mapping[str, int | str]
 
 VERSION = "commit_version"
 _MARKER = "_commit.json"
@@ -74,7 +81,7 @@ class Table:
             own = {name: kind for name, kind in schema.items() if name != VERSION}
             self._publish(self.new_staging_folder(), Commit(0, own, {}, {"comment": self.comment}))
 
-    def position(self, source: str) -> int | None:
+    def position(self, source: str) -> int | str | None:
         """How far the table has read a source, or None if it never has."""
         return self.head().progress.get(source) if self.exists() else None
 
@@ -83,7 +90,10 @@ class Table:
         if not progress or not self.exists():
             return False
         applied = self.head().progress
-        return all(applied.get(source, -1) >= position for source, position in progress.items())
+        return all(
+            applied.get(source) == at if isinstance(at, str) else applied.get(source, -1) >= at
+            for source, at in progress.items()
+        )
 
     def checkpoint(self, flow: str) -> str:
         """Where a stream that feeds this table keeps its progress."""
@@ -182,14 +192,15 @@ class SnapshotTable(Table):
 
 
 class KeyedTable(Table):
-    """A table with one row per key, null being a key like any other. Rows are never deleted.
+    """A table with one row per key, null being a key like any other. Upserts never delete.
 
     A commit holds only the rows that it inserts or replaces, so a write costs what changed and
     the table's stream is its change feed. Reading lays the recent commits over the last full
     copy, which is renewed once they have grown to a fair share of it.
     """
 
-    MIN_COMMITS_TO_COMPACT = 4
+    # Recent commits of less than this are broadcast, and cost a reader next to nothing.
+    MIN_BYTES_TO_COMPACT = 2**23
     MAX_COMMITS_TO_COMPACT = 32
     # Below this size, shuffling all stored keys is cheaper than looking at a batch twice more.
     MIN_BYTES_TO_PRUNE = 2**27
@@ -228,14 +239,38 @@ class KeyedTable(Table):
             self.put(first_per_key(rows, self.keys, order), progress)
             return
         stored = self._base(head).unionByName(self._recent(head).drop(VERSION))
-        rivals = self.narrow(stored, rows, self.keys).select(*self.keys, *sequence)
-        contest = rows.unionByName(rivals.withColumn("_stored", F.lit(True)), True)
-        winners = first_per_key(contest, self.keys, [*order, F.desc("_stored")])
-        news = winners.where(F.isnull("_stored")).drop("_stored")
-        if tracked:
-            current = self.read()
-            news = news.join(current, same_values(news, current, [*self.keys, *tracked]), "anti")
-        self.put(news, progress)
+        # The batch is looked at up to three times, and may be costly to derive.
+        rows = rows.select("*").persist()
+        try:
+            rivals = self.narrow(stored, rows, self.keys).select(*self.keys, *sequence)
+            contest = rows.unionByName(rivals.withColumn("_stored", F.lit(True)), True)
+            winners = first_per_key(contest, self.keys, [*order, F.desc("_stored")])
+            news = winners.where(F.isnull("_stored")).drop("_stored")
+            if tracked:
+                current = self.narrow(self.read(), rows, self.keys)
+                news = having_keys(news, current, sorted({*self.keys, *tracked}), "anti")
+            self.put(news, progress)
+        finally:
+            rows.unpersist()
+
+    def restate(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Make the rows the whole content, in a new full copy that the change feed skips."""
+        head, staged = self.head(), self.new_staging_folder()
+        rows.write.parquet(self._copy_in(staged).path)
+        self.commit_folder(staged, schema_of(rows), progress, compacted=head.version + 1)
+
+    def touched(self, groups: Sequence[str], after: int) -> DataFrame:
+        """The values of ``groups`` that rows took on or gave up after a version, with repeats."""
+        changed = self.changes(after)
+        if set(groups) <= set(self.keys) or after in (0, self.head().version):
+            return changed.select(*groups)
+        before = self.narrow(self.read(version=after), changed, self.keys)
+        replaced = having_keys(before, changed, self.keys)
+        return changed.select(*groups).union(replaced.select(*groups))
+
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``groups``, a stored frame, in its columns."""
+        return having_keys(self.narrow(self.read(), groups, groups.columns), groups, groups.columns)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those as of an earlier version."""
@@ -268,10 +303,8 @@ class KeyedTable(Table):
         return not self._recent_versions(self.head())
 
     def compact(self) -> None:
-        """Write a new full copy. It lies in a hidden folder, so the change feed skips it."""
-        head, staged = self.head(), self.new_staging_folder()
-        self.read().write.parquet(self._copy_in(staged).path)
-        self.commit_folder(staged, head.schema, compacted=head.version + 1)
+        """Write the current rows as a new full copy."""
+        self.restate(self.read())
 
     def obsolete_folders(self) -> list[Folder]:
         """Also the full copies before the last two. Only reading old versions needs them."""
@@ -300,12 +333,11 @@ class KeyedTable(Table):
 
     def _needs_compaction(self, head: Commit) -> bool:
         recent = self._recent_versions(head)
-        if len(recent) < self.MIN_COMMITS_TO_COMPACT:
-            return False
         if len(recent) >= self.MAX_COMMITS_TO_COMPACT:
             return True
         recent_bytes = sum(self._commit_at(version).size() for version in recent)
-        return 2 * recent_bytes >= self._base_folder(head).size()
+        is_large = recent_bytes >= self.MIN_BYTES_TO_COMPACT
+        return is_large and 8 * recent_bytes >= self._base_folder(head).size()
 
 
 def replace_routed(
@@ -313,6 +345,7 @@ def replace_routed(
     route: str,
     targets: Mapping[str, SnapshotTable],
     progress: Progress | None = None,
+    **properties: object,
 ) -> None:
     """Replace several tables in one pass over the rows, in the order in which they are given.
 
@@ -322,4 +355,4 @@ def replace_routed(
     rows.write.partitionBy(route).parquet(staged.path)
     schema = schema_of(rows.drop(route))
     for value, table in targets.items():
-        table.commit_folder(staged / f"{route}={value}", schema, progress)
+        table.commit_folder(staged / f"{route}={value}", schema, progress, **properties)

@@ -1,11 +1,11 @@
 """Running a stream over everything that has arrived, in batches that are safe to replay."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from feederlake.operators.conform import schema_of, union_all
-from feederlake.session import tuned_for_streams
+from feederlake.session import start_stream
 from feederlake.sources.feeds import Feed
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.tables import KeyedTable, Progress
@@ -14,7 +14,11 @@ BatchHandler = Callable[[DataFrame, Progress], None]
 
 
 def drain(
-    stream: DataFrame, checkpoint: str, handle: BatchHandler, output_mode: str = "append"
+    stream: DataFrame,
+    checkpoint: str,
+    handle: BatchHandler,
+    output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Pass every batch that is available now to ``handle``, then stop.
 
@@ -32,13 +36,12 @@ def drain(
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    with tuned_for_streams(stream.sparkSession):
-        query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            if query.isActive:
-                query.stop()
+    query = start_stream(stream.sparkSession, writer, settings or {})
+    try:
+        query.awaitTermination()
+    finally:
+        if query.isActive:
+            query.stop()
 
 
 def upsert_stream(

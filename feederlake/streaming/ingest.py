@@ -1,101 +1,145 @@
 """Loading newly landed CSV files into the bronze tables, by column name and exactly once."""
 
+import logging
+import re
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feederlake.functions.cells import cell_sql, narrowest_type
-from feederlake.functions.text import quoted
+from feederlake.functions.text import literal
 from feederlake.operators.conform import Schema
 from feederlake.schemas import BRONZE_METADATA
-from feederlake.session import run_together, tuned_for_streams
-from feederlake.sources.delimited import CsvBatch, number_lines, read_lines
+from feederlake.session import run_together
+from feederlake.sources.delimited import CsvBatch, number_lines, read_csv_folder, read_lines
 from feederlake.sources.feeds import FIELDS, Feed, named
 from feederlake.sources.landing import delivering_feeds, delivery_folder
-from feederlake.storage.catalog import Catalog
-from feederlake.storage.files import file_stream
+from feederlake.sources.packed import is_packed, list_packed, unpack_lines
+from feederlake.storage.catalog import BronzeTable, Catalog
+from feederlake.storage.files import Folder, batch_bytes, file_stream
 from feederlake.storage.tables import VERSION, Progress
 from feederlake.streaming.flow import drain
 
+log = logging.getLogger(__name__)
+
 _ESCAPE = "delivered_"
+_RESERVED = re.compile(f"({_ESCAPE})*({'|'.join([*BRONZE_METADATA, VERSION, '_metadata'])})")
 
 
 def ingest(catalog: Catalog, landing_dir: str, feed_names: Sequence[str] = tuple(FIELDS)) -> None:
     """Append a bronze row for each record of the files not loaded yet, all feeds side by side.
 
-    A cell that does not fit its type becomes null, and its text is kept in ``rescued_cells``.
-    A header name that a table lacks becomes a new column. Undeclared folders get a warning.
+    A header name that a table lacks becomes a new column. A cell that does not fit its type, or
+    for whose column there is no room, is kept as text in ``rescued_cells``. Undeclared folders
+    get a warning, and files that cannot be unpacked an error; neither stops the other files.
     """
-
-    def load_feed(feed: Feed) -> None:
-        lines = read_lines(file_stream(catalog.spark), f"{landing_dir}/{feed.folder}")
-        drain(lines, catalog.bronze(feed).checkpoint("landing"), partial(_load, catalog, feed))
-
     feeds = named(delivering_feeds(catalog.spark, landing_dir, catalog.feeds), *feed_names)
-    with tuned_for_streams(catalog.spark):
-        run_together(catalog.spark, [partial(load_feed, feed) for feed in feeds])
-
-
-def _load(catalog: Catalog, feed: Feed, lines: DataFrame, progress: Progress) -> None:
-    table = catalog.bronze(feed)
-    if table.has_applied(progress):
-        return
-    with CsvBatch(number_lines(lines)) as batch:
-        types = {**feed.columns, **_undeclared_types(catalog, feed, batch)}
-        table.append(table.tag(_typed_records(batch, types)), progress)
+    loaders = (_Loader(catalog, feed, f"{landing_dir}/{feed.folder}") for feed in feeds)
+    run_together(catalog.spark, [loader.run for loader in loaders])
 
 
 def stored_name(header_name: str) -> str:
     """The bronze column of a header name, prefixed if it would clash with a metadata column."""
-    clashes = header_name in (*BRONZE_METADATA, VERSION, "_metadata")
-    return _ESCAPE + header_name if clashes or header_name.startswith(_ESCAPE) else header_name
-
-
-def _typed_records(batch: CsvBatch, types: Schema) -> DataFrame:
-    """The batch's records with a typed column per header name, their lineage and rescued cells."""
+    return _ESCAPE + header_name if _RESERVED.fullmatch(header_name) else header_name
+
+
+def gained_columns(table: BronzeTable) -> Schema:
+    """The header names of a bronze table's undeclared columns, and their types."""
+    return {
+        name.removeprefix(_ESCAPE) if _RESERVED.fullmatch(name) else name: data_type
+        for name, data_type in table.head().schema.items()
+        if name not in table.feed.columns and name not in BRONZE_METADATA
+    }
+
+
+class _Loader:
+    """Loads the folder of one feed."""
+
+    def __init__(self, catalog: Catalog, feed: Feed, folder: str):
+        self.catalog, self.feed, self.folder = catalog, feed, folder
+        self.spark, self.table = catalog.spark, catalog.bronze(feed)
+
+    def run(self) -> None:
+        lines = read_lines(file_stream(self.spark), self.folder, only=~is_packed())
+        drain(lines, self.table.checkpoint("landing"), self._load)
+        if self._has_packed_files():
+            files = list_packed(file_stream(self.spark), self.folder)
+            drain(files, self.table.checkpoint("landing-packed"), self._load_packed)
+
+    def _has_packed_files(self) -> bool:
+        return bool(list_packed(self.spark.read, self.folder).inputFiles())
+
+    def _load(self, lines: DataFrame, progress: Progress) -> None:
+        if self.table.has_applied(progress):
+            return
+        declared, gained = self.feed.columns, gained_columns(self.table)
+        with CsvBatch(number_lines(lines), known=[*declared, *gained]) as batch:
+            names = [name for name in batch.names() if name not in declared]
+            types = {**self._new_types(batch, [n for n in names if n not in gained]), **gained}
+            rows = _typed_records(batch, declared, {n: types.get(n, "string") for n in names})
+            self.table.append(self.table.tag(rows), progress)
+
+    def _load_packed(self, files: DataFrame, progress: Progress) -> None:
+        lines, broken = unpack_lines(files), self.catalog.unreadable_files(self.feed)
+        broken.append(lines.where("error IS NOT NULL").select("file_path", "error"), progress)
+        for file in broken.changes(after=broken.head().version - 1).toLocalIterator():
+            log.error("Cannot unpack %s: %s", file.file_path, file.error)
+        self._load(lines, progress)
+
+    def _new_types(self, batch: CsvBatch, names: Sequence[str]) -> Schema:
+        """The types that the catalog lists for new columns, or else those that their values fit."""
+        types = {}
+        if names and self.catalog.column_types.exists():
+            ours = (delivery_folder() == self.feed.folder) & F.col("column_name").isin(names)
+            listed = self.catalog.column_types.read().where(ours)
+            types = dict(listed.select("column_name", "inferred_type").collect())
+        unknown = {f"text_{n}": name for n, name in enumerate(names) if name not in types}
+        if unknown and self.catalog.options.infer_column_types:
+            # A run may take several batches. No earlier file has these names, so all can be read.
+            is_large = Folder(self.spark, self.folder).size() > batch_bytes(self.spark)
+            if is_large or self._has_packed_files():
+                batch = read_csv_folder(self.spark, self.folder)
+            inferred = batch.records(unknown).agg(*map(narrowest_type, unknown)).first()
+            types.update(zip(unknown.values(), inferred, strict=True))
+        return types
+
+
+def _typed_records(batch: CsvBatch, declared: Schema, gained: Schema) -> DataFrame:
+    """The batch's records with a typed column per header name, their lineage and rescued cells.
+
+    Columns go by number until the very end, so that no delivered name is ever read as SQL.
+    """
+    types = {**declared, **gained}
     numbered = dict(enumerate(types))
+    values = [
+        f"{cell_sql(f'text_{n}', types[name], name in declared)} AS value_{n}"
+        for n, name in numbered.items()
+    ]
     typed = {n: name for n, name in numbered.items() if types[name] != "string"}
-    values = [f"{cell_sql(f'text_{n}', types[name])} AS value_{n}" for n, name in numbered.items()]
     misfits = [
         f"IF(value_{n} IS NULL AND trim(text_{n}) != '', text_{n}, NULL) AS misfit_{n}"
         for n in typed
     ]
-    any_misfit = " OR ".join(f"misfit_{n} IS NOT NULL" for n in typed) or "false"
-    by_name = ", ".join(f"misfit_{n} AS {quoted(name)}" for n, name in typed.items())
-    rescued = f"to_json(struct({by_name}), map('ignoreNullFields', 'true'))"
-    return (
-        batch.records({f"text_{n}": name for n, name in numbered.items()})
+    cells = f"map({', '.join(f'{literal(name)}, misfit_{n}' for n, name in typed.items())})"
+    has_cells = " OR ".join(f"misfit_{n} IS NOT NULL" for n in typed) or "false"
+    others = "others" if batch.has_more_names() else None
+    if others:
+        cells = f"map_concat({cells}, {others})"
+        has_cells += f" OR exists(map_values({others}), cell -> cell IS NOT NULL)"
+    filled = f"map_filter({cells}, (name, cell) -> cell IS NOT NULL)"
+    rows = (
+        batch.records({f"text_{n}": name for n, name in numbered.items()}, others)
         .selectExpr("*", *values)
         .selectExpr("*", *misfits)
         .selectExpr(
-            *(f"value_{n} AS {quoted(stored_name(name))}" for n, name in numbered.items()),
+            *(f"value_{n}" for n in numbered),
             "source_file",
             "date(arrived_at) AS ingestion_date",
             "arrived_at AS ingestion_timestamp",
             "file_id",
             "record_id",
-            f"IF({any_misfit}, {rescued}, NULL) AS rescued_cells",
+            f"IF({has_cells}, to_json({filled}), NULL) AS rescued_cells",
         )
     )
-
-
-def _undeclared_types(catalog: Catalog, feed: Feed, batch: CsvBatch) -> Schema:
-    """The types of the batch's undeclared columns.
-
-    A column keeps the type it has in the table. A new one takes the type stored for it in the
-    catalog, or the one that its values suggest if that option is on. Otherwise it stays text.
-    """
-    names = [name for name in batch.names() if name not in feed.columns]
-    stored = catalog.bronze(feed).head().schema
-    types = {name: stored[stored_name(name)] for name in names if stored_name(name) in stored}
-    if len(types) < len(names) and catalog.column_types.exists():
-        ours = (delivery_folder() == feed.folder) & F.col("column_name").isin(names)
-        listed = catalog.column_types.read().where(ours).select("column_name", "inferred_type")
-        types = {**dict(listed.collect()), **types}
-    unknown = {f"text_{n}": name for n, name in enumerate(names) if name not in types}
-    if unknown and catalog.options.infer_column_types:
-        inferred = batch.records(unknown).agg(*map(narrowest_type, unknown)).first()
-        types.update(zip(unknown.values(), inferred, strict=True))
-    return {name: types.get(name, "string") for name in names}
+    return rows.toDF(*map(stored_name, types), *rows.columns[len(types) :])

@@ -9,7 +9,6 @@ from feederlake.operators.conform import schema_of
 from feederlake.operators.joins import lookup
 from feederlake.plans.grid import delivered_fields, open_grid
 from feederlake.schemas import CIRCUIT_KEY
-from feederlake.session import temporary_settings
 from feederlake.sources.feeds import INSTALL_DER, PLANNED_DER, Feed, named
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.scratch import materialize
@@ -50,8 +49,8 @@ def stream_feed_quality_daily(
         metrics = daily_quality(arrivals)
         table.create(schema_of(metrics))
         # A replayed batch has to run to rebuild its state. Its rows are totals, safe to put twice.
-        with temporary_settings(spark, _SMALL_STATE):
-            drain(metrics, table.checkpoint(cohort), lambda days, _: table.put(days), "update")
+        checkpoint = table.checkpoint(cohort)
+        drain(metrics, checkpoint, lambda days, _: table.put(days), "update", _SMALL_STATE)
     return table.read()
 
 

@@ -38,13 +38,10 @@ def refresh_summary(detail: KeyedTable, summary: KeyedTable, summarise: Summaris
     if not seen:
         summary.put(summarise(detail.read()), progress)
         return
-    changed = detail.changes(after=seen)
-    touched = changed.select(*summary.keys)
+    touched = detail.touched(summary.keys, after=seen)
     details_can_move = not set(summary.keys) <= set(detail.keys)
     if details_can_move:
-        before = detail.narrow(detail.read(version=seen), changed, detail.keys)
-        left_behind = before.join(changed, detail.keys, "semi").select(*summary.keys)
-        touched = materialize(touched.unionByName(left_behind).distinct(), "touched-groups")
+        touched = materialize(touched.distinct(), "touched-groups")
     totals = summarise(detail.narrow(detail.read(), touched, summary.keys))
     how = "left" if details_can_move else "inner"
     summary.put(touched.distinct().join(totals, summary.keys, how), progress)

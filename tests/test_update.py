@@ -6,7 +6,8 @@ from feederlake import jobs
 from feederlake.cli import main
 from feederlake.options import ModelOptions
 from feederlake.plans.grid import StoredGrid
-from feederlake.plans.update import refresh_circuits, run_update
+from feederlake.plans.steps import refresh_circuits
+from feederlake.plans.update import run_update
 from feederlake.sources.feeds import bundled_declaration
 from feederlake.storage.catalog import Catalog
 from tests.support import assert_rows, deliver, fail_next_commit, write_tables

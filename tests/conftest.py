@@ -22,6 +22,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -46,6 +48,12 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a job on a new data folder with the given rows."""
+    return lambda job, **tables: job(spark, write_tables(tmp_path_factory.mktemp("rows"), **tables))
+
+
 @pytest.fixture
 def spread_out(spark):
     """Keep even tiny inputs in many partitions and joins shuffled, as they are on a cluster."""

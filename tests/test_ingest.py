@@ -1,10 +1,14 @@
 """Loading files into bronze. All file contents, the damaged ones included, are made up."""
 
+import bz2
 import gzip
+import json
 
+import pyarrow as pa
 import pytest
 
-from feederlake.plans.replay import load_files_by_suffix
+from feederlake.options import ModelOptions
+from feederlake.plans.replay import bronze_ingest_all_feeds, load_files_by_suffix
 from feederlake.quality.deliveries import bronze_infer_extra_types
 from feederlake.session import temporary_settings
 from feederlake.sources.archive import restore_deliveries
@@ -114,7 +118,57 @@ def test_compressed_files_load_too(catalog, landing):
     assert_rows(load(catalog, landing).select("der_id"), [("zipped",)])
 
 
-def test_new_columns_are_gained_and_cannot_overwrite_metadata(catalog, landing):
+def test_a_misnamed_file_loads_and_a_broken_one_stops_no_other(catalog, landing, caplog):
+    contents = {
+        "good.csv": b"der_id\ngood\n",
+        "plain.csv.gz": "\N{BYTE ORDER MARK}der_id,extra\r\n\r\nplain,1\r\n".encode(),
+        "other.GZ": bz2.compress(b"der_id\nbzip"),
+        "fast.zst": pa.compress(b"der_id\nzstd", "zstd", asbytes=True),
+        "cut.csv.gz": gzip.compress(b"der_id\n" + b"half\n" * 9999)[:-9],
+    }
+    (landing / FOLDER).mkdir(parents=True)
+    for name, content in contents.items():
+        (landing / FOLDER / name).write_bytes(content)
+    for _ in range(2):
+        assert_rows(load(catalog, landing).select("der_id"), zip(["good", "plain", "bzip", "zstd"]))
+    (broken,) = catalog.unreadable_files(catalog.feed(FOLDER)).read().collect()
+    assert broken.file_path.endswith("cut.csv.gz") and caplog.text.count("cut.csv.gz") == 1
+
+
+def test_header_names_are_never_read_as_sql(catalog, landing):
+    names = ["fee_${year}", "${a}", "${spark.master}", "it's \\u0041", "delivered_on"]
+    deliver(landing, f"{FOLDER}/a.csv", ",".join(names) + ",delivered_file_id\n1,2,3,4,5,6\n")
+    load(catalog, landing)
+    deliver(landing, f"{FOLDER}/b.csv", "${a}\nmany\n")
+    first, second = load(catalog, landing).orderBy("source_file").collect()
+    assert [first[name] for name in [*names, "delivered_delivered_file_id"]] == [1, 2, 3, 4, 5, 6]
+    assert second.rescued_cells == '{"${a}":"many"}'
+
+
+@pytest.mark.parametrize("batch_bytes", ["1", "1000000"])
+def test_a_very_wide_file_loads_beside_the_others(spark, catalog, landing, batch_bytes):
+    extras = {f"c{n}": str(n) for n in range(2001)}
+    wide = f"der_id,{','.join(extras)}\nwide,{','.join(extras.values())}\n"
+    deliver(landing, f"{FOLDER}/a.csv", "der_id,meters\nbefore,1\n", at="2026-06-01")
+    deliver(landing, f"{FOLDER}/b.csv", wide, at="2026-06-02")
+    deliver(landing, f"{FOLDER}/c.csv", "der_id,meters\nafter,1.5\n", at="2026-06-03")
+    with temporary_settings(spark, {BATCH_BYTES_SETTING: batch_bytes}):
+        rows = load(catalog, landing).orderBy("source_file").collect()
+    assert [(r.der_id, r.meters) for r in rows] == [("before", 1.0), ("wide", None), ("after", 1.5)]
+    assert [json.loads(row.rescued_cells or "{}") for row in rows] == [{}, extras, {}]
+
+
+def test_a_header_is_found_behind_splits_of_blank_lines(spark, catalog, landing):
+    ids = [f"id{n}" for n in range(900)]
+    deliver(landing, f"{FOLDER}/a.csv", "\n" * 4000 + "\n".join(["der_id", *ids]))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        loaded = load(catalog, landing)
+    assert [row.der_id for row in loaded.orderBy("record_id").collect()] == ids
+
+
+def test_new_columns_are_gained_and_cannot_overwrite_metadata(spark, tmp_path, landing):
+    as_text = ModelOptions(infer_column_types=False)
+    catalog = Catalog(spark, str(tmp_path / "catalog"), options=as_text)
     deliver(landing, f"{FOLDER}/a.csv", "der_id\nold\n")
     load(catalog, landing)
     deliver(landing, f"{FOLDER}/b.csv", "der_id,Meter No.,utility_id,,a`b\nnew,007,9,lost,x\n")
@@ -163,7 +217,7 @@ def test_a_missing_landing_folder_is_an_error(catalog, landing):
 
 
 def test_restored_files_keep_their_receipt_whatever_their_name(spark, tmp_path, catalog, landing):
-    names = ["_hidden.csv", "../up.csv", "a~b: [*]+é%20.gz"]
+    names = ["_hidden.csv", "../up.csv", "a~b: [*]+é%20.gz", "я" * 125 + "_.csv", "@/@" + "." * 250]
     files = [
         archived(name, "der_id\nx\n", file_id=n - 1, at="2026-03-08 02:30:00.000007")
         for n, name in enumerate(names)
@@ -179,6 +233,18 @@ def test_restored_files_keep_their_receipt_whatever_their_name(spark, tmp_path,
     )
 
 
+def test_an_archive_in_one_file_is_restored_by_many_tasks(spark, tmp_path, landing):
+    files = [archived(f"{n}.csv", "der_id,${a},${b}\nx,1,2\n") for n in range(40)]
+    data_dir, tracker = write_tables(
+        tmp_path, landing_files=files
+    ), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    restore_deliveries(read_dataset(spark, data_dir, "landing_files"), str(landing))
+    writing = max(tracker.getJobInfo(max(set(tracker.getJobIdsForGroup()) - earlier)).stageIds)
+    assert tracker.getStageInfo(writing).numTasks == spark.sparkContext.defaultParallelism
+    assert_rows(bronze_ingest_all_feeds(spark, data_dir).select("rows_loaded"), [(1,)] * 40)
+
+
 def test_extracts_load_by_suffix_and_bad_files_are_named(spark, landing):
     good = {
         "a.CSV": "SIZE,id\n 1 ,a\n,b",
@@ -192,6 +258,7 @@ def test_extracts_load_by_suffix_and_bad_files_are_named(spark, landing):
         "object.json": '{"id": "x"}',
         "mixed.json": '[{"id": "x"}, null]',
         "trailing.json": '[{"id": "x"}] and more',
+        "imitation.json": '[{"id": "x"}],[]] junk',
         "quotes.json": "[{'id': 'x'}]",
     }
     for name, text in {**good, **bad}.items():
@@ -215,6 +282,14 @@ def test_every_unusable_archived_extract_is_named_even_if_empty(spark, tmp_path,
     assert [name for name in contents if name in caplog.text] == ["a.txt", "b.txt", "c.json"]
 
 
+def test_any_number_of_refusals_is_reported(spark, tmp_path, caplog):
+    folder = {"utility": "shared", "feed": "installations"}
+    files = [archived(f"note{n}.txt", "x") | folder for n in range(120)]
+    load_files_by_suffix(spark, write_tables(tmp_path, landing_files=files))
+    assert all(file["file_name"] in caplog.text for file in files)
+    assert "120 files in all" in caplog.text and "bronze/refused_files" in caplog.text
+
+
 def test_a_single_extract_is_read_as_text_or_refused(spark, landing):
     deliver(landing, "a.json", '[{"id": "a",\n"size": 1}]')
     deliver(landing, "a.csv", "id,size\na,1\n")

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feederlake import jobs
 from feederlake.plans.grid import open_grid
@@ -90,3 +91,25 @@ def test_the_two_project_tables_are_joined_in_the_partitions_that_they_have(
     spark, sample_dir, plan_of
 ):
     assert steps(plan_of(jobs.project_state_conflicts(spark, sample_dir))).count("Exchange") == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "most_scans"),
+    [
+        (jobs.layer_reconciliation, 6),
+        (jobs.circuit_saturation_forecast, 8),
+        (jobs.saturation_trend_backtest, 14),
+    ],
+)
+def test_the_six_feeds_are_not_scanned_again_and_again(
+    spark, sample_dir, plan_of, monkeypatch, job, most_scans
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    plans.append(plan_of(job(spark, sample_dir)))
+    assert 6 <= len(re.findall(r"Location: .*/utility\d_", "".join(plans))) <= most_scans

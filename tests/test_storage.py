@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from feederlake.session import temporary_settings
+from feederlake.storage.catalog import Catalog
 from feederlake.storage.files import Folder
 from feederlake.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from feederlake.storage.tables import AppendTable, KeyedTable, SnapshotTable, replace_routed
@@ -87,6 +88,7 @@ def test_upserts_in_any_order_equal_one_batch_across_compactions(root, frame, ke
     rng = random.Random(1)
     rows = [(rng.choice([None, *"abcdefghij"]), n, f"v{n}") for n in rng.sample(range(70), 70)]
     table = KeyedTable(root, ["key"])
+    table.MAX_COMMITS_TO_COMPACT = 4
     for start in range(0, len(rows), 10):
         table.upsert(frame(*rows[start : start + 10], rows[0]), ["sequence"], None, keep_oldest)
     assert "compacted" in table.head().properties
@@ -94,6 +96,31 @@ def test_upserts_in_any_order_equal_one_batch_across_compactions(root, frame, ke
     assert_rows(table.read(), {row[0]: row for row in in_turn}.values())
 
 
+def test_a_large_commit_is_compacted_at_once_and_a_small_one_is_not(spark, root):
+    table = KeyedTable(root, ["id"])
+    for rows, is_compact in ((10, True), (10, False), (300_000, True), (10, False)):
+        table.put(spark.range(rows).selectExpr("id", "sha2(string(id), 256) AS value"))
+        assert table.is_compact() == is_compact
+    assert table.read().count() == 300_000
+
+
+@pytest.mark.parametrize("path", ["s3a://made-up/grid", "gs://made-up/grid"])
+def test_a_catalog_is_refused_where_renames_are_not_atomic(spark, path):
+    with pytest.raises(ValueError, match="atomic renames"):
+        Catalog(spark, path)
+
+
+def test_a_stream_has_its_settings_to_itself(spark, root, frame):
+    source, name, seen = AppendTable(root), "spark.sql.shuffle.partitions", []
+    source.append(frame(("a", 1, "x")))
+
+    def look(batch, _):
+        seen.append((batch.sparkSession.conf.get(name), spark.conf.get(name)))
+
+    drain(source.stream(), source.checkpoint("look"), look, settings={name: "3"})
+    assert seen == [("3", "8")]
+
+
 def test_a_change_feed_skips_compactions_and_survives_a_crash(root, frame):
     source, log = KeyedTable(root / "source", ["key"]), AppendTable(root / "log")
     source.put(frame(("a", 1, "x")))

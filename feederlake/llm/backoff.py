@@ -2,8 +2,9 @@
 
 The model (Brants et al., 2007) is one count table per n-gram length, partitioned by the hash of
 the n-gram. Documents are dealt into blocks. A block explodes into its distinct n-grams, so that
-even the most frequent one has a single row per block; these rows are summed into the count table
-and joined with it, and the counts go back to the block to be summed up per document.
+even the most frequent one has a single entry per block. Each hash partition sums the entries into
+its part of the count table and joins them with it, and the counts go back to the blocks to be
+summed up per document. Entries cross the shuffles as arrays, which costs a fraction of rows.
 
 Lengths are counted in rising order, because an n-gram can only repeat if both of its shorter
 parts do. That leaves most long n-grams out of the shuffle without changing any score.
@@ -11,7 +12,6 @@ parts do. That leaves most long n-grams out of the shuffle without changing any
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 from itertools import count, islice
 from typing import NamedTuple
 
@@ -22,14 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.llm.arrays import hash_strings, lists, lower_words, mix, ranges
+from feederlake.llm.arrays import hash_strings, lists, lower_words, mix, ranges, run_bounds
+from feederlake.operators.conform import conform, ddl
 from feederlake.storage.scratch import store
 
 PUNCTUATION = ".,;:!?\"'()"
 
 _ROW_BYTES = 64
-_SLOT_BITS = 32
-_GRAMS = "gram long, address long, occurrences long"
+_HALF_BITS = 32
+_GRAMS = "block long, length int, part long, grams array<long>, occurrences array<int>"
+_COUNTS = {"block": "long", "length": "int", "part": "long", "elsewhere": "array<long>"}
 _SCORES = "n_words long, log10_score double, matches array<long>"
 
 
@@ -68,18 +70,17 @@ def score_documents(
         F.make_valid_utf8("text").alias("text"),
     ).groupBy("block")
 
-    counts = docs.sparkSession.range(0).selectExpr(
-        "id AS block", "0 AS length", "array(0) AS slots", "array(0L) AS totals"
-    )
+    counts = conform(docs.sparkSession.range(0), _COUNTS)
     for length in range(1, order + 1):
         slices = bigram_slices if length == 2 else 1
-        known = blocks.cogroup(counts.groupBy("block"))
-        exploded = [known.applyInArrow(_exploder(length, n, slices), _GRAMS) for n in range(slices)]
-        found = [store(_corpus_counts(grams, length), "ngram-counts") for grams in exploded]
-        counts = reduce(DataFrame.union, found, counts)
+        informed = blocks.cogroup(counts.groupBy("block"))
+        for turn in range(slices):
+            grams = informed.applyInArrow(_exploder(length, n_blocks, turn, slices), _GRAMS)
+            joined = grams.groupBy("part").applyInArrow(_count_and_join, ddl(_COUNTS))
+            counts = counts.union(store(joined, "ngram-counts"))
 
-    def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
-        return _Block(rows, totals).scores(order, backoff)
+    def score(rows: pa.Table, received: pa.Table) -> pa.Table:
+        return _Block(rows, received, n_blocks).scores(order, backoff)
 
     id_type = docs.select("doc_id").schema[0].dataType.simpleString()
     scores = blocks.cogroup(counts.groupBy("block")).applyInArrow(
@@ -88,42 +89,49 @@ def score_documents(
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
-def _corpus_counts(grams: DataFrame, length: int) -> DataFrame:
-    """For each block, the corpus-wide counts of those of its n-grams that other blocks have too."""
-    # The count table is summed from the same shuffle that it is then joined with.
-    partitioned = grams.repartition("gram")
-    table = (
-        partitioned.groupBy("gram")
-        .agg(F.sum("occurrences").alias("total"), F.expr("min(address) < max(address) AS shared"))
-        .where("shared")
-    )
-    block = F.shiftright("address", _SLOT_BITS).alias("block")
-    slot = F.col("address").bitwiseAND(2**_SLOT_BITS - 1).cast("int")
-    return (
-        partitioned.join(table, "gram")
-        .groupBy(block)
-        .agg(F.collect_list(slot).alias("slots"), F.collect_list("total").alias("totals"))
-        .select("block", F.lit(length).alias("length"), "slots", "totals")
-    )
-
-
-def _exploder(length: int, part: int, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function that lists the distinct n-grams of a block that lie in one hash range."""
+def _exploder(
+    length: int, n_parts: int, turn: int, turns: int
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that lists a block's distinct n-grams for the hash partitions of one turn."""
 
-    def explode(rows: pa.Table, totals: pa.Table) -> pa.Table:
-        grams = next(islice(_Block(rows, totals).grams(), length - 1, None))
-        slots = np.flatnonzero(grams.hashes % parts == part)
+    def explode(rows: pa.Table, received: pa.Table) -> pa.Table:
+        grams = next(islice(_Block(rows, received, n_parts).grams(), length - 1, None))
+        slots, parts = _by_partition(grams.hashes, n_parts)
+        slots, parts = slots[parts % turns == turn], parts[parts % turns == turn]
+        first, after = run_bounds(parts)
         return pa.table(
             {
-                "gram": grams.hashes[slots].view(np.int64),
-                "address": (rows["block"][0].as_py() << _SLOT_BITS) + slots,
-                "occurrences": grams.counts[slots],
+                "block": pa.repeat(rows["block"][0], len(first)),
+                "length": np.full(len(first), length, np.int32),
+                "part": parts[first],
+                "grams": lists(grams.hashes[slots].view(np.int64), after - first),
+                "occurrences": lists(grams.counts[slots].astype(np.int32), after - first),
             }
         )
 
     return explode
 
 
+def _count_and_join(partition: pa.Table) -> pa.Table:
+    """Build one partition of a count table, and tell each entry how often other blocks have it."""
+    entries = pa.table(
+        {name: pc.list_flatten(partition[name]) for name in ("grams", "occurrences")}
+    )
+    table = entries.group_by("grams", use_threads=False).aggregate([("occurrences", "sum")])
+    totals = table["occurrences_sum"].take(pc.index_in(entries["grams"], table["grams"]))
+    elsewhere = pc.subtract(totals, entries["occurrences"]).to_numpy()
+    sizes = pc.list_value_length(partition["grams"]).to_numpy()
+    senders = partition.drop_columns(entries.column_names)
+    return senders.append_column("elsewhere", lists(elsewhere, sizes))
+
+
+def _by_partition(hashes: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of n-grams in the order in which they are sent and answered, and their parts."""
+    parts = (hashes % n_parts).astype(np.min_scalar_type(n_parts))
+    slots = np.argsort(parts, kind="stable")
+    return slots, parts[slots].astype(np.int64)
+
+
 class _Grams(NamedTuple):
     """A block's n-grams of one length. Each distinct one has a slot."""
 
@@ -136,7 +144,7 @@ class _Grams(NamedTuple):
 class _Block:
     """The words of a block in a fixed order, and the corpus counts that it has been sent."""
 
-    def __init__(self, rows: pa.Table, totals: pa.Table):
+    def __init__(self, rows: pa.Table, received: pa.Table, n_parts: int):
         rows = rows.sort_by("digest")
         words, self._sizes = lower_words(rows["text"].combine_chunks())
         encoded = pc.ascii_trim(words, PUNCTUATION).dictionary_encode()
@@ -144,7 +152,8 @@ class _Block:
         self._word_hashes = hash_strings(encoded.dictionary)
         self._owners = np.repeat(np.arange(len(rows), dtype=np.int32), self._sizes)
         self._ids = rows["doc_id"]
-        self._totals = totals
+        self._received = received.sort_by("part")
+        self._n_parts = n_parts
 
     def grams(self) -> Iterator[_Grams]:
         """The n-grams that may repeat, by rising length, with the counts known so far."""
@@ -153,9 +162,10 @@ class _Block:
         hashes = np.append(self._word_hashes, np.uint64(0))
         counts = np.append(np.bincount(slots), len(slots))
         for length in count(1):
-            sent = self._totals.filter(pc.equal(self._totals["length"], length))
-            known, totals = (pc.list_flatten(sent[name]).to_numpy() for name in ("slots", "totals"))
-            counts[known] = totals
+            answers = self._received.filter(pc.equal(self._received["length"], length))
+            if len(answers):
+                sent, _ = _by_partition(hashes, self._n_parts)
+                counts[sent] += pc.list_flatten(answers["elsewhere"]).to_numpy()
             yield _Grams(ends, slots, hashes, counts)
 
             repeats = (counts > 1)[slots]
@@ -163,8 +173,8 @@ class _Block:
             follows = (np.diff(ends) == 1) & (np.diff(self._owners[ends]) == 0)
             ends = ends[1:][follows]
             slots, pairs = pd.factorize(_pair(slots[:-1][follows], self._words[ends]))
-            last_words = self._word_hashes[pairs & (2**_SLOT_BITS - 1)]
-            hashes = mix(mix(hashes)[pairs >> _SLOT_BITS] + last_words)
+            last_words = self._word_hashes[pairs & (2**_HALF_BITS - 1)]
+            hashes = mix(mix(hashes)[pairs >> _HALF_BITS] + last_words)
             counts = np.bincount(slots)
 
     def scores(self, order: int, backoff: float) -> pa.Table:
@@ -201,4 +211,4 @@ class _Block:
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first.astype(np.int64) << _SLOT_BITS | second
+    return first.astype(np.int64) << _HALF_BITS | second

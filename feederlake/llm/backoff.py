@@ -1,4 +1,4 @@
-"""Scoring documents with a stupid-backoff n-gram model of the rest of their corpus.
+"""Scoring documents with a stupid-backoff n-gram model of their own or another corpus.
 
 The model (Brants et al., 2007) is one count table per n-gram length, partitioned by the hash of
 the n-gram. Documents are dealt into blocks. A block explodes into its distinct n-grams, so that
@@ -12,6 +12,7 @@ parts do. That leaves most long n-grams out of the shuffle without changing any
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count, islice
 from typing import NamedTuple
 
@@ -41,6 +42,7 @@ def score_documents(
     backoff: float = 0.4,
     block_bytes: int = 6 * 2**20,
     bigram_slices: int = 2,
+    corpus: DataFrame | None = None,
 ) -> DataFrame:
     """``doc_id``, ``n_words``, ``log10_score``, ``matches`` and ``perplexity`` of every row.
 
@@ -48,7 +50,8 @@ def score_documents(
     *other* rows, times ``backoff`` for each word of context that had to be given up. A word that
     no other row has counts as ``backoff`` occurrences. ``matches[n]`` is the number of words
     that were scored by an n-gram, with the unknown ones at 0. Words are lower-cased, split at
-    white space and stripped of sentence punctuation; n-grams are known by a 64-bit hash.
+    white space and stripped of sentence punctuation; n-grams are known by a 64-bit hash. Given a
+    ``corpus``, such as trusted texts, the counts are those of its ``text`` instead.
 
     A task holds about ``block_bytes`` of text at a time. The largest table, that of word pairs,
     is built in ``bigram_slices`` hash ranges in turn, to bound the disk space of its shuffle.
@@ -60,27 +63,28 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
+    rows = docs.select("doc_id", "text", F.lit(True).alias("scored"))
+    if corpus is not None:
+        rows = rows.unionByName(corpus.select("text", F.lit(False).alias("scored")), True)
+    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
     n_blocks = math.ceil((size or 1) / block_bytes)
-    digest = F.xxhash64("doc_id", "text")
-    blocks = docs.select(
-        F.pmod(digest, F.lit(n_blocks)).alias("block"),
-        digest.alias("digest"),
-        "doc_id",
-        F.make_valid_utf8("text").alias("text"),
-    ).groupBy("block")
+    open_block = partial(_Block, n_parts=n_blocks, self_scoring=corpus is None)
+    digest = F.xxhash64(*rows.columns)
+    block = F.pmod(digest, F.lit(n_blocks))
+    text = F.make_valid_utf8("text")
+    blocks = rows.withColumns({"block": block, "digest": digest, "text": text}).groupBy("block")
 
     counts = conform(docs.sparkSession.range(0), _COUNTS)
     for length in range(1, order + 1):
         slices = bigram_slices if length == 2 else 1
         informed = blocks.cogroup(counts.groupBy("block"))
         for turn in range(slices):
-            grams = informed.applyInArrow(_exploder(length, n_blocks, turn, slices), _GRAMS)
+            grams = informed.applyInArrow(_exploder(open_block, length, turn, slices), _GRAMS)
             joined = grams.groupBy("part").applyInArrow(_count_and_join, ddl(_COUNTS))
             counts = counts.union(store(joined, "ngram-counts"))
 
     def score(rows: pa.Table, received: pa.Table) -> pa.Table:
-        return _Block(rows, received, n_blocks).scores(order, backoff)
+        return open_block(rows, received).scores(order, backoff)
 
     id_type = docs.select("doc_id").schema[0].dataType.simpleString()
     scores = blocks.cogroup(counts.groupBy("block")).applyInArrow(
@@ -90,13 +94,14 @@ def score_documents(
 
 
 def _exploder(
-    length: int, n_parts: int, turn: int, turns: int
+    open_block: Callable[..., "_Block"], length: int, turn: int, turns: int
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A function that lists a block's distinct n-grams for the hash partitions of one turn."""
 
     def explode(rows: pa.Table, received: pa.Table) -> pa.Table:
-        grams = next(islice(_Block(rows, received, n_parts).grams(), length - 1, None))
-        slots, parts = _by_partition(grams.hashes, n_parts)
+        block = open_block(rows, received)
+        grams = next(islice(block.grams(), length - 1, None))
+        slots, parts = _by_partition(grams.hashes, block.n_parts)
         slots, parts = slots[parts % turns == turn], parts[parts % turns == turn]
         first, after = run_bounds(parts)
         return pa.table(
@@ -144,38 +149,41 @@ class _Grams(NamedTuple):
 class _Block:
     """The words of a block in a fixed order, and the corpus counts that it has been sent."""
 
-    def __init__(self, rows: pa.Table, received: pa.Table, n_parts: int):
+    def __init__(self, rows: pa.Table, received: pa.Table, n_parts: int, self_scoring: bool):
         rows = rows.sort_by("digest")
         words, self._sizes = lower_words(rows["text"].combine_chunks())
         encoded = pc.ascii_trim(words, PUNCTUATION).dictionary_encode()
         self._words = encoded.indices.to_numpy()
         self._word_hashes = hash_strings(encoded.dictionary)
         self._owners = np.repeat(np.arange(len(rows), dtype=np.int32), self._sizes)
-        self._ids = rows["doc_id"]
+        self._ids, self._scored = rows["doc_id"], rows["scored"]
+        self._is_counted = np.repeat(self_scoring | ~self._scored.to_numpy(), self._sizes)
+        # In its own corpus an n-gram has to occur twice for one occurrence to predict the other.
+        self._least_count = 2 if self_scoring else 1
         self._received = received.sort_by("part")
-        self._n_parts = n_parts
+        self.n_parts = n_parts
 
     def grams(self) -> Iterator[_Grams]:
         """The n-grams that may repeat, by rising length, with the counts known so far."""
         # The last slot among the words is the empty n-gram, whose count is the number of words.
         ends, slots = np.arange(len(self._words), dtype=np.int32), self._words
         hashes = np.append(self._word_hashes, np.uint64(0))
-        counts = np.append(np.bincount(slots), len(slots))
+        counts = np.append(self._count(ends, slots), self._is_counted.sum())
         for length in count(1):
             answers = self._received.filter(pc.equal(self._received["length"], length))
             if len(answers):
-                sent, _ = _by_partition(hashes, self._n_parts)
+                sent, _ = _by_partition(hashes, self.n_parts)
                 counts[sent] += pc.list_flatten(answers["elsewhere"]).to_numpy()
             yield _Grams(ends, slots, hashes, counts)
 
-            repeats = (counts > 1)[slots]
+            repeats = (counts >= self._least_count)[slots]
             ends, slots = ends[repeats], slots[repeats]
             follows = (np.diff(ends) == 1) & (np.diff(self._owners[ends]) == 0)
             ends = ends[1:][follows]
             slots, pairs = pd.factorize(_pair(slots[:-1][follows], self._words[ends]))
             last_words = self._word_hashes[pairs & (2**_HALF_BITS - 1)]
             hashes = mix(mix(hashes)[pairs >> _HALF_BITS] + last_words)
-            counts = np.bincount(slots)
+            counts = self._count(ends, slots)
 
     def scores(self, order: int, backoff: float) -> pa.Table:
         owners, sizes = self._owners, self._sizes
@@ -199,14 +207,17 @@ class _Block:
                 "log10_score": np.bincount(owners, scores, len(sizes)).astype(float),
                 "matches": lists(matches, np.full(len(sizes), order + 1)),
             }
-        )
+        ).filter(self._scored)
+
+    def _count(self, ends: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        return np.bincount(slots[self._is_counted[ends]], minlength=slots.max(initial=-1) + 1)
 
     def _seen_elsewhere(self, grams: _Grams) -> tuple[np.ndarray, np.ndarray]:
         """Where the n-grams end that other documents have, and how often those have them."""
-        repeats = (grams.counts > 1)[grams.slots]
+        repeats = (grams.counts >= self._least_count)[grams.slots]
         ends, slots = grams.ends[repeats], grams.slots[repeats]
         in_document, _ = pd.factorize(_pair(self._owners[ends], slots))
-        counts = grams.counts[slots] - np.bincount(in_document)[in_document]
+        counts = grams.counts[slots] - self._count(ends, in_document)[in_document]
         return ends[counts > 0], counts[counts > 0]
 
 

@@ -37,6 +37,13 @@ def test_scores_match_counting_by_hand_whatever_the_blocks(spark, order, block_b
     assert_rows(scores, brute_force(rows, order))
 
 
+def test_a_separate_corpus_supplies_all_the_counts(spark):
+    corpus = [(n, prose(n, 60, VOCABULARY[:20])) for n in range(30)]
+    rows = [*((n, prose(-n, 40, VOCABULARY[:25])) for n in range(10)), corpus[0], corpus[0]]
+    scores = score_documents(documents(spark, rows), 3, 0.4, 2000, corpus=documents(spark, corpus))
+    assert_rows(scores, [brute_force([row, *corpus], 3)[0] for row in rows])
+
+
 def test_a_worked_example(spark):
     docs = documents(spark, [(1, "a b c d x"), (2, "a b c"), (3, "c d a b")])
     (first,) = score_documents(docs).where("doc_id = 1").collect()

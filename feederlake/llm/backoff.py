@@ -190,7 +190,8 @@ class _Block:
         matched = np.zeros(len(owners), np.int16)
         for length, grams in enumerate(islice(self.grams(), order), 1):
             if length == 1:
-                contexts = np.maximum(grams.counts[-1] - sizes, 1)[owners]
+                own_words = self._count(grams.ends, owners)
+                contexts = np.maximum(grams.counts[-1] - own_words, 1)[owners]
                 frequencies = 1 / contexts
             ends, counts = self._seen_elsewhere(grams)
             frequencies[ends] = counts / contexts[ends]

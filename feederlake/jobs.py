@@ -3,6 +3,7 @@
 from feederlake.models.cancellation import project_cancellation_risk
 from feederlake.models.clusters import circuit_clusters
 from feederlake.models.costs import interconnection_cost_model
+from feederlake.models.deliveries import queue_delivery_forecast
 from feederlake.models.saturation import circuit_saturation_forecast, saturation_trend_backtest
 from feederlake.plans.history import circuit_history_scd2, circuit_mart_as_of, der_change_feed
 from feederlake.plans.layers import (
@@ -75,6 +76,7 @@ from feederlake.reports.capacity import (
     siting_candidates,
     stale_hosting_analyses,
 )
+from feederlake.reports.connections import connection_backlog, promise_reliability
 from feederlake.reports.estimates import (
     approx_heavy_circuits,
     approx_hosting_quantiles,
@@ -129,6 +131,7 @@ __all__ = [
     "circuit_mart_as_of",
     "circuit_saturation_forecast",
     "circuit_utilization",
+    "connection_backlog",
     "date_parse_failures",
     "der_by_region",
     "der_change_feed",
@@ -171,8 +174,10 @@ __all__ = [
     "project_rules_quarantine",
     "project_state_conflicts",
     "project_status_transitions",
+    "promise_reliability",
     "qa_sample_by_circuit",
     "queue_capacity_allocation",
+    "queue_delivery_forecast",
     "queue_exit_curve",
     "redelivered_sections",
     "resent_files",

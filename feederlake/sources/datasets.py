@@ -45,6 +45,12 @@ DATASETS = {
     ),
     "installations": _text_extract(*INSTALLATION_COLUMNS),
     "service_areas": dict.fromkeys(("postal_code", "town", "county", "region_name"), "string"),
+    "connection_history": {
+        "record_id": "bigint",
+        **dict.fromkeys(("utility_id", "circuit_id", "project_type"), "string"),
+        "rating_mw": "double",
+        **dict.fromkeys(("requested_on", "promised_on", "connected_on", "withdrawn_on"), "date"),
+    },
     "landing_files": {
         "file_id": "bigint",
         "utility": "string",

@@ -75,6 +75,23 @@ def _table(rng, schema):
     return rows
 
 
+def _requests(rng):
+    days = [None, day("1970-01-01"), day("2099-12-31"), day("2025-05-31")]
+    days += [day(f"{year}-{month:02}-01") for year in range(2022, 2027) for month in (3, 6, 11)]
+    dates = ("requested_on", "promised_on", "connected_on", "withdrawn_on")
+    rows = [
+        {
+            "record_id": record_id,
+            "utility_id": rng.choice("12"),
+            "circuit_id": rng.choice(CIRCUITS + BLANKS),
+            "rating_mw": rng.choice(NUMBERS),
+            **{name: rng.choice(days) for name in rng.sample(dates, 3)},
+        }
+        for record_id in range(400)
+    ]
+    return rows + rows[:30]
+
+
 def _csv(rng, columns):
     extras = {
         "meter_count": ["1", " 2 ", "3.5", ""],
@@ -138,8 +155,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every input table, to be passed to ``write_tables``."""
     rng = random.Random(seed)
     areas = [("11111", "Aton", "Hill", "North"), ("22222", "Beton", "Unknown", "North")]
+    loaded = {name: schema for name, schema in TABLES.items() if "ingestion_timestamp" in schema}
     return {
-        **{name: _table(rng, schema) for name, schema in TABLES.items() if "record_id" in schema},
+        **{name: _table(rng, schema) for name, schema in loaded.items()},
         "landing_files": _files(rng),
+        "connection_history": _requests(rng),
         "service_areas": [dict(zip(TABLES["service_areas"], a, strict=True)) for a in areas],
     }

@@ -111,11 +111,11 @@ def near_links(
     """
     if not 0 <= max_distance < cell_size.bit_length():
         raise ValueError("max_distance must be at least 0, and cell_size at least 2**max_distance")
-    references = mix(np.arange(1, pivots + 1, dtype=np.uint64))
+    pivot_prints = mix(np.arange(1, pivots + 1, dtype=np.uint64))
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells in _whole_cells(batches):
-            yield _link_within_cells(cells, references, max_distance)
+            yield _link_within_cells(cells, pivot_prints, max_distance)
 
     cells = _deal_into_cells(classes, max_distance, cell_size)
     in_order = cells.repartition("cell").sortWithinPartitions("cell", "fingerprint")

@@ -116,8 +116,16 @@ def _upsert_projects(catalog: Catalog, feed_name: str, table: KeyedTable) -> Non
         if any(rules.values()):
             catalog.quarantine(feed_name).append(judged.where("size(failed_rules) > 0"), progress)
             catalog.rule_counts(feed_name).append(_count_by_rule(judged, rules), progress)
-        table.upsert(to_silver(judged), schemas.LOAD_ORDER, progress)
-
+        table.upsert(to_silver(judged), schemas.LOAD_ORDER, {**progress, **written})
+
+    # A stream takes a path only once, and would miss an adopted file that was written again.
+    written = {}
+    for bronze in (one for one in map(catalog.bronze, feeds) if one.adopted):
+        source = f"{bronze.feed.table_name}:written"
+        seen, written[source] = table.position(source), bronze.adopted.last_modified()
+        if seen is not None and seen < written[source]:
+            rows = to_silver(judge(bronze.feed, bronze.adopted_since(seen)))
+            table.upsert(rows, schemas.LOAD_ORDER, {source: written[source]})
     for cohort, stream in feed_streams(catalog, feeds, judge).items():
         table.create(schema_of(to_silver(stream)))
         if any(rules.values()):

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederlake.operators.conform import union_all
-from feederlake.operators.keyed import having_keys
 from feederlake.options import ModelOptions
 from feederlake.schemas import BRONZE_METADATA, CIRCUIT_KEY, PROJECT_KEY
 from feederlake.sources.datasets import dataset_path, read_feed, stream_feed
@@ -46,6 +45,8 @@ class BronzeTable(AppendTable):
         self.feed = feed
         self._history_dir = history_dir
         self._withdrawn = withdrawn
+        path = history_dir and dataset_path(history_dir, feed.table_name)
+        self.adopted = Folder(self.spark, path) if path else None
         self.create({**feed.columns, **BRONZE_METADATA})
 
     def read(self) -> DataFrame:
@@ -61,6 +62,11 @@ class BronzeTable(AppendTable):
     def stream(self) -> DataFrame:
         return self._with_history(self._in_force(super().stream()), stream_feed)
 
+    def adopted_since(self, millis: int) -> DataFrame:
+        """The adopted rows in files that were written after a time."""
+        rows = read_feed(self.spark, self._history_dir, self.feed)
+        return rows.where(F.unix_millis("_metadata.file_modification_time") > millis)
+
     def withdrawn_rows(self, after: int) -> DataFrame:
         """The rows that the withdrawals after a version of their list took out."""
         return super().changes().join(self._withdrawn.changes(after), "file_id", "semi")
@@ -69,9 +75,8 @@ class BronzeTable(AppendTable):
         """Positions of which one moves whenever the table's rows change."""
         name = self.feed.table_name
         extent = {name: self.head().version}
-        if self._history_dir:
-            adopted = Folder(self.spark, dataset_path(self._history_dir, name))
-            extent[f"{name}:adopted"] = adopted.fingerprint()
+        if self.adopted:
+            extent[f"{name}:adopted"] = self.adopted.fingerprint()
         if self._withdrawn.exists():
             extent[WITHDRAWN] = self._withdrawn.head().version
         return extent
@@ -85,7 +90,8 @@ class BronzeTable(AppendTable):
     def _in_force(self, loaded: DataFrame) -> DataFrame:
         if not self._withdrawn.exists():
             return loaded
-        return having_keys(loaded, self._withdrawn.read(), ["file_id"], "anti")
+        withdrawn = self._withdrawn.read()
+        return loaded.join(withdrawn, loaded["file_id"] == withdrawn["file_id"], "anti")
 
     def _with_history(self, loaded: DataFrame, open_history) -> DataFrame:
         if self._history_dir is None:

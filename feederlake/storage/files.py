@@ -77,6 +77,13 @@ class Folder:
 
     def fingerprint(self) -> str:
         """A digest of the path, length and modification time of every file at or below here."""
+        return hashlib.sha256(repr(sorted(self._files())).encode()).hexdigest()
+
+    def last_modified(self) -> int:
+        """When the newest file at or below here was written, in epoch milliseconds."""
+        return max((modified for _, _, modified in self._files()), default=0)
+
+    def _files(self) -> list[tuple[str, int, int]]:
         system, location = self._locate()
         files, pending = [], [location]
         while pending:
@@ -86,7 +93,7 @@ class Folder:
                     pending.append(path)
                 else:
                     files.append((path.toString(), entry.getLen(), entry.getModificationTime()))
-        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+        return files
 
     def _matches(self, pattern: str):
         system, location = self._locate(pattern)

@@ -38,6 +38,14 @@ def test_a_rewritten_feed_refreshes_silver_even_if_it_has_shrunk(spark, tmp_path
     assert_rows(silver, [("C1", 7.0), ("C2", 1.0)])
 
 
+def test_a_project_feed_that_is_rewritten_in_place_reaches_silver(spark, tmp_path):
+    rows = [built("a", "C", 1.0), built("a", "C", 2.0), built("b", "C", 3.0)]
+    for count in (1, 3, 3):
+        data_dir = write_tables(tmp_path / "data", utility2_install_der=rows[:count])
+        silver = jobs.silver_install_der(spark, data_dir, str(tmp_path / "catalog"))
+    assert_rows(silver.select("project_id", "nameplate_rating_mw"), [("a", 2.0), ("b", 3.0)])
+
+
 def test_a_late_row_retracts_a_change_that_was_none(spark, tmp_path):
     rows = [built("a", "C", 1.0), built("a", "C", 2.0, at="2026-03-01")]
     for late in ([], [built("a", "C", 2.0, at="2026-02-01")], []):

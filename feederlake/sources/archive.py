@@ -17,6 +17,7 @@ from feederlake.operators.conform import conform
 from feederlake.sources.datasets import DATASETS, dataset_path, read_dataset
 from feederlake.sources.delimited import read_csv_folder, split_contents
 from feederlake.sources.landing import delivery_folder, receipt_sql, stamped_name
+from feederlake.sources.packed import is_packed, list_packed, unpack_contents
 from feederlake.storage.files import Folder
 
 ARCHIVE = "landing_files"
@@ -37,13 +38,16 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """One row per delivered file, with its whole ``content``."""
     if _has_archive(spark, path):
         return read_dataset(spark, path, ARCHIVE)
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    receipt = receipt_sql()
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_packed())
+    files = texts.selectExpr(
+        "_metadata.file_path", "_metadata.file_modification_time AS modified", "value AS content"
+    ).unionByName(unpack_contents(list_packed(spark.read, path)).drop("file_size"))
+    receipt = receipt_sql("file_path", "modified")
     sources = {
         **receipt,
-        **_folders_sql(Folder(spark, path), "_metadata.file_path"),
+        **_folders_sql(Folder(spark, path), "file_path"),
         "file_name": receipt["source_file"],
-        "content": "value",
+        "content": "content",
     }
     return conform(files, DATASETS[ARCHIVE], sources).where(F.isnotnull("feed"))
 

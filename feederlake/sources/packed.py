@@ -22,6 +22,7 @@ _SUFFIXES = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
 _MAX_BYTES = 2**30
 _CHUNK_BYTES = 2**22
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
+_BROKEN = (OSError, EOFError, zlib.error)
 _LINES = "file_path string, file_size long, modified timestamp, line binary, error string"
 
 
@@ -63,6 +64,20 @@ def unpack_lines(files: DataFrame) -> DataFrame:
     return files.mapInArrow(unpack, _LINES).withColumns({"line": F.expr("string(line)"), **whole})
 
 
+def unpack_contents(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by the text that it holds, or by null if it is broken."""
+
+    @F.udf("binary", useArrow=True)
+    def unpack(content: bytes) -> bytes | None:
+        try:
+            with _open(content) as stream:
+                return stream.read()
+        except _BROKEN:
+            return None
+
+    return files.withColumn("content", unpack("content").cast("string"))
+
+
 def _open(content: bytes) -> BinaryIO:
     if content.startswith(b"\x1f\x8b"):
         return gzip.open(io.BytesIO(content))
@@ -83,7 +98,7 @@ def _read(content: bytes) -> Iterator[tuple[list[bytes], str | None]]:
         with _open(content) as trial:
             while trial.read(_CHUNK_BYTES):
                 pass
-    except (OSError, EOFError, zlib.error) as error:
+    except _BROKEN as error:
         yield [b""], str(error)
         return
     with _open(content) as stream:

@@ -1,5 +1,7 @@
 """The checks on delivered files, run on a landing folder. All file contents are made up."""
 
+import gzip
+
 import pytest
 
 from feederlake import jobs
@@ -57,3 +59,14 @@ def test_an_archived_file_is_cut_between_lines_only(spark, piece_length):
     pieces = split_contents(files, piece_length).collect()
     assert all(piece.header == ["a", "b"] for piece in pieces)
     assert sorted(line for piece in pieces for line in piece.lines) == sorted(lines)
+
+
+def test_misnamed_and_broken_archives_do_not_stop_a_check(spark, tmp_path):
+    text = "master_cdf\nC1\n"
+    deliver(tmp_path, f"{FOLDER}/plain.csv.gz", text)
+    (tmp_path / FOLDER / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / FOLDER / "cut.csv.gz").write_bytes(gzip.compress(text.encode())[:-9])
+    assert jobs.resent_files(spark, str(tmp_path)).count() == 1
+    drift = jobs.bronze_header_drift(spark, str(tmp_path), with_names=True)
+    expected = [("plain.csv.gz", 1), ("packed.csv.gz", 1)]
+    assert_rows(drift.select("file_name", "record_count"), expected)

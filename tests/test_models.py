@@ -184,9 +184,12 @@ def test_saturation_by_trend_by_queue_already_or_never(spark, tmp_path):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_the_trend_beats_expecting_no_growth_on_held_out_months(spark, data_root, scale):
+def test_the_trend_beats_no_growth_and_the_average_trend_on_held_out_months(
+    spark, data_root, scale
+):
     scores = jobs.saturation_trend_backtest(spark, str(data_root / scale)).collect()
     assert len(scores) == 2
     assert all(score.rmse_mw < score.no_growth_rmse_mw for score in scores)
+    assert all(score.rmse_mw < score.average_rmse_mw for score in scores)
     predicted = sum(score.predicted_mw for score in scores)
     assert predicted == pytest.approx(sum(score.actual_mw for score in scores), rel=0.3)

@@ -169,19 +169,25 @@ def _split_crowded(
     A bucket is crowded by paragraphs that share a passage, or are loose variants of one text.
     Two similar sets share a shingle among their rarest ones, and the rarer ones before it bound
     their similarity, so this keeps every similar pair together and parts most others.
+    ``centrality`` tells how close a moved member is to the average of them all.
     """
     crowded = members.where(F.col("members") > limit)
+    roomy = members.where(F.col("members") <= limit).selectExpr(
+        "bucket", "class", "0D AS centrality"
+    )
     if crowded.isEmpty():
-        return members.select("bucket", "class")
+        return roomy
     affected = sets.join(crowded, "class", "semi")
     shingles = affected.selectExpr("class", "explode(shingles) AS bucket")
     by_rarity = (
         per_group(shingles, ["bucket"], ["class"], [F.count("*").alias("frequency")])
         .groupBy("class")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "bucket"))).alias("ordered"))
-        .selectExpr(
-            "class", "size(ordered) AS size", "posexplode(ordered.bucket) AS (rarer, bucket)"
+        .agg(
+            F.sort_array(F.collect_list(F.struct("frequency", "bucket"))).alias("ordered"),
+            F.expr("count(*) AS size"),
+            F.expr("sum(frequency) / sqrt(count(*)) AS centrality"),
         )
+        .selectExpr("class", "size", "centrality", "posexplode(ordered.bucket) AS (rarer, bucket)")
     )
     most_shared = F.expr("size - rarer")
     prefixes = per_group(
@@ -192,17 +198,16 @@ def _split_crowded(
         then=lambda buckets: buckets.where("members > 1"),
     )
     hopeful = prefixes.where(_reaches(most_shared, F.expr("rarer + least_size"), similarity))
-    roomy = members.where(F.col("members") <= limit).select("bucket", "class")
-    return store(roomy.union(hopeful.select("bucket", "class")), "buckets")
+    return store(roomy.union(hopeful.select(*roomy.columns)), "buckets")
 
 
 def _compare_with_leaders(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Add the bucket's ``leader``, its most copied class, and whether the member is ``settled``."""
+    """Add the bucket's ``leader``, its most typical class, and whether a member is ``settled``."""
     led = per_group(
         members.join(sets.select("class", "copies"), "class"),
         ["bucket"],
         ["class"],
-        [F.max(F.struct("copies", "class"))["class"].alias("leader")],
+        [F.max(F.struct("centrality", "copies", "class"))["class"].alias("leader")],
     )
     pairs = led.groupBy("class", "leader").agg(F.collect_list("bucket").alias("buckets"))
     theirs = sets.selectExpr("class AS leader", "shingles AS theirs")

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from feederlake.llm import paragraphs
 from feederlake.llm.documents import keyed_texts
 from feederlake.llm.paragraphs import repeated_paragraphs, tune_bands
 from feederlake.llm.passages import repeated_passages
@@ -37,25 +38,46 @@ def test_bands_reach_the_recall_with_the_most_rows_that_fit():
 @pytest.mark.parametrize("tile_size", [4, 256])
 def test_paragraph_components_match_a_comparison_of_all_pairs(spark, tile_size):
     draw = random.Random(3)
-    paragraphs = [prose(n, 110) for n in range(4)] + [prose("short", 29)] * 2
+    texts = [prose(n, 110) for n in range(4)] + [prose("short", 29)] * 2
     for _ in range(120):
-        paragraphs.append(edited(draw.choice(paragraphs), draw.randint(0, 3), draw))
-    paragraphs += [f"{prose(n, 15)} {prose('passage', 60)}" for n in range(100, 130)]
-    draw.shuffle(paragraphs)
-    long_ones = {n: text.split() for n, text in enumerate(paragraphs) if len(text.split()) >= 30}
+        texts.append(edited(draw.choice(texts), draw.randint(0, 3), draw))
+    texts += [f"{prose(n, 15)} {prose('passage', 60)}" for n in range(100, 130)]
+    draw.shuffle(texts)
+    long_ones = {n: text.split() for n, text in enumerate(texts) if len(text.split()) >= 30}
     sets = {n: set(windows_of(words, 5)) for n, words in long_ones.items()}
     pairs = combinations(sets.items(), 2)
     first = least_reachable(
         sets, [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
     )
 
-    docs = documents(spark, [(n, f"two words\n{text}") for n, text in enumerate(paragraphs)])
+    docs = documents(spark, [(n, f"two words\n{text}") for n, text in enumerate(texts)])
     spans = repeated_paragraphs(keyed_texts(docs), 30, recall=0.999999, tile_size=tile_size)
     expected = [(n, 2, 2 + len(long_ones[n]), first[n]) for n in sets if first[n] < n]
     assert 30 < len(expected) < 110
     assert_rows(spans.select("doc.id", "start", "end", "first_seen_in"), expected)
 
 
+def test_the_crowded_buckets_of_a_large_family_are_settled_by_its_original(spark, monkeypatch):
+    words, draw, texts = prose("original", 100).split(), random.Random(7), []
+    for n in range(1500):
+        places = {draw.randrange(5, 45), draw.randrange(55, 95)}
+        texts.append(" ".join(f"own{n}" if at in places else w for at, w in enumerate(words)))
+
+    seekers, compare = [], paragraphs._compare_the_rest
+
+    def watch(led, *rest):
+        seekers.extend(
+            row[1] for row in led.where("NOT settled").groupBy("bucket").count().collect()
+        )
+        return compare(led, *rest)
+
+    monkeypatch.setattr(paragraphs, "_compare_the_rest", watch)
+    docs = documents(spark, enumerate([*texts, " ".join(words)]))
+    spans = repeated_paragraphs(keyed_texts(docs), 30, recall=0.999999)
+    assert_rows(spans.select("doc.id", "first_seen_in"), [(n, 0) for n in range(1, 1501)])
+    assert max(seekers) <= 256
+
+
 def test_passages_cover_exactly_the_windows_of_earlier_documents(spark):
     draw = random.Random(4)
     source = (prose("source", 300) + " la" * 70).split()

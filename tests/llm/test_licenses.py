@@ -1,3 +1,4 @@
+from feederlake.llm import jobs
 from feederlake.llm.licenses import scan_licenses
 from tests.llm.support import (
     assert_extras_pass_through,
@@ -84,3 +85,17 @@ def test_licences_are_told_by_the_order_of_their_sentences(spark):
     sentences = {row.text: row.license_sentences for row in found}
     assert sentences[MIT_NOTICE + MIT_GRANT] == ["MIT_NOTICE", "MIT_GRANT"]
     assert sentences[None] == []
+
+
+def test_the_job_finds_the_notices_of_the_sample_and_nothing_else(spark, sample_dir):
+    notices = {
+        "under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "under the MIT License.": "MIT",
+        "under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "under the Apache License, Version 2.0.": "Apache-2.0",
+        "All rights reserved.": "LicenseRef-All-Rights-Reserved",
+    }
+    found = {row.doc_id: row.licenses for row in jobs.license_scan(spark, sample_dir).collect()}
+    assert any(found.values())
+    for row in jobs.read_table(spark, sample_dir, "documents").collect():
+        assert set(found[row.doc_id]) == {notices[words] for words in notices if words in row.text}

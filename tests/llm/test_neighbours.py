@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from feederlake.llm import jobs
 from feederlake.llm.neighbours import HashTables, nearest_neighbours
 from tests.support import assert_rows
 
@@ -54,3 +55,15 @@ def test_odd_vectors_and_fewer_candidates_than_asked_for(spark, recall, max_prob
     queries = vectors.where("(vec_id BETWEEN 2 AND 5) IS NOT TRUE")
     found = nearest_neighbours(queries, vectors, recall=recall, tables=1, max_probes=max_probes)
     assert_rows(found, [(1, 1, 4, 1.0), (1, 2, 5, 1.0), (1, 3, 2, 0.6), (1, 4, 3, -1.0)])
+
+
+def test_the_job_reaches_its_recall_on_the_sample(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    rows = jobs.read_table(spark, folder, "embeddings").collect()
+    ids, matrix = np.array([row.vec_id for row in rows]), np.array([row.embedding for row in rows])
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    asked = np.flatnonzero(ids % 50 == 0)
+    truth = {(ids[at], near) for at in asked for near in ids[np.argsort(-units @ units[at])[1:6]]}
+    found = jobs.approximate_neighbours(spark, folder).select("query_id", "vec_id").collect()
+    assert len(found) == len(truth)
+    assert len(truth.intersection(found)) >= 0.9 * len(truth)

@@ -6,12 +6,12 @@ even the most frequent one has a single entry per block. Each hash partition sum
 its part of the count table and joins them with it, and the counts go back to the blocks to be
 summed up per document. Entries cross the shuffles as arrays, which costs a fraction of rows.
 
-Lengths are counted in rising order, because an n-gram can only repeat if both of its shorter
-parts do. That leaves most long n-grams out of the shuffle without changing any score.
+Beyond word pairs, lengths are counted one after another, because an n-gram can only repeat if both
+of its shorter parts do. That leaves most of them out of the shuffle without changing any score.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import count, islice
 from typing import NamedTuple
@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feederlake.llm.arrays import hash_strings, lists, lower_words, mix, ranges, run_bounds
@@ -31,8 +31,8 @@ PUNCTUATION = ".,;:!?\"'()"
 
 _ROW_BYTES = 64
 _HALF_BITS = 32
-_GRAMS = "block long, length int, part long, grams array<long>, occurrences array<int>"
-_COUNTS = {"block": "long", "length": "int", "part": "long", "elsewhere": "array<long>"}
+_GRAMS = "block int, length int, part int, grams array<long>, occurrences array<int>"
+_COUNTS = {"block": "int", "length": "int", "part": "int", "elsewhere": "array<long>"}
 _SCORES = "n_words long, log10_score double, matches array<long>"
 
 
@@ -70,49 +70,56 @@ def score_documents(
     n_blocks = math.ceil((size or 1) / block_bytes)
     open_block = partial(_Block, n_parts=n_blocks, self_scoring=corpus is None)
     digest = F.xxhash64(*rows.columns)
-    block = F.pmod(digest, F.lit(n_blocks))
+    block = F.pmod(digest, F.lit(n_blocks)).cast("int")
     text = F.make_valid_utf8("text")
-    blocks = rows.withColumns({"block": block, "digest": digest, "text": text}).groupBy("block")
+    blocks = _evenly_by(rows.withColumns({"block": block, "digest": digest, "text": text}), "block")
 
     counts = conform(docs.sparkSession.range(0), _COUNTS)
-    for length in range(1, order + 1):
-        slices = bigram_slices if length == 2 else 1
-        informed = blocks.cogroup(counts.groupBy("block"))
+    passes = [([1, 2][:order], bigram_slices), *(([length], 1) for length in range(3, order + 1))]
+    for lengths, slices in passes:
+        informed = blocks.cogroup(_evenly_by(counts, "block"))
         for turn in range(slices):
-            grams = informed.applyInArrow(_exploder(open_block, length, turn, slices), _GRAMS)
-            joined = grams.groupBy("part").applyInArrow(_count_and_join, ddl(_COUNTS))
+            grams = informed.applyInArrow(_exploder(open_block, lengths, turn, slices), _GRAMS)
+            joined = _evenly_by(grams, "part").applyInArrow(_count_and_join, ddl(_COUNTS))
             counts = counts.union(store(joined, "ngram-counts"))
 
     def score(rows: pa.Table, received: pa.Table) -> pa.Table:
         return open_block(rows, received).scores(order, backoff)
 
     id_type = docs.select("doc_id").schema[0].dataType.simpleString()
-    scores = blocks.cogroup(counts.groupBy("block")).applyInArrow(
+    scores = blocks.cogroup(_evenly_by(counts, "block")).applyInArrow(
         score, f"doc_id {id_type}, {_SCORES}"
     )
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
+def _evenly_by(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a running number. Hashing it would give some tasks several times their share."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, number).groupBy(number)
+
+
 def _exploder(
-    open_block: Callable[..., "_Block"], length: int, turn: int, turns: int
+    open_block: Callable[..., "_Block"], lengths: Sequence[int], turn: int, turns: int
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A function that lists a block's distinct n-grams for the hash partitions of one turn."""
 
     def explode(rows: pa.Table, received: pa.Table) -> pa.Table:
-        block = open_block(rows, received)
-        grams = next(islice(block.grams(), length - 1, None))
-        slots, parts = _by_partition(grams.hashes, block.n_parts)
-        slots, parts = slots[parts % turns == turn], parts[parts % turns == turn]
-        first, after = run_bounds(parts)
-        return pa.table(
-            {
+        block, tables = open_block(rows, received), []
+        for length, grams in islice(enumerate(block.grams(), 1), min(lengths) - 1, max(lengths)):
+            slots, parts = _by_partition(grams.hashes, block.n_parts)
+            in_turn = parts % turns == turn
+            slots, parts = slots[in_turn], parts[in_turn]
+            first, after = run_bounds(parts)
+            entries = {
                 "block": pa.repeat(rows["block"][0], len(first)),
                 "length": np.full(len(first), length, np.int32),
                 "part": parts[first],
                 "grams": lists(grams.hashes[slots].view(np.int64), after - first),
                 "occurrences": lists(grams.counts[slots].astype(np.int32), after - first),
             }
-        )
+            tables.append(pa.table(entries))
+        return pa.concat_tables(tables)
 
     return explode
 
@@ -134,7 +141,7 @@ def _by_partition(hashes: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndar
     """The slots of n-grams in the order in which they are sent and answered, and their parts."""
     parts = (hashes % n_parts).astype(np.min_scalar_type(n_parts))
     slots = np.argsort(parts, kind="stable")
-    return slots, parts[slots].astype(np.int64)
+    return slots, parts[slots].astype(np.int32)
 
 
 class _Grams(NamedTuple):
@@ -176,8 +183,9 @@ class _Block:
                 counts[sent] += pc.list_flatten(answers["elsewhere"]).to_numpy()
             yield _Grams(ends, slots, hashes, counts)
 
-            repeats = (counts >= self._least_count)[slots]
-            ends, slots = ends[repeats], slots[repeats]
+            if length > 1:
+                repeats = (counts >= self._least_count)[slots]
+                ends, slots = ends[repeats], slots[repeats]
             follows = (np.diff(ends) == 1) & (np.diff(self._owners[ends]) == 0)
             ends = ends[1:][follows]
             slots, pairs = pd.factorize(_pair(slots[:-1][follows], self._words[ends]))

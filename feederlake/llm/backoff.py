@@ -51,7 +51,7 @@ def score_documents(
     no other row has counts as ``backoff`` occurrences. ``matches[n]`` is the number of words
     that were scored by an n-gram, with the unknown ones at 0. Words are lower-cased, split at
     white space and stripped of sentence punctuation; n-grams are known by a 64-bit hash. Given a
-    ``corpus``, such as trusted texts, the counts are those of its ``text`` instead.
+    ``corpus`` of other documents, such as trusted ones, all counts come from that instead.
 
     A task holds about ``block_bytes`` of text at a time. The largest table, that of word pairs,
     is built in ``bigram_slices`` hash ranges in turn, to bound the disk space of its shuffle.
@@ -65,7 +65,7 @@ def score_documents(
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
     rows = docs.select("doc_id", "text", F.lit(True).alias("scored"))
     if corpus is not None:
-        rows = rows.unionByName(corpus.select("text", F.lit(False).alias("scored")), True)
+        rows = rows.union(corpus.select("doc_id", "text", F.lit(False)))
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
     n_blocks = math.ceil((size or 1) / block_bytes)
     open_block = partial(_Block, n_parts=n_blocks, self_scoring=corpus is None)
@@ -86,7 +86,7 @@ def score_documents(
     def score(rows: pa.Table, received: pa.Table) -> pa.Table:
         return open_block(rows, received).scores(order, backoff)
 
-    id_type = docs.select("doc_id").schema[0].dataType.simpleString()
+    id_type = rows.schema["doc_id"].dataType.simpleString()
     scores = blocks.cogroup(_evenly_by(counts, "block")).applyInArrow(
         score, f"doc_id {id_type}, {_SCORES}"
     )

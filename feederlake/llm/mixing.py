@@ -83,7 +83,8 @@ def plan_mixture(
     quotas = targets.where("target >= 1").select(
         source_key, "source_size", F.floor("target").alias("quota")
     )
-    draws = _draw_blocks(quotas, block_words, shard_blocks, seed)
+    # Unless stored, Spark takes the draws to be as few as the quotas, and broadcasts them.
+    draws = store(_draw_blocks(quotas, block_words, shard_blocks, seed), "draws")
 
     order = [F.xxhash64(F.lit(seed), "doc"), "doc"]
     documents = sizes.where("size > 0").select(source_key, "doc", "size")

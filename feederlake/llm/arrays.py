@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES_AT_A_TIME = 2**21
+TEXT_BYTES_AT_A_TIME = 2**20
 
 _BASE = 0x9E3779B97F4A7C15
 

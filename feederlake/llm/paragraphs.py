@@ -60,7 +60,8 @@ def repeated_paragraphs(
     members = _split_crowded(members, sets, similarity, tile_size)
     led = store(_compare_with_leaders(members, sets, similarity), "leaders")
     to_leaders = led.where("settled").selectExpr("class AS one", "leader AS other")
-    links = to_leaders.union(_compare_the_rest(led, sets, similarity, tile_size))
+    # Stored, or each task would keep a second Python process alive for the components.
+    links = store(to_leaders.union(_compare_the_rest(led, sets, similarity, tile_size)), "links")
 
     components = connected_components(links, "one", "other").toDF("class", "component")
     places = paragraphs.drop("buckets")

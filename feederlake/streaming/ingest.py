@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +64,11 @@ class _Loader:
     def run(self) -> None:
         lines = read_lines(file_stream(self.spark), self.folder, only=~is_packed())
         drain(lines, self.table.checkpoint("landing"), self._load)
-        if self._has_packed_files():
+        if self._has_packed_files:
             files = list_packed(file_stream(self.spark), self.folder)
             drain(files, self.table.checkpoint("landing-packed"), self._load_packed)
 
+    @cached_property
     def _has_packed_files(self) -> bool:
         return bool(list_packed(self.spark.read, self.folder).inputFiles())
 
@@ -98,7 +100,7 @@ class _Loader:
         if unknown and self.catalog.options.infer_column_types:
             # A run may take several batches. No earlier file has these names, so all can be read.
             is_large = Folder(self.spark, self.folder).size() > batch_bytes(self.spark)
-            if is_large or self._has_packed_files():
+            if is_large or self._has_packed_files:
                 batch = read_csv_folder(self.spark, self.folder)
             inferred = batch.records(unknown).agg(*map(narrowest_type, unknown)).first()
             types.update(zip(unknown.values(), inferred, strict=True))

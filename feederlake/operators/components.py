@@ -67,8 +67,10 @@ def _join_up_partitions(links: DataFrame, links_in_memory: int) -> DataFrame:
             held.append(batch)
             size += batch.num_rows
             if size >= links_in_memory:
-                yield _to_stars(held)
-                held, size = [], 0
+                # The last node may have more links. Parted from them, it could be so in every pass.
+                stars = _to_stars(held)
+                yield stars[:-1]
+                held, size = [stars[-1:]], 1
         if size:
             yield _to_stars(held)
 

@@ -13,12 +13,13 @@ from feederlake.storage.scratch import store
 _LINE_BREAK = r"\n(?=[ \t\x0B\f\r]*+\S)"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """Delete each run of lines that also starts earlier, in order of ``doc_id`` and line.
 
-    A run needs ``min_lines`` lines, or is one line of ``min_chars`` characters, so a short line
-    like a closing brace goes only with its surroundings. Lines compare without the white space
-    around them. Runs may repeat within a document, and the first copy of every line stays.
+    By default every later copy of a line goes, however short. A greater ``min_lines`` spares lines
+    under ``min_chars`` characters, like closing braces in code, unless they lie in a repeated run
+    of so many lines. Lines compare without the white space around them. Runs may repeat within a
+    document, and the first copy of every line stays.
 
     Every row is returned with its new ``text``, ``removed_lines`` and ``removed_runs``: the
     maximal deleted runs as ``start`` and ``end`` line, and ``first_seen_in``, the least id that

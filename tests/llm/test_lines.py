@@ -63,7 +63,24 @@ def test_deleted_lines_match_a_scan_of_the_corpus(spark, spread_out, min_lines):
         assert (row.text, row.removed_lines) == ("\n".join(left), len(gone))
 
 
-def test_blank_lines_padding_and_odd_rows(spark, stored_plans):
+def test_a_short_line_between_unique_ones_stays_only_once(spark):
+    rows = [(n, f"head {n}\nShare this\nbody {n}\n-\nfoot {n}\n-") for n in range(3)]
+    found = remove_repeated_lines(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in found} == {
+        0: "head 0\nShare this\nbody 0\n-\nfoot 0",
+        1: "head 1\nbody 1\nfoot 1",
+        2: "head 2\nbody 2\nfoot 2",
+    }
+
+
+@pytest.mark.parametrize(
+    "options, second_text, second_runs",
+    [
+        ({}, "\nbody two", [(1, 3, 1), (4, 5, 1)]),
+        ({"min_lines": 2}, "\nbody two\n}\n", [(1, 3, 1)]),
+    ],
+)
+def test_blank_lines_padding_and_odd_rows(spark, stored_plans, options, second_text, second_runs):
     rows = [
         (1, "head\nmenu\n\nbody one\n}"),
         (2, "\n  head\r\n\n \nmenu\nbody two\n}\n"),
@@ -71,11 +88,11 @@ def test_blank_lines_padding_and_odd_rows(spark, stored_plans):
         (4, "x\nx\nx\nx"),
     ]
     docs = documents(spark, [*rows, *odd_rows()]).selectExpr("*", "1 AS removed_runs")
-    result = remove_repeated_lines(docs)
+    result = remove_repeated_lines(docs, **options)
     assert_no_python([*stored_plans, plan_of(result)])
     found = result.collect()
     assert_extras_pass_through(found)
-    cleaned = [rows[0], (2, "\nbody two\n}\n"), (3, ""), (4, "x")]
+    cleaned = [rows[0], (2, second_text), (3, ""), (4, "x")]
     assert Counter((row.doc_id, row.text) for row in found) == Counter([*cleaned, *odd_rows()])
     runs = {row.doc_id: row.removed_runs for row in found if row.removed_lines}
-    assert runs == {2: [(1, 3, 1)], 3: [(0, 4, 1)], 4: [(1, 4, 4)]}
+    assert runs == {2: second_runs, 3: [(0, 4, 1)], 4: [(1, 4, 4)]}

@@ -48,14 +48,16 @@ def repeated_paragraphs(
     ``texts`` has ``doc`` and ``text``. A paragraph is a line of at least ``min_words`` words.
     Similar paragraphs, and those similar to them, form a component, which stays only in the
     document with the least id. Pairs at the threshold are found with probability ``recall``, and
-    closer ones more surely. ``tile_size`` bounds the work of a task and loses no pair.
+    closer ones more surely. ``tile_size`` bounds the work of a task and loses no pair. A paragraph
+    that is shorter than a shingle is similar only to its equals.
     """
-    if min_words < shingle_words:
-        raise ValueError("min_words must be at least shingle_words")
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
     similarity = Fraction(str(threshold))
     bands, rows = tune_bands(threshold, recall, max_hashes)
     paragraphs = store(_sketches(texts, min_words, shingle_words, bands, rows), "paragraphs")
-    members = store(_collisions(paragraphs, bands), "collisions")
+    shingled = paragraphs.where(F.col("end") - F.col("start") >= shingle_words)
+    members = store(_collisions(shingled, bands), "collisions")
     sets = store(_shingle_sets(texts, paragraphs, members, shingle_words), "shingle-sets")
     members = _split_crowded(members, sets, similarity, tile_size)
     led = store(_compare_with_leaders(members, sets, similarity), "leaders")
@@ -92,9 +94,10 @@ def _sketches(
             offsets = starts - starts[lines.offsets.to_numpy()[owners]]
             chosen = sizes >= min_words
             starts, offsets, sizes = starts[chosen], offsets[chosen], sizes[chosen]
-            hasher, counts = SpanHasher(words), sizes - shingle_words + 1
+            hasher, counts = SpanHasher(words), np.maximum(sizes - shingle_words + 1, 1)
             firsts = ranges(starts, counts)
-            shingles = hasher(firsts, firsts + shingle_words).view(np.uint64)
+            widths = np.repeat(np.minimum(sizes, shingle_words), counts)
+            shingles = hasher(firsts, firsts + widths).view(np.uint64)
             buckets = np.zeros((len(starts), bands), np.uint64)
             for (band, _), multiplier in np.ndenumerate(multipliers):
                 least = np.minimum.reduceat(shingles * multiplier, np.cumsum(counts) - counts)

@@ -11,7 +11,7 @@ from feederlake.storage.scratch import store
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, paragraph_words: int = 30, passage_words: int | None = 50, **banding: float
+    docs: DataFrame, paragraph_words: int = 1, passage_words: int | None = 50, **banding: float
 ) -> DataFrame:
     """Remove the paragraphs and passages that a document with a lesser id also has.
 
@@ -24,7 +24,7 @@ def remove_repeated_substrings(
     and ``end`` word, and ``first_seen_in``, the least id that holds such text. A cut leaves a
     line break, so that it makes up no new sentence.
 
-    Null, empty and short texts and rows without an id are returned as they are; a complete copy
+    Null, empty and blank texts and rows without an id are returned as they are; a complete copy
     becomes empty. Texts are read whole. Rows that share an id remove nothing from each other.
     Other columns pass through, unless a result has their name. No rows give none.
     """

@@ -112,3 +112,12 @@ def test_later_copies_are_cut_and_everything_else_is_left_alone(spark):
     assert Counter((row.doc_id, row.text) for row in found) == Counter([*cleaned, *odd_rows()])
     spans = {row.doc_id: row.removed_spans for row in found if row.removed_words}
     assert spans == {2: [(0, 146, 1)], 3: [(1, 47, 1)], 4: [(40, 91, 1)]}
+
+
+def test_short_paragraphs_go_like_long_ones(spark):
+    lines = [prose(("line", n), n) for n in (1, 4, 5, 12, 29)]
+    wrapped = [prose(("wrapped", n), 14) for n in range(3)]
+    originals = {1: "\n".join(lines), 2: "\n".join(wrapped), 3: f"{lines[1]} more"}
+    copies = {4: originals[1], 5: "\n".join(f"{line} too" for line in wrapped), 6: lines[0]}
+    found = remove_repeated_substrings(documents(spark, (originals | copies).items())).collect()
+    assert {row.doc_id: row.text for row in found} == originals | dict.fromkeys(copies, "")

@@ -31,7 +31,8 @@ class Rule(NamedTuple):
 
 # Every known sentence holds one of these stems. Text without any is not looked at further.
 CUES = tuple(
-    "licen right permi distribut warrant liable domain commons advertising gpl cc0 under".split()
+    "licen right permi distribut warrant liable domain commons advertising gpl cc0 under "
+    "covered governed subject endorse".split()
 )
 
 # Sentences of licence texts and notices.

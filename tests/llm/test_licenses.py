@@ -99,3 +99,17 @@ def test_the_job_finds_the_notices_of_the_sample_and_nothing_else(spark, sample_
     assert any(found.values())
     for row in jobs.read_table(spark, sample_dir, "documents").collect():
         assert set(found[row.doc_id]) == {notices[words] for words in notices if words in row.text}
+
+
+def test_skipping_sentences_without_a_cue_changes_no_result(spark):
+    notices = {
+        "This work is covered by CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Use is governed by Apache 2.0.": ["Apache-2.0"],
+        "Subject to the terms of MPL 2.0.": ["MPL-2.0"],
+        BSD_2 + NO_ENDORSEMENT.replace("permission", "consent"): ["BSD-3-Clause"],
+    }
+    docs = documents(spark, enumerate([*notices, *CASES]))
+    found = sorted(scan_licenses(docs).collect())
+    # Every sentence holds the empty cue.
+    assert found == sorted(scan_licenses(docs, cues=[""]).collect())
+    assert {row.text: row.licenses for row in found[: len(notices)]} == notices

@@ -83,7 +83,7 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every document without the paragraphs and passages that earlier ones hold."""
+    """Return every document without the paragraphs and passages that came up earlier."""
     return remove_repeated_substrings(_texts(spark, data_dir))
 
 

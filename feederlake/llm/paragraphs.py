@@ -1,4 +1,4 @@
-"""Finding paragraphs that nearly repeat those of earlier documents, by MinHash banding.
+"""Finding paragraphs that nearly repeat earlier ones, by MinHash banding.
 
 Equal paragraphs are folded into one class first. Classes that collide in a band are verified by
 their exact Jaccard similarity, without listing the pairs of a bucket: all members are compared
@@ -14,7 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feederlake.llm.arrays import SpanHasher, in_small_batches, lists, lower_words, mix, ranges
@@ -46,10 +46,10 @@ def repeated_paragraphs(
     """``doc``, ``start``, ``end`` in words and ``first_seen_in`` of the paragraphs to remove.
 
     ``texts`` has ``doc`` and ``text``. A paragraph is a line of at least ``min_words`` words.
-    Similar paragraphs, and those similar to them, form a component, which stays only in the
-    document with the least id. Pairs at the threshold are found with probability ``recall``, and
-    closer ones more surely. ``tile_size`` bounds the work of a task and loses no pair. A paragraph
-    that is shorter than a shingle is similar only to its equals.
+    Similar paragraphs, and those similar to them, form a component. Only its first member in the
+    document with the least id stays. Pairs at the threshold are found with probability ``recall``,
+    and closer ones more surely. ``tile_size`` bounds the work of a task and loses no pair. A
+    paragraph that is shorter than a shingle is similar only to its equals.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -73,11 +73,19 @@ def repeated_paragraphs(
         places,
         ["class"],
         ["doc"],
-        [F.min("doc.id").alias("first")],
-        then=lambda classes: classes.join(earliest.select("class", "earliest"), "class", "left"),
+        [F.min("doc.id").alias("first"), F.count("*").alias("copies")],
+        then=lambda classes: classes.join(earliest.drop("id"), "class", "left").where(
+            "copies > 1 OR component IS NOT NULL"
+        ),
     )
     origin = F.coalesce("earliest", "first").alias("first_seen_in")
-    return dated.select("doc", "start", "end", origin).where("doc.id > first_seen_in")
+    alike_in_document = Window.partitionBy("doc", F.coalesce("component", "class"))
+    opening = F.min("start").over(alike_in_document).alias("opening")
+    return (
+        dated.select("doc", "start", "end", origin, opening)
+        .where("doc.id > first_seen_in OR start > opening")
+        .drop("opening")
+    )
 
 
 def _sketches(

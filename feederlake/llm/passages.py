@@ -4,17 +4,19 @@ Every window of words gets a MinHash of one row, its anchor. Neighbouring window
 same one, so a document shrinks to a few stretches (Schleimer et al., "Winnowing", 2003), and equal
 windows always collide. A stretch that an earlier document has whole is settled at once. Single
 windows are compared only where colliding stretches differ, which is at the edges of passages.
+Repeats within a document are found by the task that reads it.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.llm.arrays import SpanHasher, in_small_batches, lower_words, ranges, run_bounds
+from feederlake.llm.arrays import SpanHasher, in_small_batches, lower_words, mix, ranges, run_bounds
 from feederlake.llm.groups import per_group
 from feederlake.storage.scratch import store
 
@@ -23,10 +25,11 @@ def repeated_passages(texts: DataFrame, window_words: int) -> DataFrame:
     """``doc``, ``start``, ``end`` in words and ``first_seen_in`` of the stretches to remove.
 
     ``texts`` has ``doc`` and ``text``. The stretches cover exactly the windows of ``window_words``
-    words that a document with a lesser id also has.
+    words that a document with a lesser id also has, or that start earlier in the same document.
     """
+    winnowed = store(_stretches(texts, window_words), "anchors")
     colliding = per_group(
-        store(_stretches(texts, window_words), "anchors"),
+        winnowed.where("NOT echo").drop("echo"),
         ["anchor"],
         ["doc.id"],
         [F.expr("min(doc.id) < max(doc.id) AS shared")],
@@ -52,7 +55,9 @@ def repeated_passages(texts: DataFrame, window_words: int) -> DataFrame:
         then=lambda contents: contents.where("first_seen_in < last_seen_in"),
     ).withColumn("end", F.col("start") + window_words)
     columns = ["doc", "start", "end", "first_seen_in"]
-    return stretches.select(columns).union(repeats.select(columns)).where("doc.id > first_seen_in")
+    shared = stretches.select(columns).union(repeats.select(columns))
+    echoes = winnowed.where("echo").withColumn("first_seen_in", F.col("doc.id"))
+    return shared.where("doc.id > first_seen_in").union(echoes.select(columns))
 
 
 def _first_holders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,7 +73,10 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _stretches(texts: DataFrame, window_words: int) -> DataFrame:
-    """The runs of windows with one ``anchor``: their place and a hash of their ``content``."""
+    """The runs of windows with one ``anchor``: their place and a hash of their ``content``.
+
+    Further rows, marked as ``echo``, are the runs of windows that their document had before.
+    """
     # Long enough not to collide by chance, and short enough to last for many windows.
     shingle_words = max(window_words // 3, 1)
 
@@ -81,7 +89,10 @@ def _stretches(texts: DataFrame, window_words: int) -> DataFrame:
             counts = np.maximum(sizes - window_words + 1, 0)
             windows, owners = ranges(origins, counts), np.repeat(np.arange(len(sizes)), counts)
             anchors = _sliding_minimum(shingles, window_words - shingle_words + 1)[windows]
-            first, after = run_bounds(owners, anchors)
+            contents = hasher(windows, windows + window_words).view(np.uint64)
+            again = pd.Index(contents + mix(owners.astype(np.uint64))).duplicated()
+            anchored, runs = (np.array(run_bounds(owners, key)) for key in (anchors, again))
+            first, after = np.hstack([anchored, runs[:, again[runs[0]]]])
             starts, ends, owners = windows[first], windows[after - 1] + window_words, owners[first]
             yield pa.record_batch(
                 {
@@ -90,11 +101,14 @@ def _stretches(texts: DataFrame, window_words: int) -> DataFrame:
                     "end": (ends - origins[owners]).astype(np.int32),
                     "anchor": anchors[first],
                     "content": hasher(starts, ends),
+                    "echo": np.arange(len(first)) >= anchored.shape[1],
                 }
             )
 
     doc = texts.schema["doc"].dataType.simpleString()
-    return texts.mapInArrow(winnow, f"doc {doc}, start int, end int, anchor long, content long")
+    return texts.mapInArrow(
+        winnow, f"doc {doc}, start int, end int, anchor long, content long, echo boolean"
+    )
 
 
 def _windows(texts: DataFrame, window_words: int) -> DataFrame:

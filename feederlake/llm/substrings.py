@@ -1,4 +1,4 @@
-"""Cutting text out of documents that earlier documents already hold."""
+"""Cutting text out of documents that came up earlier in the corpus."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from feederlake.storage.scratch import store
 def remove_repeated_substrings(
     docs: DataFrame, paragraph_words: int = 1, passage_words: int | None = 50, **banding: float
 ) -> DataFrame:
-    """Remove the paragraphs and passages that a document with a lesser id also has.
+    """Remove the paragraphs and passages that came before, in their document or under a lesser id.
 
     Paragraphs of at least ``paragraph_words`` words go if they are similar; ``banding`` takes the
     options of :func:`repeated_paragraphs`. A passage set into another paragraph is not similar as

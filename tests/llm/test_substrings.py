@@ -78,7 +78,7 @@ def test_the_crowded_buckets_of_a_large_family_are_settled_by_its_original(spark
     assert max(seekers) <= 256
 
 
-def test_passages_cover_exactly_the_windows_of_earlier_documents(spark):
+def test_passages_cover_exactly_the_windows_that_came_before(spark):
     draw = random.Random(4)
     source = (prose("source", 300) + " la" * 70).split()
     texts = []
@@ -88,9 +88,9 @@ def test_passages_cover_exactly_the_windows_of_earlier_documents(spark):
         texts.append(" ".join([prose(n, n % 7), "\n".join(passage), prose(-n, n % 5)]))
     seen, expected = set(), set()
     for n, text in enumerate(texts):
-        windows = windows_of(words_of(text), 50)
-        expected |= {(n, at + k) for at, w in enumerate(windows) if w in seen for k in range(50)}
-        seen.update(windows)
+        for at, window in enumerate(windows_of(words_of(text), 50)):
+            expected |= {(n, at + k) for k in range(50) if window in seen}
+            seen.add(window)
 
     spans = repeated_passages(keyed_texts(documents(spark, enumerate(texts))), 50).collect()
     assert {(span.doc.id, at) for span in spans for at in range(span.start, span.end)} == expected
@@ -121,3 +121,14 @@ def test_short_paragraphs_go_like_long_ones(spark):
     copies = {4: originals[1], 5: "\n".join(f"{line} too" for line in wrapped), 6: lines[0]}
     found = remove_repeated_substrings(documents(spark, (originals | copies).items())).collect()
     assert {row.doc_id: row.text for row in found} == originals | dict.fromkeys(copies, "")
+
+
+def test_repeats_within_a_document_keep_only_the_first(spark):
+    paragraph, passage = prose("paragraph", 35), prose("passage", 55)
+    echoing = (1, f"{paragraph}\none\n{paragraph}\ntwo\n{paragraph} indeed")
+    rows = [echoing, echoing, (2, f"start {passage} middle {passage} end")]
+    found = remove_repeated_substrings(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, row.text, row.removed_spans) for row in found) == [
+        *[(1, f"{paragraph}\none\ntwo", [(36, 71, 1), (72, 108, 1)])] * 2,
+        (2, f"start {passage} middle\nend", [(57, 112, 2)]),
+    ]

@@ -5,7 +5,8 @@ A table files each unit vector under the slots of several Gaussian projections (
 (Lv et al., 2007). What it finds in all tables is merged and ranked by the exact cosine.
 
 How many buckets to visit is measured, not guessed: a sample of the queries is answered exactly,
-and the probes are raised until they reach enough of its true neighbours.
+and the probes are raised until they reach enough of its true neighbours. If that takes too many,
+projections are dropped, which makes the buckets larger.
 """
 
 import logging
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from feederlake.llm.arrays import lists, ranges, run_bounds
@@ -84,9 +85,9 @@ def nearest_neighbours(
 
     Both inputs have an integer ``vec_id`` and an ``embedding``. Every vector is indexed. A query
     does not find its own id, and ties go to the lesser id. The probes are chosen to reach
-    ``recall`` on at most ``sample_queries`` queries. If ``max_probes`` cannot, and for queries
-    that find fewer than ``k``, the search is exhaustive. A task holds about ``tile_values``
-    numbers of each side, however full a bucket is.
+    ``recall`` on at most ``sample_queries`` queries. If ``max_probes`` cannot, the tables get
+    fewer projections until they can. For queries that find fewer than ``k``, the search is
+    exhaustive. A task holds about ``tile_values`` numbers of each side, however full a bucket is.
 
     Rows without an id, and vectors that are null, zero or hold null or non-finite numbers, take
     no part. Vectors of different lengths are not compared. A repeated id is listed once, with its
@@ -101,10 +102,11 @@ def nearest_neighbours(
         return _search(asked, vectors, _ONE_BUCKET, 1, k, tile_values)
 
     sample = store(queries.orderBy(F.xxhash64("id"), "vector").limit(sample_queries), "sample")
-    probes = _calibrate(index, sample, _best(exhaustive(sample), k), vectors, recall, max_probes)
-    if probes is None:
-        logger.warning("%d probes miss a recall of %s; searching exhaustively", max_probes, recall)
-        return _best(exhaustive(queries), k)
+    truth = _with_vectors(sample, _best(exhaustive(sample), k), vectors)
+    # This ends, since tables without projections miss nothing.
+    while (probes := _calibrate(index, truth, recall, max_probes)) is None:
+        index = HashTables(tables, index.projections * 3 // 4, seed)
+        logger.warning("%d probes miss a recall of %s; trying %s", max_probes, recall, index)
     found = store(_best(_search(queries, vectors, index, probes, k, tile_values), k), "neighbours")
     answered = found.where(F.col("rank") == k).selectExpr("query_id AS id")
     short = store(queries.join(answered, "id", "anti"), "short-queries")
@@ -125,17 +127,10 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return merged.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _calibrate(
-    index: HashTables,
-    sample: DataFrame,
-    truth: DataFrame,
-    vectors: DataFrame,
-    recall: float,
-    max_probes: int,
-) -> int | None:
-    """The fewest probes per table that reach the given share of the sample's true neighbours."""
+def _with_vectors(sample: DataFrame, truth: DataFrame, vectors: DataFrame) -> list[Row]:
+    """The vector of each sampled ``query``, and those of its true ``neighbours``."""
     asked = truth.join(F.broadcast(sample.toDF("query_id", "query")), "query_id")
-    pairs = (
+    return (
         vectors.join(F.broadcast(asked), F.expr("id = vec_id AND size(vector) = size(query)"))
         .groupBy("query_id", "vec_id", "query")
         .agg(F.min("vector").alias("vector"))
@@ -143,7 +138,11 @@ def _calibrate(
         .agg(F.collect_list("vector").alias("neighbours"))
         .collect()
     )
-    cases = [(_scaled([row.query]), index.probe(_scaled(row.neighbours), 1)) for row in pairs]
+
+
+def _calibrate(index: HashTables, truth: list[Row], recall: float, max_probes: int) -> int | None:
+    """The fewest probes per table that reach the given share of the sample's true neighbours."""
+    cases = [(_scaled([row.query]), index.probe(_scaled(row.neighbours), 1)) for row in truth]
     probes = 1
     while cases:
         probes = min(probes * 4, max_probes)

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from feederlake.llm import jobs
+from feederlake.llm import jobs, neighbours
 from feederlake.llm.neighbours import HashTables, nearest_neighbours
 from tests.support import assert_rows
 
@@ -67,3 +67,20 @@ def test_the_job_reaches_its_recall_on_the_sample(spark, data_root):
     found = jobs.approximate_neighbours(spark, folder).select("query_id", "vec_id").collect()
     assert len(found) == len(truth)
     assert len(truth.intersection(found)) >= 0.9 * len(truth)
+
+
+def test_too_few_probes_lead_to_larger_buckets_and_not_to_a_full_scan(spark, monkeypatch):
+    searches, search = [], neighbours._search
+
+    def watch(queries, vectors, index, *rest):
+        searches.append((queries.count(), index.projections > 0))
+        return search(queries, vectors, index, *rest)
+
+    monkeypatch.setattr(neighbours, "_search", watch)
+    matrix = np.random.default_rng(3).normal(size=(600, 24))
+    vectors = spark.createDataFrame(enumerate(matrix.tolist()), SCHEMA)
+    found = nearest_neighbours(vectors, vectors, sample_queries=60, max_probes=1).collect()
+    assert searches == [(60, False), (600, True)]
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    truth = np.argsort(-units @ units.T)[:, 1:6]
+    assert sum(row.vec_id in truth[row.query_id] for row in found) >= 0.9 * truth.size

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feederlake.llm.documents import split_words
+from feederlake.llm.documents import let, split_words
 from feederlake.storage.scratch import store
 
 # The kinds of character whose share describes a text: capitals, digits, symbols and full stops.
@@ -20,11 +20,14 @@ _MIN_LIFT = 4
 _MIN_G = 10.83
 # Texts count as one if so many of their least word hashes are equal.
 _SKETCH = 4
+# A stem is a word without an ending of up to so many letters. It pools the word's rare forms.
+_LONGEST_ENDING = 4
+_SHORTEST_STEM = 3
 
 
 @dataclass(frozen=True)
 class FaultModel:
-    """The log-odds of a fault as an intercept plus weights of shape features and cue words."""
+    """The log-odds of a fault as an intercept plus weights of shape, cue words and stems."""
 
     name: str
     base_rate: float = 0.0
@@ -98,13 +101,29 @@ def _with_features(texts: DataFrame) -> DataFrame:
     )
 
 
+def _with_stems(words: Column) -> Column:
+    """The words, and their stems with a hyphen for the ending. A stem can come several times."""
+
+    def stems(ending: int) -> Column:
+        long_enough = F.filter(words, lambda word: F.length(word) >= _SHORTEST_STEM + ending)
+        return F.transform(
+            long_enough, lambda word: F.concat(F.left(word, F.length(word) - ending), F.lit("-"))
+        )
+
+    return F.concat(words, *map(stems, range(1, _LONGEST_ENDING + 1)))
+
+
 def _among(vocabulary: Column, cues: Sequence[str]) -> Column:
-    return F.filter(vocabulary, lambda word: word.isin(*cues))
+    """The cues that a text holds. Only a word that begins like a cue can give one."""
+    beginnings = sorted({cue[:_SHORTEST_STEM] for cue in cues})
+    hopeful = F.filter(vocabulary, lambda word: word.substr(1, _SHORTEST_STEM).isin(*beginnings))
+    return F.array_distinct(F.filter(let(hopeful, _with_stems), lambda word: word.isin(*cues)))
 
 
 def _choose_cues(sample: DataFrame, n_faulty: int, n_sound: int, max_cues: int) -> list[str]:
-    """The words that most significantly point to the fault."""
-    counts = sample.select(F.explode("vocabulary").alias("word"), "faulty").groupBy("word")
+    """The words and the stems that most significantly point to the fault, ``max_cues`` of each."""
+    terms = F.array_distinct(_with_stems(F.col("vocabulary")))
+    counts = sample.select(F.explode(terms).alias("word"), "faulty").groupBy("word")
     counts = counts.agg(F.count_if("faulty").alias("bad"), F.count_if(~F.col("faulty")).alias("ok"))
     bad, ok = F.col("bad"), F.col("ok")
 
@@ -117,7 +136,9 @@ def _choose_cues(sample: DataFrame, n_faulty: int, n_sound: int, max_cues: int)
         - log_likelihood(F.lit(n_faulty), F.lit(n_sound))
     )
     telling = counts.where((bad * n_sound >= _MIN_LIFT * ok * n_faulty) & (g >= _MIN_G))
-    return [row.word for row in telling.orderBy(g.desc(), "word").limit(max_cues).collect()]
+    of_a_kind = Window.partitionBy(F.col("word").endswith("-")).orderBy(g.desc(), "word")
+    ranked = telling.select("word", F.row_number().over(of_a_kind).alias("rank"))
+    return sorted(row.word for row in ranked.where(F.col("rank") <= max_cues).collect())
 
 
 def _fit(name: str, sample: DataFrame, max_rows: int, max_cues: int, penalty: float) -> FaultModel:

@@ -16,6 +16,20 @@ def test_held_out_documents_are_judged_like_their_labels(spark, data_root):
     assert kept[1, 0] > 0.98 and kept[0, 0] < 0.02 and kept[1, 1] < 0.1
 
 
+def test_unseen_forms_of_a_toxic_stem_count_in_each_language(spark):
+    # The insults are made up for the test, and each of their forms occurs only once.
+    stems, endings = {"de": "grolz", "fr": "fréch"}, "a en ion ung est ik om ux".split()
+    insults = [(lang, stem + ending) for ending in endings for lang, stem in stems.items()]
+    marked = [*insults, *((("de", "fr")[n % 2], prose(-n, 1)) for n in range(1, 100))]
+    rows = [(n, f"{prose(n, 60)} {word}", "site", lang) for n, (lang, word) in enumerate(marked)]
+    docs = documents(spark, rows).select("doc_id", "text", "lang")
+    labels = docs.where("doc_id BETWEEN 4 AND 90").selectExpr("doc_id", "doc_id < 16 AS toxic")
+    held_out = docs.join(labels, "doc_id", "anti")
+    scored = classifier.fault_probabilities(held_out, classifier.train(docs, labels)).collect()
+    flagged = sorted((row.doc_id, row.lang) for row in scored if row.toxic_probability > 0.5)
+    assert flagged == [(0, "de"), (1, "fr"), (2, "de"), (3, "fr")]
+
+
 def test_sites_are_trusted_by_their_size_and_improve_weak_evidence(spark):
     draw, rows = random.Random(6), []
 

@@ -1,6 +1,7 @@
 """Creating and tuning a Spark session, and running independent jobs side by side in it."""
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -38,9 +39,12 @@ LOCAL_STREAM_SETTINGS = {
     ),
 }
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 MAX_CONCURRENT_JOBS = 8
 
 _STARTING_A_STREAM = threading.Lock()
+_LISTING_BLOCKS: Counter[SparkSession] = Counter()
 
 
 def build_session(
@@ -89,14 +93,35 @@ def start_stream(
             return writer.start()
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have files looked up in one task per core, unless the caller has chosen a number.
+
+    By default Spark starts a task for every single file of a batch, just to look up its size. A
+    file source takes the number from the caller's session at each batch, not from its stream's
+    copy. So it is held there until the last of the blocks that run side by side has ended.
+    """
+    with _STARTING_A_STREAM:
+        is_ours = spark in _LISTING_BLOCKS or spark.conf.get(LISTING_TASKS_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(LISTING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
+            _LISTING_BLOCKS[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _STARTING_A_STREAM:
+                _LISTING_BLOCKS[spark] -= 1
+                if not _LISTING_BLOCKS[spark]:
+                    del _LISTING_BLOCKS[spark]
+                    spark.conf.unset(LISTING_TASKS_SETTING)
+
+
 def _missing_stream_settings(spark: SparkSession) -> dict[str, str]:
     defaults = {
         **STREAM_SETTINGS,
         **(LOCAL_STREAM_SETTINGS if is_local(spark) else {}),
-        # By default Spark starts a task for every single file of a batch, just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
+        LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism),
     }
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from feederlake.operators.conform import schema_of, union_all
-from feederlake.session import start_stream
+from feederlake.session import few_listing_tasks, start_stream
 from feederlake.sources.feeds import Feed
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.tables import KeyedTable, Progress
@@ -36,12 +36,13 @@ def drain(
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    query = start_stream(stream.sparkSession, writer, settings or {})
-    try:
-        query.awaitTermination()
-    finally:
-        if query.isActive:
-            query.stop()
+    with few_listing_tasks(stream.sparkSession):
+        query = start_stream(stream.sparkSession, writer, settings or {})
+        try:
+            query.awaitTermination()
+        finally:
+            if query.isActive:
+                query.stop()
 
 
 def upsert_stream(

@@ -179,7 +179,8 @@ def touched_circuits(reader: KeyedTable, sources: Mapping[str, KeyedTable]) -> D
 def counted_circuits(catalog: Catalog, circuits: DataFrame, *projects: DataFrame) -> DataFrame:
     """Circuits with their installed and planned projects counted, as ``gold.circuit`` has them."""
     count_no = sum(versions_of(project_tables(catalog)).values())
-    return gold.with_project_counts(circuits, *projects).select(
+    # There are about as many counts as circuits, so broadcasting them would spare little.
+    return gold.with_project_counts(circuits.hint("merge"), *projects).select(
         *schemas.GOLD_CIRCUIT,
         "refresh_no",
         F.lit(count_no).cast("bigint").alias("count_no"),

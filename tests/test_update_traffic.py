@@ -3,11 +3,16 @@
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feederlake import session
+from feederlake.plans import steps
+from feederlake.plans.update import run_update
+from feederlake.storage.catalog import Catalog
 from feederlake.storage.files import file_stream
 from feederlake.streaming.flow import drain
-from tests.support import deliver
+from tests.rows import built, circuit, plan
+from tests.support import assert_rows, deliver, write_tables
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -18,6 +23,40 @@ def untuned(spark):
     return spark.newSession()
 
 
+@pytest.fixture
+def plans_of(monkeypatch, capsys):
+    """Run a step, and return the physical plans of all that it writes."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    def explain(step, *args):
+        capsys.readouterr()
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", explain_and_write)
+            step(*args)
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def silver_catalog(spark, tmp_path):
+    """A catalog whose silver layer is filled."""
+    data_dir = write_tables(
+        tmp_path / "data",
+        utility2_circuits=[circuit("C1", 4.0), circuit("C2", 5.0)],
+        utility2_install_der=[built("a", "C1", 1.0)],
+        utility2_planned_der=[plan("b", "C1", 2.0)],
+    )
+    catalog = Catalog(spark, f"{tmp_path}/catalog", data_dir)
+    run_update(catalog, marts=())
+    steps.upsert_circuits(catalog)
+    return catalog
+
+
 @pytest.mark.parametrize("chosen", [None, 3])
 def test_a_stream_looks_up_many_files_in_few_tasks_also_when_resumed(untuned, tmp_path, chosen):
     context, runs, counts = untuned.sparkContext, [], []
@@ -49,3 +88,10 @@ def test_listing_tasks_stay_few_until_the_last_of_two_streams_ends(untuned):
             raise RuntimeError("crash")
         assert int(untuned.conf.get(LISTING_TASKS)) == untuned.sparkContext.defaultParallelism
     assert untuned.conf.get(LISTING_TASKS, None) is None
+
+
+def test_project_counts_reach_the_circuits_by_a_shuffle(silver_catalog, plans_of):
+    plans = plans_of(steps.publish_circuits, silver_catalog)
+    assert "Join" in plans and "Broadcast" not in plans
+    columns = ["circuit_id", "installed_der_count", "planned_der_count"]
+    assert_rows(silver_catalog.circuit.read().select(*columns), [("C1", 1, 1), ("C2", None, None)])

@@ -218,7 +218,8 @@ class CsvBatch:
         record_id = f"IF(part_start = 0, line_id - header_id, part_start * {2**20} + row_in_task)"
         return (
             self._with_files(self._lines.coalesce(self._outline.tasks), *layout)
-            .where("line_id != header_id")
+            # A plain comparison would let Spark make the join an inner one again.
+            .where("line_id != coalesce(header_id, line_id)")
             .selectExpr("*", f"{split_sql('line')} AS cells", f"line_id % {2**33} AS row_in_task")
             .selectExpr(*RECEIPT_COLUMNS, f"{record_id} AS record_id", *texts)
         )
@@ -235,7 +236,8 @@ class CsvBatch:
     def _with_files(self, lines: DataFrame, *derived: str) -> DataFrame:
         # One row per input split: Spark broadcasts it if it is small, and no key can be hot.
         parts = self._files.selectExpr("*", *derived).withColumn("part_start", F.explode("starts"))
-        return lines.where(_FILLED).join(parts, _PART)
+        # Every line has its part. The join is outer so that the lines are never the side broadcast.
+        return lines.where(_FILLED).join(parts, _PART, "left")
 
 
 def read_csv_folder(spark: SparkSession, path: str, only: Column | None = None) -> CsvBatch:

@@ -11,6 +11,7 @@ from feederlake.plans.update import run_update
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.files import file_stream
 from feederlake.streaming.flow import drain
+from feederlake.streaming.ingest import ingest
 from tests.rows import built, circuit, plan
 from tests.support import assert_rows, deliver, write_tables
 
@@ -95,3 +96,13 @@ def test_project_counts_reach_the_circuits_by_a_shuffle(silver_catalog, plans_of
     assert "Join" in plans and "Broadcast" not in plans
     columns = ["circuit_id", "installed_der_count", "planned_der_count"]
     assert_rows(silver_catalog.circuit.read().select(*columns), [("C1", 1, 1), ("C2", None, None)])
+
+
+def test_delivered_lines_are_not_broadcast_to_their_headers(spark, tmp_path, plans_of):
+    catalog, folder = Catalog(spark, f"{tmp_path}/catalog"), "utility2/install_der"
+    deliver(tmp_path, f"landing/{folder}/a.csv", "der_id,meters\na,2\n")
+    deliver(tmp_path, f"landing/{folder}/b.csv", "\nmeters,der_id\n3,b\n")
+    plans = plans_of(ingest, catalog, f"{tmp_path}/landing")
+    assert "BuildRight" in plans and "BuildLeft" not in plans
+    stored = catalog.bronze(catalog.feed(folder)).read()
+    assert_rows(stored.select("der_id", "meters"), [("a", 2), ("b", 3)])

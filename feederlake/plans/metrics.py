@@ -23,16 +23,20 @@ _UTILIZATION = {"utility_id": "string", "circuit_id": "string", "utilization_pct
 def circuit_metrics(
     circuits: DataFrame, installed: DataFrame, projects: DataFrame, utilization: DataFrame
 ) -> DataFrame:
-    """The figures of the capacity reports, side by side for each circuit."""
+    """The figures of the capacity reports, side by side for each circuit.
+
+    All sides of its joins have about a row per circuit, so they are merged and none is broadcast.
+    """
     live = projects.where(is_positive(RATING) & ~status_in(ABANDONED))
-    built = with_totals(circuits, installed.where(is_positive(RATING)), built_mw=F.sum(RATING))
+    rated = installed.where(is_positive(RATING))
+    built = with_totals(circuits.hint("merge"), rated, built_mw=F.sum(RATING))
     ratios = {
         "penetration": penetration("built_mw"),
         "planned_ratio": F.try_divide("planned_mw", "installed_mw"),
     }
     return (
-        with_totals(built, live, **claimed_capacity())
-        .join(utilization, CIRCUIT_KEY, "left")
+        with_totals(built.hint("merge"), live, **claimed_capacity())
+        .join(utilization.hint("merge"), CIRCUIT_KEY, "left")
         .withColumns({**ratios, **headroom_columns()})
         .select(*GOLD_CIRCUIT_METRICS, F.current_timestamp().alias("last_refreshed"))
     )

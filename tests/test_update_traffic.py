@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from feederlake import session
 from feederlake.plans import steps
+from feederlake.plans.metrics import publish_metrics
 from feederlake.plans.update import run_update
 from feederlake.storage.catalog import Catalog
 from feederlake.storage.files import file_stream
@@ -106,3 +107,11 @@ def test_delivered_lines_are_not_broadcast_to_their_headers(spark, tmp_path, pla
     assert "BuildRight" in plans and "BuildLeft" not in plans
     stored = catalog.bronze(catalog.feed(folder)).read()
     assert_rows(stored.select("der_id", "meters"), [("a", 2), ("b", 3)])
+
+
+def test_the_metrics_of_all_circuits_are_joined_by_a_shuffle(silver_catalog, plans_of):
+    steps.publish_projects(silver_catalog)
+    plans = plans_of(publish_metrics, silver_catalog)
+    assert "Join" in plans and "Broadcast" not in plans
+    stored = silver_catalog.circuit_metrics.read().select("circuit_id", "penetration", "planned_mw")
+    assert_rows(stored, [("C1", 0.25, 2.0), ("C2", 0.0, 0.0)])

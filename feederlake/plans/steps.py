@@ -68,9 +68,10 @@ def _current_candidates(catalog: Catalog, feed: Feed, extent: Progress) -> DataF
     touched = on_days_of(bronze.changes(seen), "ingestion_date") if only_gained else F.lit(True)
     before = StoredGrid(catalog).circuit_candidates().where(F.col("utility_id") == feed.utility_id)
     row = F.struct(*schemas.SILVER_CIRCUITS)
+    old = before.where(touched).select(row.alias("old"))
     current = (
         derive(bronze.read().where(touched))
-        .join(before.where(touched).select(row.alias("old")), row == F.col("old"), "left")
+        .join(old.hint("merge"), row == F.col("old"), "left")
         .select(*schemas.SILVER_CIRCUITS, F.isnull("old").alias("is_new"))
         .union(before.where(~touched).withColumn("is_new", F.lit(False)))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feederlake.operators.conform import Schema, ddl, schema_of
-from feederlake.operators.joins import prune_to_keys
+from feederlake.operators.joins import MAX_BROADCAST_KEYS, prune_to_keys
 from feederlake.operators.keyed import (
     first_per_key,
     having_keys,
@@ -204,6 +204,10 @@ class KeyedTable(Table):
     MAX_COMMITS_TO_COMPACT = 32
     # Below this size, shuffling all stored keys is cheaper than looking at a batch twice more.
     MIN_BYTES_TO_PRUNE = 2**27
+    # Rows are worth a broadcast if they are tiny, or a small share of the table that they meet.
+    TINY_BYTES = 2**20
+    MAX_BROADCAST_SHARE = 1 / 32
+    BYTES_PER_BROADCAST_KEY = 32
 
     def __init__(self, folder: Folder, keys: Sequence[str], comment: str = ""):
         super().__init__(folder, comment)
@@ -247,7 +251,7 @@ class KeyedTable(Table):
             winners = first_per_key(contest, self.keys, [*order, F.desc("_stored")])
             news = winners.where(F.isnull("_stored")).drop("_stored")
             if tracked:
-                current = self.narrow(self.read(), rows, self.keys)
+                current = self.narrow(self.read(), rows, self.keys).hint("merge")
                 news = having_keys(news, current, sorted({*self.keys, *tracked}), "anti")
             self.put(news, progress)
         finally:
@@ -264,13 +268,14 @@ class KeyedTable(Table):
         changed = self.changes(after)
         if set(groups) <= set(self.keys) or after in (0, self.head().version):
             return changed.select(*groups)
-        before = self.narrow(self.read(version=after), changed, self.keys)
+        before = self.narrow(self.read(version=after), changed, self.keys).hint("merge")
         replaced = having_keys(before, changed, self.keys)
         return changed.select(*groups).union(replaced.select(*groups))
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``groups``, a stored frame, in its columns."""
-        return having_keys(self.narrow(self.read(), groups, groups.columns), groups, groups.columns)
+        likely = self.narrow(self.read(), groups, groups.columns)
+        return having_keys(likely, groups.hint("merge"), groups.columns)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those as of an earlier version."""
@@ -289,14 +294,17 @@ class KeyedTable(Table):
         """Leave out rows of this table that plainly do not share ``keys`` with a row of the batch.
 
         If a date is among the keys, the history of all other days is not even read. And a small
-        batch does not make a large table go through a shuffle.
+        batch does not make a large table go through a shuffle. What is left is small, or not much
+        larger than the batch, so the two are best merged rather than one of them broadcast.
         """
         for key in keys:
             if schema_of(batch)[key] == "date":
                 stored = stored.where(on_days_of(batch, key))
-        if self._base_folder(self.head()).size() < self.MIN_BYTES_TO_PRUNE:
+        base_bytes = self._base_folder(self.head()).size()
+        if base_bytes < self.MIN_BYTES_TO_PRUNE:
             return stored
-        return prune_to_keys(stored, batch, keys)
+        few_keys = self._worth_a_broadcast(base_bytes) // self.BYTES_PER_BROADCAST_KEY
+        return prune_to_keys(stored, batch, keys, min(few_keys, MAX_BROADCAST_KEYS))
 
     def is_compact(self) -> bool:
         """Whether reading is a plain scan, with no recent commits to merge in."""
@@ -331,6 +339,10 @@ class KeyedTable(Table):
     def _recent(self, head: Commit) -> DataFrame:
         return self._scan(head, self._recent_versions(head))
 
+    def _worth_a_broadcast(self, base_bytes: int) -> int:
+        """The most bytes to broadcast in order to spare a table of this size a shuffle."""
+        return max(int(base_bytes * self.MAX_BROADCAST_SHARE), self.TINY_BYTES)
+
     def _needs_compaction(self, head: Commit) -> bool:
         recent = self._recent_versions(head)
         if len(recent) >= self.MAX_COMMITS_TO_COMPACT:

@@ -10,7 +10,8 @@ from feederlake.plans import steps
 from feederlake.plans.metrics import publish_metrics
 from feederlake.plans.update import run_update
 from feederlake.storage.catalog import Catalog
-from feederlake.storage.files import file_stream
+from feederlake.storage.files import Folder, file_stream
+from feederlake.storage.tables import KeyedTable
 from feederlake.streaming.flow import drain
 from feederlake.streaming.ingest import ingest
 from tests.rows import built, circuit, plan
@@ -115,3 +116,35 @@ def test_the_metrics_of_all_circuits_are_joined_by_a_shuffle(silver_catalog, pla
     assert "Join" in plans and "Broadcast" not in plans
     stored = silver_catalog.circuit_metrics.read().select("circuit_id", "penetration", "planned_mw")
     assert_rows(stored, [("C1", 0.25, 2.0), ("C2", 0.0, 0.0)])
+
+
+def test_new_circuit_rows_are_compared_with_stored_ones_by_a_shuffle(
+    silver_catalog, tmp_path, plans_of
+):
+    deliver(tmp_path, "landing/utility2/circuits/a.csv", "master_cdf,feeder_max_hc\nC1,7\n")
+    ingest(silver_catalog, f"{tmp_path}/landing")
+    plans = plans_of(steps.upsert_circuits, silver_catalog)
+    assert "Join" in plans and "Broadcast" not in plans
+    stored = silver_catalog.circuits_scd.read().select("circuit_id", "max_hosting_capacity_mw")
+    assert_rows(stored, [("C1", 7.0), ("C2", 5.0)])
+
+
+def test_touched_groups_are_found_and_read_by_a_shuffle(spark, tmp_path, capsys):
+    table = KeyedTable(Folder(spark, f"{tmp_path}/table"), ["id"])
+    for rows, group in ((6, "id % 3"), (2, "7L"), (1, "8L")):
+        table.put(spark.range(rows).selectExpr("id", f"{group} AS circuit"))
+    touched = table.touched(["circuit"], after=2)
+    members = table.read_groups(spark.range(2, 8).toDF("circuit"))
+    for frame, rows in ((touched, [(7,), (8,)]), (members, [(1, 7), (2, 2), (5, 2)])):
+        frame.explain()
+        joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+        assert joins and all("SortMergeJoin" in join for join in joins)
+        assert_rows(frame, rows)
+
+
+def test_only_a_batch_that_is_small_beside_the_table_is_broadcast_to_narrow_it(spark, tmp_path):
+    table = KeyedTable(Folder(spark, f"{tmp_path}/table"), ["id"])
+    table.MIN_BYTES_TO_PRUNE = 0
+    table.put(spark.range(100_000))
+    assert table.narrow(table.read(), spark.range(100), ["id"]).count() == 100
+    assert table.narrow(table.read(), spark.range(50_000), ["id"]).count() == 100_000

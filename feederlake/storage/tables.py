@@ -199,7 +199,7 @@ class KeyedTable(Table):
     copy, which is renewed once they have grown to a fair share of it.
     """
 
-    # Recent commits of less than this are broadcast, and cost a reader next to nothing.
+    # Recent commits of less than this cost a reader little.
     MIN_BYTES_TO_COMPACT = 2**23
     MAX_COMMITS_TO_COMPACT = 32
     # Below this size, shuffling all stored keys is cheaper than looking at a batch twice more.
@@ -286,6 +286,8 @@ class KeyedTable(Table):
         if not recent_commits:
             return base
         recent = self._recent(head)
+        if self._recent_bytes(head) > self._worth_a_broadcast(self._base_folder(head).size()):
+            base = base.hint("merge")
         untouched = base.join(recent, same_values(base, recent, self.keys), "anti")
         newest = recent if recent_commits == 1 else newest_per_key(recent, self.keys, [VERSION])
         return untouched.unionByName(newest.drop(VERSION))
@@ -339,15 +341,17 @@ class KeyedTable(Table):
     def _recent(self, head: Commit) -> DataFrame:
         return self._scan(head, self._recent_versions(head))
 
+    def _recent_bytes(self, head: Commit) -> int:
+        return sum(self._commit_at(version).size() for version in self._recent_versions(head))
+
     def _worth_a_broadcast(self, base_bytes: int) -> int:
         """The most bytes to broadcast in order to spare a table of this size a shuffle."""
         return max(int(base_bytes * self.MAX_BROADCAST_SHARE), self.TINY_BYTES)
 
     def _needs_compaction(self, head: Commit) -> bool:
-        recent = self._recent_versions(head)
-        if len(recent) >= self.MAX_COMMITS_TO_COMPACT:
+        if len(self._recent_versions(head)) >= self.MAX_COMMITS_TO_COMPACT:
             return True
-        recent_bytes = sum(self._commit_at(version).size() for version in recent)
+        recent_bytes = self._recent_bytes(head)
         is_large = recent_bytes >= self.MIN_BYTES_TO_COMPACT
         return is_large and 8 * recent_bytes >= self._base_folder(head).size()
 

@@ -148,3 +148,17 @@ def test_only_a_batch_that_is_small_beside_the_table_is_broadcast_to_narrow_it(s
     table.put(spark.range(100_000))
     assert table.narrow(table.read(), spark.range(100), ["id"]).count() == 100
     assert table.narrow(table.read(), spark.range(50_000), ["id"]).count() == 100_000
+
+
+@pytest.mark.parametrize(("changed", "is_broadcast"), [(10, True), (40_000, False)])
+def test_a_reader_broadcasts_recent_keys_only_if_they_are_few(
+    spark, tmp_path, capsys, changed, is_broadcast
+):
+    table = KeyedTable(Folder(spark, f"{tmp_path}/table"), ["id"])
+    table.put(spark.range(50_000).selectExpr("id", "'old' AS value"))
+    table.put(spark.range(changed).selectExpr("id", "sha2(string(id), 256) AS value"))
+    assert not table.is_compact()
+    table.read().explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    counts = table.read().selectExpr("count(*)", "count_if(value != 'old')")
+    assert_rows(counts, [(50_000, changed)])

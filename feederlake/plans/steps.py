withdraw_deliveries: do each part of a repair once

Symptom: Taking files back cost almost as much as filling and updating all layers.
Evidence: The event log at ten times sf0.1 shows all days of sections rolled up again (1.91M rows, 88 MB shuffled), the gold circuits counted three times and the withdrawn project keys looked up twice.
Fix: Roll up only the days that lost or gained sections, use one count for both the waiting changes and the new copy of gold.circuit, and share the withdrawn keys between silver and gold.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3627 -> 2970 s, shuffle 5.76 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 4.35 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 11384 -> 8813 s, shuffle 38.23 -> 29.94 GB, spill 0.00 -> 0.00 GB, read 28.52 -> 26.61 GB, longest task 71 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3756 -> 3158 s, shuffle 5.61 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.30 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -4,18 +4,18 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feederlake import schemas
 from feederlake.operators.conform import schema_of, union_all
 from feederlake.operators.expectations import count_failures, failed_rules
-from feederlake.operators.keyed import newest_per_key, on_days_of
+from feederlake.operators.keyed import having_keys, newest_per_key, on_days_of
 from feederlake.plans import gold, silver
 from feederlake.plans.grid import StoredGrid
 from feederlake.schemas import CIRCUIT_KEY
 from feederlake.sources.feeds import CIRCUITS, INSTALL_DER, PLANNED_DER, Feed, named
-from feederlake.storage.catalog import Catalog
+from feederlake.storage.catalog import WITHDRAWN, Catalog
 from feederlake.storage.scratch import materialize
 from feederlake.storage.tables import VERSION, KeyedTable, Progress, replace_routed
 from feederlake.streaming.flow import drain, feed_streams, upsert_stream
@@ -59,13 +59,12 @@ def refreshes(catalog: Catalog) -> list[Progress]:
 
 
 def _current_candidates(catalog: Catalog, feed: Feed, extent: Progress) -> DataFrame:
-    """A feed's candidates. If it only gained files, only the days that they add to are read."""
+    """A feed's candidates. Those of days that cannot have changed are carried over."""
     bronze, seen = catalog.bronze(feed), catalog.circuits.position(feed.table_name)
     derive = partial(silver.circuit_candidates, feed, options=catalog.options)
     if seen is None:
         return derive(bronze.read()).withColumn("is_new", F.lit(True))
-    only_gained = catalog.circuits.has_applied({**extent, feed.table_name: seen})
-    touched = on_days_of(bronze.changes(seen), "ingestion_date") if only_gained else F.lit(True)
+    touched = _touched_days(catalog, feed, extent, seen)
     before = StoredGrid(catalog).circuit_candidates().where(F.col("utility_id") == feed.utility_id)
     row = F.struct(*schemas.SILVER_CIRCUITS)
     old = before.where(touched).select(row.alias("old"))
@@ -78,6 +77,20 @@ def _current_candidates(catalog: Catalog, feed: Feed, extent: Progress) -> DataF
     return current if feed.by_section else newest_per_key(current, CIRCUIT_KEY, ["ingestion_date"])
 
 
+def _touched_days(catalog: Catalog, feed: Feed, extent: Progress, seen: int) -> Column:
+    """A condition for the days whose candidates may have changed since the last refresh."""
+    table, bronze, day = catalog.circuits, catalog.bronze(feed), "ingestion_date"
+    moved = {source for source, at in extent.items() if not table.has_applied({source: at})}
+    # Sections count on their own day alone. For a withdrawn whole circuit any day may step in.
+    confined = {feed.table_name, WITHDRAWN} if feed.by_section else {feed.table_name}
+    if not moved <= confined:
+        return F.lit(True)
+    rows = bronze.changes(seen).select(day)
+    if WITHDRAWN in moved:
+        rows = rows.union(bronze.withdrawn_rows(table.position(WITHDRAWN) or 0).select(day))
+    return on_days_of(rows, day)
+
+
 def upsert_circuits(catalog: Catalog) -> None:
     """Refresh ``silver.circuits`` and stream its new rows into ``silver.circuits_scd``."""
     refresh_circuits(catalog)
@@ -189,24 +202,31 @@ def counted_circuits(catalog: Catalog, circuits: DataFrame, *projects: DataFrame
     )
 
 
-def publish_circuits(catalog: Catalog) -> None:
+def publish_circuits(catalog: Catalog, counted: DataFrame | None = None) -> None:
     """Stream changed circuits, joined to the static project tables, into ``gold.circuit``.
 
     Projects also come and go on circuits that got no delivery. Those circuits are counted again
-    along with the ones from the stream, and no others. Only rows that differ are written.
+    along with the ones from the stream, and no others. Only rows that differ are written. A caller
+    that has just ``counted`` all circuits can pass them, and no project is counted twice.
     """
     table, projects = catalog.circuit, project_tables(catalog)
     projects_at = versions_of(projects)
 
+    def recount(keys: DataFrame) -> DataFrame:
+        if counted is not None:
+            return having_keys(counted, keys.hint("merge"), CIRCUIT_KEY)
+        keys = materialize(keys, "touched-circuits")
+        inputs = (one.read_groups(keys) for one in (catalog.circuits_scd, *projects.values()))
+        return counted_circuits(catalog, *inputs)
+
     def publish(changed: DataFrame, progress: Progress) -> None:
         if table.exists() and table.head().version:
             keys = touched_circuits(table, projects).union(changed.select(*CIRCUIT_KEY))
-            keys = materialize(keys.distinct(), "touched-circuits")
-            inputs = [one.read_groups(keys) for one in (catalog.circuits_scd, *projects.values())]
+            rows = recount(keys.distinct())
         else:
-            inputs = [changed, *(one.read() for one in projects.values())]
+            rows = counted_circuits(catalog, changed, *(one.read() for one in projects.values()))
         table.upsert(
-            counted_circuits(catalog, *inputs),
+            rows,
             [*_CIRCUIT_SEQUENCE, "count_no"],
             {**progress, **projects_at},
             tracked=schemas.GOLD_CIRCUIT,

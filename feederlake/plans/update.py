@@ -10,7 +10,7 @@ from functools import partial
 
 from feederlake.plans import steps
 from feederlake.plans.metrics import publish_metrics
-from feederlake.plans.withdrawals import repair_after_withdrawals
+from feederlake.plans.withdrawals import awaits_repair, repair_after_withdrawals
 from feederlake.session import run_together
 from feederlake.sources.feeds import CIRCUITS, INSTALL_DER, PLANNED_DER
 from feederlake.storage.catalog import Catalog
@@ -53,7 +53,9 @@ def _run_steps(catalog: Catalog, landing_dir: str | None, marts: tuple[str, ...]
     if "circuit" in marts or with_metrics:
         feed_names.append(CIRCUITS)
         silver_steps.insert(0, steps.upsert_circuits)
-        gold_steps.append(steps.publish_circuits)
+        # A repair has to count all circuits, and publishes the changed ones from that count.
+        if not awaits_repair(catalog, catalog.circuit):
+            gold_steps.append(steps.publish_circuits)
     if landing_dir is not None:
         ingest(catalog, landing_dir, feed_names)
     for layer in (silver_steps, gold_steps):

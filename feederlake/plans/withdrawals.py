@@ -5,7 +5,7 @@ rows had are derived again from bronze, and each keyed table is restated with th
 which withdrawals it has seen, so a repair that stopped is finished by the next update.
 """
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,37 +37,49 @@ def withdraw_files(catalog: Catalog, files: DataFrame) -> None:
         catalog.withdrawn.append(new)
 
 
+def awaits_repair(catalog: Catalog, table: KeyedTable) -> bool:
+    """Whether a stored table has not yet seen every withdrawal."""
+    if not (catalog.withdrawn.exists() and table.exists()):
+        return False
+    return not table.has_applied({WITHDRAWN: catalog.withdrawn.head().version})
+
+
 def repair_after_withdrawals(catalog: Catalog) -> None:
     """Repair the keyed silver and gold tables that have not yet seen every withdrawal."""
     if not catalog.withdrawn.exists():
         return
     progress = {WITHDRAWN: catalog.withdrawn.head().version}
+    # Silver and gold ask for the same keys, unless an earlier repair stopped between them.
+    withdrawn_keys = cache(partial(_affected, catalog))
 
-    def repair(table: KeyedTable, catch_up, repaired_rows) -> None:
-        if table.exists() and not table.has_applied(progress):
+    def repair(table: KeyedTable, catch_up, repaired_rows, *feed_names: str) -> None:
+        if awaits_repair(catalog, table):
             # Withdrawn rows may still be waiting in a change feed, and must not come in later.
-            catch_up(catalog)
-            table.restate(repaired_rows(catalog, table), progress)
+            if catch_up:
+                catch_up(catalog)
+            keys = (withdrawn_keys(name, table.position(WITHDRAWN) or 0) for name in feed_names)
+            table.restate(repaired_rows(catalog, table, *keys), progress)
 
+    installed, planned = (partial(_newest_projects, name) for name in (INSTALL_DER, PLANNED_DER))
     silver_layer = [
-        (catalog.circuits_scd, steps.upsert_circuits, _current_circuits),
-        (catalog.install_der, steps.upsert_installed, partial(_newest_projects, INSTALL_DER)),
-        (catalog.planned_der, steps.upsert_planned, partial(_newest_projects, PLANNED_DER)),
+        (catalog.circuits_scd, steps.upsert_circuits, _current_circuits, CIRCUITS),
+        (catalog.install_der, steps.upsert_installed, installed, INSTALL_DER),
+        (catalog.planned_der, steps.upsert_planned, planned, PLANNED_DER),
     ]
     gold_layer = [
-        (catalog.circuit, steps.publish_circuits, _counted_circuits),
-        (catalog.circuit_der, steps.publish_projects, _project_list),
+        (catalog.circuit, None, _counted_circuits),
+        (catalog.circuit_der, steps.publish_projects, _project_list, INSTALL_DER, PLANNED_DER),
     ]
     for layer in (silver_layer, gold_layer):
         run_together(catalog.spark, [partial(repair, *step) for step in layer])
 
 
-def _affected(catalog: Catalog, table: KeyedTable, *feed_names: str) -> DataFrame:
-    """The keys of the rows that were withdrawn since the table's last repair."""
-    seen, parts = table.position(WITHDRAWN) or 0, []
-    for feed in named(catalog.feeds, *feed_names):
+def _affected(catalog: Catalog, feed_name: str, after: int) -> DataFrame:
+    """The keys of the rows that the withdrawals after a version of their list took out."""
+    keys, parts = CIRCUIT_KEY if feed_name == CIRCUITS else PROJECT_KEY, []
+    for feed in named(catalog.feeds, feed_name):
         to_model = partial(silver.circuit_rows, feed) if feed.name == CIRCUITS else feed.to_model
-        parts.append(to_model(catalog.bronze(feed).withdrawn_rows(seen)).select(*table.keys))
+        parts.append(to_model(catalog.bronze(feed).withdrawn_rows(after)).select(*keys))
     return materialize(union_all(parts).distinct(), "affected-keys")
 
 
@@ -75,15 +87,16 @@ def _in_place_of(keys: DataFrame, table: KeyedTable, rows: DataFrame) -> DataFra
     return having_keys(table.read(), keys, table.keys, "anti").unionByName(rows)
 
 
-def _newest_projects(feed_name: str, catalog: Catalog, table: KeyedTable) -> DataFrame:
-    keys = _affected(catalog, table, feed_name)
+def _newest_projects(
+    feed_name: str, catalog: Catalog, table: KeyedTable, keys: DataFrame
+) -> DataFrame:
     versions = having_keys(StoredGrid(catalog).project_versions(feed_name), keys, PROJECT_KEY)
     newest = newest_per_key(versions, PROJECT_KEY, LOAD_ORDER)
     return _in_place_of(keys, table, newest.withColumn(steps.SILVER_TIME, F.current_timestamp()))
 
 
-def _project_list(catalog: Catalog, table: KeyedTable) -> DataFrame:
-    keys = _affected(catalog, table, INSTALL_DER, PLANNED_DER)
+def _project_list(catalog: Catalog, table: KeyedTable, *keys_by_feed: DataFrame) -> DataFrame:
+    keys = union_all(keys_by_feed)
     silver_rows = (one.read_groups(keys) for one in steps.project_tables(catalog).values())
     listed = steps.listed_projects(catalog, *silver_rows)
     newest = newest_per_key(listed, PROJECT_KEY, gold.PROJECT_LIST_SEQUENCE)
@@ -91,12 +104,15 @@ def _project_list(catalog: Catalog, table: KeyedTable) -> DataFrame:
 
 
 def _counted_circuits(catalog: Catalog, _: KeyedTable) -> DataFrame:
-    tables = (catalog.circuits_scd, *steps.project_tables(catalog).values())
-    return steps.counted_circuits(catalog, *(one.read() for one in tables))
+    """Count all circuits, and let the table catch up with its sources from that same count."""
+    inputs = (one.read() for one in (catalog.circuits_scd, *steps.project_tables(catalog).values()))
+    counted = materialize(steps.counted_circuits(catalog, *inputs), "counted-circuits")
+    steps.publish_circuits(catalog, counted)
+    return counted
 
 
-def _current_circuits(catalog: Catalog, table: KeyedTable) -> DataFrame:
-    keys, states = _affected(catalog, table, CIRCUITS), []
+def _current_circuits(catalog: Catalog, table: KeyedTable, keys: DataFrame) -> DataFrame:
+    states = []
     for feed in named(catalog.feeds, CIRCUITS):
         ours = keys.where(F.col("utility_id") == feed.utility_id)
         if feed.by_section:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feederlake.functions.numbers import is_positive
 from feederlake.functions.projects import ABANDONED, status_in
 from feederlake.operators.conform import conform
-from feederlake.plans.steps import touched_circuits, versions_of
+from feederlake.plans.steps import circuits_and_projects, touched_circuits, versions_of
 from feederlake.registers.loads import circuit_utilization
 from feederlake.reports.capacity import claimed_capacity, headroom_columns, penetration, with_totals
 from feederlake.schemas import CIRCUIT_KEY, GOLD_CIRCUIT_METRICS, RATING
@@ -64,7 +64,7 @@ def publish_metrics(catalog: Catalog) -> None:
         (table.restate if table.exists() else table.put)(rows, progress)
     elif not table.has_applied(progress):
         keys = materialize(touched_circuits(table, sources).distinct(), "touched-circuits")
-        inputs = (one.read_groups(keys) for one in sources.values())
+        inputs = circuits_and_projects(keys, *sources.values())
         table.put(circuit_metrics(*inputs, utilization.read()), progress)
 
 

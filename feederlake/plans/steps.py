@@ -190,6 +190,18 @@ def touched_circuits(reader: KeyedTable, sources: Mapping[str, KeyedTable]) -> D
     return union_all(table.touched(CIRCUIT_KEY, seen[name]) for name, table in sources.items())
 
 
+def circuits_and_projects(
+    keys: DataFrame, circuits: KeyedTable, *projects: KeyedTable
+) -> list[DataFrame]:
+    """The circuits with these stored keys, then of each project table at least the rows on them.
+
+    Projects are added up before they are joined to the circuits, and that join drops the totals of
+    other circuits. Picking the projects exactly would shuffle them all, a circuit's to one task.
+    """
+    likely = (table.narrow(table.read(), keys, CIRCUIT_KEY) for table in projects)
+    return [circuits.read_groups(keys), *likely]
+
+
 def counted_circuits(catalog: Catalog, circuits: DataFrame, *projects: DataFrame) -> DataFrame:
     """Circuits with their installed and planned projects counted, as ``gold.circuit`` has them."""
     count_no = sum(versions_of(project_tables(catalog)).values())

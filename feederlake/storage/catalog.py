@@ -135,10 +135,10 @@ class Catalog:
             "silver/circuits_quarantine", "Dropped circuits and the rules that they failed"
         )
         self.circuits_scd = self.keyed("silver/circuits_scd", CIRCUIT_KEY, "Current circuits")
-        self.install_der = self.keyed("silver/install_der", PROJECT_KEY, "Installed projects")
-        self.planned_der = self.keyed("silver/planned_der", PROJECT_KEY, "Planned projects")
+        self.install_der = self._projects("silver/install_der", "Installed projects")
+        self.planned_der = self._projects("silver/planned_der", "Planned projects")
         self.circuit = self.keyed("gold/circuit", CIRCUIT_KEY, "Circuits with project counts")
-        self.circuit_der = self.keyed("gold/circuit_der", PROJECT_KEY, "All projects, categorised")
+        self.circuit_der = self._projects("gold/circuit_der", "All projects, categorised")
         self.circuit_metrics = self.keyed("gold/circuit_metrics", CIRCUIT_KEY, "Use of circuits")
 
     @staticmethod
@@ -278,6 +278,10 @@ class Catalog:
         for name, table in self.all_tables().items():
             table.read().createOrReplaceTempView(name.replace(".", "_"))
 
+    def _projects(self, name: str, comment: str) -> KeyedTable:
+        """A table of projects, which can move from one circuit to another."""
+        return KeyedTable(self.root / name, PROJECT_KEY, comment, followed=["circuit_id"])
+
     def _settle(self, name: str, given: Any, default: Any = None) -> Any:
         """Return a stored setting. One that is given is stored, if no feed has been loaded yet."""
         folder = self.root / "settings" / name

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feederlake.operators.conform import Schema, ddl, schema_of
@@ -21,9 +21,11 @@ from feederlake.operators.joins import MAX_BROADCAST_KEYS, prune_to_keys
 from feederlake.operators.keyed import (
     first_per_key,
     having_keys,
+    key_window,
     newest_per_key,
     on_days_of,
     same_values,
+    top_per_key,
 )
 from feederlake.storage.files import Folder, file_stream
 
@@ -49,6 +51,14 @@ def _read_commit(folder: Folder) -> Commit:
     return Commit(**json.loads(folder.read_text(_MARKER)))
 
 
+def _former(column: str) -> str:
+    return f"_former_{column}"
+
+
+def _best_first(sequence: Sequence[str], keep_oldest: bool) -> list[Column]:
+    return [(F.asc if keep_oldest else F.desc)(name) for name in sequence]
+
+
 class Table:
     """The commits of a table. Subclasses say how they add up to its current rows."""
 
@@ -131,11 +141,11 @@ class Table:
         )
         self._publish(staged, commit)
 
-    def _write(self, rows: DataFrame, progress: Progress | None) -> None:
+    def _write(self, rows: DataFrame, progress: Progress | None, **properties: object) -> None:
         if not self.has_applied(progress):
             rows, staged = rows.drop(VERSION), self.new_staging_folder()
             rows.write.parquet(staged.path)
-            self.commit_folder(staged, schema_of(rows), progress)
+            self.commit_folder(staged, schema_of(rows), progress, **properties)
 
     def _next_schema(self, stored: Schema, written: Schema) -> Schema:
         """Columns may be added, and are null in older rows, but never change their type."""
@@ -197,6 +207,9 @@ class KeyedTable(Table):
     A commit holds only the rows that it inserts or replaces, so a write costs what changed and
     the table's stream is its change feed. Reading lays the recent commits over the last full
     copy, which is renewed once they have grown to a fair share of it.
+
+    Beside each row, an upsert notes what the ``followed`` columns held before. Readers do not see
+    these notes; they spare :meth:`touched` a search through the old table.
     """
 
     # Recent commits of less than this cost a reader little.
@@ -209,13 +222,16 @@ class KeyedTable(Table):
     MAX_BROADCAST_SHARE = 1 / 32
     BYTES_PER_BROADCAST_KEY = 32
 
-    def __init__(self, folder: Folder, keys: Sequence[str], comment: str = ""):
+    def __init__(
+        self, folder: Folder, keys: Sequence[str], comment: str = "", followed: Sequence[str] = ()
+    ):
         super().__init__(folder, comment)
         self.keys = list(keys)
+        self.followed = list(followed)
 
-    def put(self, rows: DataFrame, progress: Progress | None = None) -> None:
+    def put(self, rows: DataFrame, progress: Progress | None = None, **properties: object) -> None:
         """Insert or replace rows unconditionally. No key may occur twice among them."""
-        self._write(rows, progress)
+        self._write(rows, progress, **properties)
         if self._needs_compaction(self.head()):
             self.compact()
 
@@ -230,30 +246,25 @@ class KeyedTable(Table):
         """Keep the row with the highest sequence for each key (slowly changing dimension type 1).
 
         A row whose sequence does not beat the stored one is ignored, so late rows, repeats and
-        batch boundaries do not affect the outcome. Of the stored rows only keys and sequence are
-        read, and they meet the new rows in a single shuffle.
+        batch boundaries do not affect the outcome. Of the stored rows only keys, sequence and
+        followed columns are read, and they meet the new rows in a single shuffle.
 
         For a source that sends all its rows again, in sequence, name the ``tracked`` columns: a
         row that changes none of them is ignored too, and so stays out of the change feed.
         """
         self.create(schema_of(rows))
         head = self.head()
-        order = [(F.asc if keep_oldest else F.desc)(name) for name in sequence]
         if head.version == 0:
-            self.put(first_per_key(rows, self.keys, order), progress)
+            self.put(first_per_key(rows, self.keys, _best_first(sequence, keep_oldest)), progress)
             return
-        stored = self._base(head).unionByName(self._recent(head).drop(VERSION))
         # The batch is looked at up to three times, and may be costly to derive.
         rows = rows.select("*").persist()
         try:
-            rivals = self.narrow(stored, rows, self.keys).select(*self.keys, *sequence)
-            contest = rows.unionByName(rivals.withColumn("_stored", F.lit(True)), True)
-            winners = first_per_key(contest, self.keys, [*order, F.desc("_stored")])
-            news = winners.where(F.isnull("_stored")).drop("_stored")
+            news = self._winners(head, rows, sequence, keep_oldest)
             if tracked:
                 current = self.narrow(self.read(), rows, self.keys).hint("merge")
                 news = having_keys(news, current, sorted({*self.keys, *tracked}), "anti")
-            self.put(news, progress)
+            self.put(news, progress, noted=dict.fromkeys(self.followed, head.version + 1))
         finally:
             rows.unpersist()
 
@@ -265,9 +276,16 @@ class KeyedTable(Table):
 
     def touched(self, groups: Sequence[str], after: int) -> DataFrame:
         """The values of ``groups`` that rows took on or gave up after a version, with repeats."""
-        changed = self.changes(after)
-        if set(groups) <= set(self.keys) or after in (0, self.head().version):
+        head, changed = self.head(), self.changes(after)
+        moving = [name for name in groups if name not in self.keys]
+        if not moving or after in (0, head.version):
             return changed.select(*groups)
+        versions = range(after + 1, head.version + 1)
+        if all(self._has_notes(version, moving) for version in versions):
+            notes = {_former(name): head.schema[name] for name in moving}
+            noted = self._scan(replace(head, schema={**head.schema, **notes}), versions)
+            former = (F.col(_former(g) if g in moving else g).alias(g) for g in groups)
+            return noted.select(F.inline(F.array(F.struct(*groups), F.struct(*former))))
         before = self.narrow(self.read(version=after), changed, self.keys).hint("merge")
         replaced = having_keys(before, changed, self.keys)
         return changed.select(*groups).union(replaced.select(*groups))
@@ -322,6 +340,41 @@ class KeyedTable(Table):
         copies = list(filter(Folder.exists, map(self._copy_in, commits)))
         return [*super().obsolete_folders(), *copies[:-2]]
 
+    def _winners(
+        self, head: Commit, rows: DataFrame, sequence: Sequence[str], keep_oldest: bool
+    ) -> DataFrame:
+        """The best new row of each key, with its notes, if it beats the key's stored rows."""
+        stored = self._base(head).withColumn(VERSION, F.lit(0)).unionByName(self._recent(head))
+        rivals = self.narrow(stored, rows, self.keys).select(
+            *dict.fromkeys([*self.keys, *sequence, *self.followed]), F.col(VERSION).alias("_stored")
+        )
+        # A key's current row comes first, then its older ones, then the best of the new rows.
+        order = [F.desc("_stored"), *_best_first(sequence, keep_oldest)]
+        most_stored = 1 + len(self._recent_versions(head))
+        contest = rows.unionByName(rivals, allowMissingColumns=True)
+        finalists = top_per_key(contest, self.keys, order, most_stored + 1, "_place")
+
+        ahead = key_window(self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        is_insert, own = F.col("_place") == 1, F.struct(*sequence)
+        replaces = own < F.min(own).over(ahead) if keep_oldest else own > F.max(own).over(ahead)
+        notes = {
+            _former(name): F.when(is_insert, F.col(name)).otherwise(F.first(name).over(ahead))
+            for name in self.followed
+        }
+        wins = F.isnull("_stored") & (is_insert | replaces)
+        judged = finalists.withColumns({**notes, "_wins": wins})
+        return judged.where("_wins").drop("_stored", "_place", "_wins")
+
+    def _has_notes(self, version: int, columns: Sequence[str]) -> bool:
+        """Whether a commit tells the former values of these columns, or holds no changes."""
+        properties = _read_commit(self._commit_at(version)).properties
+        noted = (properties.get("noted", {}).get(name) == version for name in columns)
+        return properties.get("compacted") == version or all(noted)
+
+    def _next_schema(self, stored: Schema, written: Schema) -> Schema:
+        notes = set(map(_former, self.followed))
+        return super()._next_schema(stored, {n: k for n, k in written.items() if n not in notes})
+
     @staticmethod
     def _copy_in(commit: Folder) -> Folder:
         return commit / "_compacted" / "rows"

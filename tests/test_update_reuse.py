@@ -4,10 +4,12 @@ from unittest.mock import Mock
 
 import pytest
 
-from feederlake.plans import silver, steps, withdrawals
+from feederlake.plans import metrics, silver, steps, withdrawals
 from feederlake.plans.grid import StoredGrid
 from feederlake.plans.update import run_update
 from feederlake.storage.catalog import Catalog
+from feederlake.storage.files import Folder
+from feederlake.storage.tables import KeyedTable
 from feederlake.streaming.ingest import ingest
 from tests.support import assert_rows, deliver
 
@@ -28,6 +30,16 @@ def catalog(spark, tmp_path):
     return Catalog(spark, str(tmp_path / "catalog"))
 
 
+@pytest.fixture
+def table(spark, tmp_path):
+    return KeyedTable(Folder(spark, f"{tmp_path}/table"), ["key"], followed=["circuit"])
+
+
+@pytest.fixture
+def frame(spark):
+    return lambda *rows: spark.createDataFrame(list(rows), "key string, at int, circuit string")
+
+
 @pytest.fixture
 def watch(monkeypatch):
     """Record the calls of a function from now on."""
@@ -89,3 +101,56 @@ def test_a_repair_counts_once_and_still_publishes_new_deliveries(catalog, landin
     listed = catalog.circuit_der.read().select("project_id", "circuit_id")
     assert_rows(listed, [(None, "A"), ("q", None), ("p", "C")])
     assert (count.call_count, find_keys.call_count) == (1, 3)
+
+
+def test_metrics_find_the_circuits_that_projects_left_in_the_changes_alone(catalog, landing, watch):
+    circuits = CIRCUITS + "".join(f"{name},10\n" for name in "ABCDE")
+    deliver(landing, "utility2/circuits/a.csv", circuits)
+    deliver(landing, "utility2/install_der/a.csv", PROJECTS + "moves,A,1\nstays,A,2\nfar,E,3\n")
+    deliver(landing, "utility2/planned_der/a.csv", PLANS + "built,C,4\n,D,5\n")
+    run_update(catalog, str(landing))
+
+    july = {"install_der": PROJECTS + "moves,B,1\nbuilt,B,4\n" * 2, "planned_der": PLANS + ",,5\n"}
+    for feed, text in july.items():
+        deliver(landing, f"utility2/{feed}/b.csv", text, at="2026-07-01")
+    store_keys = watch(metrics, "materialize")
+    run_update(catalog, str(landing))
+
+    assert_rows(
+        catalog.circuit_metrics.changes(after=1).select("circuit_id", "penetration", "headroom_mw"),
+        [("A", 0.2, 8.0), ("B", 0.5, 5.0), ("C", 0.0, 10.0), ("D", 0.0, 10.0)],
+    )
+    files = store_keys.call_args.args[0].inputFiles()
+    assert files and all("commit_version=0000000002" in file for file in files)
+
+
+def test_touched_groups_are_the_same_with_notes_and_without(table, frame):
+    table.upsert(frame(("a", 1, "A"), (None, 1, "N"), ("b", 5, "B"), ("c", 1, None)), ["at"])
+    batch = [("a", 2, "passed"), ("a", 3, "X"), (None, 2, "Y"), ("b", 4, "late"), ("d", 1, "D")]
+    table.upsert(frame(*batch, *batch), ["at"])
+    table.upsert(frame(("a", 4, "Z")), ["at"])
+    unfollowed = KeyedTable(table.folder, table.keys)
+
+    def assert_touched(after, *expected):
+        assert {row.circuit for row in table.touched(["circuit"], after).collect()} == {*expected}
+
+    assert_touched(1, *"AXNYDZ")
+    assert_touched(2, "X", "Z")
+    table.compact()
+    table.upsert(frame(("c", 2, "C")), ["at"])
+    assert_touched(2, "X", "Z", None, "C")
+    table.put(frame(("b", 6, "P")))
+    assert_touched(5, "B", "P")
+    unfollowed.upsert(frame(("d", 2, "Q")), ["at"])
+    assert_touched(6, "D", "Q")
+    assert table.read().columns == table.stream().columns[:-1] == ["key", "at", "circuit"]
+
+
+@pytest.mark.parametrize("keep_oldest", [False, True])
+def test_a_null_sequence_is_the_lowest_and_a_tie_leaves_the_stored_row(table, frame, keep_oldest):
+    sequences = {"up": (None, 1), "down": (1, None), "tie": (1, 1), None: (None, None)}
+    for turn, name in enumerate(("old", "new")):
+        rows = [(key, both[turn], name) for key, both in sequences.items()]
+        table.upsert(frame(*rows * 3), ["at"], keep_oldest=keep_oldest)
+    winner = ("down", None, "new", 2) if keep_oldest else ("up", 1, "new", 2)
+    assert_rows(table.changes(after=1), [winner])

@@ -228,7 +228,7 @@ def publish_circuits(catalog: Catalog, counted: DataFrame | None = None) -> None
         if counted is not None:
             return having_keys(counted, keys.hint("merge"), CIRCUIT_KEY)
         keys = materialize(keys, "touched-circuits")
-        inputs = (one.read_groups(keys) for one in (catalog.circuits_scd, *projects.values()))
+        inputs = circuits_and_projects(keys, catalog.circuits_scd, *projects.values())
         return counted_circuits(catalog, *inputs)
 
     def publish(changed: DataFrame, progress: Progress) -> None:

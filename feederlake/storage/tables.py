@@ -11,6 +11,7 @@ Like streaming checkpoints, this needs atomic folder renames and one writer to a
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,6 +60,10 @@ def _best_first(sequence: Sequence[str], keep_oldest: bool) -> list[Column]:
     return [(F.asc if keep_oldest else F.desc)(name) for name in sequence]
 
 
+def _date_columns(frame: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name in names if schema_of(frame)[name] == "date"]
+
+
 class Table:
     """The commits of a table. Subclasses say how they add up to its current rows."""
 
@@ -246,8 +251,8 @@ class KeyedTable(Table):
         """Keep the row with the highest sequence for each key (slowly changing dimension type 1).
 
         A row whose sequence does not beat the stored one is ignored, so late rows, repeats and
-        batch boundaries do not affect the outcome. Of the stored rows only keys, sequence and
-        followed columns are read, and they meet the new rows in a single shuffle.
+        batch boundaries do not affect the outcome. Of the stored rows only keys, sequence, followed
+        and tracked columns are read, and they meet the new rows in a single shuffle.
 
         For a source that sends all its rows again, in sequence, name the ``tracked`` columns: a
         row that changes none of them is ignored too, and so stays out of the change feed.
@@ -257,16 +262,13 @@ class KeyedTable(Table):
         if head.version == 0:
             self.put(first_per_key(rows, self.keys, _best_first(sequence, keep_oldest)), progress)
             return
-        # The batch is looked at up to three times, and may be costly to derive.
-        rows = rows.select("*").persist()
-        try:
-            news = self._winners(head, rows, sequence, keep_oldest)
-            if tracked:
-                current = self.narrow(self.read(), rows, self.keys).hint("merge")
-                news = having_keys(news, current, sorted({*self.keys, *tracked}), "anti")
+        with ExitStack() as cleanup:
+            if self._is_worth_pruning() or _date_columns(rows, self.keys):
+                # Narrowing looks at the batch again, and it may be costly to derive.
+                rows = rows.select("*").persist()
+                cleanup.callback(rows.unpersist)
+            news = self._winners(head, rows, sequence, keep_oldest, tracked)
             self.put(news, progress, noted=dict.fromkeys(self.followed, head.version + 1))
-        finally:
-            rows.unpersist()
 
     def restate(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make the rows the whole content, in a new full copy that the change feed skips."""
@@ -317,12 +319,11 @@ class KeyedTable(Table):
         batch does not make a large table go through a shuffle. What is left is small, or not much
         larger than the batch, so the two are best merged rather than one of them broadcast.
         """
-        for key in keys:
-            if schema_of(batch)[key] == "date":
-                stored = stored.where(on_days_of(batch, key))
-        base_bytes = self._base_folder(self.head()).size()
-        if base_bytes < self.MIN_BYTES_TO_PRUNE:
+        for day in _date_columns(batch, keys):
+            stored = stored.where(on_days_of(batch, day))
+        if not self._is_worth_pruning():
             return stored
+        base_bytes = self._base_folder(self.head()).size()
         few_keys = self._worth_a_broadcast(base_bytes) // self.BYTES_PER_BROADCAST_KEY
         return prune_to_keys(stored, batch, keys, min(few_keys, MAX_BROADCAST_KEYS))
 
@@ -341,13 +342,18 @@ class KeyedTable(Table):
         return [*super().obsolete_folders(), *copies[:-2]]
 
     def _winners(
-        self, head: Commit, rows: DataFrame, sequence: Sequence[str], keep_oldest: bool
+        self,
+        head: Commit,
+        rows: DataFrame,
+        sequence: Sequence[str],
+        keep_oldest: bool,
+        tracked: Sequence[str],
     ) -> DataFrame:
-        """The best new row of each key, with its notes, if it beats the key's stored rows."""
+        """The rows that an upsert inserts or puts in place of stored ones, with their notes."""
         stored = self._base(head).withColumn(VERSION, F.lit(0)).unionByName(self._recent(head))
-        rivals = self.narrow(stored, rows, self.keys).select(
-            *dict.fromkeys([*self.keys, *sequence, *self.followed]), F.col(VERSION).alias("_stored")
-        )
+        wanted = dict.fromkeys([*self.keys, *sequence, *self.followed, *tracked])
+        rivals = self.narrow(stored, rows, self.keys)
+        rivals = rivals.select(*wanted, F.col(VERSION).alias("_stored"))
         # A key's current row comes first, then its older ones, then the best of the new rows.
         order = [F.desc("_stored"), *_best_first(sequence, keep_oldest)]
         most_stored = 1 + len(self._recent_versions(head))
@@ -357,6 +363,8 @@ class KeyedTable(Table):
         ahead = key_window(self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         is_insert, own = F.col("_place") == 1, F.struct(*sequence)
         replaces = own < F.min(own).over(ahead) if keep_oldest else own > F.max(own).over(ahead)
+        if tracked:
+            replaces &= F.struct(*tracked) != F.first(F.struct(*tracked)).over(ahead)
         notes = {
             _former(name): F.when(is_insert, F.col(name)).otherwise(F.first(name).over(ahead))
             for name in self.followed
@@ -397,6 +405,9 @@ class KeyedTable(Table):
     def _recent_bytes(self, head: Commit) -> int:
         return sum(self._commit_at(version).size() for version in self._recent_versions(head))
 
+    def _is_worth_pruning(self) -> bool:
+        return self._base_folder(self.head()).size() >= self.MIN_BYTES_TO_PRUNE
+
     def _worth_a_broadcast(self, base_bytes: int) -> int:
         """The most bytes to broadcast in order to spare a table of this size a shuffle."""
         return max(int(base_bytes * self.MAX_BROADCAST_SHARE), self.TINY_BYTES)

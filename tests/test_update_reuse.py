@@ -11,7 +11,7 @@ from feederlake.storage.catalog import Catalog
 from feederlake.storage.files import Folder
 from feederlake.storage.tables import KeyedTable
 from feederlake.streaming.ingest import ingest
-from tests.support import assert_rows, deliver
+from tests.support import NAN, assert_rows, deliver
 
 CIRCUITS = "master_cdf,feeder_max_hc\n"
 SECTIONS = "nyhcpv_csv_nfeeder,nyhcpv_csv_nsection,nyhcpv_csv_fmaxhc\n"
@@ -154,3 +154,56 @@ def test_a_null_sequence_is_the_lowest_and_a_tie_leaves_the_stored_row(table, fr
         table.upsert(frame(*rows * 3), ["at"], keep_oldest=keep_oldest)
     winner = ("down", None, "new", 2) if keep_oldest else ("up", 1, "new", 2)
     assert_rows(table.changes(after=1), [winner])
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_tracked_columns_are_compared_in_the_upserts_own_shuffle(
+    spark, tmp_path, watch, capsys, is_large
+):
+    table = KeyedTable(Folder(spark, f"{tmp_path}/table"), ["key"])
+    if is_large:
+        table.MIN_BYTES_TO_PRUNE = 0
+
+    def upsert(at, values):
+        rows = [(key, at, value) for key, value in values.items()]
+        batch = spark.createDataFrame(rows * 3, "key string, at int, value double")
+        table.upsert(batch, ["at"], tracked=["value"])
+
+    steady = {"nan": NAN, "null": None, None: 1.0}
+    upsert(1, {**steady, "zero": 0.0, "back": 1.0, "stays": 1.0, "emptied": 1.0, "filled": None})
+    upsert(2, {"back": 2.0, "stays": 2.0})
+    put = watch(table, "put")
+    news = {"back": 1.0, "emptied": None, "filled": NAN, "new": None}
+    upsert(3, {**steady, "zero": -0.0, "stays": 2.0, **news})
+
+    assert_rows(table.changes(after=2).select("key", "value"), news.items())
+    put.call_args.args[0].select("*").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_only_a_keys_best_new_row_is_compared_and_few_are_shuffled(table, frame, watch, capsys):
+    table.upsert(frame(("a", 0, "same")), ["at"])
+    put = watch(table, "put")
+    older = [("a", at, "other") for at in range(1, 50)]
+    table.upsert(frame(*older, ("a", 50, "same")), ["at"], tracked=["circuit"])
+    assert table.changes(after=1).isEmpty()
+    put.call_args.args[0].explain()
+    assert "row_number(), 2, Partial" in capsys.readouterr().out
+
+
+def test_a_recount_adds_projects_up_before_they_meet_their_circuits(
+    catalog, landing, watch, capsys
+):
+    deliver(landing, "utility2/circuits/a.csv", CIRCUITS + "A,1\nB,1\nC,1\n")
+    deliver(landing, "utility2/install_der/a.csv", PROJECTS + "p,A,1\nq,B,1\nr,C,1\ns,,1\n")
+    run_update(catalog, str(landing), ("circuit",))
+    deliver(landing, "utility2/install_der/b.csv", PROJECTS + "p,B,1\n" * 2, at="2026-07-01")
+    deliver(landing, "utility2/planned_der/b.csv", PLANS + ",B,1\nt,,1\nu,unknown,1\n")
+    count = watch(steps, "counted_circuits")
+    run_update(catalog, str(landing), ("circuit",))
+
+    assert_rows(catalog.circuit.changes(after=1).select(*COUNTS), [("A", None, None), ("B", 2, 1)])
+    for projects in count.call_args.args[2:]:
+        projects.explain()
+        plan = capsys.readouterr().out
+        assert "FileScan" in plan and "Exchange hashpartitioning" not in plan
